@@ -58,9 +58,10 @@ def with_features(df: DataFrame, time: ColumnOrName, vocabulary: Vocabulary) ->
     inputs = df.select(F.struct(*df.columns).alias("_row"), *calendar_inputs(time), *category_inputs())
     encoded = [name for name, size in vocabulary.sizes.items() if size]
     vectors = one_hot_encode(vocabulary.index(inputs), encoded)
-    return assemble_features(vectors, [*CALENDAR_PARTS, *(f"{name}_vec" for name in encoded)]).select(
-        "_row.*", "features"
-    )
+    assembled = assemble_features(vectors, [*CALENDAR_PARTS, *(f"{name}_vec" for name in encoded)])
+    # An indicator has one split either way, but trees find it far faster if they take it for a plain number.
+    plain_numbers = {"ml_attr": {"num_attrs": len(CALENDAR_PARTS) + sum(vocabulary.sizes.values())}}
+    return assembled.select("_row.*", F.col("features").alias("features", metadata=plain_numbers))
 
 
 def category_indices(curated: DataFrame) -> DataFrame:

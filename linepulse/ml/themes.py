@@ -1,7 +1,113 @@
-"""Themes in the free-text reasons."""
+"""Themes in the free-text reasons: a short list in place of a vocabulary that grows with the data."""
 
-from pyspark.sql import DataFrame
+import json
 
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def reason_themes(curated: DataFrame) -> DataFrame:
-    raise NotImplementedError
+from linepulse.functions.text import unquoted_value
+from linepulse.functions.values import ColumnOrName
+from linepulse.scratch import checkpoint
+
+THEME_VOCABULARY = 4096
+PLACE_WORDS = 4096
+# Themes are sought among this many of the commonest wordings. Every reason is then compared with every theme.
+CANDIDATE_WORDINGS = 1000
+# A theme must attract at least this share of their records.
+MIN_THEME_SHARE = 0.002
+LABEL_WORDS = 3
+OTHER = "(other)"
+
+
+def reason_themes(curated: DataFrame, max_themes: int = 40, min_similarity: float = 0.35) -> DataFrame:
+    """Assign each distinct reason to a theme, with its number of ``records`` and its ``similarity`` to the theme.
+
+    A reason is a TF-IDF vector of its words, less stop words and place names. Themes are numbered from 1 by the records
+    that they attract, and labelled with their weightiest ``theme_words``. A reason goes to the theme with the greatest
+    cosine similarity; if none reaches ``min_similarity`` it goes to theme 0, rather than blurring an unrelated one.
+    """
+    reasons = checkpoint(_reasons_with_words(curated))
+    wordings = checkpoint(reasons.groupBy("words").agg(F.sum("records").alias("records")))
+    labels, nearest = [], F.struct(F.lit(0.0).alias("similarity"), F.lit(0).alias("negated_theme"))
+    if not wordings.where(F.size("words") > 0).isEmpty():
+        encoder = _fit_tf_idf(wordings)
+        commonest = encoder.transform(wordings).orderBy(F.desc("records"), "words").limit(CANDIDATE_WORDINGS)
+        centres = _theme_centres(commonest.select("features", "records").collect(), max_themes, min_similarity)
+        labels = [_label(centre, encoder.stages[0].vocabulary) for centre in centres]
+        reasons, nearest = encoder.transform(reasons), _nearest_centre("features", centres)
+
+    fits = F.col("nearest.similarity") >= min_similarity
+    theme = F.when(fits, -F.col("nearest.negated_theme")).otherwise(0)
+    return reasons.withColumn("nearest", nearest).select(
+        "reason",
+        "records",
+        theme.alias("theme"),
+        F.get(F.lit([OTHER, *labels]), theme).alias("theme_words"),
+        F.when(fits, F.col("nearest.similarity")).alias("similarity"),
+    )
+
+
+def _letter_runs(text: ColumnOrName) -> Column:
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]{2,}"), 0)))
+
+
+def _reasons_with_words(curated: DataFrame) -> DataFrame:
+    """Each distinct reason with its words. Those of route names are left out, or reasons would group by station."""
+    routes = curated.select(unquoted_value("route").alias("route")).distinct()
+    places = routes.select(F.explode(_letter_runs("route")).alias("word")).groupBy("word").count()
+    ignored = [row.word for row in places.orderBy(F.desc("count"), "word").limit(PLACE_WORDS).collect()]
+    ignored += StopWordsRemover.loadDefaultStopWords("english")
+    tokens = (
+        curated.groupBy(unquoted_value("reason").alias("reason"))
+        .agg(F.count("*").alias("records"))
+        .where(F.col("reason").isNotNull())
+        .withColumn("tokens", _letter_runs("reason"))
+    )
+    remover = StopWordsRemover(inputCol="tokens", outputCol="words", stopWords=ignored, caseSensitive=True)
+    return remover.transform(tokens).drop("tokens")
+
+
+def _fit_tf_idf(wordings: DataFrame) -> PipelineModel:
+    """An empty wording is added, so that a word that all wordings share still weighs more than nothing."""
+    nothing = wordings.sparkSession.range(1).select(F.array().cast("array<string>"))
+    stages = [
+        CountVectorizer(inputCol="words", outputCol="present", vocabSize=THEME_VOCABULARY),
+        IDF(inputCol="present", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+    ]
+    return Pipeline(stages=stages).fit(wordings.select("words").union(nothing))
+
+
+def _theme_centres(candidates: list, max_themes: int, min_similarity: float) -> np.ndarray:
+    """Repeatedly take the wording that is near the most unclaimed records; the mean of those is a theme's centre."""
+    vectors = np.array([row.features.toArray() for row in candidates])
+    unclaimed = np.array([row.records for row in candidates], dtype=float)
+    similarity = vectors @ vectors.T
+    similarity[similarity < min_similarity] = 0
+    centres, enough = [], MIN_THEME_SHARE * (similarity.diagonal() @ unclaimed)
+    while len(centres) < max_themes and (attraction := similarity @ unclaimed).max() >= enough:
+        members = similarity[attraction.argmax()] > 0
+        centre = unclaimed[members] @ vectors[members]
+        centres.append(centre / np.linalg.norm(centre))
+        unclaimed[members] = 0
+    return np.array(centres)
+
+
+def _nearest_centre(vector: str, centres: np.ndarray) -> Column:
+    """The greatest ``similarity`` of a sparse vector to a centre, and that centre's number, negated to break ties."""
+    parts = F.unwrap_udt(vector)
+
+    def compare(centre: Column, number: Column) -> Column:
+        products = F.zip_with(parts["indices"], parts["values"], lambda word, weight: weight * F.get(centre, word))
+        similarity = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+        return F.struct(similarity.alias("similarity"), (-number - 1).alias("negated_theme"))
+
+    return F.array_max(F.transform(F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>"), compare))
+
+
+def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
+    weightiest = sorted(zip(-centre.round(9), vocabulary))[:LABEL_WORDS]
+    return " ".join(word for weight, word in weightiest if weight <= weightiest[0][0] / 2)

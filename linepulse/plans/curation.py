@@ -99,11 +99,8 @@ def preview_newest_records(curated: DataFrame, n: int = 50) -> DataFrame:
 def export_newest_first(spark: SparkSession, source: Source, folder: str) -> DataFrame:
     """Replace a folder with the curated table as CSV files, ordered like ``preview_newest_records``.
 
-    Returns what the files hold, read back with each row's ``place`` in them.
+    Returns what the files hold, read back from them.
     """
     curated = read_source(spark, source)
     csv_export(sort_newest_first(curated, parse_day_first("timedetails"), [F.desc("record_id")]), folder)
-    exported = read_csv_export(spark, folder, curated.schema).withColumns(
-        {"_file": F.col("_metadata.file_name"), "_line": F.monotonically_increasing_id()}
-    )
-    return with_position(exported, ["_file", "_line"], "place").select("place", *curated.columns)
+    return read_csv_export(spark, folder, curated.schema)

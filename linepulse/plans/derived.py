@@ -1,6 +1,6 @@
 """Tables that are derived from the sources and kept up to date beside the warehouse table."""
 
-from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,24 +82,29 @@ def incremental_daily_summary(
     return catalog_scan(spark, target).drop("month")
 
 
-def unify_status_sources(spark: SparkSession, sources: Mapping[str, tuple[Source, Column]], target: str) -> DataFrame:
-    """Replace the target with one timeline of the distinct observations in all sources, and return it.
+def unify_status_sources(
+    spark: SparkSession, archive: Source, snapshot: Source, increments: Source, landed: Source, target: str
+) -> DataFrame:
+    """Replace the target with one timeline of the distinct observations in all four sources, and return it.
 
-    ``sources`` maps a name to a source and the expression of its time; rows without one are dropped. Quotes are
-    deleted and ``N/A`` becomes null before rows are compared. Each row counts its ``copies`` and lists the
-    ``sources`` that hold it.
+    Rows without a valid time are dropped. Quotes are deleted and ``N/A`` becomes null before rows are compared.
+    Each row counts its ``copies`` and lists the ``sources`` that hold it.
     """
-    names = sorted(sources)
-    everything = None
-    for number, name in enumerate(names):
-        source, time = sources[name]
-        rows = with_valid_time(read_source(spark, source), "observed_at", time).select(
-            "observed_at", *DESCRIPTION_COLUMNS, F.lit(1 << number).cast("bigint").alias("_source")
+    sources = {
+        "status_archive": (archive, F.col("timestamp").cast("timestamp_ntz")),
+        "status_increments": (increments, parse_year_first("timestamp")),
+        "status_records": (landed, parse_day_first("timedetails")),
+        "status_snapshot": (snapshot, parse_day_first("timestamp")),
+    }
+    timed = (
+        with_valid_time(read_source(spark, source), "observed_at", time).select(
+            "observed_at", *DESCRIPTION_COLUMNS, F.lit(1 << bit).alias("_source")
         )
-        everything = rows if everything is None else everything.union(rows)
-    held_by = labels_of({name: F.bit_get("_sources", F.lit(number)) == 1 for number, name in enumerate(names)})
+        for bit, (source, time) in enumerate(sources.values())
+    )
+    held_by = labels_of({name: F.bit_get("_sources", F.lit(bit)) == 1 for bit, name in enumerate(sources)})
     timeline = (
-        sentinel_to_null(without_quotes(everything))
+        sentinel_to_null(without_quotes(reduce(DataFrame.union, timed)))
         .groupBy("observed_at", *DESCRIPTION_COLUMNS)
         .agg(F.count("*").alias("copies"), F.bit_or("_source").alias("_sources"))
         .withColumn("sources", held_by)

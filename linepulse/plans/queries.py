@@ -9,11 +9,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.functions.times import parse_day_first, parse_year_first, time_literal
+from linepulse.functions.times import parse_day_first, time_literal
 from linepulse.operators.marks import current_mark, filter_above_mark
 from linepulse.plans import curation, derived, loads, nightly
 from linepulse.scratch import Workspace
 from linepulse.sources.catalog import catalog_scan
+from linepulse.sources.csv_files import with_place_in_files
 from linepulse.sources.inputs import read_dataset
 
 # The load time of these runs, fixed so that their results can be compared.
@@ -94,9 +95,9 @@ def preview_newest_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated history as its CSV export holds it."""
+    """The curated history as its CSV export holds it, each row with its ``place`` there."""
     history = read_dataset(spark, data_dir, "curated_history")
-    return curation.export_newest_first(spark, history, Workspace(spark).path("export"))
+    return with_place_in_files(curation.export_newest_first(spark, history, Workspace(spark).path("export")))
 
 
 def backfill_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,14 +117,9 @@ def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unify_status_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """One timeline of the archive, the snapshot, the increments and the landed records."""
-    times = {
-        "status_archive": F.col("timestamp"),
-        "status_snapshot": parse_day_first("timestamp"),
-        "status_increments": parse_year_first("timestamp"),
-        "status_records": parse_day_first("timedetails"),
-    }
-    sources = {name: (read_dataset(spark, data_dir, name), time) for name, time in times.items()}
-    return derived.unify_status_sources(spark, sources, Workspace(spark).table("timeline"))
+    names = ("status_archive", "status_snapshot", "status_increments", "status_records")
+    sources = (read_dataset(spark, data_dir, name) for name in names)
+    return derived.unify_status_sources(spark, *sources, Workspace(spark).table("timeline"))
 
 
 def validate_status_records(spark: SparkSession, data_dir: str) -> DataFrame:

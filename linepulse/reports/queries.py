@@ -41,8 +41,8 @@ def time_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "status_records": "timedetails",
         "live_feed": "timedetails",
     }
-    sources = {name: (read_dataset(spark, data_dir, name), time) for name, time in time_columns.items()}
-    return quality.time_format_audit(sources)
+    tables = {name: (dataset_path(data_dir, name), column) for name, column in time_columns.items()}
+    return quality.time_format_audit(spark, tables)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from linepulse.functions.text import NOT_AVAILABLE
 from linepulse.operators.columns import map_columns, sentinel_to_null
+from linepulse.operators.ordering import with_position
 
 _DIALECT = {"header": True, "escape": '"'}
 _EXPORT_DIALECT = _DIALECT | {"lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -67,3 +68,9 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.options(**_EXPORT_DIALECT).csv(
         path, schema, multiLine=True, mode="FAILFAST", enforceSchema=False, nullValue=uuid.uuid4().hex
     )
+
+
+def with_place_in_files(exported: DataFrame) -> DataFrame:
+    """Put before the rows of ``read_csv_export`` their ``place`` from 1, with the files taken in name order."""
+    located = exported.withColumns({"_file": F.col("_metadata.file_name"), "_line": F.monotonically_increasing_id()})
+    return with_position(located, ["_file", "_line"], "place").select("place", *exported.columns)
