@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,12 +41,14 @@ def calendar_inputs(time: ColumnOrName) -> list[Column]:
 
 def one_hot_encode(indexed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_vec`` for each ``<column>_index`` that a vocabulary made. An unknown value is all zeros."""
-    if not columns:
-        return indexed
-    encoder = OneHotEncoder(
-        inputCols=[f"{name}_index" for name in columns], outputCols=[f"{name}_vec" for name in columns]
-    )
-    return encoder.fit(indexed).transform(indexed)
+    filled = [name for name in columns if indexed.schema[f"{name}_index"].metadata["ml_attr"]["num_vals"] > 1]
+    if filled:
+        encoder = OneHotEncoder(inputCols=[f"{n}_index" for n in filled], outputCols=[f"{n}_vec" for n in filled])
+        indexed = encoder.fit(indexed).transform(indexed)
+    # MLlib refuses a column without any value, whose vector simply has no slots.
+    no_slots = array_to_vector(F.array().cast("array<double>"))
+    empty = (no_slots.alias(f"{n}_vec", metadata={"ml_attr": {"num_attrs": 0}}) for n in columns if n not in filled)
+    return indexed.select("*", *empty)
 
 
 def assemble_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -56,9 +59,8 @@ def assemble_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def with_features(df: DataFrame, time: ColumnOrName, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``features`` vector to rows with a line, a reason and a route. Their own columns stay as they are."""
     inputs = df.select(F.struct(*df.columns).alias("_row"), *calendar_inputs(time), *category_inputs())
-    encoded = [name for name, size in vocabulary.sizes.items() if size]
-    vectors = one_hot_encode(vocabulary.index(inputs), encoded)
-    assembled = assemble_features(vectors, [*CALENDAR_PARTS, *(f"{name}_vec" for name in encoded)])
+    vectors = one_hot_encode(vocabulary.index(inputs), CATEGORY_COLUMNS)
+    assembled = assemble_features(vectors, [*CALENDAR_PARTS, *(f"{name}_vec" for name in CATEGORY_COLUMNS)])
     # An indicator has one split either way, but trees find it far faster if they take it for a plain number.
     plain_numbers = {"ml_attr": {"num_attrs": len(CALENDAR_PARTS) + sum(vocabulary.sizes.values())}}
     return assembled.select("_row.*", F.col("features").alias("features", metadata=plain_numbers))

@@ -56,7 +56,7 @@ def overwrite_rows(df: DataFrame, table: str, partitions: Sequence[str] = ()) ->
         clustered_for(in_table_order(df, table), partitions).write.insertInto(table, overwrite=True)
 
 
-def overwrite_partitions(df: DataFrame, table: str, column: str, emptied: Sequence[str | None] = ()) -> None:
+def overwrite_partitions(df: DataFrame, table: str, column: str, emptied: Sequence[str] = ()) -> None:
     """Replace the partitions in which ``df`` has rows, empty those listed, and leave all others as they are."""
     spark, rows = df.sparkSession, in_table_order(df, table)
     with _overwrite_mode(spark, "dynamic"):

@@ -1,11 +1,11 @@
 """One way to name a job's input, wherever it lies."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.operators.marks import filter_key_range
+from linepulse.scratch import hadoop_path
 from linepulse.sources.catalog import catalog_scan
-from linepulse.sources.jdbc import JdbcTable, jdbc_scan_table
+from linepulse.sources.jdbc import JdbcTable, jdbc_scan_table, jdbc_table_exists
 
 # A DataFrame, a database table, the path of Parquet data (any text with a slash), or a warehouse table's name.
 Source = DataFrame | JdbcTable | str
@@ -31,15 +31,14 @@ def read_key_range(
 
 def read_if_present(spark: SparkSession, source: Source) -> DataFrame | None:
     """Like ``read_source``, but None for a table or path that does not exist. Any other error surfaces."""
-    if isinstance(source, str) and "/" not in source and not spark.catalog.tableExists(source):
-        return None
-    try:
-        return read_source(spark, source)
-    except AnalysisException as error:
-        absent = "PATH_NOT_FOUND" if isinstance(source, str) and "/" in source else "FAILED_JDBC.TABLE_NOT_FOUND"
-        if error.getCondition() == absent:
-            return None
-        raise
+    if isinstance(source, JdbcTable):
+        present = jdbc_table_exists(spark, source.connection, source.name)
+    elif isinstance(source, str) and "/" in source:
+        file_system, path = hadoop_path(spark, source)
+        present = bool(file_system.globStatus(path))
+    else:
+        present = isinstance(source, DataFrame) or spark.catalog.tableExists(source)
+    return read_source(spark, source) if present else None
 
 
 def dataset_path(data_dir: str, name: str) -> str:

@@ -6,6 +6,8 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.operators.marks import filter_key_range
@@ -48,13 +50,31 @@ def _load(spark: SparkSession, connection: JdbcConnection, table: str, options:
     return spark.read.format("jdbc").options(**connection.options(), dbtable=table, **(options or {})).load()
 
 
+def _dialect(spark: SparkSession, connection: JdbcConnection):
+    return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(connection.url)
+
+
 def quoted_columns(spark: SparkSession, connection: JdbcConnection, table: str, columns: Sequence[str]) -> list[str]:
     """How SQL for this database must write the table's columns, whatever letter case they have there."""
     spellings = {name.lower(): name for name in _load(spark, connection, table).columns}
-    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(connection.url)
+    dialect = _dialect(spark, connection)
     return [dialect.quoteIdentifier(spellings.get(name.lower(), name)) for name in columns]
 
 
+def jdbc_table_exists(spark: SparkSession, connection: JdbcConnection, table: str) -> bool:
+    """False only if the database says that there is no such table. Any other error surfaces."""
+    try:
+        _load(spark, connection, table)
+    except Py4JJavaError as error:
+        cause = error.java_exception
+        while cause is not None and not is_instance_of(spark.sparkContext._gateway, cause, "java.sql.SQLException"):
+            cause = cause.getCause()
+        if cause is None or not _dialect(spark, connection).isObjectNotFoundException(cause):
+            raise
+        return False
+    return True
+
+
 def jdbc_scan_table(
     spark: SparkSession,
     connection: JdbcConnection,

@@ -138,6 +138,8 @@ def _rewrite(
             raise ValueError(f"The new rows of {table} fall in partitions that were not read, and would replace them.")
         unfilled = list(set(touched) - set(filled))
         emptied = partition_values(stored.where(in_partitions(column, unfilled)), column) if unfilled else []
+        if None in emptied:
+            raise ValueError(f"Spark cannot empty the partition of {table} in which {column} is null.")
         note = {"path": path, "column": column, "emptied": emptied, "properties": dict(properties or {})}
         set_table_properties(spark, table, {OPEN_REWRITE: json.dumps(note)})
         _publish(spark, table, note)

@@ -99,14 +99,15 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopped_while_writing(table, written=lambda rows: F.xxhash64(*rows.columns) > 0, error=Stopped):
-    """Expect a write to ``table``. Only the ``written`` part of its rows is published, and then the run dies."""
+def stopped_while_writing(table, written=None, error=Stopped):
+    """Expect a write to ``table``. Only its ``written`` rows, or a scattered half, are published; then the run dies."""
     insert_into = DataFrameWriter.insertInto
 
     def write_a_part(writer, name, overwrite=None):
         if name != table:
             return insert_into(writer, name, overwrite)
-        insert_into(writer._df.where(written(writer._df)).write, name, overwrite)
+        rows = writer._df
+        insert_into(rows.where(F.xxhash64(*rows.columns) > 0 if written is None else written).write, name, overwrite)
         raise Stopped
 
     with pytest.raises(error), patch.object(DataFrameWriter, "insertInto", write_a_part):
@@ -114,4 +115,4 @@ def stopped_while_writing(table, written=lambda rows: F.xxhash64(*rows.columns)
 
 
 def stopped_after_writing(table, error=Stopped):
-    return stopped_while_writing(table, lambda _: F.lit(True), error)
+    return stopped_while_writing(table, F.lit(True), error)
