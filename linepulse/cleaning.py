@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 from linepulse.functions.text import delay_minutes, is_present, strip_json_punctuation, strip_quotes, unquoted_value
 from linepulse.functions.times import format_day_first, parse_day_first, parse_iso
 from linepulse.functions.values import first_element
-from linepulse.operators.columns import filter_not_null, map_columns, project_columns, sentinel_to_null
+from linepulse.operators.columns import computed_once, filter_not_null, map_columns, project_columns, sentinel_to_null
 from linepulse.schemas import GOOD_SERVICE, QUOTED_COLUMNS, RECORD_COLUMNS
 
 TimeParser = Callable[[Column], Column]
@@ -36,12 +36,8 @@ def curatable_records(landed: DataFrame) -> DataFrame:
 
 
 def with_valid_time(df: DataFrame, name: str, time: Column) -> DataFrame:
-    """Add a parsed time and drop the rows that have none.
-
-    A filter on the new column would be pushed below the projection and parse every text twice. Exploding an
-    array of one keeps the filter above it.
-    """
-    return filter_not_null(df.withColumn(name, F.explode(F.array(time))), [name])
+    """Add a parsed time and drop the rows that have none."""
+    return filter_not_null(computed_once(df, name, time), [name])
 
 
 def observations(landed: DataFrame) -> DataFrame:
@@ -82,5 +78,5 @@ def status_messages(feed: DataFrame) -> DataFrame:
 
     A message that was delivered twice is still there twice, equal in every column.
     """
-    messages = timed_messages(feed.where(is_present("line"))).withColumn("status", main_status())
+    messages = computed_once(timed_messages(feed.where(is_present("line"))), "status", main_status())
     return messages.where(is_present("status")).select("message_id", "line", "status", "observed_at")

@@ -35,7 +35,7 @@ class Vocabulary:
             .groupBy("column_name", "category")
             .agg(F.count("*").alias("row_count"))
         )
-        ranked = with_position(counts, ["column_name", F.desc("row_count"), "category"], "category_index", -1)
+        ranked = with_position(counts, ["column_name", -F.col("row_count"), "category"], "category_index", -1)
         overall = cls.of(ranked, columns)
         index = F.col("category_index")
         for name, size in overall.sizes.items():

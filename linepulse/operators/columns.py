@@ -43,6 +43,15 @@ def sentinel_to_null(df: DataFrame, tokens: Iterable[str] = (NOT_AVAILABLE,)) ->
     return map_columns(df, text_columns, lambda cell: F.when(~cell.isin(tokens), cell))
 
 
+def computed_once(df: DataFrame, name: str, expression: Column) -> DataFrame:
+    """Add a costly column that later filters will read instead of computing it again.
+
+    Spark pushes a filter below the projection that it depends on, with a copy of the expression for every mention.
+    Exploding an array of one keeps the filter above it.
+    """
+    return df.withColumn(name, expression).withColumn(name, F.explode(F.array(name)))
+
+
 def labels_of(conditions: Mapping[str, Column]) -> Column:
     """The names of the conditions that hold, in the mapping's order, joined by commas."""
     return F.concat_ws(",", *(F.when(holds, label) for label, holds in conditions.items()))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linepulse.scratch import checkpoint, partitions_for
+
 COPIES = "copies"
-COPY_NO = "copy_no"
 # The most rows into which one counted row is expanded in one go.
 PIECE_ROWS = 10_000
 
@@ -34,15 +35,18 @@ def subtract_copies(counted: DataFrame, rows: DataFrame) -> DataFrame:
     return both.groupBy(*columns).agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) > 0)
 
 
-def expand_copies(counted: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times, numbered in ``copy_no`` from 1. Large groups are spread over all tasks."""
-    copies = F.col(COPIES)
-    partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    small = counted.where(copies <= PIECE_ROWS).withColumn("_first", F.lit(1))
-    large = (
-        counted.where(copies > PIECE_ROWS)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(PIECE_ROWS))))
-        .repartition(partitions, "_first", COPIES)
-    )
-    numbers = F.sequence(F.col("_first").cast("bigint"), F.least(copies, F.col("_first") + (PIECE_ROWS - 1)))
-    return small.unionByName(large).withColumn(COPY_NO, F.explode(numbers)).drop(COPIES, "_first")
+def expand_copies(counted: DataFrame) -> tuple[DataFrame, int]:
+    """Each row repeated ``copies`` times, and the number of those rows. Large groups are spread over many tasks."""
+    counted, copies = checkpoint(counted), F.col(COPIES)
+    is_large = copies > PIECE_ROWS
+    rows, large_rows = counted.agg(F.sum(copies), F.sum(F.when(is_large, copies))).collect()[0]
+    pieces = counted
+    if large_rows:
+        cut_up = (
+            counted.where(is_large)
+            .withColumn("_left", F.explode(F.sequence(copies, F.lit(1), F.lit(-PIECE_ROWS))))
+            .repartition(partitions_for(counted.sparkSession, large_rows), "_left", COPIES)
+            .withColumn(COPIES, F.least("_left", F.lit(PIECE_ROWS)))
+        )
+        pieces = counted.where(~is_large).unionByName(cut_up.drop("_left"))
+    return pieces.withColumn(COPIES, F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).drop(COPIES), rows or 0

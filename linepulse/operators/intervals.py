@@ -10,7 +10,7 @@ from linepulse.functions.values import bucket_of
 
 
 def days_reached(second: str, reach: int) -> Column:
-    """The numbers of the days that the time from ``second`` to ``reach`` seconds later touches.
+    """The numbers of the days that the time from ``second`` to ``reach`` seconds later, or earlier, touches.
 
     Copying a row into each of them lets every day be windowed alone, in its own task.
     """

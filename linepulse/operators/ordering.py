@@ -1,4 +1,7 @@
-"""Sorting and gap-free numbering, without a window over the whole table."""
+"""Sorting and gap-free numbering, without a window over the whole table.
+
+Spark evaluates a sort expression anew in every comparison, so expressions become columns before a sort.
+"""
 
 from collections.abc import Sequence
 
@@ -6,13 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepulse.functions.values import ColumnOrName, as_column, offset_and_cast
-from linepulse.operators.copies import COPIES, COPY_NO, count_copies, expand_copies
-from linepulse.scratch import checkpoint
+from linepulse.scratch import checkpoint, partitions_for
 
 
 def sort_newest_first(df: DataFrame, time: ColumnOrName, tie_breakers: Sequence[ColumnOrName] = ()) -> DataFrame:
     """Sort by a time, newest first, with the rows that have none at the end."""
-    return df.orderBy(as_column(time).desc_nulls_last(), *tie_breakers)
+    return df.withColumn("_time", as_column(time)).orderBy(F.desc_nulls_last("_time"), *tie_breakers).drop("_time")
 
 
 def preview_rows(df: DataFrame, n: int, order_by: Sequence[ColumnOrName]) -> DataFrame:
@@ -21,39 +23,50 @@ def preview_rows(df: DataFrame, n: int, order_by: Sequence[ColumnOrName]) -> Dat
     return df.orderBy(*order_by).limit(n).select(place.alias("place"), "*")
 
 
-def with_position(df: DataFrame, order_by: Sequence[ColumnOrName], name: str, start_after: int = 0) -> DataFrame:
-    """Number the rows from ``start_after + 1`` in an order that has no ties. The result stays sorted.
+def with_position(
+    df: DataFrame, order_by: Sequence[ColumnOrName], name: str, start_after: int = 0, rows: int | None = None
+) -> DataFrame:
+    """Number the rows from ``start_after + 1`` in ascending order, nulls first. The result stays sorted.
+
+    Each partition of a range sort counts its own rows and is shifted by the sizes of those before it. The sorted
+    rows are checkpointed first, so that a lost executor cannot change a number that is already in use.
 
-    Each partition of a range sort counts its own rows and is shifted by the sizes of those before it. The
-    sorted rows are checkpointed first, so that a lost executor cannot change a number that is already in use.
+    Ties are split by the partition from which they come, so a huge group of equal rows is spread out too. Pass the
+    number of ``rows`` if there can be one: such rows compress so well that Spark would otherwise take them for few.
     """
+    keys = [*order_by, F.spark_partition_id()]
+    order = [key if isinstance(key, str) else f"_key{number}" for number, key in enumerate(keys)]
+    computed = {column: key for column, key in zip(order, keys) if not isinstance(key, str)}
+    keyed = df.withColumns(computed)
+    if rows is None:
+        in_order = keyed.orderBy(*order)
+    else:
+        in_order = keyed.repartitionByRange(partitions_for(df.sparkSession, rows), *order).sortWithinPartitions(*order)
     counters = {"_partition": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}
-    ordered = checkpoint(df.orderBy(*order_by).withColumns(counters))
+    ordered = checkpoint(in_order.drop(*computed).withColumns(counters))
     extents = ordered.groupBy("_partition").agg(F.min("_counter"), F.count("*")).collect()
 
     shifts, rows_before = [0] * (max((extent[0] for extent in extents), default=0) + 1), 0
-    for partition, first_counter, rows in sorted(extents):
+    for partition, first_counter, size in sorted(extents):
         shifts[partition] = rows_before + 1 - first_counter
-        rows_before += rows
+        rows_before += size
     shift = F.get(F.from_json(F.lit(str(shifts)), "array<bigint>"), "_partition")
     return ordered.withColumn(name, offset_and_cast(F.col("_counter") + shift, start_after)).drop(*counters)
 
 
-def number_copies(
-    counted: DataFrame, order_by: Sequence[ColumnOrName], start_after: int = 0, id_column: str = "record_id"
-) -> DataFrame:
-    """``assign_record_ids`` for rows that are already counted into ``copies``."""
-    columns = [name for name in counted.columns if name != COPIES]
-    numbered = with_position(expand_copies(counted), [*order_by, *columns, COPY_NO], id_column, start_after)
-    return numbered.select(id_column, *columns)
-
-
 def assign_record_ids(
-    df: DataFrame, order_by: Sequence[ColumnOrName], start_after: int = 0, id_column: str = "record_id"
+    df: DataFrame,
+    order_by: Sequence[ColumnOrName],
+    start_after: int = 0,
+    id_column: str = "record_id",
+    rows: int | None = None,
 ) -> DataFrame:
     """Give every row a gap-free 64-bit id from ``start_after + 1``, as a new first column.
 
-    Ids follow ``order_by`` and then the columns from left to right, nulls first, so they do not depend on how
-    the input is divided. Identical rows take consecutive ids.
+    Ids follow ``order_by`` and then the other columns from left to right, so they do not depend on how the input is
+    divided. Identical rows take consecutive ids. The ``rows`` are counted unless their number is given.
     """
-    return number_copies(count_copies(df), order_by, start_after, id_column)
+    listed = [key for key in order_by if isinstance(key, str)]
+    order = [*order_by, *(name for name in df.columns if name not in listed)]
+    numbered = with_position(df, order, id_column, start_after, df.count() if rows is None else rows)
+    return numbered.select(id_column, *df.columns)

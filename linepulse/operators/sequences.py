@@ -90,7 +90,7 @@ def with_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], c
 
 
 def collapse_runs(
-    linked: DataFrame,
+    df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     continues: Column,
@@ -98,13 +98,13 @@ def collapse_runs(
 ) -> DataFrame:
     """One row per run of consecutive rows, numbered per key in ``run_no`` from 1.
 
-    ``linked`` comes from ``with_next``, and ``continues`` says whether a row's run goes on into the next row.
+    ``continues`` says whether a row's run goes on into the key's next row, which ``with_next`` can supply.
     ``measures`` maps each result column to ``F.min``, ``F.max`` or ``F.sum`` and its input. Runs are first
     reduced within each block; the pieces of those that cross blocks are combined afterwards.
     """
     earlier = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     pieces = checkpoint(
-        linked.withColumn("_ends", ~F.coalesce(continues, F.lit(False)))
+        df.withColumn("_ends", ~F.coalesce(continues, F.lit(False)))
         .withColumn("_piece", F.count_if("_ends").over(earlier))
         .groupBy(*keys, BLOCK, "_piece")
         .agg(

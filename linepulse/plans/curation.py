@@ -6,17 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.cleaning import curatable_records
-from linepulse.functions.times import ingestion_timestamp, parse_day_first
-from linepulse.operators.copies import COPIES, missing_copies, subtract_copies
+from linepulse.functions.times import ingestion_timestamp, parse_day_first, to_seconds
+from linepulse.operators.copies import COPIES, expand_copies, missing_copies, subtract_copies
 from linepulse.operators.joins import narrow_to_batch
 from linepulse.operators.marks import filter_above_mark, filter_up_to_mark
-from linepulse.operators.ordering import (
-    assign_record_ids,
-    number_copies,
-    preview_rows,
-    sort_newest_first,
-    with_position,
-)
+from linepulse.operators.ordering import assign_record_ids, preview_rows, sort_newest_first, with_position
 from linepulse.schemas import CURATED_SCHEMA, RECORD_COLUMNS
 from linepulse.scratch import checkpoint
 from linepulse.sources.catalog import catalog_scan, create_if_missing, in_table_order, table_insert_by_position
@@ -38,29 +32,29 @@ def curate_records(
     records = curatable_records(read_source(spark, source))
     create_if_missing(spark, target, CURATED_SCHEMA)
     with guarded_append(spark, target, "record_id") as append:
-        last_id = append.mark or 0
         known = filter_up_to_mark(spark.table(target), "record_id", append.mark)
         due = missing_copies(records, narrow_to_batch(known, records, "timedetails"))
         if not keep_repeats:
             due = due.withColumn(COPIES, F.lit(1).cast("bigint"))
-
-        newest_first = [parse_day_first("timedetails").desc_nulls_last()]
-        if append.leftovers is None:
-            rows = number_copies(due, newest_first, last_id)
-        else:
-            unwritten = number_copies(subtract_copies(due, append.leftovers), newest_first, id_column="_position")
-            rows = _with_free_ids(unwritten, append.leftovers, last_id)
-        if not rows.isEmpty():
+        if append.leftovers is not None:
+            due = subtract_copies(due, append.leftovers)
+        age = -F.coalesce(to_seconds(parse_day_first("timedetails")), F.lit(-1))
+        unwritten, count = expand_copies(due.withColumn("_age", age))
+        if count:
+            rows = _numbered_newest_first(unwritten, count, append.mark or 0, append.leftovers)
             stamped = rows.withColumn("ingestion_timestamp", ingestion_timestamp(as_of))
             table_insert_by_position(in_table_order(stamped, target), target)
     return filter_above_mark(catalog_scan(spark, target), "record_id", append.mark)
 
 
-def _with_free_ids(unwritten: DataFrame, written: DataFrame, last_id: int) -> DataFrame:
-    """Give numbered rows, in order, the ids above ``last_id`` that a stopped run has not used."""
-    ids = unwritten.sparkSession.range(last_id + 1, last_id + 1 + written.count() + unwritten.count())
-    free = ids.toDF("record_id").join(written, "record_id", "left_anti")
-    return unwritten.join(with_position(free, ["record_id"], "_position"), "_position").orderBy("record_id")
+def _numbered_newest_first(records: DataFrame, count: int, last_id: int, written: DataFrame | None) -> DataFrame:
+    """Give the records, by rising ``_age``, the ids above ``last_id`` that a stopped run has not ``written``."""
+    if written is None:
+        return assign_record_ids(records, ["_age"], last_id, rows=count)
+    ids = records.sparkSession.range(last_id + 1, last_id + 1 + count + written.count()).toDF("record_id")
+    free = with_position(ids.join(written, "record_id", "left_anti"), ["record_id"], "_position")
+    numbered = assign_record_ids(records, ["_age"], id_column="_position", rows=count)
+    return numbered.join(free, "_position").orderBy("record_id")
 
 
 def deduplicate_history(spark: SparkSession, target: str) -> DataFrame:
@@ -93,7 +87,8 @@ def number_records_by_time(landed: DataFrame, last_id: int = 0) -> DataFrame:
 
 def preview_newest_records(curated: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` newest curated records by their time, not its text. Bad times come last; ties go to the larger id."""
-    return preview_rows(curated, n, [parse_day_first("timedetails").desc_nulls_last(), F.desc("record_id")])
+    timed = curated.withColumn("_time", parse_day_first("timedetails"))
+    return preview_rows(timed, n, [F.desc_nulls_last("_time"), F.desc("record_id")]).drop("_time")
 
 
 def export_newest_first(spark: SparkSession, source: Source, folder: str) -> DataFrame:

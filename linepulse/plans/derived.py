@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 from linepulse.cleaning import TimeParser, clean_source_rows, with_valid_time, without_quotes
 from linepulse.functions.text import delay_minutes, is_present, unquoted_value
 from linepulse.functions.times import date_of, month_start, parse_day_first, parse_year_first
-from linepulse.operators.columns import labels_of, sentinel_to_null
+from linepulse.operators.columns import computed_once, labels_of, sentinel_to_null
+from linepulse.operators.copies import missing_copies
 from linepulse.schemas import DESCRIPTION_COLUMNS, RECORD_COLUMNS
 from linepulse.scratch import checkpoint
-from linepulse.sources.catalog import catalog_scan, create_if_missing, table_overwrite, table_property
+from linepulse.sources.catalog import (
+    catalog_scan,
+    clustered_for,
+    create_if_missing,
+    in_table_order,
+    table_insert_by_position,
+    table_overwrite,
+    table_property,
+)
 from linepulse.sources.inputs import Source, read_key_range, read_source
-from linepulse.sources.restartable import in_partitions, partition_values, read_settled, update_partitions
+from linepulse.sources.restartable import guarded_insert, in_partitions, partition_values, read_settled, update_partitions
 
 SUMMARY_MARK = "linepulse.summary_mark"
 SUMMARY_SCHEMA = "day date, line string, status string, records bigint, delay_total bigint, delay_max int, month date"
@@ -22,22 +31,24 @@ SUMMARY_SCHEMA = "day date, line string, status string, records bigint, delay_to
 def backfill_late_days(spark: SparkSession, source: Source, target: str) -> DataFrame:
     """Fold landed records into a table that holds each distinct record once, partitioned by its ``day``.
 
-    Records without a valid time are left out. Only the days on which the source has a record are read and
-    rewritten, so repeating a backfill changes no row. Returns each day's rows before and after, and whether the
-    source ``touched`` it.
+    Records without a valid time are left out. Only the days on which the source has a record are read, and they
+    only gain files with the records that they lack, so a repeated backfill changes nothing. Returns each day's rows
+    before and after, and whether the source ``touched`` it.
     """
     landed = read_source(spark, source).select(*RECORD_COLUMNS)
     arrivals = with_valid_time(landed, "day", date_of(parse_day_first("timedetails")))
     create_if_missing(spark, target, arrivals.schema, partition_by="day")
-    before = checkpoint(read_settled(spark, target).groupBy("day").agg(F.count("*").alias("rows_before")))
-    days = partition_values(arrivals, "day")
-    update_partitions(spark, target, "day", days, lambda stored: stored.unionByName(arrivals).distinct())
+    touched = in_partitions("day", partition_values(arrivals, "day"))
+    with guarded_insert(spark, target) as stored:
+        before = checkpoint(stored.groupBy("day").agg(F.count("*").alias("rows_before")))
+        lacking = in_table_order(missing_copies(arrivals, stored.where(touched)), target)
+        table_insert_by_position(clustered_for(lacking, ["day"]), target)
     after = catalog_scan(spark, target).groupBy("day").agg(F.count("*").alias("rows_after"))
     return after.join(before, "day", "left").select(
         "day",
         F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
         "rows_after",
-        in_partitions("day", days).alias("touched"),
+        touched.alias("touched"),
     )
 
 
@@ -134,7 +145,7 @@ def validate_status_records(spark: SparkSession, source: Source, target: str, qu
 
     A quarantined row is unchanged but for ``failed``, the list of ``broken_rules``.
     """
-    checked = read_source(spark, source).withColumn("failed", F.explode(F.array(broken_rules())))
+    checked = computed_once(read_source(spark, source), "failed", broken_rules())
     table_overwrite(checked.where(F.col("failed") == "").drop("failed"), target)
     table_overwrite(checked.where(F.col("failed") != ""), quarantine)
     return catalog_scan(spark, quarantine)

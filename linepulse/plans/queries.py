@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.functions.times import parse_day_first, time_literal
+from linepulse.operators.joins import broadcast_if_small
 from linepulse.operators.marks import current_mark, filter_above_mark
 from linepulse.plans import curation, derived, loads, nightly
 from linepulse.scratch import Workspace
@@ -62,7 +63,7 @@ def upsert_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     low, high = snapshot.select("uid").union(increments.select("uid")).agg(F.min("uid"), F.max("uid")).collect()[0]
     loads.full_load(spark, snapshot, target, keys_per_block=((high or 0) - (low or 0)) // UPSERT_BLOCKS + 1)
     changes = loads.upsert_increments(spark, increments, target)
-    merged = catalog_scan(spark, target).join(changes, "uid", "left")
+    merged = catalog_scan(spark, target).join(broadcast_if_small(changes), "uid", "left")
     return merged.select(*snapshot.columns, F.coalesce("outcome", F.lit("unchanged")).alias("outcome"))
 
 

@@ -4,9 +4,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepulse.cleaning import observations
-from linepulse.functions.times import HOUR, calendar_year, date_of, day_of_week, hour_of_day, month_of_year, to_seconds
-from linepulse.functions.values import ratio
-from linepulse.operators.sequences import BLOCK, collapse_runs, with_next
+from linepulse.functions.times import (
+    DAY,
+    HOUR,
+    calendar_year,
+    date_of,
+    day_of_week,
+    from_seconds,
+    hour_of_day,
+    month_of_year,
+    to_seconds,
+)
+from linepulse.functions.values import bucket_of, ratio
+from linepulse.operators.intervals import days_reached
+from linepulse.operators.sequences import BLOCK, collapse_runs
 from linepulse.schemas import GOOD_SERVICE, MINOR_DELAYS, SEVERE_DELAYS
 from linepulse.scratch import checkpoint
 
@@ -55,22 +66,25 @@ def disruption_episodes(landed: DataFrame) -> DataFrame:
     """Each line's runs of observed minutes in which at least half of the records are disrupted.
 
     A good minute or more than an hour without records ends an episode; only the former gives it a ``recovered_at``.
+    Each day of a line is examined alone, with a look at the first hour of the next.
     """
-    minutes = checkpoint(
-        disruption_counts(landed, "observed_at").select(
-            "line", "observed_at", "records", mostly_disrupted().alias("bad"), date_of("observed_at").alias(BLOCK)
-        )
+    day = Window.partitionBy("line", BLOCK).orderBy("second")
+    bad_minutes = (
+        disruption_counts(landed, to_seconds("observed_at").alias("second"))
+        .select("line", "second", "records", mostly_disrupted().alias("bad"))
+        .withColumn(BLOCK, F.explode(days_reached("second", -EPISODE_GAP_SECONDS)))
+        .withColumns({"next_second": F.lead("second").over(day), "next_bad": F.lead("bad").over(day)})
+        .where(F.col("bad") & (F.col(BLOCK) == bucket_of("second", DAY)))
     )
-    soon = to_seconds("next.observed_at") - to_seconds("observed_at") <= EPISODE_GAP_SECONDS
+    soon = F.col("next_second") - F.col("second") <= EPISODE_GAP_SECONDS
     measures = {
-        "started_at": (F.min, "observed_at"),
-        "last_seen_at": (F.max, "observed_at"),
-        "recovered_at": (F.max, F.when(soon & ~F.col("next.bad"), F.col("next.observed_at"))),
+        "started_at": (F.min, from_seconds("second")),
+        "last_seen_at": (F.max, from_seconds("second")),
+        "recovered_at": (F.max, F.when(soon & ~F.col("next_bad"), from_seconds("next_second"))),
         "bad_minutes": (F.sum, F.lit(1)),
         "records": (F.sum, "records"),
     }
-    bad_minutes = with_next(minutes, ["line"], ["observed_at"], ["bad"]).where("bad")
-    return collapse_runs(bad_minutes, ["line"], ["observed_at"], soon & F.col("next.bad"), measures).drop("run_no")
+    return collapse_runs(bad_minutes, ["line"], ["second"], soon & F.col("next_bad"), measures).drop("run_no")
 
 
 def status_rollup(landed: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Intermediate results, kept on the storage that the whole cluster shares so that they outlive any executor."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MIN_PARTITION_ROWS = 10_000
+MAX_PARTITION_ROWS = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,6 +32,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """Enough partitions for every core, as long as each gets a worthwhile number of rows and none gets too many."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // MIN_PARTITION_ROWS)
+    return max(1, busy_cores, math.ceil(rows / MAX_PARTITION_ROWS))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
     return f"{shared_folder(spark)}/{label}_{uuid.uuid4().hex}"

@@ -28,6 +28,7 @@ from linepulse.sources.catalog import (
 )
 
 OPEN_APPEND = "linepulse.open_append"
+OPEN_INSERT = "linepulse.open_insert"
 OPEN_REWRITE = "linepulse.open_rewrite"
 
 log = logging.getLogger(__name__)
@@ -45,9 +46,12 @@ def settle_stopped_append(spark: SparkSession, table: str) -> DataFrame:
     """Make visible all that a killed append had finished, and return the table.
 
     Hadoop's committer leaves a killed job's finished task files in a hidden folder, and publishes them with the
-    next write. An empty write triggers that now, before the missing rows are worked out.
+    next write. An empty write triggers that now, before the missing rows are worked out. Likewise a new partition
+    may have got its files but not yet its entry in the catalog.
     """
     table_insert_by_position(spark.table(table).limit(0), table)
+    if partition_columns(spark, table):
+        spark.catalog.recoverPartitions(table)
     return catalog_scan(spark, table)
 
 
@@ -78,6 +82,15 @@ def guarded_append(spark: SparkSession, table: str, key: str, reached: int | Non
     set_table_properties(spark, table, {OPEN_APPEND: ""})
 
 
+@contextmanager
+def guarded_insert(spark: SparkSession, table: str) -> Iterator[DataFrame]:
+    """Guard an append of the rows that a table lacks. Yields all that it holds, a stopped attempt's rows included."""
+    stopped = table_property(spark, table, OPEN_INSERT)
+    set_table_properties(spark, table, {OPEN_INSERT: "true"})
+    yield settle_stopped_append(spark, table) if stopped else read_settled(spark, table)
+    set_table_properties(spark, table, {OPEN_INSERT: ""})
+
+
 def read_settled(spark: SparkSession, table: str) -> DataFrame:
     """The table's rows, after completing a rewrite that was stopped."""
     noted = table_property(spark, table, OPEN_REWRITE)

@@ -16,17 +16,25 @@ from tests.support import (
 )
 
 
-def test_backfill_rewrites_only_touched_days_and_can_be_repeated(spark, workspace):
+def test_backfill_adds_only_to_touched_days_and_can_be_repeated(spark, workspace):
     target = workspace.table("by_day")
     derived.backfill_late_days(spark, landed(spark, [landed_row(f"0{day}/01/2025 10:00") for day in (1, 2, 3)]), target)
     first_day = {path for path in spark.table(target).inputFiles() if "day=2025-01-01" in path}
     late = landed(spark, map(landed_row, ["02/01/2025 10:00", "03/01/2025 11:00", "03/01/2025 11:00", "soon"]))
     report = [(date(2025, 1, 1), 1, 1, False), (date(2025, 1, 2), 1, 1, True), (date(2025, 1, 3), 1, 2, True)]
     assert bag(derived.backfill_late_days(spark, late, target)) == bag(report)
-    rows = bag(spark.table(target))
+    files = set(spark.table(target).inputFiles())
     derived.backfill_late_days(spark, late, target)
-    assert bag(spark.table(target)) == rows
-    assert first_day and first_day <= set(spark.table(target).inputFiles())
+    assert first_day and first_day <= set(spark.table(target).inputFiles()) == files
+
+
+def test_a_backfill_stopped_before_its_new_day_was_registered_adds_no_row_twice(spark, workspace):
+    target, late = workspace.table("by_day"), landed(spark, [landed_row(f"01/01/2025 10:{n:02}") for n in range(20)])
+    with stopped_while_writing(target):
+        derived.backfill_late_days(spark, late, target)
+    spark.sql(f"ALTER TABLE {target} PARTITION (day = '2025-01-01') SET LOCATION '{workspace.path('elsewhere')}'")
+    spark.sql(f"ALTER TABLE {target} DROP PARTITION (day = '2025-01-01')")
+    assert derived.backfill_late_days(spark, late, target).first().rows_after == 20
 
 
 @pytest.mark.parametrize("stop", [stopped_while_writing, stopped_after_writing])

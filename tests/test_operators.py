@@ -83,8 +83,8 @@ def test_copies_are_counted_compared_and_expanded_in_many_tasks(spark, monkeypat
     due = copies.missing_copies(batch, frame(spark, "t string", [("old",), ("other",)]))
     assert bag(due) == bag([("hot", 995), (None, 10)])
     assert bag(copies.subtract_copies(due, batch.where("t is null"))) == bag([("hot", 995)])
-    expanded = copies.expand_copies(due)
-    assert bag(expanded) == bag([("hot", n) for n in range(1, 996)] + [(None, n) for n in range(1, 11)])
+    expanded, rows = copies.expand_copies(due)
+    assert (bag(expanded), rows) == (bag([("hot",)] * 995 + [(None,)] * 10), 1005)
     assert largest_task(expanded) < 300
 
 
