@@ -8,7 +8,8 @@ FROM status_records"""
 
 FIRST_STATUSES = "SELECT message_id, linestatus[1] AS status FROM live_feed"
 
-STATUSES_WITHOUT_BRACKETS = rf"""SELECT *, regexp_replace(status, '[\[\]"]', '', 'g') AS cleaned FROM ({FIRST_STATUSES})"""
+STATUSES_WITHOUT_BRACKETS = rf"""
+SELECT *, regexp_replace(status, '[\[\]"]', '', 'g') AS cleaned FROM ({FIRST_STATUSES})"""
 
 STATUSES_WITHOUT_BACKSLASHES = rf"SELECT *, replace(status, '\', '') AS cleaned FROM ({FIRST_STATUSES})"
 

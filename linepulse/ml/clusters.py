@@ -15,7 +15,7 @@ MAX_STARTS = 20
 
 
 def _line_profiles(landed: DataFrame, min_records: int) -> DataFrame:
-    """Per line with enough records, its disrupted share in each hour of the day; its overall share where it has none."""
+    """Per line with enough records, its disrupted share in each hour of the day, or overall for an empty hour."""
     overall = F.sum("disrupted") / F.sum("records")
     share = F.col("disrupted") / F.col("records")
     profile = F.array(*(F.coalesce(F.max(F.when(F.col("hour") == hour, share)), overall) for hour in range(24)))
@@ -30,7 +30,7 @@ def _line_profiles(landed: DataFrame, min_records: int) -> DataFrame:
 def _converged_k_means(points: DataFrame, clusters: int) -> KMeansModel:
     """Run k-means until no point moves, starting again if a cluster ends up empty."""
     for start in range(MAX_STARTS):
-        model = KMeans(k=clusters, weightCol="lines", tol=0.0, maxIter=MAX_ITERATIONS, seed=SEED + start).fit(points)
+        model = KMeans(k=clusters, weightCol="lines", tol=1e-9, maxIter=MAX_ITERATIONS, seed=SEED + start).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model
     raise RuntimeError(f"k-means found no {clusters} non-empty clusters in {MAX_STARTS} starts.")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.cleaning import with_valid_time
-from linepulse.functions.text import is_present, keep_alphanumeric, strip_quotes
+from linepulse.functions.text import is_present, keep_alphanumeric
 from linepulse.functions.times import calendar_year, day_of_week, hour_of_day, month_of_year, parse_day_first
 from linepulse.functions.values import ColumnOrName, as_column
 from linepulse.ml.vocabulary import Vocabulary
@@ -30,8 +30,8 @@ def labelled_records(curated: DataFrame) -> DataFrame:
 
 
 def category_inputs() -> list[Column]:
-    """Line, reason and route as the models see them."""
-    return [F.col("line"), keep_alphanumeric("reason").alias("reason"), strip_quotes("route").alias("route")]
+    """Line, reason and route as the models see them: a reason keeps only ASCII letters, digits and spaces."""
+    return [F.col("line"), keep_alphanumeric("reason").alias("reason"), F.col("route")]
 
 
 def calendar_inputs(time: ColumnOrName) -> list[Column]:
@@ -67,8 +67,8 @@ def with_features(df: DataFrame, time: ColumnOrName, vocabulary: Vocabulary) ->
 
 
 def category_indices(curated: DataFrame) -> DataFrame:
-    """The vocabularies of line, reason, route and status. A reason keeps only ASCII letters, digits and spaces."""
-    return Vocabulary.fit(_curated_categories(curated, "status"), [*CATEGORY_COLUMNS, "status"]).entries
+    """The vocabularies of line, reason, route and status: each value with its row count and its number."""
+    return Vocabulary.fit(curated.select(*category_inputs(), "status"), [*CATEGORY_COLUMNS, "status"]).entries
 
 
 def feature_vectors(curated: DataFrame, time: ColumnOrName = "ingestion_timestamp") -> DataFrame:
@@ -76,7 +76,7 @@ def feature_vectors(curated: DataFrame, time: ColumnOrName = "ingestion_timestam
 
     The slots are worked out from the indices, so nothing the size of the vocabulary is held in one process.
     """
-    inputs = _curated_categories(curated, "record_id", *calendar_inputs(time))
+    inputs = curated.select("record_id", *calendar_inputs(time), *category_inputs())
     vocabulary = Vocabulary.fit(inputs, CATEGORY_COLUMNS)
     entries = [(F.lit(slot), F.col(name)) for slot, name in enumerate(CALENDAR_PARTS)]
     width = len(CALENDAR_PARTS)
@@ -84,18 +84,14 @@ def feature_vectors(curated: DataFrame, time: ColumnOrName = "ingestion_timestam
         index = F.col(f"{name}_index")
         entries.append((index + width, index < size))
         width += size
-    slots = F.array(*(F.struct(slot.alias("slot"), value.cast("double").alias("slot_value")) for slot, value in entries))
+    slots = (F.struct(slot.alias("slot"), value.cast("double").alias("slot_value")) for slot, value in entries)
     return (
         vocabulary.index(inputs)
-        .select("record_id", F.inline(slots), F.lit(width).alias("width"))
+        .select("record_id", F.inline(F.array(*slots)), F.lit(width).alias("width"))
         .where(F.col("slot_value") != 0)
     )
 
 
-def _curated_categories(curated: DataFrame, *others: ColumnOrName) -> DataFrame:
-    return curated.select(*others, "line", keep_alphanumeric("reason").alias("reason"), "route")
-
-
 def draw(key: ColumnOrName, seed: int = SEED) -> Column:
     """A number from 0 to 1 that looks random but depends only on the seed and the key.
 

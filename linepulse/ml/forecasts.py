@@ -143,8 +143,7 @@ def forecast_next_hour(landed: DataFrame, cutoff: datetime) -> DataFrame:
     if share in (None, 0.0, 1.0):
         return later.select("line", "hour_start", "disrupted", F.lit(share).cast("double").alias("probability"))
 
-    binary = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    examples = training.select(F.xxhash64("line", "hour_start").alias("case"), "features", label.alias("label", metadata=binary))
+    examples = training.select(F.xxhash64("line", "hour_start").alias("case"), "features", label.alias("label"))
     regression = LogisticRegression(regParam=3 / rows, standardization=False, maxIter=50, tol=1e-4)
     model = regression.fit(stage_training_data(examples, "case", rows=rows))
     return model.transform(later).select(

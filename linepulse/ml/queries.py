@@ -45,7 +45,7 @@ def indexed_increments(spark: SparkSession, data_dir: str) -> DataFrame:
 def _non_zero_slots(vector: str) -> Column:
     parts = F.unwrap_udt(vector)
     slots = F.coalesce(parts["indices"], F.transform(parts["values"], lambda _, slot: slot))
-    entries = F.zip_with(slots, parts["values"], lambda slot, value: F.struct(slot.alias("slot"), value.alias("slot_value")))
+    entries = F.arrays_zip(slots.alias("slot"), parts["values"].alias("slot_value"))
     return F.inline(F.filter(entries, lambda entry: entry.slot_value != 0))
 
 

@@ -11,25 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.cleaning import TimeParser, with_valid_time
+from linepulse.functions.text import strip_quotes
 from linepulse.functions.times import parse_year_first, time_literal
 from linepulse.functions.values import ratio
-from linepulse.ml.features import CALENDAR_PARTS, draw, is_held_out, labelled_records, with_features
+from linepulse.ml.features import CALENDAR_PARTS, CATEGORY_COLUMNS, draw, is_held_out, labelled_records, with_features
 from linepulse.ml.forest import Statuses, StatusModel, TrainingSet, predict_status
 from linepulse.plans.curation import curate_records
 from linepulse.schemas import GOOD_SERVICE
 from linepulse.scratch import checkpoint
 from linepulse.sources.catalog import catalog_scan, table_overwrite
 from linepulse.sources.csv_files import csv_export
-from linepulse.sources.inputs import Source, read_source
+from linepulse.sources.inputs import Source, literal_rows, read_source
 
 SCORE_COLUMNS = ("raw_prediction", "probability", "prediction")
 # How many forests of a tuning run are grown at the same time.
 PARALLEL_FITS = 6
 
 
-def _train_and_export(
-    curated: DataFrame, folder: str, time: str
-) -> tuple[StatusModel, DataFrame, DataFrame]:
+def _train_and_export(curated: DataFrame, folder: str, time: str) -> tuple[StatusModel, DataFrame, DataFrame]:
     """The model, the records that it was trained on, and the scored held-out records, which go to ``folder``."""
     records = curated.where((F.col("status") != "") & F.col(time).isNotNull())
     statuses = Statuses.fit(records)
@@ -38,16 +37,18 @@ def _train_and_export(
     model = TrainingSet.encode(training, time, statuses).fit()
 
     labels = ("record_id", "status", "status_index", "held_out")
-    scored = checkpoint(predict_status(model, records.where("held_out"), time).select(*labels, "features", *SCORE_COLUMNS))
+    scored = predict_status(model, records.where("held_out"), time)
+    scored = checkpoint(scored.select(*labels, "features", *SCORE_COLUMNS))
     csv_export(scored.select("record_id", "features", "status_index", *SCORE_COLUMNS), folder)
     return model, training.select(*labels), scored.drop("features")
 
 
 def classify_status(spark: SparkSession, source: Source, folder: str, time: str = "ingestion_timestamp") -> DataFrame:
-    """Train the forest on four fifths of the curated records, and replace ``folder`` with its predictions for the rest.
+    """Train the forest on four fifths of the curated records, and export its predictions for the rest.
 
-    The calendar inputs come from the column ``time``. Returns every record with a status, whether it was
-    ``held_out``, and its scores if it was. ``status_index`` numbers the statuses of all those records.
+    The export replaces ``folder`` with CSV files. The calendar inputs come from the column ``time``. Returns every
+    record with a status, whether it was ``held_out``, and its scores if it was. ``status_index`` numbers the statuses
+    of all those records.
     """
     _, training, scored = _train_and_export(read_source(spark, source), folder, time)
     return scored.unionByName(training, allowMissingColumns=True)
@@ -77,7 +78,7 @@ def curate_and_classify(
 
 
 def train_status_forest(spark: SparkSession, source: Source, model_path: str) -> DataFrame:
-    """Train the forest on all usable history, by observation time, and save it for scoring.
+    """Train the forest on all usable history, by observation time, and save it in a new folder for scoring.
 
     Returns per input its number of feature ``slots`` and its share of the forest's ``importance``.
     """
@@ -85,17 +86,20 @@ def train_status_forest(spark: SparkSession, source: Source, model_path: str) ->
     model = training.fit()
     model.save(model_path)
     slots = {**dict.fromkeys(CALENDAR_PARTS, 1), **training.slots}
-    inputs = (
-        F.struct(F.lit(name).alias("input_name"), F.lit(slots[name]).cast("bigint").alias("slots"), F.lit(share).alias("importance"))
-        for name, share in model.importances().items()
-    )
-    return spark.range(1).select(F.inline(F.array(*inputs)))
+    report = [(name, slots[name], share) for name, share in model.importances().items()]
+    return literal_rows(spark, report, "input_name string, slots bigint, importance double")
 
 
 def status_scores(model: StatusModel, timed: DataFrame) -> DataFrame:
-    """Add ``predicted_status``, its ``confidence`` and the ``good_probability`` to rows with an ``observed_at``."""
-    return predict_status(model, timed, "observed_at").select(
-        *timed.columns,
+    """Add ``predicted_status``, its ``confidence`` and the ``good_probability`` to rows with an ``observed_at``.
+
+    The rows need not be curated: a route is scored without its quotes, and returned as it came.
+    """
+    inputs = timed.select(
+        F.struct(*timed.columns).alias("_given"), "observed_at", "line", "reason", strip_quotes("route").alias("route")
+    )
+    return predict_status(model, inputs, "observed_at").select(
+        "_given.*",
         "predicted_status",
         F.array_max("probability").alias("confidence"),
         model.chance_of(F.lit(GOOD_SERVICE)).alias("good_probability"),
@@ -160,11 +164,8 @@ def tune_status_forest(
     Each fold's vocabularies come from the other folds alone, and are shared by all sizes.
     """
     spark = curated.sparkSession
-    records = checkpoint(
-        labelled_records(curated).select(
-            "record_id", "observed_at", "line", "reason", "route", "status", F.floor(draw("record_id") * folds).alias("fold")
-        )
-    )
+    inputs = labelled_records(curated).select("record_id", "observed_at", *CATEGORY_COLUMNS, "status")
+    records = checkpoint(inputs.withColumn("fold", F.floor(draw("record_id") * folds)))
 
     def prepare(fold: int) -> tuple[TrainingSet, DataFrame]:
         training = TrainingSet.encode(records.where(F.col("fold") != fold), "observed_at")

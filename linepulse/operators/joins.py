@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from linepulse.operators.columns import labels_of
 from linepulse.operators.marks import within_key_range
@@ -15,13 +15,19 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEYS = 1000
 
 
+def _bytes_of(value: Column, dtype: DataType) -> Column:
+    if isinstance(dtype, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in dtype), F.lit(8).cast("bigint"))
+    if isinstance(dtype, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 8
+    if isinstance(dtype, ArrayType | MapType):
+        return _bytes_of(F.to_json(value), StringType())
+    return F.lit(8)
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure whether a frame of text and fixed-width columns is small enough to send to every executor."""
-    row_bytes = F.lit(8 * (len(df.columns) + 1)).cast("bigint")
-    for field in df.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return (df.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= BROADCAST_BYTES
+    """Measure whether a frame is small enough to send to every executor."""
+    return (df.agg(F.sum(_bytes_of(F.struct("*"), df.schema))).collect()[0][0] or 0) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from linepulse.functions.text import strip_quotes
 from linepulse.functions.times import parse_day_first, parse_year_first
 from linepulse.operators import columns, joins, marks, ordering
 from linepulse.operators.copies import count_copies
-from linepulse.schemas import DESCRIPTION_COLUMNS, QUOTED_COLUMNS, RECORD_COLUMNS
+from linepulse.schemas import QUOTED_COLUMNS, RECORD_COLUMNS
 from linepulse.scratch import Workspace
 from linepulse.sources.inputs import read_dataset
 
@@ -69,7 +69,7 @@ def uncurated_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive, which has no ids, numbered from 1 by time."""
-    return ordering.assign_record_ids(read_dataset(spark, data_dir, "status_archive"), ["timestamp", *DESCRIPTION_COLUMNS])
+    return ordering.assign_record_ids(read_dataset(spark, data_dir, "status_archive"), ["timestamp"])
 
 
 def snapshot_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linepulse.plans.curation import curate_records
 from linepulse.plans.loads import full_load, incremental_load, normalize_live_feed
 from linepulse.sources.catalog import catalog_scan, create_if_missing, table_insert_by_position
-from linepulse.sources.inputs import Source, read_if_present, read_source
+from linepulse.sources.inputs import Source, literal_rows, read_if_present, read_source
 
 # A finished job has all three counts. An appending job also leaves a row with only rows_before when it starts.
 LEDGER_SCHEMA = "run_id string, job string, rows_before bigint, source_rows bigint, target_rows bigint"
@@ -60,8 +60,8 @@ def nightly_run(spark: SparkSession, tables: NightlyTables, run_id: str, as_of:
     progress = {entry.job: entry for entry in _progress(spark, tables.ledger, run_id).collect()}
 
     def note(job: _Job, rows_before: int, source_rows: int | None = None, target_rows: int | None = None) -> None:
-        entry = map(F.lit, (run_id, job.name, rows_before, source_rows, target_rows))
-        table_insert_by_position(spark.range(1, numPartitions=1).select(*entry), tables.ledger)
+        counts = (run_id, job.name, rows_before, source_rows, target_rows)
+        table_insert_by_position(literal_rows(spark, [counts], LEDGER_SCHEMA), tables.ledger)
 
     for job in jobs:
         entry = progress.get(job.name)

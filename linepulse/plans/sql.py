@@ -53,7 +53,8 @@ SELECT {LAST_RECORD_ID} + row_number() OVER (
            ORDER BY {day_first("timedetails")} NULLS FIRST, {RECORD_ORDER}, landed_at) AS record_id, *
 FROM status_records"""
 
-EXPORT_NEWEST_FIRST = f"SELECT row_number() OVER (ORDER BY {NEWEST_FIRST}, record_id DESC) AS place, * FROM curated_history"
+EXPORT_NEWEST_FIRST = f"""
+SELECT row_number() OVER (ORDER BY {NEWEST_FIRST}, record_id DESC) AS place, * FROM curated_history"""
 
 PREVIEW_NEWEST_RECORDS = f"SELECT * REPLACE (place::INT AS place) FROM ({EXPORT_NEWEST_FIRST}) WHERE place <= 50"
 
@@ -88,7 +89,8 @@ SELECT * FROM (
         CASE WHEN {present("line")} IS NULL THEN 'no_line' END,
         CASE WHEN {present("status")} IS NULL THEN 'no_status' END,
         CASE WHEN route IS NULL THEN 'no_route' END,
-        CASE WHEN NOT regexp_full_match({unquoted("delay_time")}, '|N/A|[0-9]{{1,4}} min') THEN 'bad_delay' END) AS failed
+        CASE WHEN NOT regexp_full_match({unquoted("delay_time")}, '|N/A|[0-9]{{1,4}} min') THEN 'bad_delay' END
+    ) AS failed
     FROM status_records)
 WHERE failed <> ''"""
 

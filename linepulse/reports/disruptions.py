@@ -114,8 +114,9 @@ def disruption_by_hour_weekday(landed: DataFrame) -> DataFrame:
     """Each line's disrupted share in each hour of the week, and its ``lift`` over the line's overall share."""
     line = Window.partitionBy("line")
     overall = F.sum("disrupted").over(line) / F.sum("records").over(line)
+    hour_of_week = day_of_week("observed_at").alias("day_of_week"), hour_of_day("observed_at").alias("hour")
     return (
-        disruption_counts(landed, day_of_week("observed_at").alias("day_of_week"), hour_of_day("observed_at").alias("hour"))
+        disruption_counts(landed, *hour_of_week)
         .withColumn("share", F.col("disrupted") / F.col("records"))
         .withColumn("lift", ratio("share", overall))
     )

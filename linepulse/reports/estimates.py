@@ -23,7 +23,7 @@ def approx_vocabulary_sizes(curated: DataFrame) -> DataFrame:
 
     These sizes are the width of the classifier's input. Null and empty values do not count.
     """
-    values = {"line_values": F.col("line"), "reason_values": keep_alphanumeric("reason"), "route_values": F.col("route")}
+    values = {"line_values": "line", "reason_values": keep_alphanumeric("reason"), "route_values": "route"}
     months = curated.groupBy(month_start("ingestion_timestamp").alias("month")).agg(
         F.count("*").alias("records"),
         *(F.hll_sketch_agg(F.nullif(value, F.lit("")), HLL_BITS).alias(name) for name, value in values.items()),

@@ -184,37 +184,34 @@ def records_with_feed_status(landed: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def status_outlook(feed: DataFrame, hours: int = 24) -> DataFrame:
-    """Each line's status probabilities for the coming hours, from a Markov chain of its hourly statuses.
+def _hourly_moves(feed: DataFrame) -> DataFrame:
+    """Per line, how often one hour's ``state`` (a numbered status) is followed by the next hour's ``next_state``.
 
-    An hour's status is its last message's. The chain starts from the latest status, and a status that was never
-    followed by another hour stays. A line's chain has at most one move per calendar hour, so it is stepped within
-    one row.
+    Every state has a row, if need be without a next state, and ``latest`` marks the one in which the line is now.
     """
     by_hour = Window.partitionBy("line").orderBy("hour")
-    moves = checkpoint(
+    return (
         status_messages(feed)
         .groupBy("line", bucket_of(to_seconds("observed_at"), HOUR).alias("hour"))
         .agg(F.max(F.struct(*MESSAGE_ORDER, "status"))["status"].alias("status"))
-        .withColumn("gap", F.lead("hour").over(by_hour) - F.col("hour"))
         .withColumn("state", F.dense_rank().over(Window.partitionBy("line").orderBy("status")) - 1)
+        .withColumn("gap", F.lead("hour").over(by_hour) - F.col("hour"))
         .withColumn("next_state", F.when(F.col("gap") == 1, F.lead("state").over(by_hour)))
         .groupBy("line", "status", "state", "next_state")
         .agg(F.count("next_state").alias("moves"), F.max(F.col("gap").isNull()).alias("latest"))
     )
+
+
+def _markov_chains(moves: DataFrame) -> DataFrame:
+    """Per line its ``states`` in order, each with its ``start`` probability and the chances of its ``inflows``."""
     leaving = F.sum("moves").over(Window.partitionBy("line", "state"))
+    chance = F.when(leaving == 0, 1.0).otherwise(F.col("moves") / leaving)
     inflows = (
-        moves.select(
-            "line",
-            F.coalesce("next_state", "state").alias("target"),
-            F.struct(
-                "state", F.when(leaving == 0, 1.0).otherwise(F.col("moves") / leaving).alias("chance")
-            ).alias("inflow"),
-        )
-        .groupBy("line", F.col("target").alias("state"))
+        moves.withColumn("inflow", F.struct(F.col("state").alias("source"), chance.alias("chance")))
+        .groupBy("line", F.coalesce("next_state", "state").alias("state"))
         .agg(F.sort_array(F.collect_list("inflow")).alias("inflows"))
     )
-    chains = (
+    return (
         moves.groupBy("line", "state", "status")
         .agg(F.max("latest").cast("double").alias("start"))
         .join(inflows, ["line", "state"], "left")
@@ -222,17 +219,29 @@ def status_outlook(feed: DataFrame, hours: int = 24) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("state", "status", "start", "inflows"))).alias("states"))
     )
 
-    def step(history: Column, _: Column) -> Column:
-        now = F.element_at(history, -1)
+
+def status_outlook(feed: DataFrame, hours: int = 24) -> DataFrame:
+    """Each line's status probabilities for the coming hours, from a Markov chain of its hourly statuses.
+
+    An hour's status is its last message's. The chain starts from the latest status, and a status that was never
+    followed by another hour stays. A line's chain has at most one move per calendar hour, so it is stepped within
+    one row.
+    """
+
+    def step(outlook: Column, _: Column) -> Column:
+        now = F.element_at(outlook, -1)
 
         def arriving(inflows: Column) -> Column:
-            return F.aggregate(inflows, F.lit(0.0), lambda total, flow: total + flow.chance * F.get(now, flow.state))
+            total = F.aggregate(inflows, F.lit(0.0), lambda so_far, flow: so_far + flow.chance * now[flow.source])
+            return F.coalesce(total, F.lit(0.0))
 
-        return F.array_append(history, F.transform("states.inflows", lambda flows: F.coalesce(arriving(flows), F.lit(0.0))))
+        return F.array_append(outlook, F.transform("states.inflows", arriving))
 
-    history = F.aggregate(F.sequence(F.lit(1), F.lit(hours)), F.array("states.start").cast("array<array<double>>"), step)
+    start = F.array("states.start").cast("array<array<double>>")
+    outlook = F.aggregate(F.sequence(F.lit(1), F.lit(hours)), start, step)
     return (
-        chains.select("line", "states.status", F.posexplode(history).alias("hours_ahead", "probability"))
+        _markov_chains(checkpoint(_hourly_moves(feed)))
+        .select("line", "states.status", F.posexplode(outlook).alias("hours_ahead", "probability"))
         .select("line", "hours_ahead", F.inline(F.arrays_zip("status", "probability")))
         .where((F.col("hours_ahead") > 0) & (F.col("probability") > 0))
     )

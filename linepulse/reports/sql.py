@@ -3,11 +3,11 @@
 from linepulse.sql import (
     CLEAN_INCREMENTS,
     CLEAN_SNAPSHOT,
-    DESCRIPTION,
     EXPORT_FIELDS,
     MESSAGES,
     OBSERVATIONS,
     RECORD,
+    SOURCE_NAMES,
     alphanumeric,
     day_first,
     day_first_seconds,
@@ -28,9 +28,7 @@ SELECT *, coalesce(high_mark, 0) + 1 AS next_id FROM (
     UNION ALL SELECT 'live_feed', count(*), max(message_id) FROM live_feed
     UNION ALL SELECT 'missing_target', 0, NULL)"""
 
-_CHANGED = ", ".join(
-    f"CASE WHEN i.{name} IS DISTINCT FROM s.{name} THEN '{name}' END" for name in ["timestamp", *DESCRIPTION.split(", ")]
-)
+_CHANGED = ", ".join(f"CASE WHEN i.{name} IS DISTINCT FROM s.{name} THEN '{name}' END" for name in SOURCE_NAMES)
 
 RECONCILE_BELOW_MARK = f"""
 SELECT * FROM (
@@ -78,15 +76,18 @@ SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name})
        count(*) FILTER ({name} = '') AS empty_count, count(*) FILTER ({name} = 'N/A') AS na_count,
        count(*) FILTER (regexp_matches({name}, '["'']')) AS quoted_count, count(DISTINCT {name}) AS distinct_count,
        max(length({name}))::INT AS max_length,
-       (SELECT {name} FROM status_records WHERE {name} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS top_value,
-       (SELECT count(*) FROM status_records WHERE {name} IS NOT NULL GROUP BY {name} ORDER BY 1 DESC LIMIT 1) AS top_count
+       (SELECT {name} FROM status_records WHERE {name} IS NOT NULL
+        GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS top_value,
+       (SELECT count(*) FROM status_records WHERE {name} IS NOT NULL
+        GROUP BY {name} ORDER BY 1 DESC LIMIT 1) AS top_count
 FROM status_records"""
     for name in RECORD.split(", ")
 )
 
 ARRIVAL_LAG_BY_DAY = f"""
 SELECT landed_on, count(*) AS records, count(*) - count(lag) AS bad_time, count(*) FILTER (lag < 0) AS early,
-       count(*) FILTER (lag BETWEEN 0 AND 3600) AS within_hour, count(*) FILTER (lag BETWEEN 3601 AND 86400) AS within_day,
+       count(*) FILTER (lag BETWEEN 0 AND 3600) AS within_hour,
+       count(*) FILTER (lag BETWEEN 3601 AND 86400) AS within_day,
        count(*) FILTER (lag > 86400) AS later, max(lag) AS max_lag, median(lag::DOUBLE) AS median_lag
 FROM (SELECT landed_at::DATE AS landed_on,
              date_diff('second', {day_first("timedetails")}, date_trunc('second', landed_at)) AS lag
@@ -211,7 +212,8 @@ SELECT line, min(observed_at) AS started_at, max(observed_at) AS last_seen_at,
 FROM numbered GROUP BY line, episode"""
 
 STATUS_ROLLUP = f"""
-SELECT CASE grouping(line, year, month) WHEN 0 THEN 'month' WHEN 1 THEN 'year' WHEN 3 THEN 'line' ELSE 'all' END AS level,
+SELECT CASE grouping(line, year, month) WHEN 0 THEN 'month' WHEN 1 THEN 'year' WHEN 3 THEN 'line'
+                                        ELSE 'all' END AS level,
        line, year, month, count(*) AS records, count(*) FILTER (status = 'Good Service') AS good,
        count(*) FILTER (status = 'Minor Delays') AS minor, count(*) FILTER (status = 'Severe Delays') AS severe,
        records - good - minor - severe AS other
@@ -220,8 +222,8 @@ GROUP BY ROLLUP (line, year, month) HAVING count(*) > 0"""
 
 DISRUPTION_BY_HOUR_WEEKDAY = f"""
 SELECT *, disrupted / records AS share, share / nullif(sum(disrupted) OVER w / sum(records) OVER w, 0) AS lift
-FROM (SELECT line, (dayofweek(observed_at) + 1)::INT AS day_of_week, hour(observed_at)::INT AS hour, count(*) AS records,
-             count(*) FILTER (disrupted) AS disrupted
+FROM (SELECT line, (dayofweek(observed_at) + 1)::INT AS day_of_week, hour(observed_at)::INT AS hour,
+             count(*) AS records, count(*) FILTER (disrupted) AS disrupted
       FROM {OBSERVATIONS} GROUP BY ALL)
 WINDOW w AS (PARTITION BY line)"""
 
@@ -249,7 +251,8 @@ WORST_ROUTES_MONTHLY = f"""
 WITH totals AS (
     SELECT date_trunc('month', observed_at)::DATE AS month, line, route, sum(delay)::BIGINT AS total_minutes
     FROM {OBSERVATIONS} WHERE delay IS NOT NULL AND route IS NOT NULL GROUP BY ALL),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY total_minutes DESC, line, route) AS place FROM totals)
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY month ORDER BY total_minutes DESC, line, route) AS place FROM totals)
 SELECT r.month, r.place, r.line, r.route, r.total_minutes, p.place AS previous_place
 FROM ranked r LEFT JOIN ranked p ON p.line = r.line AND p.route = r.route AND p.month = r.month - INTERVAL 1 MONTH
 WHERE r.place <= 10"""
@@ -259,18 +262,20 @@ WITH RECURSIVE sightings AS MATERIALIZED (
     SELECT DISTINCT line, date_trunc('hour', observed_at) AS hour_start, route
     FROM {OBSERVATIONS} WHERE status IN ('Severe Delays', 'Suspended')),
 nodes AS MATERIALIZED (
-    SELECT *, row_number() OVER (ORDER BY hour_start, line) AS id FROM (SELECT DISTINCT line, hour_start FROM sightings)),
+    SELECT *, row_number() OVER (ORDER BY hour_start, line) AS id
+    FROM (SELECT DISTINCT line, hour_start FROM sightings)),
 on_routes AS (SELECT id, hour_start, route FROM sightings JOIN nodes USING (line, hour_start)),
 links AS MATERIALIZED (
     SELECT a.id AS source, b.id AS target FROM on_routes a JOIN on_routes b USING (hour_start, route)
-    UNION SELECT a.id, b.id FROM nodes a JOIN nodes b
-          ON a.line = b.line AND b.hour_start BETWEEN a.hour_start - INTERVAL 1 HOUR AND a.hour_start + INTERVAL 1 HOUR),
+    UNION SELECT a.id, b.id FROM nodes a JOIN nodes b ON a.line = b.line
+          AND b.hour_start BETWEEN a.hour_start - INTERVAL 1 HOUR AND a.hour_start + INTERVAL 1 HOUR),
 reached AS (
     SELECT id, id AS origin FROM nodes WHERE id NOT IN (SELECT source FROM links WHERE target < source)
     UNION SELECT target, origin FROM reached JOIN links ON source = id WHERE target > origin)
 SELECT n.line, n.hour_start, f.hour_start AS incident_start, f.line AS incident_line,
        count(*) OVER (PARTITION BY f.id) AS incident_size
-FROM (SELECT id, min(origin) AS origin FROM reached GROUP BY id) r JOIN nodes n ON n.id = r.id JOIN nodes f ON f.id = r.origin"""
+FROM (SELECT id, min(origin) AS origin FROM reached GROUP BY id) r
+JOIN nodes n ON n.id = r.id JOIN nodes f ON f.id = r.origin"""
 
 SHARED_ROUTE_DISRUPTIONS = f"""
 WITH served AS (SELECT DISTINCT line, route FROM {OBSERVATIONS}),
@@ -280,7 +285,9 @@ pairs AS (
 hours AS (
     SELECT line, date_trunc('hour', observed_at) AS hour, 2 * count(*) FILTER (disrupted) >= count(*) AS bad
     FROM {OBSERVATIONS} GROUP BY 1, 2)
-SELECT line_a, line_b, shared_routes, count(b.hour) AS common_hours, count(b.hour) FILTER (a.bad AND b.bad) AS both_disrupted,
-       count(b.hour) FILTER (a.bad OR b.bad) AS either_disrupted, both_disrupted / nullif(either_disrupted, 0) AS overlap
+SELECT line_a, line_b, shared_routes, count(b.hour) AS common_hours,
+       count(b.hour) FILTER (a.bad AND b.bad) AS both_disrupted,
+       count(b.hour) FILTER (a.bad OR b.bad) AS either_disrupted,
+       both_disrupted / nullif(either_disrupted, 0) AS overlap
 FROM pairs JOIN hours a ON a.line = line_a LEFT JOIN hours b ON b.line = line_b AND b.hour = a.hour
 GROUP BY line_a, line_b, shared_routes"""

@@ -1,6 +1,11 @@
 """One way to name a job's input, wherever it lies."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from linepulse.operators.marks import filter_key_range
 from linepulse.scratch import hadoop_path
@@ -41,6 +46,13 @@ def read_if_present(spark: SparkSession, source: Source) -> DataFrame | None:
     return read_source(spark, source) if present else None
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows as one partition. Unlike ``createDataFrame``, this starts no Python worker on an executor."""
+    fields = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(fields.names, row, strict=True)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(fields))))
+
+
 def dataset_path(data_dir: str, name: str) -> str:
     """Where a folder of Parquet extracts keeps the table of that name."""
     return f"{data_dir}/{name}.parquet"

@@ -6,6 +6,7 @@ compare every query with its statement. No job runs them.
 
 RECORD = "timedetails, line, status, reason, delay_time, route"
 DESCRIPTION = "line, status, reason, delay_time, route"
+SOURCE_NAMES = ["timestamp", *DESCRIPTION.split(", ")]
 
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d"
 
@@ -30,8 +31,9 @@ def year_first(text: str) -> str:
 def iso(text: str) -> str:
     local = _parsed(f"{text}[1:19]", rf"\d{{4}}-\d\d-\d\dT{_CLOCK}:[0-5]\d", "%Y-%m-%dT%H:%M:%S")
     offset = f"(TRY_CAST({text}[-5:-4] AS INT) * 60 + TRY_CAST({text}[-2:] AS INT))"
-    minutes = f"CASE {text}[-6] WHEN '+' THEN {offset} WHEN '-' THEN -{offset} ELSE 0 END"
-    return rf"CASE WHEN regexp_full_match({text}[20:], '(\.\d+)?(Z|[+-]{_CLOCK})?') THEN {local} - to_minutes({minutes}) END"
+    ahead = f"CASE {text}[-6] WHEN '+' THEN {offset} WHEN '-' THEN -{offset} ELSE 0 END"
+    ending = rf"(\.\d+)?(Z|[+-]{_CLOCK})?"
+    return f"CASE WHEN regexp_full_match({text}[20:], '{ending}') THEN {local} - to_minutes({ahead}) END"
 
 
 def unquoted(text: str) -> str:
@@ -74,9 +76,9 @@ UNCURATED = f"(SELECT c.* FROM {CURATABLE} c ANTI JOIN curated_history h ON {sam
 
 OBSERVATIONS = f"""(
     SELECT * FROM (
-        SELECT line, status, {day_first("timedetails")} AS observed_at, landed_at, status <> 'Good Service' AS disrupted,
+        SELECT line, status, {day_first("timedetails")} AS observed_at, landed_at,
                {present(unquoted("reason"))} AS reason, {present(unquoted("route"))} AS route,
-               {minutes("delay_time")} AS delay
+               {minutes("delay_time")} AS delay, status <> 'Good Service' AS disrupted
         FROM status_records)
     WHERE observed_at IS NOT NULL AND {present("line")} IS NOT NULL AND {present("status")} IS NOT NULL)"""
 
@@ -92,9 +94,8 @@ NORMALIZED_FEED = f"""(
     FROM (SELECT *, {iso("timedetails")} AS observed_at FROM live_feed) WHERE observed_at IS NOT NULL)"""
 
 _FIELD = r'("([^"\r\n]|"")*"|[^",\r\n]*)'
-_SOURCE_NAMES = ["timestamp", *DESCRIPTION.split(", ")]
 
-# Every export line with its unquoted fields, null if it is badly quoted, and its file's names, null if they are unusable.
+# Every export line with its unquoted fields and its file's header names. Either is null if it is unusable.
 EXPORT_FIELDS = rf"""(
     WITH split AS (
         SELECT *, CASE WHEN regexp_full_match(content, '{_FIELD}(,{_FIELD})*') THEN list_transform(
@@ -106,5 +107,5 @@ EXPORT_FIELDS = rf"""(
         FROM split WHERE line_no = 1)
     SELECT split.*, names FROM split LEFT JOIN (
         SELECT * FROM headers
-        WHERE list_sort(list_filter(names, lambda f: list_contains({_SOURCE_NAMES}, f))) = list_sort({_SOURCE_NAMES})
+        WHERE list_sort(list_filter(names, lambda f: list_contains({SOURCE_NAMES}, f))) = list_sort({SOURCE_NAMES})
     ) USING (file_name))"""

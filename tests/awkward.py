@@ -66,8 +66,10 @@ HEADERS = [
     "timestamp,line,status,reason,delay_time,route,status_log.route",
     'timestamp,line,status,reason,delay_time,route,"desk',
     "Timestamp,line,status,reason,delay_time,route",
+    "\ufefftimestamp,line,status,reason,delay_time,route",
 ]
-DAMAGED_LINES = ["", " ", ",", 'a,b"c', 'a,"b', '"a"b,c', "a,b\nc", 'a,"b\r"', "a\r", "," * 9, '"",N/A,"N/A",""""', HEADERS[0]]
+BADLY_QUOTED_LINES = ['a,b"c', 'a,"b', '"a"b,c', "a,b\nc", 'a,"b\r"', "a\r"]
+ODD_LINES = [*BADLY_QUOTED_LINES, "", " ", ",", "," * 9, '"",N/A,"N/A",""""', HEADERS[0]]
 
 
 class _Inventor(random.Random):
@@ -92,12 +94,13 @@ class _Inventor(random.Random):
         moment = self.moment()
         minutes, zone = self.choice([(0, ""), (0, "Z"), (0, ".9999999999Z"), (90, "+01:30"), (-330, ".5-05:30")])
         time = self.time_text(moment + timedelta(minutes=minutes), f"%Y-%m-%dT%H:%M:%S{zone}")
-        statuses = [status and f'[\\"{status}\\"]' for status in self.choices(STATUSES, k=self.choice([0, 1, 1, 1, 1, 3]))]
+        chosen = self.choices(STATUSES, k=self.choice([0, 1, 1, 1, 1, 3]))
+        statuses = [status and f'[\\"{status}\\"]' for status in chosen]
         return message_id, self.choice(LINES), None if self.random() < 0.05 else statuses, time, moment
 
     def export_line(self):
         if self.random() < 0.3:
-            return self.choice(DAMAGED_LINES)
+            return self.choice(ODD_LINES)
         fields = [value or "" for value in self.record()[:6]]
         return ",".join('"' + value.replace('"', '""') + '"' if self.random() < 0.7 else value for value in fields)
 
@@ -105,7 +108,8 @@ class _Inventor(random.Random):
 def awkward_rows(rows, seed=7):
     invent = _Inventor(seed)
     records = [invent.record() for _ in range(rows)]
-    records += [("30/03/2025 01:30", "Hot", "Suspended", None, "5 min", "X to Y", datetime(2025, 3, 30, 2))] * (rows // 3)
+    hot_record = ("30/03/2025 01:30", "Hot", "Suspended", None, "5 min", "X to Y", datetime(2025, 3, 30, 2))
+    records += [hot_record] * (rows // 3)
     records += records[: rows // 10]
 
     history = [invent.record() for _ in range(rows // 3)] + records[: rows // 10]
@@ -144,5 +148,6 @@ def awkward_rows(rows, seed=7):
 def write_awkward_tables(folder, rows=1500, seed=7):
     for name, table in awkward_rows(rows, seed).items():
         schema = pa.schema(TABLES[name])
-        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in table], schema), f"{folder}/{name}.parquet")
+        named_rows = [dict(zip(schema.names, row)) for row in table]
+        pq.write_table(pa.Table.from_pylist(named_rows, schema), f"{folder}/{name}.parquet")
     return str(folder)

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from linepulse.schemas import CURATED_SCHEMA, FEED_SCHEMA, LANDED_SCHEMA
+from linepulse.schemas import CURATED_SCHEMA, FEED_SCHEMA, LANDED_SCHEMA, SOURCE_COLUMNS
 from tests.awkward import TABLES
 
-SOURCE_SCHEMA = "uid bigint, timestamp string, line string, status string, reason string, delay_time string, route string"
+SOURCE_SCHEMA = ", ".join(["uid bigint", *(f"{name} string" for name in SOURCE_COLUMNS)])
 GOOD, MINOR, SEVERE = "Good Service", "Minor Delays", "Severe Delays"
 
 

@@ -55,7 +55,8 @@ def test_every_record_is_either_passed_or_quarantined(spark, workspace):
     source = landed(spark, [sound, early, broken, broken])
     quarantine = derived.validate_status_records(spark, source, workspace.table("passed"), workspace.table("failed"))
     assert bag(spark.table(workspace.table("passed"))) == bag([sound])
-    assert bag(quarantine) == bag([(*early, "future_time"), *[(*broken, "bad_time,no_line,no_status,no_route,bad_delay")] * 2])
+    all_but_one = "bad_time,no_line,no_status,no_route,bad_delay"
+    assert bag(quarantine) == bag([(*early, "future_time"), (*broken, all_but_one), (*broken, all_but_one)])
 
 
 @pytest.mark.parametrize("stop", [stopped_while_writing, stopped_after_writing])

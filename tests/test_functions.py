@@ -33,7 +33,7 @@ TEXT_CASES = {
     text.strip_fraction_zulu: {"10:07:09.987Z": "10:07:09", "10:07:09Z": "10:07:09Z", "09.9Z\n": "09.9Z\n"},
     text.is_present: {None: False, "": False, "N/A": False, "n/a": True, " ": True},
     text.unquoted_value: {"'N/A'": None, '""': None, "'x '": "x ", None: None},
-    text.delay_minutes: {'"12 min"': 12, "0007 min": 7, "10000 min": None, "-3 min": None, "3 min\n": None, "٣ min": None},
+    text.delay_minutes: {'"12 min"': 12, "0007 min": 7, **dict.fromkeys(["10000 min", "-3 min", "3 min\n", "٣ min"])},
     text.words: {"Signal  FAULT, café": ["signal", "fault", "caf"], "?!": [], None: []},
     times.parse_day_first: {
         "05/03/2024 10:07": at("2024-03-05 10:07"),
@@ -119,7 +119,8 @@ def test_ingestion_timestamp_is_utc_and_the_same_in_every_action(spark):
 
 
 def test_first_element(spark, any_mode):
-    assert applied(spark, values.first_element, [["a", "b"], [], [None], None], "array<string>") == ["a", None, None, None]
+    arrays = [["a", "b"], [], [None], None]
+    assert applied(spark, values.first_element, arrays, "array<string>") == ["a", None, None, None]
 
 
 def test_bucket_of_rounds_down_and_is_exact_for_large_keys(spark):

@@ -38,7 +38,8 @@ def test_full_load_from_a_database_replaces_rows_and_schema(spark, workspace, da
 
 
 def test_a_time_that_the_source_already_types_is_kept(spark, target):
-    assert loads.full_load(spark, frame(spark, "uid int, timestamp timestamp_ntz", [(1, TIME)]), target).first()[1] == TIME
+    typed = frame(spark, "uid int, timestamp timestamp_ntz", [(1, TIME)])
+    assert bag(loads.full_load(spark, typed, target)) == bag(typed)
 
 
 def test_append_load_follows_the_targets_order_and_repeats(spark, workspace):
@@ -81,7 +82,12 @@ def test_catch_up_goes_on_with_the_first_unfinished_round(spark, workspace, targ
         loads.catch_up_load(spark, source, target, ledger, round_rows=2)
 
     sizes, append = [], loads.table_append_by_name
-    monkeypatch.setattr(loads, "table_append_by_name", lambda rows, table: (sizes.append(rows.count()), append(rows, table)))
+
+    def counting_append(rows, table):
+        sizes.append(rows.count())
+        append(rows, table)
+
+    monkeypatch.setattr(loads, "table_append_by_name", counting_append)
     rounds = loads.catch_up_load(spark, source.union(source_rows(spark, [500])), target, ledger, round_rows=2)
     assert bag(rounds) == bag([(1, 3, 10), (2, 20, 30), (3, 400, 400), (4, 500, 500)])
     assert sizes == [1, 2, 1, 1]

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from linepulse.ml import clusters, features, forecasts, forest, queries, status, themes, vocabulary
@@ -41,15 +42,15 @@ def test_indices_and_indicators(spark, fragmented, monkeypatch, broadcast_bytes)
     training = frame(spark, "c string", [(value,) for value in ("c", "c", "b", "a", None, "")])
     indexed = vocabulary.index_categories(training.union(frame(spark, "c string", [("new",)])), ["c"], training)
     encoded = {row.c: (row.c_index, list(row.c_vec)) for row in features.one_hot_encode(indexed, ["c"]).collect()}
-    unknown = (3, [0, 0, 0])
-    assert encoded == {"c": (0, [1, 0, 0]), "a": (1, [0, 1, 0]), "b": (2, [0, 0, 1]), None: unknown, "": unknown, "new": unknown}
+    unknown = dict.fromkeys([None, "", "new"], (3, [0, 0, 0]))
+    assert encoded == {"c": (0, [1, 0, 0]), "a": (1, [0, 1, 0]), "b": (2, [0, 0, 1]), **unknown}
 
 
 def test_the_forest_sees_the_slots_that_feature_vectors_lists(spark, awkward_data):
-    records = read_dataset(spark, awkward_data, "curated_history").where(~F.col("route").rlike("['\"]"))
+    records = read_dataset(spark, awkward_data, "curated_history")
     known = vocabulary.Vocabulary.fit(records.select(*features.category_inputs()), features.CATEGORY_COLUMNS)
     vectors = features.with_features(records, "ingestion_timestamp", known).select("record_id", "features").collect()
-    slots = ((key, slot, float(x), len(vector)) for key, vector in vectors for slot, x in enumerate(vector.toArray()) if x)
+    slots = ((key, slot, float(x), len(v)) for key, v in vectors for slot, x in enumerate(v.toArray()) if x)
     assert bag(features.feature_vectors(records)) == bag(slots)
 
 
@@ -109,6 +110,8 @@ def test_saved_model_scores_like_the_trained_one(spark, real_history, tmp_path):
     records = features.labelled_records(real_history)
     model = forest.TrainingSet.encode(records, "observed_at").fit()
     model.save(str(tmp_path))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        model.save(str(tmp_path))
     loaded = forest.StatusModel.load(spark, str(tmp_path))
     assert bag(status.status_scores(loaded, records)) == bag(status.status_scores(model, records))
     depths = column(loaded.tree_sizes(), "depth")
@@ -118,7 +121,8 @@ def test_saved_model_scores_like_the_trained_one(spark, real_history, tmp_path):
 
 
 def test_values_too_rare_for_a_leaf_need_no_column(spark):
-    rows = [("A", GOOD, "fine")] * 60 + [("A", SEVERE, "fault")] * 30 + [("A", MINOR, f"rare {n // 2}") for n in range(80)]
+    rows = [("A", GOOD, "fine")] * 60 + [("A", SEVERE, "fault")] * 30
+    rows += [("A", MINOR, f"rare {n // 2}") for n in range(80)]
     training = forest.TrainingSet.encode(history(spark, rows), "ingestion_timestamp", max_indicators=10)
     assert (training.slots["reason"], training.vocabulary.sizes["reason"], training.min_leaf_rows) == (42, 2, 3)
     scored = forest.predict_status(training.fit(), history(spark, rows), "ingestion_timestamp")
@@ -179,7 +183,8 @@ def test_forecast_beats_the_share_and_never_sees_its_own_hour(spark, medium_data
     assert ((scored.probability - scored.disrupted) ** 2).mean() < 0.7 * scored.disrupted.var()
 
     from_then_on = F.try_to_timestamp("timedetails", F.lit("dd/MM/yyyy HH:mm")) >= F.lit(str(last_hour))
-    altered = records.withColumn("status", F.when(from_then_on & (F.col("status") == GOOD), SEVERE).otherwise(F.col("status")))
+    worsened = F.when(from_then_on & (F.col("status") == GOOD), SEVERE).otherwise(F.col("status"))
+    altered = records.withColumn("status", worsened)
     again = forecasts.forecast_next_hour(altered, queries.LANDED_CUTOFF).toPandas().set_index(["line", "hour_start"])
     change = (again.probability - scored.probability).abs()
     until_then = change.index.get_level_values("hour_start") <= last_hour
@@ -197,7 +202,8 @@ def rhythm(line, bad_hours, chance):
 def test_lines_cluster_by_their_rhythm(spark):
     chance = random.Random(2)
     hours = [range(6, 10), range(16, 20), range(0, 4)]
-    rows = [row for n in range(9) for row in rhythm(f"L{n}", hours[n % 3], chance)] + [landed_row("01/01/2025 00:00", "rare")]
+    rows = [row for n in range(9) for row in rhythm(f"L{n}", hours[n % 3], chance)]
+    rows.append(landed_row("01/01/2025 00:00", "rare"))
     found = clusters.cluster_line_profiles(landed(spark, rows)).orderBy("line").collect()
     assert [(row.records, row.cluster) for row in found] == [(120, n % 3) for n in range(9)]
     profiles = np.array([row[2] == SEVERE for row in rows[:-1]]).reshape(9, 5, 24).mean(axis=1)
@@ -224,6 +230,30 @@ def test_themes_follow_causes_and_not_stations(spark):
     assert dict(found.select("theme", "theme_words").collect())[1] == "fault signal"
 
 
+@pytest.mark.parametrize("size", [1, 3])
+def test_scores_are_well_formed_for_a_tiny_history(spark, tmp_path, size):
+    training, test = features.train_test_split(history(spark, [("A", GOOD, "x")] * 99), "record_id")
+    records = test.orderBy("record_id").limit(1).union(training.orderBy("record_id").limit(size - 1))
+    scored = status.classify_status(spark, records, str(tmp_path)).where("held_out").first()
+    assert (scored.raw_prediction, scored.probability, scored.prediction) == ([50.0], [1.0], 0)
+
+
+def test_models_learn_from_a_single_record(spark):
+    earlier = history(spark, [("A", SEVERE, "x")])
+    records = earlier.union(earlier.withColumn("timedetails", F.lit("01/09/2024 00:00")))
+    assert forecasts.classify_by_reason_words(records, queries.HISTORY_CUTOFF).first().predicted_status == SEVERE
+    estimate = forecasts.predict_delay_minutes(records, queries.HISTORY_CUTOFF).first()
+    assert estimate.predicted_minutes == pytest.approx(5)
+
+
+def test_scoring_ignores_quotes_in_the_route(spark):
+    records = history(spark, [("A", GOOD, "x")] * 40 + [("A", SEVERE, "x")] * 40)
+    records = features.labelled_records(records.withColumn("route", F.col("status")))
+    model = forest.TrainingSet.encode(records, "observed_at").fit()
+    scored = status.status_scores(model, records.withColumn("route", F.concat(F.lit('"'), "route")))
+    assert set(bag(scored.select("route", "predicted_status"))) == {(f'"{name}', name) for name in (GOOD, SEVERE)}
+
+
 @pytest.mark.parametrize("rows", [[], [(None, GOOD, None)] * 9], ids=["no rows", "one status and no values"])
 def test_models_accept_degenerate_history(spark, tmp_path, rows):
     records, cutoff = history(spark, rows), at("2024-01-01")

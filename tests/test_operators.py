@@ -56,6 +56,7 @@ def test_broadcast_is_decided_by_bytes(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     assert joins.fits_broadcast(frame(spark, "t string", [("short",)] * 10))
     assert not joins.fits_broadcast(frame(spark, "t string", [("long" * 300,)]))
+    assert not joins.fits_broadcast(frame(spark, "s struct<t: array<string>>", [({"t": ["long"] * 300},)]))
 
 
 @pytest.mark.parametrize("small", [True, False])

@@ -111,7 +111,7 @@ def test_only_a_missing_source_counts_as_absent(spark, workspace, database, tmp_
 
 
 # Made up to break a CSV writer or reader.
-AWKWARD_TEXT = [None, "", " ", "a\r\nb", "\r", "\n", '"', '""', "\\", '\\"', " a ", "#x", "\0", "\ufeffx", ",", "N/A", "é🚧"]
+AWKWARD_TEXT = [None, "", "a\r\nb", '""', '\\"', " a ", "#x", "\ufeffx", "N/A", "é🚧", *' \r\n"\\\0,']
 
 
 def test_csv_export_round_trip_is_exact_and_replaces_the_folder(spark, tmp_path):
@@ -133,7 +133,8 @@ def test_sorted_export_keeps_its_order_across_files(spark, fragmented, tmp_path)
 def test_vectors_are_exported_as_json(spark, tmp_path):
     df = spark.createDataFrame([(Vectors.sparse(5, {1: 2.0}), [0.25, 0.75])], ["sparse", "numbers"])
     csv_files.csv_export(df.withColumn("dense", array_to_vector(F.col("numbers"))), str(tmp_path / "out"))
-    cells = csv_files.read_csv_export(spark, str(tmp_path / "out"), "sparse string, numbers string, dense string").first()
+    as_text = "sparse string, numbers string, dense string"
+    cells = csv_files.read_csv_export(spark, str(tmp_path / "out"), as_text).first()
     assert list(map(json.loads, cells)) == [{"size": 5, "indices": [1], "values": [2.0]}, [0.25, 0.75], [0.25, 0.75]]
 
 
@@ -169,7 +170,7 @@ def test_atomic_append_adds_nothing_if_a_task_fails(spark, database):
     jdbc.jdbc_append(spark.range(2), database, "target")
     fails_late = F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("made-up failure"))
     with pytest.raises(Exception, match="made-up failure"):
-        jdbc.jdbc_append_atomically(spark.range(100, numPartitions=3).select(fails_late.alias("id")), database, "target")
+        jdbc.jdbc_append_atomically(spark.range(100, numPartitions=3).withColumn("id", fails_late), database, "target")
     assert jdbc.jdbc_scan_table(spark, database, "target").count() == 2
     assert database_tables(spark, database) == ["TARGET"]
 

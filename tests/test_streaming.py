@@ -54,8 +54,8 @@ def messages():
     """In id order but only roughly in time order, with ties, and with repeats that come much later."""
     chance = random.Random(12)
     rows = [
-        message(number, 60 * (2 * number + chance.randrange(-9, 9)) + chance.choice([0, 1]), chance.choice("AAB"), status)
-        for number, status in enumerate(chance.choices([GOOD, MINOR, SEVERE], k=120))
+        message(n, 60 * (2 * n + chance.randrange(-9, 9)) + chance.choice([0, 1]), chance.choice("AAB"), status)
+        for n, status in enumerate(chance.choices([GOOD, MINOR, SEVERE], k=120))
     ]
     return [*rows, *rows[:25], (500, "A", [GOOD], "not set", START), (501, "A", [], "2026-01-01T00:00:00", START)]
 
@@ -122,7 +122,7 @@ def test_each_export_is_imported_once(spark, workspace, tmp_path):
 
 def test_each_message_is_stored_once(spark, workspace, messages):
     stored = Stream(spark, workspace, ingest.stream_normalize_feed, feed).run_in_thirds(messages)
-    expected = [(key, line, status, f"{time:%d/%m/%Y %H:%M:%S}", START) for key, line, status, time in usable_messages(messages)]
+    expected = [(*row[:3], f"{row[3]:%d/%m/%Y %H:%M:%S}", START) for row in usable_messages(messages)]
     assert bag(stored) == bag([*expected, (501, "A", None, "01/01/2026 00:00:00", START)])
 
 
@@ -157,7 +157,8 @@ def test_hourly_counts_set_late_records_aside(spark, workspace, records, killed_
     stream = Stream(spark, workspace, windows.stream_hourly_status_counts, landed, second_table=True)
     stored = stream.run_in_thirds(records, killed_in=workspace.table(killed_in))
     rows = list(usable_records(records))
-    counts = Counter((line, s, t.replace(minute=0)) for line, s, t, _, landed_at in rows if landed_at <= t + 120 * MINUTE)
+    on_time = [row for row in rows if row[4] <= row[2] + 120 * MINUTE]
+    counts = Counter((line, status, time.replace(minute=0)) for line, status, time, *_ in on_time)
     assert bag(stored) == bag((*key, count) for key, count in counts.items())
     assert spark.table(stream.second).count() == len(rows) - counts.total() > 0
 
@@ -169,7 +170,8 @@ def test_alerts_follow_sliding_hours(spark, workspace, records, killed_in):
     for line, status, time, *_ in usable_records(records):
         for back in (0, 15, 30, 45):
             seen[line, time - (time.minute % 15 + back) * MINUTE].append(status == SEVERE)
-    expected = [(*key, len(flags), sum(flags)) for key, flags in seen.items() if sum(flags) >= 3 and 2 * sum(flags) > len(flags)]
+    counts = ((key, len(flags), sum(flags)) for key, flags in seen.items())
+    expected = [(*key, total, serious) for key, total, serious in counts if serious >= 3 and 2 * serious > total]
     assert expected and bag(stream.run_in_thirds(records, killed_in=workspace.table(killed_in))) == bag(expected)
 
 
@@ -187,7 +189,8 @@ def test_sessions_do_not_depend_on_the_order_of_arrival(spark, workspace, record
             sessions.append((line, first, time, count + 1, max(longest, delay)))
         else:
             sessions.append((line, time, time, 1, delay))
-    assert bag(Stream(spark, workspace, windows.stream_disruption_sessions, landed).run_in_thirds(records)) == bag(sessions)
+    stream = Stream(spark, workspace, windows.stream_disruption_sessions, landed)
+    assert bag(stream.run_in_thirds(records)) == bag(sessions)
 
 
 def test_a_late_record_joins_sessions_that_are_stored_under_other_days(spark, workspace):
