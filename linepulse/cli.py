@@ -20,12 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linepulse.cleaning import TimeParser
 from linepulse.ml import clusters, features, forecasts, status, themes
-from linepulse.plans import curation, derived, imports, loads, nightly
-from linepulse.reports import delays, disruptions, estimates, feed, network, quality
+from linepulse.plans import curation, derived, imports, loads, nightly, upkeep
+from linepulse.reports import delays, disruptions, estimates, feed, network, quality, wording
 from linepulse.sources.catalog import table_overwrite
 from linepulse.sources.inputs import Source, read_source
 from linepulse.sources.jdbc import JdbcConnection, JdbcTable
-from linepulse.streaming import board, confirmations, ingest, windows
+from linepulse.streaming import board, confirmations, health, ingest, windows
 
 DATABASE_PREFIX = "database:"
 PASSWORD_VARIABLE = "LINEPULSE_DB_PASSWORD"
@@ -49,6 +49,7 @@ COMMANDS = (
     derived.unify_status_sources,
     derived.validate_status_records,
     nightly.nightly_run,
+    upkeep.compact_table,
     quality.load_marks,
     quality.source_control_totals,
     quality.reconcile_below_mark,
@@ -57,6 +58,9 @@ COMMANDS = (
     quality.column_profile,
     quality.arrival_lag_by_day,
     quality.category_drift,
+    wording.spelling_variants,
+    wording.delay_format_audit,
+    wording.status_conflicts,
     feed.all_live_statuses,
     feed.feed_silences,
     feed.line_status_periods,
@@ -87,6 +91,7 @@ COMMANDS = (
     status.train_status_forest,
     status.score_new_records,
     status.backtest_status_classifier,
+    status.forest_calibration,
     status.tune_status_forest,
     forecasts.classify_by_reason_words,
     forecasts.predict_delay_minutes,
@@ -103,6 +108,7 @@ COMMANDS = (
     windows.stream_disruption_alerts,
     windows.stream_disruption_sessions,
     confirmations.stream_confirm_disruptions,
+    health.stream_feed_health,
 )
 
 _SOURCE_TYPES = (Source, JdbcTable, JdbcTable | str)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -10,7 +11,14 @@ from pyspark.sql import functions as F
 
 from linepulse.cleaning import with_valid_time
 from linepulse.functions.text import is_present, keep_alphanumeric
-from linepulse.functions.times import calendar_year, day_of_week, hour_of_day, month_of_year, parse_day_first
+from linepulse.functions.times import (
+    calendar_year,
+    day_of_week,
+    hour_of_day,
+    month_of_year,
+    parse_day_first,
+    time_literal,
+)
 from linepulse.functions.values import ColumnOrName, as_column
 from linepulse.ml.vocabulary import Vocabulary
 from linepulse.scratch import checkpoint
@@ -114,6 +122,12 @@ def train_test_split(
     return df.where(~held_out), df.where(held_out)
 
 
+def split_at(df: DataFrame, time: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    """The rows before a time, to learn from, and those from it on, to be judged on."""
+    earlier = F.col(time) < time_literal(cutoff)
+    return df.where(earlier), df.where(~earlier)
+
+
 def stage_training_data(df: DataFrame, key: str, partitions: int | None = None, rows: int | None = None) -> DataFrame:
     """Spread rows evenly, in a fixed order, and keep them for the many passes of a fit.
 

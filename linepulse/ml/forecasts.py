@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from linepulse.cleaning import observations
 from linepulse.functions.text import delay_minutes, words
-from linepulse.functions.times import HOUR, day_of_week, floor_time, hour_of_day, time_literal
-from linepulse.ml.features import category_inputs, labelled_records, stage_training_data
+from linepulse.functions.times import HOUR, day_of_week, floor_time, hour_of_day
+from linepulse.ml.features import category_inputs, labelled_records, split_at, stage_training_data
 from linepulse.ml.forest import Statuses
 from linepulse.reports.disruptions import mostly_disrupted
 from linepulse.schemas import MINOR_DELAYS, SEVERE_DELAYS
@@ -28,11 +28,6 @@ LONGEST_DELAY = 9999
 RECENCY_HALF_LIFE = 5
 
 
-def _split_at(df: DataFrame, time: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    earlier = F.col(time) < time_literal(cutoff)
-    return df.where(earlier), df.where(~earlier)
-
-
 def classify_by_reason_words(curated: DataFrame, cutoff: datetime) -> DataFrame:
     """Predict each later record's status from the words of its reason alone, with naive Bayes.
 
@@ -42,7 +37,7 @@ def classify_by_reason_words(curated: DataFrame, cutoff: datetime) -> DataFrame:
     reason_words = words("reason")
     # A reason without words is evidence too, and is given the one word that no text can have.
     tokens = F.when(F.size(reason_words) > 0, reason_words).otherwise(F.array(F.lit("")))
-    training, later = _split_at(labelled_records(curated).withColumn("words", tokens), "observed_at", cutoff)
+    training, later = split_at(labelled_records(curated).withColumn("words", tokens), "observed_at", cutoff)
     examples = checkpoint(training.groupBy("words", "status").count())
     statuses = Statuses.fit(examples)
     if not statuses.names:
@@ -80,7 +75,7 @@ def predict_delay_minutes(curated: DataFrame, cutoff: datetime) -> DataFrame:
         )
     )
     hasher = FeatureHasher(inputCols=inputs.columns[3:], outputCol="features", numFeatures=HASHED_WIDTH)
-    training, later = _split_at(hasher.transform(inputs), "observed_at", cutoff)
+    training, later = split_at(hasher.transform(inputs), "observed_at", cutoff)
     rows = training.count()
     if not rows:
         return later.select("record_id", "delay_minutes", F.lit(None).cast("double").alias("predicted_minutes"))
@@ -137,7 +132,7 @@ def forecast_next_hour(landed: DataFrame, cutoff: datetime) -> DataFrame:
     cases = checkpoint(_forecast_cases(landed))
     inputs = [name for name in cases.columns if name not in ("hour_start", "disrupted")]
     hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_WIDTH)
-    training, later = _split_at(hasher.transform(cases), "hour_start", cutoff)
+    training, later = split_at(hasher.transform(cases), "hour_start", cutoff)
     label = F.col("disrupted").cast("double")
     rows, share = training.agg(F.count("*"), F.avg(label)).collect()[0]
     if share in (None, 0.0, 1.0):

@@ -115,6 +115,11 @@ def backtest_status_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.backtest_status_classifier(_history(spark, data_dir), HISTORY_CUTOFF)
 
 
+def forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's chance of a good service against what happened, on the history from August 2024."""
+    return status.forest_calibration(_history(spark, data_dir), HISTORY_CUTOFF)
+
+
 def tune_status_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six forest sizes, cross-validated on the history."""
     return status.tune_status_forest(_history(spark, data_dir))

@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 
 from linepulse.cleaning import TimeParser, with_valid_time
 from linepulse.functions.text import strip_quotes
-from linepulse.functions.times import parse_year_first, time_literal
+from linepulse.functions.times import parse_year_first
 from linepulse.functions.values import ratio
-from linepulse.ml.features import CALENDAR_PARTS, CATEGORY_COLUMNS, draw, is_held_out, labelled_records, with_features
+from linepulse.ml.features import (
+    CALENDAR_PARTS,
+    CATEGORY_COLUMNS,
+    draw,
+    is_held_out,
+    labelled_records,
+    split_at,
+    with_features,
+)
 from linepulse.ml.forest import Statuses, StatusModel, TrainingSet, predict_status
 from linepulse.plans.curation import curate_records
 from linepulse.schemas import GOOD_SERVICE
@@ -121,11 +129,10 @@ def score_new_records(
 
 def backtest_status_classifier(curated: DataFrame, cutoff: datetime) -> DataFrame:
     """Train on the records before ``cutoff``, and measure precision, recall and Brier score per status on the rest."""
-    records = labelled_records(curated)
-    earlier = F.col("observed_at") < time_literal(cutoff)
-    model = TrainingSet.encode(records.where(earlier), "observed_at").fit()
+    earlier, later = split_at(labelled_records(curated), "observed_at", cutoff)
+    model = TrainingSet.encode(earlier, "observed_at").fit()
     outcomes = (
-        predict_status(model, records.where(~earlier), "observed_at")
+        predict_status(model, later, "observed_at")
         .groupBy("status", "predicted_status")
         .agg(F.count("*").alias("rows"), F.sum(model.brier_score()).alias("error"))
     )
@@ -141,8 +148,7 @@ def backtest_status_classifier(curated: DataFrame, cutoff: datetime) -> DataFram
     )
     counts = ("train_rows", "test_rows", "predicted", "correct")
     return (
-        records.where(earlier)
-        .select("status", F.lit(1).alias("train_rows"))
+        earlier.select("status", F.lit(1).alias("train_rows"))
         .unionByName(tested, allowMissingColumns=True)
         .groupBy("status")
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts), F.sum("error").alias("error"))
@@ -156,6 +162,26 @@ def backtest_status_classifier(curated: DataFrame, cutoff: datetime) -> DataFram
     )
 
 
+def forest_calibration(curated: DataFrame, cutoff: datetime, bands: int = 10) -> DataFrame:
+    """Whether the forest's chance of a good service can be taken at face value, on the records from ``cutoff`` on.
+
+    Per band of that chance: the records, their mean chance, and the share of them that really had a good service.
+    """
+    earlier, later = split_at(labelled_records(curated), "observed_at", cutoff)
+    model = TrainingSet.encode(earlier, "observed_at").fit()
+    chance = F.col("good_probability")
+    band = F.when(chance.isNotNull(), F.least(F.floor(chance * bands), F.lit(bands - 1)) / bands)
+    return (
+        status_scores(model, later)
+        .groupBy(band.alias("band_start"))
+        .agg(
+            F.count("*").alias("records"),
+            F.avg(chance).alias("mean_probability"),
+            F.avg((F.col("status") == GOOD_SERVICE).cast("double")).alias("good_share"),
+        )
+    )
+
+
 def tune_status_forest(
     curated: DataFrame, trees: Sequence[int] = (20, 50), depths: Sequence[int] = (5, 10, 15), folds: int = 3
 ) -> DataFrame:

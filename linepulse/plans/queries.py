@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linepulse.functions.times import parse_day_first, time_literal
 from linepulse.operators.joins import broadcast_if_small
 from linepulse.operators.marks import current_mark, filter_above_mark
-from linepulse.plans import curation, derived, loads, nightly
+from linepulse.plans import curation, derived, loads, nightly, upkeep
 from linepulse.scratch import Workspace
 from linepulse.sources.catalog import catalog_scan
 from linepulse.sources.csv_files import with_place_in_files
@@ -109,6 +109,14 @@ def backfill_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.backfill_late_days(spark, landed.where(~earlier), target)
 
 
+def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse table after a full and an incremental load, with their files merged."""
+    target = Workspace(spark).table("warehouse")
+    loads.full_load(spark, read_dataset(spark, data_dir, "status_snapshot"), target)
+    loads.incremental_load(spark, read_dataset(spark, data_dir, "status_increments"), target)
+    return upkeep.compact_table(spark, target, min_small_files=2)
+
+
 def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary, built from the snapshot and then updated with the increments."""
     target = Workspace(spark).table("summary")

@@ -26,6 +26,8 @@ APPEND_LOAD = f"SELECT * FROM status_archive UNION ALL SELECT timestamp, {DESCRI
 
 INCREMENTAL_LOAD = f"SELECT * FROM {CLEAN_SNAPSHOT} UNION ALL SELECT * FROM {CLEAN_INCREMENTS} WHERE {ABOVE_SNAPSHOT}"
 
+COMPACT_TABLE = INCREMENTAL_LOAD
+
 CATCH_UP_LOAD = f"""
 SELECT *, ((row_number() OVER (ORDER BY uid) - 1) // ((count(*) OVER () + 7) // 8) + 1)::INT AS load_round
 FROM {CLEAN_INCREMENTS} WHERE {ABOVE_SNAPSHOT}"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.cleaning import clean_source_rows
 from linepulse.functions.times import parse_day_first
-from linepulse.reports import delays, disruptions, estimates, feed, network, quality
+from linepulse.reports import delays, disruptions, estimates, feed, network, quality, wording
 from linepulse.scratch import Workspace
 from linepulse.sources.catalog import catalog_scan, table_overwrite
 from linepulse.sources.inputs import dataset_path, read_dataset
@@ -61,6 +61,21 @@ def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.category_drift(landed, history)
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed lines and statuses that are only another spelling of a commoner one."""
+    return wording.spelling_variants(read_dataset(spark, data_dir, "status_records"))
+
+
+def delay_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways in which landed delays are written, and the minutes in each."""
+    return wording.delay_format_audit(read_dataset(spark, data_dir, "status_records"))
+
+
+def status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes in which a line's landed records disagree."""
+    return wording.status_conflicts(read_dataset(spark, data_dir, "status_records"))
+
+
 def all_live_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status of every live message."""
     return feed.all_live_statuses(read_dataset(spark, data_dir, "live_feed"))

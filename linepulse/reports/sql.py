@@ -117,6 +117,38 @@ SELECT month, column_name, sum(new_rows)::BIGINT AS records,
        count(*) FILTER (old_rows = 0) AS unseen_values, sum(abs(difference)) / 2 AS distance
 FROM shares GROUP BY ALL"""
 
+SPELLING_VARIANTS = rf"""
+SELECT *, first(variant) OVER w AS usual, first(records) OVER w AS usual_records
+FROM (SELECT column_name, variant, count(*) AS records
+      FROM (SELECT unnest(['line', 'status']) AS column_name, unnest([line, status]) AS variant FROM status_records)
+      WHERE {present("variant")} IS NOT NULL GROUP BY ALL)
+WINDOW w AS (PARTITION BY column_name, trim(regexp_replace(lower(variant), '[ \t\r\n]+', ' ', 'g'), ' ')
+             ORDER BY records DESC, variant)
+QUALIFY variant <> usual"""
+
+DELAY_FORMAT_AUDIT = rf"""
+WITH formats AS (
+    SELECT t, list_transform(regexp_extract_all(t, '\d+(\.\d+)?'), lambda digits: digits::DOUBLE) AS n,
+           CASE WHEN t IS NULL THEN 'missing'
+                WHEN regexp_full_match(t, '\d{{1,4}} min') THEN 'minutes'
+                WHEN regexp_full_match(lower(t), ' *\d{{1,4}}(\.\d{{1,4}})? *(min|mins|minutes)? *')
+                     THEN 'loose_minutes'
+                WHEN regexp_full_match(lower(t), ' *\d{{1,4}} *- *\d{{1,4}} *min *') THEN 'range'
+                WHEN regexp_full_match(lower(t), ' *\d\d?h *\d\d?m *') THEN 'hours_minutes'
+                ELSE 'unreadable' END AS delay_format
+    FROM (SELECT {present(unquoted("delay_time"))} AS t FROM status_records))
+SELECT delay_format, count(*) AS row_count,
+       fsum(CASE delay_format WHEN 'unreadable' THEN NULL WHEN 'range' THEN (n[1] + n[2]) / 2
+                              WHEN 'hours_minutes' THEN 60 * n[1] + n[2] ELSE n[1] END) AS total_minutes,
+       min(t) AS example
+FROM formats GROUP BY delay_format"""
+
+STATUS_CONFLICTS = f"""
+SELECT line, observed_at, count(*) AS statuses, sum(n)::BIGINT AS records,
+       first(status ORDER BY n DESC, status) AS majority_status, max(n) AS majority_records
+FROM (SELECT line, observed_at, status, count(*) AS n FROM {OBSERVATIONS} GROUP BY ALL)
+GROUP BY line, observed_at HAVING statuses > 1"""
+
 ALL_LIVE_STATUSES = f"""
 SELECT DISTINCT message_id, (place - 1)::INT AS place, line, observed_at, {without_json("element")} AS status
 FROM (SELECT message_id, line, {iso("timedetails")} AS observed_at, unnest(linestatus) AS element,

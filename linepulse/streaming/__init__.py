@@ -1,6 +1,6 @@
 """Continuous jobs on Structured Streaming. Each starts a query and returns it.
 
-Records arrive up to weeks late and must still count, so no job drops rows behind a watermark. State that would
+Records arrive up to weeks late and must still count, so no job puts a watermark on their own time. State that would
 therefore grow without end lives in partitioned tables instead of the state store, and a micro-batch reads and
 rewrites only the partitions that it touches. Every job can be stopped at any point and started again.
 """

@@ -42,6 +42,7 @@ LINES = ["Hot"] * 8 + ["Amber", "Amber", "Birch", "Birch", "amber", "Birch ", "
 STATUSES = ["Good Service"] * 5 + ["Severe Delays"] * 3 + ["Suspended", "Minor Delays", "good service", "N/A", "", None]
 REASONS = ["N/A", "N/A", "Signal fault", '"Signal fault"', "King's, \"x\"", "a\\b\r\nc\t", "?!", "é", " n/a", "", None]
 DELAYS = ["N/A", "3 min", "12 min", "'7 min'", "0 min", "9999 min", "10000 min", "-3 min", "٣ min", "3 min\n", "", None]
+DELAYS += ["5-10 min", "1h 20m", " 2.5 MIN"]
 ROUTES = ["X to Y", "X to Y", '"X to Y"', "Y to Z", "Z's to W", "'N/A'", "N/A", '""', "", None]
 BAD_TIMES = [
     None,

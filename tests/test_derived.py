@@ -1,8 +1,9 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from linepulse.plans import derived, nightly
+from linepulse.plans import derived, nightly, upkeep
 from tests.support import (
     GOOD,
     at,
@@ -49,6 +50,21 @@ def test_an_increment_counts_once_in_the_summary(spark, workspace, stop):
         assert bag(summary) == bag([(date(2024, 3, 5), "A", GOOD, 5, 15, 3), (None, "A", None, 1, 3, 3)])
 
 
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_compaction_merges_only_crowded_files_and_survives_a_stop(spark, workspace, partition_by):
+    target = workspace.table("t")
+    for day in (1, 2, 2, 2, 2):
+        rows = spark.range(20, numPartitions=1).withColumn("day", F.lit(day))
+        rows.write.saveAsTable(target, mode="append", partitionBy=partition_by)
+    before, files = bag(spark.table(target)), set(spark.table(target).inputFiles())
+    with stopped_while_writing(target):
+        upkeep.compact_table(spark, target, min_small_files=3)
+    compacted = upkeep.compact_table(spark, target, min_small_files=3)
+    assert bag(compacted) == before
+    merged = set(compacted.inputFiles())
+    assert (len(merged - files), len(merged & files)) == (1, 1 if partition_by else 0)
+
+
 def test_every_record_is_either_passed_or_quarantined(spark, workspace):
     sound = landed_row("01/01/2025 00:00", delay='"N/A"', route="")
     early, broken = landed_row("01/01/2025 00:01"), landed_row(None, "", "N/A", delay="5-10 min", route=None)

@@ -147,6 +147,14 @@ def test_backtest_adds_up_and_beats_the_frequencies(spark, real_history):
     assert brier < 0.8 * brier_of_frequencies(training, tested)
 
 
+def test_a_higher_chance_of_good_service_comes_true_more_often(spark, real_history):
+    bands = status.forest_calibration(real_history, queries.HISTORY_CUTOFF).orderBy("band_start").collect()
+    _, later = features.split_at(features.labelled_records(real_history), "observed_at", queries.HISTORY_CUTOFF)
+    assert sum(band.records for band in bands) == later.count()
+    assert all(band.band_start <= band.mean_probability <= band.band_start + 0.1 for band in bands)
+    assert bands[0].good_share < 0.2 and bands[-1].good_share > 0.9
+
+
 def test_tuning_scores_every_row_once_per_size(spark, small_data):
     records = read_dataset(spark, small_data, "curated_history")
     report = status.tune_status_forest(records).collect()

@@ -13,7 +13,7 @@ from linepulse.ml.forest import StatusModel
 from linepulse.ml.status import status_scores, train_status_forest
 from linepulse.sources.catalog import catalog_scan, set_table_properties
 from linepulse.sources.inputs import read_dataset
-from linepulse.streaming import board, confirmations, ingest, windows
+from linepulse.streaming import board, confirmations, health, ingest, windows
 from linepulse.streaming.batches import PERIOD, StreamSettings
 from tests.support import GOOD, MINOR, SEVERE, at, bag, column, feed, landed, landed_row, stopped_while_writing
 
@@ -212,6 +212,18 @@ def test_reports_are_confirmed_whichever_side_comes_first(spark, workspace, reco
     assert bag(stream.run_in_thirds(records, messages[::-1], killed_in=workspace.table(killed_in))) == bag(expected)
 
 
+def test_feed_health_counts_by_hour_of_arrival(spark, workspace, messages):
+    arrivals = [(*row[:4], START + 2 * number * MINUTE) for number, row in enumerate(messages)]
+    hours = defaultdict(lambda: [0] * 5)
+    for _, _, statuses, text, received_at in arrivals:
+        bad_time = text == "not set"
+        flags = (True, bad_time, False, not statuses, not bad_time and received_at > at(text[:19]) + 60 * MINUTE)
+        hour = received_at.replace(minute=0)
+        hours[hour] = [count + flag for count, flag in zip(hours[hour], flags)]
+    stored = Stream(spark, workspace, health.stream_feed_health, feed).run_in_thirds(arrivals)
+    assert bag(stored) == bag((hour, *counts) for hour, counts in hours.items())
+
+
 def test_a_lost_checkpoint_is_noticed_instead_of_counting_twice(spark, workspace):
     stream = Stream(spark, workspace, windows.stream_hourly_status_counts, landed, second_table=True)
     stream.deliver([record(0)]).run()
