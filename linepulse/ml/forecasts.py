@@ -6,7 +6,7 @@ Their inputs are hashed or limited to a fixed width, so the models stay small ho
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, FeatureHasher
+from pyspark.ml.feature import CountVectorizer, FeatureHasher, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linepulse.cleaning import observations
 from linepulse.functions.text import delay_minutes, words
 from linepulse.functions.times import HOUR, day_of_week, floor_time, hour_of_day
-from linepulse.ml.features import category_inputs, labelled_records, split_at, stage_training_data
+from linepulse.ml.features import labelled_records, split_at, stage_training_data
 from linepulse.ml.forest import Statuses
 from linepulse.reports.disruptions import mostly_disrupted
 from linepulse.schemas import MINOR_DELAYS, SEVERE_DELAYS
@@ -53,28 +53,27 @@ def classify_by_reason_words(curated: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def predict_delay_minutes(curated: DataFrame, cutoff: datetime) -> DataFrame:
-    """Estimate each later record's delay from its status, reason, line, route and time.
+    """Estimate each later record's delay from its status, the words of its reason, its line, route and time.
 
     A ridge regression learns the logarithm of the delay. That aims at the typical delay, which keeps the absolute
     error low, rather than at a mean that a few huge delays pull up.
     """
-    cause = F.array_join(F.slice(words("reason"), 1, 2), " ")
+    facts = {
+        "status": "status",
+        "line": "line",
+        "route": "route",
+        "hour": hour_of_day("observed_at"),
+        "day_of_week": day_of_week("observed_at"),
+    }
+    named_facts = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in facts.items()))
+    reason_words = F.transform(words("reason"), lambda word: F.concat_ws(":", "status", word))
     inputs = (
         labelled_records(curated)
         .withColumn("delay_minutes", delay_minutes("delay_time"))
         .where(F.col("delay_minutes").isNotNull())
-        .select(
-            "record_id",
-            "observed_at",
-            "delay_minutes",
-            "status",
-            *category_inputs(),
-            F.concat_ws(":", "status", cause).alias("status_and_cause"),
-            hour_of_day("observed_at").cast("string").alias("hour"),
-            day_of_week("observed_at").cast("string").alias("day_of_week"),
-        )
+        .withColumn("terms", F.concat(named_facts, reason_words))
     )
-    hasher = FeatureHasher(inputCols=inputs.columns[3:], outputCol="features", numFeatures=HASHED_WIDTH)
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_WIDTH, binary=True)
     training, later = split_at(hasher.transform(inputs), "observed_at", cutoff)
     rows = training.count()
     if not rows:

@@ -4,7 +4,7 @@ import json
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +13,10 @@ from linepulse.functions.values import ColumnOrName
 from linepulse.scratch import checkpoint
 
 THEME_VOCABULARY = 4096
-PLACE_WORDS = 4096
-# Themes are sought among this many of the commonest wordings. Every reason is then compared with every theme.
-CANDIDATE_WORDINGS = 1000
-# A theme must attract at least this share of their records.
+# A theme must attract at least this share of the records, so a rarer word plays no part in a reason's wording.
 MIN_THEME_SHARE = 0.002
+# Any wording that could be a theme on its own is among this many commonest. Every reason is compared with every theme.
+CANDIDATE_WORDINGS = 1000
 LABEL_WORDS = 3
 OTHER = "(other)"
 
@@ -25,18 +24,24 @@ OTHER = "(other)"
 def reason_themes(curated: DataFrame, max_themes: int = 40, min_similarity: float = 0.35) -> DataFrame:
     """Assign each distinct reason to a theme, with its number of ``records`` and its ``similarity`` to the theme.
 
-    A reason is a TF-IDF vector of its words, less stop words and place names. Themes are numbered from 1 by the records
-    that they attract, and labelled with their weightiest ``theme_words``. A reason goes to the theme with the greatest
-    cosine similarity; if none reaches ``min_similarity`` it goes to theme 0, rather than blurring an unrelated one.
+    A reason is a TF-IDF vector of its words, less stop words, place names and rare words. Themes are numbered from 1 by
+    the records that they attract, and labelled with their weightiest ``theme_words``. A reason goes to the theme with
+    the greatest cosine similarity; if none reaches ``min_similarity`` it goes to theme 0, rather than blurring another.
     """
-    reasons = checkpoint(_reasons_with_words(curated))
-    wordings = checkpoint(reasons.groupBy("words").agg(F.sum("records").alias("records")))
+    reasons = checkpoint(
+        curated.groupBy(unquoted_value("reason").alias("reason"))
+        .agg(F.count("*").alias("records"))
+        .where(F.col("reason").isNotNull())
+        .withColumn("words", _letter_runs("reason"))
+    )
     labels, nearest = [], F.struct(F.lit(0.0).alias("similarity"), F.lit(0).alias("negated_theme"))
-    if not wordings.where(F.size("words") > 0).isEmpty():
-        encoder = _fit_tf_idf(wordings)
+    if vocabulary := _telling_words(reasons, curated):
+        wording = F.array_intersect("words", F.split(F.lit(" ".join(vocabulary)), " ")).alias("words")
+        wordings = checkpoint(reasons.groupBy(wording).agg(F.sum("records").alias("records")))
+        encoder = _fit_tf_idf(wordings, vocabulary)
         commonest = encoder.transform(wordings).orderBy(F.desc("records"), "words").limit(CANDIDATE_WORDINGS)
         centres = _theme_centres(commonest.select("features", "records").collect(), max_themes, min_similarity)
-        labels = [_label(centre, encoder.stages[0].vocabulary) for centre in centres]
+        labels = [_label(centre, vocabulary) for centre in centres]
         reasons, nearest = encoder.transform(reasons), _nearest_centre("features", centres)
 
     fits = F.col("nearest.similarity") >= min_similarity
@@ -54,27 +59,27 @@ def _letter_runs(text: ColumnOrName) -> Column:
     return F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]{2,}"), 0)))
 
 
-def _reasons_with_words(curated: DataFrame) -> DataFrame:
-    """Each distinct reason with its words. Those of route names are left out, or reasons would group by station."""
+def _telling_words(reasons: DataFrame, curated: DataFrame) -> list[str]:
+    """The words that enough records use to make a theme. Those of routes would group reasons by station instead."""
     routes = curated.select(unquoted_value("route").alias("route")).distinct()
-    places = routes.select(F.explode(_letter_runs("route")).alias("word")).groupBy("word").count()
-    ignored = [row.word for row in places.orderBy(F.desc("count"), "word").limit(PLACE_WORDS).collect()]
-    ignored += StopWordsRemover.loadDefaultStopWords("english")
-    tokens = (
-        curated.groupBy(unquoted_value("reason").alias("reason"))
-        .agg(F.count("*").alias("records"))
-        .where(F.col("reason").isNotNull())
-        .withColumn("tokens", _letter_runs("reason"))
+    places = routes.select(F.explode(_letter_runs("route")).alias("word"))
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    total = reasons.agg(F.sum("records")).collect()[0][0] or 0
+    common = (
+        reasons.select(F.explode("words").alias("word"), "records")
+        .groupBy("word")
+        .agg(F.sum("records").alias("records"))
+        .where((F.col("records") >= MIN_THEME_SHARE * total) & ~F.col("word").isin(stop_words))
+        .join(places, "word", "left_anti")
     )
-    remover = StopWordsRemover(inputCol="tokens", outputCol="words", stopWords=ignored, caseSensitive=True)
-    return remover.transform(tokens).drop("tokens")
+    return [row.word for row in common.orderBy(F.desc("records"), "word").limit(THEME_VOCABULARY).collect()]
 
 
-def _fit_tf_idf(wordings: DataFrame) -> PipelineModel:
+def _fit_tf_idf(wordings: DataFrame, vocabulary: list[str]) -> PipelineModel:
     """An empty wording is added, so that a word that all wordings share still weighs more than nothing."""
     nothing = wordings.sparkSession.range(1).select(F.array().cast("array<string>"))
     stages = [
-        CountVectorizer(inputCol="words", outputCol="present", vocabSize=THEME_VOCABULARY),
+        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present"),
         IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
     ]

@@ -13,7 +13,7 @@ from linepulse.scratch import Workspace
 from linepulse.sources.inputs import read_dataset
 
 
-def record_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six columns that make a curated record what it is."""
     return columns.project_columns(read_dataset(spark, data_dir, "curated_history"), RECORD_COLUMNS)
 

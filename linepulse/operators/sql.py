@@ -2,7 +2,7 @@
 
 from linepulse.sql import ABOVE_SNAPSHOT, DESCRIPTION, RECORD, UNCURATED, day_first, unquoted, year_first
 
-RECORD_COLUMNS = f"SELECT {RECORD} FROM curated_history"
+RECORD_CONTENTS = f"SELECT {RECORD} FROM curated_history"
 
 SNAPSHOT_IN_CURATED_NAMES = f"SELECT uid AS record_id, timestamp AS timedetails, {DESCRIPTION} FROM status_snapshot"
 

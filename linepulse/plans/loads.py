@@ -104,7 +104,7 @@ def catch_up_load(
                 log.info("Loading round %s into %s, up to %s = %s", load_round, target, key, last_key)
                 _append_above_mark(spark, source, target, parse_time, key, mark, last_key)
                 mark = last_key
-        backlog = read_key_range(spark, source, key, mark).select(key)
+        backlog = read_key_range(spark, source, key, mark).select(key).dropna()
         if backlog.isEmpty():
             return catalog_scan(spark, ledger)
         rounds_before = rounds[-1].load_round if rounds else 0

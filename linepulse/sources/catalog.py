@@ -1,13 +1,18 @@
 """Warehouse tables in Spark's catalog, named ``database.table`` or by a bare name."""
 
+import secrets
+import threading
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from linepulse.operators.columns import project_columns
 
+_OVERWRITE_LOCKS = WeakKeyDictionary()
+
 
 def catalog_scan(spark: SparkSession, table: str) -> DataFrame:
     """Every row and column of a table, with the files that it holds now rather than those seen earlier."""
@@ -52,7 +57,7 @@ def table_overwrite(df: DataFrame, table: str, partition_by: str | None = None)
 
 def overwrite_rows(df: DataFrame, table: str, partitions: Sequence[str] = ()) -> None:
     """Replace all rows of an existing table, which keeps its schema and properties."""
-    with _overwrite_mode(df.sparkSession, "static"):
+    with _overwrite_mode(df.sparkSession, "static") if partitions else nullcontext():
         clustered_for(in_table_order(df, table), partitions).write.insertInto(table, overwrite=True)
 
 
@@ -61,27 +66,20 @@ def overwrite_partitions(df: DataFrame, table: str, column: str, emptied: Sequen
     spark, rows = df.sparkSession, in_table_order(df, table)
     with _overwrite_mode(spark, "dynamic"):
         clustered_for(rows, [column]).write.insertInto(table, overwrite=True)
-    with _overwrite_mode(spark, "static"):
-        for value in emptied:
-            clear = f"INSERT OVERWRITE IDENTIFIER(:table) PARTITION (`{column}` = :value) SELECT * FROM {{nothing}}"
+    for value in emptied:
+        clear = f"INSERT OVERWRITE IDENTIFIER(:table) PARTITION (`{column}` = :value) SELECT * FROM {{nothing}}"
+        with _overwrite_mode(spark, "static"):
             spark.sql(clear, {"table": table, "value": value}, nothing=rows.drop(column).limit(0))
 
 
-@contextmanager
-def _overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
-    """``insertInto`` ignores the writer's option of this name, so the session's setting has to carry it."""
-    setting = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, mode)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def table_insert_by_position(df: DataFrame, table: str) -> None:
-    """Append to an existing table by column position. Names are ignored, so order the columns first."""
-    df.write.insertInto(table)
+    """Append to an existing table by column position. Names are ignored, so order the columns first.
+
+    Hadoop publishes every finished task file in its hidden folder for the write's attempt number, even those of a job
+    that was killed earlier. So each append takes a number of its own.
+    """
+    with _session_setting(df.sparkSession, "mapreduce.job.application.attempt.id", str(secrets.randbelow(2**31))):
+        df.write.insertInto(table)
 
 
 def table_append_by_name(df: DataFrame, table: str) -> None:
@@ -111,3 +109,25 @@ def set_table_properties(spark: SparkSession, table: str, properties: Mapping[st
         assignments.append(f":name{number} = :value{number}")
         arguments |= {f"name{number}": name, f"value{number}": value}
     spark.sql(f"ALTER TABLE IDENTIFIER(:table) SET TBLPROPERTIES ({', '.join(assignments)})", arguments)
+
+
+@contextmanager
+def _session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """``insertInto`` ignores a writer's options, so the session has to carry them for the time of the write."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+@contextmanager
+def _overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
+    """Threads that share a session take turns, because a write in the other's mode would wipe partitions."""
+    with _OVERWRITE_LOCKS.setdefault(spark, threading.Lock()):
+        with _session_setting(spark, "spark.sql.sources.partitionOverwriteMode", mode):
+            yield

@@ -23,7 +23,6 @@ from linepulse.sources.catalog import (
     overwrite_rows,
     partition_columns,
     set_table_properties,
-    table_insert_by_position,
     table_property,
 )
 
@@ -42,14 +41,8 @@ class Append:
     leftovers: DataFrame | None = None
 
 
-def settle_stopped_append(spark: SparkSession, table: str) -> DataFrame:
-    """Make visible all that a killed append had finished, and return the table.
-
-    Hadoop's committer leaves a killed job's finished task files in a hidden folder, and publishes them with the
-    next write. An empty write triggers that now, before the missing rows are worked out. Likewise a new partition
-    may have got its files but not yet its entry in the catalog.
-    """
-    table_insert_by_position(spark.table(table).limit(0), table)
+def read_after_stop(spark: SparkSession, table: str) -> DataFrame:
+    """All that a stopped append has published, also in a new partition that it had yet to enter in the catalog."""
     if partition_columns(spark, table):
         spark.catalog.recoverPartitions(table)
     return catalog_scan(spark, table)
@@ -77,7 +70,7 @@ def guarded_append(spark: SparkSession, table: str, key: str, reached: int | Non
     else:
         mark = json.loads(noted)
         log.warning("Resuming a stopped append to %s above %s = %s", table, key, mark)
-        append = Append(mark, filter_above_mark(settle_stopped_append(spark, table), key, mark))
+        append = Append(mark, filter_above_mark(read_after_stop(spark, table), key, mark))
     yield append
     set_table_properties(spark, table, {OPEN_APPEND: ""})
 
@@ -87,7 +80,7 @@ def guarded_insert(spark: SparkSession, table: str) -> Iterator[DataFrame]:
     """Guard an append of the rows that a table lacks. Yields all that it holds, a stopped attempt's rows included."""
     stopped = table_property(spark, table, OPEN_INSERT)
     set_table_properties(spark, table, {OPEN_INSERT: "true"})
-    yield settle_stopped_append(spark, table) if stopped else read_settled(spark, table)
+    yield read_after_stop(spark, table) if stopped else read_settled(spark, table)
     set_table_properties(spark, table, {OPEN_INSERT: ""})
 
 

@@ -13,7 +13,7 @@ from linepulse.functions.times import date_of, month_start
 from linepulse.functions.values import ColumnOrName
 from linepulse.operators.joins import anti_join_new_rows
 from linepulse.sources.catalog import overwrite_partitions, set_table_properties, table_append_by_name, table_property
-from linepulse.sources.restartable import read_settled, settle_stopped_append, update_partitions
+from linepulse.sources.restartable import read_after_stop, read_settled, update_partitions
 
 # A streaming DataFrame, or the path of a folder in which Parquet files appear.
 StreamSource = DataFrame | str
@@ -76,7 +76,7 @@ class MicroBatch:
         if stage == "done":
             return
         if stage == "begun":
-            rows = anti_join_new_rows(rows, settle_stopped_append(self.spark, table), keys)
+            rows = anti_join_new_rows(rows, read_after_stop(self.spark, table), keys)
         set_table_properties(self.spark, table, self._note("begun"))
         table_append_by_name(rows, table)
         set_table_properties(self.spark, table, self._note("done"))

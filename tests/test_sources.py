@@ -1,7 +1,6 @@
 import json
 import os
-import shutil
-from pathlib import Path
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -90,16 +89,24 @@ def test_a_stopped_rewrite_is_completed_together_with_its_properties(spark, part
     assert catalog.table_property(spark, partitioned, "mark") == "it's 7"
 
 
-def test_files_that_a_killed_job_left_uncommitted_count_as_written(spark, workspace, tmp_path):
+def test_files_that_a_killed_job_left_uncommitted_are_never_published(spark, workspace):
     table = workspace.store(spark.range(3), "t")
-    with pytest.raises(KeyError), restartable.guarded_append(spark, table, "id"):
-        spark.range(7, 9).coalesce(1).write.parquet(str(tmp_path / "task"))
-        finished_task = Path(workspace.path("tables/t/_temporary/0/task_202501010000_0001_m_000000"))
-        finished_task.mkdir(parents=True)
-        shutil.copy(next((tmp_path / "task").glob("part-*")), finished_task)
-        raise KeyError
-    with restartable.guarded_append(spark, table, "id") as append:
-        assert (append.mark, column(append.leftovers, "id")) == (2, [7, 8])
+    spark.range(7, 9).write.parquet(workspace.path("tables/t/_temporary/0/task_202501010000_0001_m_000000"))
+    catalog.table_insert_by_position(spark.range(3, 5), table)
+    assert sorted(column(catalog.catalog_scan(spark, table), "id")) == [0, 1, 2, 3, 4]
+
+
+def test_threads_that_share_a_session_keep_their_other_partitions(spark, workspace):
+    tables = [workspace.table(f"t{number}") for number in range(6)]
+    rows = frame(spark, "n int, p int", [(1, 1), (2, 2)])
+
+    def fill_and_update(table):
+        catalog.table_overwrite(rows, table, "p")
+        catalog.overwrite_partitions(rows.where("p = 2"), table, "p")
+
+    with ThreadPoolExecutor(len(tables)) as pool:
+        list(pool.map(fill_and_update, tables))
+    assert all(bag(spark.table(table)) == bag(rows) for table in tables)
 
 
 def test_only_a_missing_source_counts_as_absent(spark, workspace, database, tmp_path):
