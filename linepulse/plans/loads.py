@@ -20,6 +20,7 @@ from linepulse.sources.catalog import (
     table_overwrite,
 )
 from linepulse.sources.inputs import Source, read_key_range, read_source
+from linepulse.sources.jdbc import JdbcTable
 from linepulse.sources.restartable import (
     finished_mark,
     guarded_append,
@@ -45,22 +46,25 @@ def full_load(
     """Replace the target's rows and schema with a cleaned snapshot of the source, and return the target.
 
     With ``keys_per_block`` the target is partitioned into key ranges, by a column such as ``uid_div_1000000``.
-    The other loads keep that layout, and an upsert then rewrites only the ranges that it changes.
+    The other loads keep that layout, and an upsert then rewrites only the ranges that it changes. A database is read
+    to the end before the target is touched, so a lost connection leaves the earlier snapshot in place.
     """
-    rows = clean_source_rows(read_source(spark, source), parse_time)
+    rows = clean_source_rows(read_source(spark, source, key), parse_time)
+    if isinstance(source, JdbcTable):
+        rows = checkpoint(rows)
     block = f"{key}_div_{keys_per_block}" if keys_per_block else None
     table_overwrite(_with_block(rows, key, block), target, block)
     return catalog_scan(spark, target)
 
 
 def append_load(
-    spark: SparkSession, source: Source, target: str, parse_time: TimeParser = parse_day_first
+    spark: SparkSession, source: Source, target: str, parse_time: TimeParser = parse_day_first, key: str = "uid"
 ) -> DataFrame:
     """Append the whole source, cleaned, to an existing table, and return that table.
 
     Only the target's columns are kept. Nothing is compared, so a second run appends the rows again.
     """
-    rows = clean_source_rows(read_source(spark, source), parse_time)
+    rows = clean_source_rows(read_source(spark, source, key), parse_time)
     table_insert_by_position(in_table_order(rows, target), target)
     return catalog_scan(spark, target)
 
@@ -122,7 +126,7 @@ def upsert_increments(
     _create_for(spark, source, target, parse_time)
     stored = read_settled(spark, target)
     block = _block_column(stored, key)
-    incoming = _with_block(clean_source_rows(read_source(spark, source), parse_time), key, block)
+    incoming = _with_block(clean_source_rows(read_source(spark, source, key), parse_time), key, block)
     changes = checkpoint(differing_rows(incoming, stored, key))
 
     def merged(rows: DataFrame) -> DataFrame:

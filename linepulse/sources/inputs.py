@@ -16,10 +16,14 @@ from linepulse.sources.jdbc import JdbcTable, jdbc_scan_table, jdbc_table_exists
 Source = DataFrame | JdbcTable | str
 
 
-def read_source(spark: SparkSession, source: Source) -> DataFrame:
-    """All rows of a source."""
+def read_source(spark: SparkSession, source: Source, usual_key: str | None = None) -> DataFrame:
+    """All rows of a source. A database table that names no key is read in parallel by ``usual_key``, if it has that."""
     if isinstance(source, JdbcTable):
-        return jdbc_scan_table(spark, source.connection, source.name, source.key)
+        key = source.key
+        if key is None and usual_key is not None:
+            columns = jdbc_scan_table(spark, source.connection, source.name).columns
+            key = next((name for name in columns if name.lower() == usual_key.lower()), None)
+        return jdbc_scan_table(spark, source.connection, source.name, key)
     if isinstance(source, str):
         return spark.read.parquet(source) if "/" in source else catalog_scan(spark, source)
     return source

@@ -34,7 +34,18 @@ def test_full_load_from_a_database_replaces_rows_and_schema(spark, workspace, da
     jdbc_append(source_rows(spark, range(20), "05/03/2024 10:07"), database, "snapshot")
     target = workspace.store(spark.range(3), "warehouse")
     for _ in range(2):
-        assert bag(loads.full_load(spark, JdbcTable(database, "snapshot", "uid"), target)) == bag(cleaned(range(20)))
+        loaded = loads.full_load(spark, JdbcTable(database, "snapshot"), target)
+        assert bag(loaded) == bag(cleaned(range(20)))
+    assert len(loaded.inputFiles()) == database.max_connections
+
+
+def test_a_database_that_fails_in_mid_read_leaves_the_earlier_snapshot(spark, target, database):
+    loads.full_load(spark, source_rows(spark, range(3)), target, parse_year_first)
+    jdbc_append(source_rows(spark, range(20)), database, "snapshot")
+    failing = '(SELECT "uid", "timestamp", 1 / ("uid" - 15) AS made_up_failure FROM snapshot) failing'
+    with pytest.raises(Exception, match="divide by zero"):
+        loads.full_load(spark, JdbcTable(database, failing), target)
+    assert bag(spark.table(target)) == bag(cleaned(range(3)))
 
 
 def test_a_time_that_the_source_already_types_is_kept(spark, target):
