@@ -6,7 +6,16 @@ from pyspark.sql import SparkSession
 from linepulse.scratch import CHECKPOINT_SETTING, Workspace
 from linepulse.sources.jdbc import JdbcConnection
 from tests.awkward import write_awkward_tables
-from tests.support import settings
+from tests.support import QUICK_JVM, settings
+
+# The tests run thousands of tiny jobs, so these trade peak speed and file checksums for less overhead per job.
+QUICK_SMALL_JOBS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": QUICK_JVM,
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +28,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Europe/London")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config(CHECKPOINT_SETTING, str(scratch / "shared"))
-        .config("spark.driver.memory", "4g")
+        .config(map=QUICK_SMALL_JOBS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

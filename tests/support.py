@@ -17,6 +17,7 @@ from linepulse.schemas import CURATED_SCHEMA, FEED_SCHEMA, LANDED_SCHEMA, SOURCE
 from tests.awkward import TABLES
 
 SOURCE_SCHEMA = ", ".join(["uid bigint", *(f"{name} string" for name in SOURCE_COLUMNS)])
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 GOOD, MINOR, SEVERE = "Good Service", "Minor Delays", "Severe Delays"
 
 

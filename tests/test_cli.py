@@ -8,7 +8,7 @@ import pytest
 import linepulse
 from linepulse import cli
 from linepulse.sources.jdbc import jdbc_append
-from tests.support import at, bag, column, landed, landed_row, source_rows
+from tests.support import QUICK_JVM, at, bag, column, landed, landed_row, source_rows
 
 
 def command(spark, line):
@@ -53,7 +53,7 @@ def test_separate_processes_share_tables_through_the_hive_metastore(small_data,
     environment = os.environ | {
         "PYTHONPATH": str(Path(linepulse.__file__).parents[1]),
         "PYSPARK_SUBMIT_ARGS": "--master local[2] --conf spark.ui.enabled=false "
-        f"--conf spark.checkpoint.dir={tmp_path}/shared pyspark-shell",
+        f"--conf spark.checkpoint.dir={tmp_path}/shared --driver-java-options '{QUICK_JVM}' pyspark-shell",
     }
 
     def process(line):
