@@ -16,7 +16,8 @@ def high_water_mark(df: DataFrame, key: str) -> DataFrame:
 
 def current_mark(df: DataFrame, key: str) -> int | None:
     """The largest key as a number, which Spark can push into a scan or a database as a filter."""
-    return high_water_mark(df, key).collect()[0].high_mark
+    mark = high_water_mark(df, key).collect()[0].high_mark
+    return None if mark is None else int(mark)
 
 
 def max_id_or_zero(spark: SparkSession, table: str, id_column: str) -> DataFrame:

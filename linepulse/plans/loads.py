@@ -173,7 +173,7 @@ def _append_above_mark(
     reached: int | None = None,
     up_to: int | None = None,
 ) -> None:
-    with guarded_append(spark, target, key, reached) as append:
+    with guarded_append(spark, target, key, reached, up_to) as append:
         due = read_key_range(spark, source, key, append.mark, up_to)
         if append.leftovers is not None:
             due = anti_join_new_rows(due, append.leftovers, [key], null_safe=False)

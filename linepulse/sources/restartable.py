@@ -55,8 +55,10 @@ def finished_mark(spark: SparkSession, table: str, key: str) -> int | None:
 
 
 @contextmanager
-def guarded_append(spark: SparkSession, table: str, key: str, reached: int | None = None) -> Iterator[Append]:
-    """Guard an append of rows with keys above the table's largest.
+def guarded_append(
+    spark: SparkSession, table: str, key: str, reached: int | None = None, up_to: int | None = None
+) -> Iterator[Append]:
+    """Guard an append of the rows with keys above the table's largest, all of them or those ``up_to`` a key.
 
     After a stop the largest key may lie above rows that were never written, so the mark stays at its noted value
     until the block succeeds. ``reached``, a mark that is known to be loaded, spares reading the keys below it.
@@ -72,7 +74,9 @@ def guarded_append(spark: SparkSession, table: str, key: str, reached: int | Non
         log.warning("Resuming a stopped append to %s above %s = %s", table, key, mark)
         append = Append(mark, filter_above_mark(read_after_stop(spark, table), key, mark))
     yield append
-    set_table_properties(spark, table, {OPEN_APPEND: ""})
+    # A stopped append may have scattered rows beyond this one's end, and the gaps between those are still open.
+    gaps_left = noted and up_to is not None and not filter_above_mark(append.leftovers, key, up_to).isEmpty()
+    set_table_properties(spark, table, {OPEN_APPEND: json.dumps(up_to) if gaps_left else ""})
 
 
 @contextmanager

@@ -105,6 +105,14 @@ def test_catch_up_goes_on_with_the_first_unfinished_round(spark, workspace, targ
     assert bag(spark.table(target)) == bag(cleaned([1, 2, 3, 10, 20, 30, 400, 500]))
 
 
+def test_catch_up_fills_the_gaps_of_a_stopped_incremental_load(spark, workspace, target):
+    source = source_rows(spark, range(9))
+    with stopped_while_writing(target, F.col("uid").isin(1, 7)):
+        loads.incremental_load(spark, source, target)
+    loads.catch_up_load(spark, source, target, workspace.table("ledger"), round_rows=3)
+    assert bag(spark.table(target)) == bag(cleaned(range(9)))
+
+
 @pytest.mark.parametrize("keys_per_block", [None, 10])
 @pytest.mark.parametrize("stop", [stopped_while_writing, stopped_after_writing])
 def test_a_stopped_upsert_ends_like_an_undisturbed_one(spark, target, keys_per_block, stop):
