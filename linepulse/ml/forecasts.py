@@ -140,6 +140,6 @@ def forecast_next_hour(landed: DataFrame, cutoff: datetime) -> DataFrame:
     examples = training.select(F.xxhash64("line", "hour_start").alias("case"), "features", label.alias("label"))
     regression = LogisticRegression(regParam=3 / rows, standardization=False, maxIter=50, tol=1e-4)
     model = regression.fit(stage_training_data(examples, "case", rows=rows))
-    return model.transform(later).select(
-        "line", "hour_start", "disrupted", vector_to_array(F.col("probability"))[1].alias("probability")
-    )
+    # Further digits would only reflect the order in which tasks added up their sums.
+    probability = F.round(vector_to_array(F.col("probability"))[1], 6)
+    return model.transform(later).select("line", "hour_start", "disrupted", probability.alias("probability"))

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from linepulse.scratch import checkpoint
 
 BLOCK = "_block"
+# A range block holds at most 2^16 rows.
+BLOCK_BITS = 16
 _CARRIER = "_carrier"
 
 
 def with_range_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Cut the rows into blocks of similar size, whatever their distribution. The order must have no ties."""
-    return checkpoint(df.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()))
+    """Sort the rows and cut them into blocks of bounded size, whatever their distribution. There must be no ties."""
+    block = F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS)
+    return checkpoint(df.orderBy(*keys, *order).withColumn(BLOCK, block))
 
 
 def _with_carriers(df: DataFrame, carriers: DataFrame) -> DataFrame:

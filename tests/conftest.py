@@ -44,6 +44,7 @@ def fragmented(spark, monkeypatch):
     """Keep small data in many partitions and out of automatic broadcasts, as large data would be."""
     monkeypatch.setattr("linepulse.scratch.MIN_PARTITION_ROWS", 1)
     monkeypatch.setattr("linepulse.scratch.MAX_PARTITION_ROWS", 200)
+    monkeypatch.setattr("linepulse.operators.sequences.BLOCK_BITS", 4)
     many_partitions = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

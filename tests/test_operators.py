@@ -121,7 +121,7 @@ def blocks(spark, series, request):
     if request.param == "sparse":
         return df.withColumn(sequences.BLOCK, F.floor(F.col("n") / 4))
     blocked = sequences.with_range_blocks(df, ["key"], ["n"])
-    assert max(column(blocked.groupBy(sequences.BLOCK).count(), "count")) < 200
+    assert max(column(blocked.groupBy(sequences.BLOCK).count(), "count")) == 2**sequences.BLOCK_BITS
     return blocked
 
 
