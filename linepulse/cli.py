@@ -152,6 +152,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with a subcommand for each of ``COMMANDS``."""
     shared = argparse.ArgumentParser(add_help=False)
     result = shared.add_argument_group("result")
     result.add_argument("--save-as", metavar="TABLE", help="replace this table with the command's result")

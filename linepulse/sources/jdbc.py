@@ -29,6 +29,7 @@ class JdbcConnection:
     fetch_size: int = 10_000
 
     def credentials(self) -> dict[str, str]:
+        """The user and the password, as far as they are given."""
         return {name: value for name, value in (("user", self.user), ("password", self.password)) if value}
 
     def options(self) -> dict[str, str]:

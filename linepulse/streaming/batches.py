@@ -39,6 +39,7 @@ class StreamSettings:
     period: Literal["day", "month"] = "day"
 
     def period_of(self, time: ColumnOrName) -> Column:
+        """The first day of the period under which a time is stored."""
         return {"day": date_of, "month": month_start}[self.period](time)
 
 
@@ -54,6 +55,7 @@ def read_stream(spark: SparkSession, source: StreamSource, schema: str, settings
 
 
 def stream_writer(stream: DataFrame, settings: StreamSettings) -> DataStreamWriter:
+    """A writer with the stream's checkpoint and trigger."""
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     return stream.writeStream.option("checkpointLocation", settings.checkpoint).trigger(**trigger)
 

@@ -9,13 +9,15 @@ from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from linepulse.ml import clusters, features, forecasts, forest, queries, status, themes, vocabulary
 from linepulse.sources.inputs import read_dataset
-from tests.support import GOOD, MINOR, SEVERE, at, bag, column, curated, frame, landed, landed_row
+from linepulse.sql import OBSERVATIONS
+from tests.support import GOOD, MINOR, SEVERE, at, bag, column, curated, frame, landed, landed_row, run_sql
 
 TIME = at("2024-03-03 23:59")
 
@@ -219,6 +221,20 @@ def test_lines_cluster_by_their_rhythm(spark):
     assert [row.distance for row in found] == pytest.approx(distances)
 
 
+def test_no_line_is_nearer_to_another_clusters_mean(spark, medium_data):
+    _, hours = run_sql(f"SELECT line, hour(observed_at), disrupted FROM {OBSERVATIONS}", medium_data)
+    records = pd.DataFrame(hours, columns=["line", "hour", "disrupted"])
+    overall = records.groupby("line").disrupted.agg(["mean", "size"]).query("size >= 50")
+    by_hour = records.pivot_table("disrupted", "line", "hour").reindex(overall.index, columns=range(24))
+    profiles = by_hour.apply(lambda shares: shares.fillna(overall["mean"]))
+
+    found = queries.cluster_line_profiles(spark, medium_data).toPandas().set_index("line").loc[profiles.index]
+    means = profiles.groupby(found.cluster).mean()
+    distances = np.linalg.norm(profiles.values[:, None] - means.values, axis=2)
+    assert list(found.cluster.unique()) == [0, 1, 2] and list(found.cluster) == list(distances.argmin(axis=1))
+    assert list(found.distance) == pytest.approx(distances.min(axis=1))
+
+
 @pytest.mark.parametrize("profiles", [1, 2])
 def test_there_are_no_more_clusters_than_distinct_profiles(spark, profiles):
     rows = [row for n in range(4) for row in rhythm(f"L{n}", range(12 * (n % profiles)), random.Random(1))]

@@ -1,4 +1,3 @@
-import json
 import os
 from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
@@ -141,8 +140,9 @@ def test_vectors_are_exported_as_json(spark, tmp_path):
     df = spark.createDataFrame([(Vectors.sparse(5, {1: 2.0}), [0.25, 0.75])], ["sparse", "numbers"])
     csv_files.csv_export(df.withColumn("dense", array_to_vector(F.col("numbers"))), str(tmp_path / "out"))
     as_text = "sparse string, numbers string, dense string"
-    cells = csv_files.read_csv_export(spark, str(tmp_path / "out"), as_text).first()
-    assert list(map(json.loads, cells)) == [{"size": 5, "indices": [1], "values": [2.0]}, [0.25, 0.75], [0.25, 0.75]]
+    cells = csv_files.read_csv_export(spark, str(tmp_path / "out"), as_text)
+    sparse, *dense = cells.withColumn("sparse", F.from_json("sparse", csv_files.SPARSE_VECTOR_SCHEMA)).first()
+    assert (tuple(sparse), dense) == ((5, [1], [2.0]), ["[0.25,0.75]"] * 2)
 
 
 def test_csv_scan_infers_types_around_missing_values(spark, tmp_path):
