@@ -92,6 +92,13 @@ def test_classify_status_beats_the_frequencies_repeatably_and_exports_what_it_re
     assert len(exported) == len(held_out) and json.loads(exported[0]["features"])["size"] > 4
 
 
+def test_fifty_trees_beat_the_commonest_status_on_held_out_rows(spark, small_data):
+    trees = queries.forest_trees(spark, small_data).collect()
+    assert len(trees) == 50 and all(tree.depth <= 10 and tree.nodes > 2 * tree.depth for tree in trees)
+    scored = queries.held_out_predictions(spark, small_data).toPandas()
+    assert (scored.status == scored.predicted_status).mean() > (scored.status == GOOD).mean()
+
+
 def test_held_out_statuses_do_not_reach_the_forest(spark, tmp_path):
     records = history(spark, [("A", GOOD, "x")] * 200).withColumn(
         "status", F.when(features.is_held_out("record_id"), SEVERE).otherwise(GOOD)
