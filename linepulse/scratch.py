@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="linepulse-")
-    if context.getCheckpointDir() is None:
+    if urlparse(folder).path.rstrip("/") not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -62,11 +62,15 @@ def stream_writer(stream: DataFrame, settings: StreamSettings) -> DataStreamWrit
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """One micro-batch. After a stop Spark hands over the same one again, so each table notes how far it has got."""
+    """One micro-batch. After a stop Spark hands over the same one again, so each table notes how far it has got.
+
+    ``stream`` is named after the checkpoint's path. ``query_id`` is kept in the checkpoint, and is lost with it.
+    """
 
     rows: DataFrame
     number: int
     stream: str
+    query_id: str
 
     @property
     def spark(self) -> SparkSession:
@@ -94,14 +98,14 @@ class MicroBatch:
             update_partitions(self.spark, table, PERIOD, periods, change, self._note("done"))
 
     def _note(self, stage: str) -> dict[str, str]:
-        return {f"linepulse.stream.{self.stream}": f"{self.number} {stage}"}
+        return {f"linepulse.stream.{self.stream}": f"{self.query_id} {self.number} {stage}"}
 
     def _stage_in(self, table: str) -> str | None:
         noted = table_property(self.spark, table, f"linepulse.stream.{self.stream}")
         if noted is None:
             return None
-        number, stage = noted.split()
-        if int(number) > self.number:
+        query_id, number, stage = noted.split()
+        if query_id != self.query_id or int(number) > self.number:
             raise RuntimeError(f"{table} already holds batch {number} of this stream; was its checkpoint lost?")
         return stage if int(number) == self.number else None
 
@@ -117,7 +121,8 @@ def for_each_batch(
     name = hashlib.sha256(settings.checkpoint.rstrip("/").encode()).hexdigest()[:12]
 
     def handle(rows: DataFrame, number: int) -> None:
-        apply(MicroBatch(rows, number, name))
+        query_id = stream.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(MicroBatch(rows, number, name, str(query_id)))
         for table in tables:
             stream.sparkSession.catalog.refreshTable(table)
 

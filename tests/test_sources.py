@@ -17,6 +17,13 @@ def test_shared_folder_comes_from_the_session(spark):
     assert scratch.scratch_path(spark, "x").startswith(spark.conf.get(scratch.CHECKPOINT_SETTING))
 
 
+def test_checkpoints_follow_the_sessions_setting(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    scratch.checkpoint(spark.range(3))
+    assert spark.conf.get(scratch.CHECKPOINT_SETTING) in spark.sparkContext.getCheckpointDir()
+    assert not list(tmp_path.rglob("part-*"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

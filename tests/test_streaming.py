@@ -1,6 +1,7 @@
 """Each stream against plain Python, fed in several deliveries and killed once in the middle of a write."""
 
 import random
+import shutil
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -11,7 +12,7 @@ from linepulse.cleaning import with_valid_time
 from linepulse.functions.times import parse_day_first
 from linepulse.ml.forest import StatusModel
 from linepulse.ml.status import status_scores, train_status_forest
-from linepulse.sources.catalog import catalog_scan, set_table_properties
+from linepulse.sources.catalog import catalog_scan
 from linepulse.sources.inputs import read_dataset
 from linepulse.streaming import board, confirmations, health, ingest, windows
 from linepulse.streaming.batches import PERIOD, StreamSettings
@@ -224,13 +225,13 @@ def test_feed_health_counts_by_hour_of_arrival(spark, workspace, messages):
     assert bag(stored) == bag((hour, *counts) for hour, counts in hours.items())
 
 
-def test_a_lost_checkpoint_is_noticed_instead_of_counting_twice(spark, workspace):
+def test_a_lost_checkpoint_is_noticed_instead_of_skipping_or_counting_twice(spark, workspace):
     stream = Stream(spark, workspace, windows.stream_hourly_status_counts, landed, second_table=True)
     stream.deliver([record(0)]).run()
-    progress = spark.sql(f"SHOW TBLPROPERTIES {stream.target}").where("key LIKE 'linepulse.stream.%'").first()
-    set_table_properties(spark, stream.target, {progress.key: "7 done"})
+    shutil.rmtree(stream.settings.checkpoint)
     with pytest.raises(StreamingQueryException, match="checkpoint lost"):
         stream.deliver([record(1)]).run()
+    assert column(spark.table(stream.target), "records") == [1]
 
 
 def test_streamed_scores_equal_batch_scores(spark, workspace, small_data, records):
