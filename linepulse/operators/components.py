@@ -34,14 +34,15 @@ def _progress(edges: DataFrame) -> tuple[bool, bool]:
     """Whether only stars are left, and whether a pair of nodes for every node is small enough to broadcast."""
     ends = edges.select("node", F.lit(True).alias("points")).union(edges.select("other", F.lit(False)))
     roles = ends.groupBy("node").agg(F.count_if("points").alias("outgoing"), F.count("*").alias("degree"))
+    width = F.octet_length(F.col("node").cast("string"))
     unsettled, nodes, longest = roles.agg(
-        F.count_if((F.col("outgoing") > 0) & (F.col("degree") > 1)), F.count("*"), F.max(F.octet_length("node"))
+        F.count_if((F.col("outgoing") > 0) & (F.col("degree") > 1)), F.count("*"), F.max(width)
     ).collect()[0]
     return unsettled == 0, nodes * 2 * ((longest or 0) + 16) <= BROADCAST_BYTES
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """Map each linked ``node``, a text, to the smallest node of its ``component``. That smallest gets no row."""
+    """Map each linked ``node``, a text or number, to the smallest node of its ``component``, which gets no row."""
     edges = checkpoint(
         edges.where(F.col(left) != F.col(right))
         .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("other"))

@@ -47,9 +47,10 @@ def lookup(df: DataFrame, side: DataFrame, key: str, weight: str, small: bool |
 
     added = [name for name in side.columns if name not in (key, weight)]
     heaviest = side.orderBy(F.desc(weight), key).limit(HOT_KEYS)
-    hot = heaviest.select(F.sha2(key, 256).alias("_digest"), F.struct(*added).alias("_hot"))
+    digest = F.sha2(F.col(key).cast("string"), 256)
+    hot = heaviest.select(digest.alias("_digest"), F.struct(*added).alias("_hot"))
     cold = side.select(F.col(key).alias("_key"), F.lit(-1).alias("_spread"), F.struct(*added).alias("_cold"))
-    tagged = df.withColumn("_digest", F.sha2(key, 256)).join(F.broadcast(hot), "_digest", "left")
+    tagged = df.withColumn("_digest", digest).join(F.broadcast(hot), "_digest", "left")
     settled = F.col("_hot").isNotNull() | F.col(key).isNull()
     spread = tagged.withColumns({"_key": F.col(key), "_spread": F.when(settled, F.spark_partition_id()).otherwise(-1)})
     match = F.coalesce("_hot", "_cold")
