@@ -5,7 +5,6 @@ hash, so joining these fingerprints finds every shared window; hits are then ext
 """
 
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +15,13 @@ from linepulse.operators.joins import broadcast_if_small
 from linepulse.scratch import checkpoint
 
 WINDOW_WORDS = 10
-# Digits, lower-case letters and all that is not ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and all that is not ASCII. Java matches named classes far faster than ranges.
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 
 def words_of(text: Column) -> Column:
     """The words of a text after lower-casing A to Z, and no other letters."""
-    lowered = reduce(lambda so_far, c: F.replace(so_far, F.lit(c), F.lit(c.lower())), string.ascii_uppercase, text)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(WORD), 0)
 
 
 def _grams_per_stretch(stretch: int) -> int:
@@ -114,7 +111,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
-    counted = docs.withColumn("n_words", F.regexp_count(text_or_empty(), F.lit(WORD_IN_ANY_CASE)).cast("bigint"))
+    counted = docs.withColumn("n_words", F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint"))
     return attach(counted, found).withColumns(
         {
             "hit_words": F.coalesce("hit_words", F.array()),
