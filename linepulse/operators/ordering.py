@@ -11,10 +11,18 @@ from pyspark.sql import functions as F
 from linepulse.functions.values import ColumnOrName, as_column, offset_and_cast
 from linepulse.scratch import checkpoint, partitions_for
 
+# Spark numbers the files of a write with five digits, so the names of more parts would not sort in their order.
+MAX_SORTED_PARTS = 100_000
+
 
 def sort_newest_first(df: DataFrame, time: ColumnOrName, tie_breakers: Sequence[ColumnOrName] = ()) -> DataFrame:
-    """Sort by a time, newest first, with the rows that have none at the end."""
-    return df.withColumn("_time", as_column(time)).orderBy(F.desc_nulls_last("_time"), *tie_breakers).drop("_time")
+    """Sort by a time, newest first, with the rows that have none at the end, in at most ``MAX_SORTED_PARTS`` parts."""
+    timed, order = df.withColumn("_time", as_column(time)), [F.desc_nulls_last("_time"), *tie_breakers]
+    conf = df.sparkSession.conf
+    parts = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if int(parts or conf.get("spark.sql.shuffle.partitions")) > MAX_SORTED_PARTS:
+        return timed.repartitionByRange(MAX_SORTED_PARTS, *order).sortWithinPartitions(*order).drop("_time")
+    return timed.orderBy(*order).drop("_time")
 
 
 def preview_rows(df: DataFrame, n: int, order_by: Sequence[ColumnOrName]) -> DataFrame:

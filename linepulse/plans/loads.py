@@ -20,7 +20,6 @@ from linepulse.sources.catalog import (
     table_overwrite,
 )
 from linepulse.sources.inputs import Source, read_key_range, read_source
-from linepulse.sources.jdbc import JdbcTable
 from linepulse.sources.restartable import (
     finished_mark,
     guarded_append,
@@ -46,12 +45,10 @@ def full_load(
     """Replace the target's rows and schema with a cleaned snapshot of the source, and return the target.
 
     With ``keys_per_block`` the target is partitioned into key ranges, by a column such as ``uid_div_1000000``.
-    The other loads keep that layout, and an upsert then rewrites only the ranges that it changes. A database is read
-    to the end before the target is touched, so a lost connection leaves the earlier snapshot in place.
+    The other loads keep that layout, and an upsert then rewrites only the ranges that it changes. The source is read
+    to the end before the target is touched, so a failure in mid-read leaves the earlier snapshot in place.
     """
     rows = clean_source_rows(read_source(spark, source, key), parse_time)
-    if isinstance(source, JdbcTable):
-        rows = checkpoint(rows)
     block = f"{key}_div_{keys_per_block}" if keys_per_block else None
     table_overwrite(_with_block(rows, key, block), target, block)
     return catalog_scan(spark, target)

@@ -1,7 +1,6 @@
 """Intermediate results, kept on the storage that the whole cluster shares so that they outlive any executor."""
 
 import math
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,13 +14,13 @@ MAX_PARTITION_ROWS = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named in ``spark.checkpoint.dir``. If that is unset, one in the warehouse, which must be shared."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/linepulse.scratch"
+        if context.master.partition("[")[0] != "local" and urlparse(folder).scheme in ("", "file"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="linepulse-")
     if urlparse(folder).path.rstrip("/") not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -3,15 +3,16 @@
 import secrets
 import threading
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from linepulse.operators.columns import project_columns
+from linepulse.scratch import staged_copy
 
-_OVERWRITE_LOCKS = WeakKeyDictionary()
+_SESSION_LOCKS = WeakKeyDictionary()
 
 
 def catalog_scan(spark: SparkSession, table: str) -> DataFrame:
@@ -43,16 +44,20 @@ def clustered_for(df: DataFrame, partitions: Sequence[str]) -> DataFrame:
 def table_overwrite(df: DataFrame, table: str, partition_by: str | None = None) -> None:
     """Create a table, or replace its rows and schema.
 
-    The table is registered before its rows are written. Otherwise a killed write would leave files that
-    belong to no table, and Spark would refuse to create the table over them on the next run.
+    An existing table is not touched until all new rows lie in the shared folder, so a source that fails leaves it as it
+    was. A table is registered before its rows are written. Otherwise a killed write would leave files that belong to no
+    table, and Spark would refuse to create the table over them on the next run.
     """
     spark = df.sparkSession
     partitions = [partition_by] if partition_by else []
-    if spark.catalog.tableExists(table):
-        df.limit(0).write.saveAsTable(table, format="parquet", mode="overwrite", partitionBy=partitions)
-    else:
+    if not spark.catalog.tableExists(table):
         create_if_missing(spark, table, df.schema, partition_by)
-    overwrite_rows(df, table, partitions)
+        overwrite_rows(df, table, partitions)
+        return
+    with staged_copy(df) as path:
+        rows = spark.read.schema(df.schema).parquet(path)
+        rows.limit(0).write.saveAsTable(table, format="parquet", mode="overwrite", partitionBy=partitions)
+        overwrite_rows(rows, table, partitions)
 
 
 def overwrite_rows(df: DataFrame, table: str, partitions: Sequence[str] = ()) -> None:
@@ -113,21 +118,21 @@ def set_table_properties(spark: SparkSession, table: str, properties: Mapping[st
 
 @contextmanager
 def _session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """``insertInto`` ignores a writer's options, so the session has to carry them for the time of the write."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+    """``insertInto`` ignores a writer's options, so the session has to carry them for the time of the write.
 
-
-@contextmanager
-def _overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
-    """Threads that share a session take turns, because a write in the other's mode would wipe partitions."""
-    with _OVERWRITE_LOCKS.setdefault(spark, threading.Lock()):
-        with _session_setting(spark, "spark.sql.sources.partitionOverwriteMode", mode):
+    Threads that share a session take turns, because a write under another's setting could wipe or repeat rows.
+    """
+    with _SESSION_LOCKS.setdefault(spark, threading.RLock()):
+        before = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        try:
             yield
+        finally:
+            if before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
+
+
+def _overwrite_mode(spark: SparkSession, mode: str) -> AbstractContextManager[None]:
+    return _session_setting(spark, "spark.sql.sources.partitionOverwriteMode", mode)

@@ -1,9 +1,9 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -24,10 +24,16 @@ def test_checkpoints_follow_the_sessions_setting(spark, tmp_path):
     assert not list(tmp_path.rglob("part-*"))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_without_a_shared_folder(master, warehouse):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    return SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": warehouse})
+
+
+def test_the_warehouse_stands_in_for_the_shared_folder_unless_it_is_local_to_one_machine():
+    assert scratch.shared_folder(session_without_a_shared_folder("yarn", "hdfs:///w/")) == "hdfs:///w/linepulse.scratch"
+    assert scratch.shared_folder(session_without_a_shared_folder("local[2]", "file:/w")) == "file:/w/linepulse.scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_folder(session_without_a_shared_folder("yarn", "file:/w"))
 
 
 def test_staged_copy_is_removed_only_after_success(spark):
@@ -49,12 +55,27 @@ def test_appends_bind_columns_by_name_or_by_position(spark, workspace):
         catalog.table_append_by_name(frame(spark, "a string, b string, c string", []), table)
 
 
-def test_overwrite_replaces_the_schema_but_refuses_to_read_its_own_target(spark, workspace):
+def test_overwrite_replaces_the_schema_and_may_read_its_own_target(spark, workspace):
     table = workspace.store(spark.range(3), "t")
     catalog.table_overwrite(frame(spark, "a string", [("x",)]), table)
-    with pytest.raises(AnalysisException):
-        catalog.table_overwrite(spark.table(table), table)
-    assert bag(spark.table(table)) == bag([("x",)])
+    catalog.table_overwrite(spark.table(table).select(F.upper("a").alias("b")), table)
+    assert spark.table(table).columns == ["b"] and bag(spark.table(table)) == bag([("X",)])
+
+
+def test_a_source_that_fails_in_mid_read_leaves_the_earlier_rows_and_schema(spark, workspace):
+    table = workspace.store(spark.range(3), "t")
+    fails_late = F.when(F.col("id") < 90, "text").otherwise(F.raise_error("made-up failure"))
+    with pytest.raises(Exception, match="made-up failure"):
+        catalog.table_overwrite(spark.range(100, numPartitions=3).select(fails_late.alias("other")), table)
+    assert spark.table(table).dtypes == [("id", "bigint")] and bag(spark.table(table)) == bag(spark.range(3))
+
+
+def test_threads_that_share_a_session_append_under_their_own_attempt_numbers(spark, workspace):
+    tables = [workspace.store(spark.range(0), f"t{number}") for number in range(4)]
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda table: catalog.table_insert_by_position(spark.range(5), table), tables))
+    assert [spark.table(table).count() for table in tables] == [5] * 4
+    assert spark.conf.get("mapreduce.job.application.attempt.id", None) is None
 
 
 @pytest.fixture
