@@ -29,10 +29,27 @@ def curate_records(
     ``keep_repeats`` is off. Ids continue from the target's largest, and rows are stamped ``as_of``, or now.
     The target is created if it is missing, and a stopped run is completed by the next.
     """
-    records = curatable_records(read_source(spark, source))
     create_if_missing(spark, target, CURATED_SCHEMA)
-    with guarded_append(spark, target, "record_id") as append:
-        known = filter_up_to_mark(spark.table(target), "record_id", append.mark)
+    return append_unknown_records(spark, read_source(spark, source), target, as_of, keep_repeats)
+
+
+def append_unknown_records(
+    spark: SparkSession,
+    landed: DataFrame,
+    target: str,
+    as_of: datetime | None = None,
+    keep_repeats: bool = True,
+    known: DataFrame | None = None,
+    reached: int | None = None,
+) -> DataFrame:
+    """``curate_records`` into an existing table, for a caller that may know better than to scan all of it.
+
+    ``known`` must hold all curated records that could equal a landed one, and ``reached`` is an id known to be in use.
+    """
+    records = curatable_records(landed)
+    with guarded_append(spark, target, "record_id", reached) as append:
+        if known is None:
+            known = filter_up_to_mark(spark.table(target), "record_id", append.mark)
         due = missing_copies(records, narrow_to_batch(known, records, "timedetails"))
         if not keep_repeats:
             due = due.withColumn(COPIES, F.lit(1).cast("bigint"))

@@ -48,10 +48,15 @@ def read_after_stop(spark: SparkSession, table: str) -> DataFrame:
     return catalog_scan(spark, table)
 
 
-def finished_mark(spark: SparkSession, table: str, key: str) -> int | None:
-    """The largest key of all finished appends to a table."""
+def finished_mark(spark: SparkSession, table: str, key: str, reached: int | None = None) -> int | None:
+    """The largest key of all finished appends. ``reached``, a mark known to be loaded, spares reading below it."""
     noted = table_property(spark, table, OPEN_APPEND)
-    return current_mark(read_settled(spark, table), key) if noted is None else json.loads(noted)
+    return _largest_key(read_settled(spark, table), key, reached) if noted is None else json.loads(noted)
+
+
+def _largest_key(stored: DataFrame, key: str, reached: int | None) -> int | None:
+    newer = current_mark(filter_above_mark(stored, key, reached), key)
+    return reached if newer is None else newer
 
 
 @contextmanager
@@ -66,8 +71,7 @@ def guarded_append(
     stored = read_settled(spark, table)
     noted = table_property(spark, table, OPEN_APPEND)
     if noted is None:
-        newer = current_mark(filter_above_mark(stored, key, reached), key)
-        append = Append(reached if newer is None else newer)
+        append = Append(_largest_key(stored, key, reached))
         set_table_properties(spark, table, {OPEN_APPEND: json.dumps(append.mark)})
     else:
         mark = json.loads(noted)

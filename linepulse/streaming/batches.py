@@ -11,15 +11,18 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from linepulse.functions.times import date_of, month_start
 from linepulse.functions.values import ColumnOrName
-from linepulse.operators.joins import anti_join_new_rows
+from linepulse.operators.joins import anti_join_new_rows, narrow_to_batch
+from linepulse.scratch import checkpoint
 from linepulse.sources.catalog import overwrite_partitions, set_table_properties, table_append_by_name, table_property
-from linepulse.sources.restartable import read_after_stop, read_settled, update_partitions
+from linepulse.sources.restartable import partition_values, read_after_stop, read_settled, update_partitions
 
 # A streaming DataFrame, or the path of a folder in which Parquet files appear.
 StreamSource = DataFrame | str
 
 # The partition column of the tables that are divided by time.
 PERIOD = "period"
+# The partition column of the tables that are divided by ranges of ids.
+ID_BLOCK = "id_block"
 # The partition column of the tables that are divided by micro-batch.
 BATCH = "batch"
 
@@ -29,14 +32,15 @@ class StreamSettings:
     """How a stream runs.
 
     ``checkpoint`` is a durable folder that belongs to this one stream. Without an ``interval`` the stream works off
-    what has arrived and ends. ``max_files`` bounds a micro-batch. ``period`` is how finely result tables are divided,
-    and must not change once they hold rows.
+    what has arrived and ends. ``max_files`` bounds a micro-batch. ``period`` and ``ids_per_block`` are how finely
+    tables are divided, and must not change once they hold rows.
     """
 
     checkpoint: str
     interval: str | None = None
     max_files: int | None = 1000
     period: Literal["day", "month"] = "day"
+    ids_per_block: int = 10_000_000
 
     def period_of(self, time: ColumnOrName) -> Column:
         """The first day of the period under which a time is stored."""
@@ -76,13 +80,17 @@ class MicroBatch:
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
-    def append(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
-        """Append rows that are unique in ``keys``. Only a second attempt compares them with the table."""
+    def append(self, rows: DataFrame, table: str, keys: Sequence[str], within: Column | None = None) -> None:
+        """Append rows that are unique in ``keys``.
+
+        Only a second attempt compares them with the table, and then only with its partitions ``within`` a filter.
+        """
         stage = self._stage_in(table)
         if stage == "done":
             return
         if stage == "begun":
-            rows = anti_join_new_rows(rows, read_after_stop(self.spark, table), keys)
+            stored = read_after_stop(self.spark, table).where(F.lit(True) if within is None else within)
+            rows = anti_join_new_rows(rows, narrow_to_batch(stored, rows, keys[0]), keys)
         set_table_properties(self.spark, table, self._note("begun"))
         table_append_by_name(rows, table)
         set_table_properties(self.spark, table, self._note("done"))
@@ -97,6 +105,15 @@ class MicroBatch:
         if self._stage_in(table) != "done":
             update_partitions(self.spark, table, PERIOD, periods, change, self._note("done"))
 
+    def add_counts(self, counts: DataFrame, table: str, measures: Sequence[str]) -> list[str]:
+        """Add counts to the stored ones with the same other columns, and return the periods touched."""
+        counts = checkpoint(counts)
+        periods = partition_values(counts, PERIOD)
+        keys = [name for name in counts.columns if name not in measures]
+        totals = [F.sum(name).alias(name) for name in measures]
+        self.update(table, periods, lambda stored: stored.unionByName(counts).groupBy(*keys).agg(*totals))
+        return periods
+
     def _note(self, stage: str) -> dict[str, str]:
         return {f"linepulse.stream.{self.stream}": f"{self.query_id} {self.number} {stage}"}
 

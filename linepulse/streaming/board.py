@@ -1,5 +1,7 @@
 """Each line's current status, and alerts when it changes, from the live feed."""
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,14 +44,26 @@ def stream_current_status(
 
 
 def stream_status_changes(
-    spark: SparkSession, source: StreamSource, target: str, state: str, settings: StreamSettings
+    spark: SparkSession,
+    source: StreamSource,
+    target: str,
+    state: str,
+    settings: StreamSettings,
+    set_aside: str | None = None,
 ) -> StreamingQuery:
     """Append an alert for each message that changes its line's status, and for each line's first message.
 
-    The feed must arrive in the order of its ids, apart from repeats. A message is ignored if an earlier one of its
-    line has a later time. The table ``state`` remembers each line's last accepted message; with that, a busy
-    line's messages are compared in many tasks, where a stateful operator would pass them all through one.
+    Messages are judged in the order of their ids, and one is ignored if an earlier one of its line has a later time.
+    Files carry no such order, so a micro-batch takes all that have arrived, whatever ``max_files`` says. A message that
+    comes after a larger id of its line was accepted can no longer be judged. Be it a repeat or a straggler, it goes to
+    the table ``set_aside``, by default the target's name with ``_set_aside``.
+
+    The table ``state`` remembers each line's last accepted message; with that, a busy line's messages are compared in
+    many tasks, where a stateful operator would pass them all through one.
     """
+    messages = status_messages(read_stream(spark, source, FEED_SCHEMA, replace(settings, max_files=None)))
+    set_aside = set_aside or f"{target}_set_aside"
+    create_if_missing(spark, set_aside, messages.schema)
     create_if_missing(spark, target, CHANGES_SCHEMA)
     create_if_missing(spark, state, LINE_STATE_SCHEMA)
     line, order = ["line"], ["message_id"]
@@ -57,8 +71,10 @@ def stream_status_changes(
 
     def apply(batch: MicroBatch) -> None:
         stored = read_settled(batch.spark, state)
+        arrived = checkpoint(lookup(batch.rows.distinct(), stored, "line", "accepted"))
+        batch.append(arrived.where(F.col("message_id") < remembered.message_id).drop("last_accepted"), set_aside, order)
         in_time = (F.col("message_id") > remembered.message_id) & (F.col("observed_at") >= remembered.observed_at)
-        unseen = lookup(batch.rows.distinct(), stored, "line", "accepted").where(remembered.isNull() | in_time)
+        unseen = arrived.where(remembered.isNull() | in_time)
         accepted = checkpoint(
             with_running_max(with_range_blocks(unseen, line, order), line, order, "observed_at")
             .where(F.col("observed_at") == F.col("running_max"))
@@ -77,5 +93,4 @@ def stream_status_changes(
         totals = F.max(remembered).alias("last_accepted"), F.sum("accepted").alias("accepted")
         replace_rows(stored.union(newer).groupBy("line").agg(*totals), state)
 
-    messages = status_messages(read_stream(spark, source, FEED_SCHEMA, settings))
-    return for_each_batch(messages, settings, [target, state], apply)
+    return for_each_batch(messages, settings, [target, state, set_aside], apply)

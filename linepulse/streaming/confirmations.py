@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linepulse.cleaning import observations, status_messages
 from linepulse.functions.times import MINUTE, to_seconds
 from linepulse.functions.values import bucket_of
+from linepulse.operators.joins import narrow_to_batch
 from linepulse.schemas import FEED_SCHEMA, GOOD_SERVICE, LANDED_SCHEMA
 from linepulse.scratch import checkpoint
 from linepulse.sources.catalog import catalog_scan, clustered_for, create_if_missing, table_insert_by_position
@@ -53,14 +54,28 @@ def confirmed_reports(sightings: DataFrame) -> DataFrame:
     )
 
 
+def _near(sightings: DataFrame, arrived: DataFrame) -> DataFrame:
+    """At least the sightings whose line and status had an arrival in the same quarter-hour or in one beside it."""
+    quarter = bucket_of(to_seconds("observed_at"), CONFIRM_WITHIN)
+    around = F.array(*(F.xxhash64("line", "status", quarter + shift) for shift in (-1, 0, 1)))
+    keyed = sightings.withColumn("key", F.xxhash64("line", "status", quarter))
+    return narrow_to_batch(keyed, arrived.select(F.explode(around).alias("key")), "key").drop("key")
+
+
+def _merged(stored: DataFrame, matched: DataFrame) -> DataFrame:
+    """Confirmations only ever grow, so a report that was matched with just some of its messages keeps what it has."""
+    best = F.max("confirmations").alias("confirmations"), F.min("first_confirmed_at").alias("first_confirmed_at")
+    return stored.unionByName(matched).groupBy(PERIOD, "line", "status", "observed_at").agg(*best)
+
+
 def stream_confirm_disruptions(
     spark: SparkSession, landed: StreamSource, feed: StreamSource, target: str, state: str, settings: StreamSettings
 ) -> StreamingQuery:
     """Keep a table of the recorded disruptions that a feed message of that line and status follows within 15 minutes.
 
     Either side may arrive any time after the other. The table ``state`` holds the disrupted sightings of both, and
-    each period that a micro-batch adds to is matched anew. A message early in a period is also filed under the one
-    before, so that a period can be matched alone.
+    only those next to a micro-batch's own are matched anew. A message early in a period is also filed under the one
+    before, so that no other period has to be read.
     """
     create_if_missing(spark, state, SIGHTINGS_SCHEMA, partition_by=PERIOD)
     create_if_missing(spark, target, CONFIRMED_SCHEMA, partition_by=PERIOD)
@@ -78,8 +93,9 @@ def stream_confirm_disruptions(
         periods = partition_values(arrived, PERIOD)
         # Sightings are made distinct when they are read, so a second attempt may add them again.
         table_insert_by_position(clustered_for(arrived, [PERIOD]), state)
-        sightings = catalog_scan(batch.spark, state).where(in_partitions(PERIOD, periods)).distinct()
-        batch.update(target, periods, lambda _: confirmed_reports(sightings))
+        sightings = catalog_scan(batch.spark, state).where(in_partitions(PERIOD, periods))
+        matched = checkpoint(confirmed_reports(_near(sightings, arrived).distinct()))
+        batch.update(target, partition_values(matched, PERIOD), lambda stored: _merged(stored, matched))
 
     disrupted = reports.unionByName(messages).where(F.col("status") != GOOD_SERVICE)
     return for_each_batch(disrupted, settings, [target, state], apply)

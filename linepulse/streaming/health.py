@@ -1,26 +1,24 @@
 """A running check on the live feed itself."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linepulse.cleaning import main_status
 from linepulse.functions.text import is_present
-from linepulse.functions.times import HOUR, from_seconds, parse_iso, to_seconds
+from linepulse.functions.times import HOUR, floor_time, parse_iso, to_seconds
 from linepulse.schemas import FEED_SCHEMA
-from linepulse.scratch import checkpoint
 from linepulse.sources.catalog import create_if_missing
-from linepulse.sources.restartable import partition_values
 from linepulse.streaming.batches import PERIOD, MicroBatch, StreamSettings, StreamSource, for_each_batch, read_stream
 
 
 def stream_feed_health(
-    spark: SparkSession, source: StreamSource, target: str, settings: StreamSettings, watermark: str = "7 days"
+    spark: SparkSession, source: StreamSource, target: str, settings: StreamSettings
 ) -> StreamingQuery:
     """Count per hour of arrival the feed's deliveries, and those that are unusable or over an hour old.
 
-    A jump in a count shows that the feed has changed its format or fallen behind. Arrival times, unlike the messages'
-    own times, come nearly in order, so the counts live in Spark's state store until the ``watermark`` has passed them.
+    A jump in a count shows that the feed has changed its format or fallen behind. Each micro-batch is added to the
+    stored counts, so every delivery counts, even when the feed's own clock has gone wrong.
     """
     time = parse_iso("timedetails")
     problems = {
@@ -29,25 +27,17 @@ def stream_feed_health(
         "no_status": ~is_present(main_status()),
         "delayed": to_seconds("received_at") - to_seconds(time) > HOUR,
     }
-    # A watermark needs an instant after 1970. Counting its seconds from year 1 gives one, whatever the session's time
-    # zone; it only makes the watermark in progress reports read 1,969 years ahead.
-    hours = (
-        read_stream(spark, source, FEED_SCHEMA, settings)
-        .withColumn("arrival", F.timestamp_seconds(to_seconds("received_at")))
-        .withWatermark("arrival", watermark)
-        .groupBy(F.window("arrival", "1 hour"))
-        .agg(F.count("*").alias("deliveries"), *(F.count_if(holds).alias(name) for name, holds in problems.items()))
-        .select(from_seconds(F.unix_seconds("window.start")).alias("hour_start"), "deliveries", *problems)
-        .withColumn(PERIOD, settings.period_of("hour_start"))
-    )
-    create_if_missing(spark, target, hours.schema, partition_by=PERIOD)
 
-    def apply(batch: MicroBatch) -> None:
-        changed = checkpoint(batch.rows)
-        batch.update(
-            target,
-            partition_values(changed, PERIOD),
-            lambda stored: stored.join(changed, "hour_start", "left_anti").unionByName(changed),
+    def hourly(messages: DataFrame) -> DataFrame:
+        return (
+            messages.groupBy(floor_time("received_at", HOUR).alias("hour_start"))
+            .agg(F.count("*").alias("deliveries"), *(F.count_if(holds).alias(name) for name, holds in problems.items()))
+            .withColumn(PERIOD, settings.period_of("hour_start"))
         )
 
-    return for_each_batch(hours, settings, [target], apply, output_mode="update")
+    def apply(batch: MicroBatch) -> None:
+        batch.add_counts(hourly(batch.rows), target, ["deliveries", *problems])
+
+    deliveries = read_stream(spark, source, FEED_SCHEMA, settings)
+    create_if_missing(spark, target, hourly(deliveries).schema, partition_by=PERIOD)
+    return for_each_batch(deliveries, settings, [target], apply)

@@ -1,20 +1,34 @@
 """The loads as continuous jobs: imports, the normalised feed, the curated table and scores."""
 
-from pyspark.sql import SparkSession
+import json
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linepulse.cleaning import normalized_messages, with_valid_time
 from linepulse.functions.times import parse_day_first
+from linepulse.functions.values import bucket_of
 from linepulse.ml.forest import StatusModel
 from linepulse.ml.status import status_scores
-from linepulse.operators.joins import anti_join_new_rows
-from linepulse.operators.marks import within_key_range
-from linepulse.plans.curation import curate_records
-from linepulse.schemas import CURATED_SCHEMA, FEED_SCHEMA, LANDED_SCHEMA, SOURCE_COLUMNS
+from linepulse.operators.joins import anti_join_new_rows, narrow_to_batch
+from linepulse.operators.marks import filter_key_range
+from linepulse.plans.curation import append_unknown_records
+from linepulse.schemas import CURATED_SCHEMA, FEED_SCHEMA, LANDED_SCHEMA, RECORD_COLUMNS, SOURCE_COLUMNS
+from linepulse.scratch import checkpoint
 from linepulse.sources import exports
-from linepulse.sources.catalog import catalog_scan, create_if_missing
+from linepulse.sources.catalog import (
+    catalog_scan,
+    clustered_for,
+    create_if_missing,
+    set_table_properties,
+    table_append_by_name,
+    table_property,
+)
+from linepulse.sources.restartable import finished_mark, in_partitions, partition_values
 from linepulse.streaming.batches import (
+    ID_BLOCK,
+    PERIOD,
     MicroBatch,
     StreamSettings,
     StreamSource,
@@ -28,6 +42,8 @@ _LINE_KEY = ("file_name", "line_no")
 _LINE_FIELDS = "file_name string, line_no bigint"
 IMPORTED_SCHEMA = ", ".join([_LINE_FIELDS, *(f"{name} string" for name in SOURCE_COLUMNS)])
 REJECTS_SCHEMA = f"{_LINE_FIELDS}, verdict string, content string"
+KNOWN_SCHEMA = ", ".join([*(f"{name} string" for name in RECORD_COLUMNS), f"{PERIOD} date"])
+KNOWN_UP_TO = "linepulse.known_up_to"
 
 
 def stream_import_exports(
@@ -47,7 +63,7 @@ def stream_import_exports(
         create_if_missing(spark, rejects, REJECTS_SCHEMA)
 
     def apply(batch: MicroBatch) -> None:
-        judged = exports.judge_lines(exports.number_lines(batch.rows, folder), prefix)
+        judged = exports.judge_once(exports.number_lines(batch.rows, folder), prefix)
         batch.append(exports.accepted_lines(judged), target, _LINE_KEY)
         if rejects:
             batch.append(exports.rejected_lines(judged), rejects, _LINE_KEY)
@@ -61,29 +77,55 @@ def stream_normalize_feed(
 ) -> StreamingQuery:
     """Append each message with a valid time, normalised, once, however late it is delivered again.
 
-    A micro-batch is compared only with the stored ids in its own range, which Parquet finds from file statistics.
+    The target is partitioned by ``id_block``, and a micro-batch reads only the blocks of its own ids.
     """
     messages = normalized_messages(read_stream(spark, source, FEED_SCHEMA, settings))
-    create_if_missing(spark, target, messages.schema)
+    messages = messages.withColumn(ID_BLOCK, bucket_of("message_id", settings.ids_per_block))
+    create_if_missing(spark, target, messages.schema, partition_by=ID_BLOCK)
 
     def apply(batch: MicroBatch) -> None:
-        stored = within_key_range(catalog_scan(batch.spark, target), batch.rows, "message_id")
-        fresh = anti_join_new_rows(batch.rows.distinct(), stored, ["message_id"], null_safe=False)
-        batch.append(fresh, target, ["message_id"])
+        arrived = checkpoint(batch.rows.distinct())
+        touched = in_partitions(ID_BLOCK, partition_values(arrived, ID_BLOCK))
+        stored = narrow_to_batch(catalog_scan(batch.spark, target).where(touched), arrived, "message_id")
+        fresh = anti_join_new_rows(arrived, stored, ["message_id"], null_safe=False)
+        batch.append(fresh, target, ["message_id"], touched)
 
     return for_each_batch(messages, settings, [target], apply)
 
 
+def _file_new_records(spark: SparkSession, target: str, known: str, period: Column) -> int | None:
+    """Copy the curated records that ``known`` lacks into it, and return the largest id that it now covers.
+
+    After a stop some records are copied twice, which does not make them any less known.
+    """
+    covered = json.loads(table_property(spark, known, KNOWN_UP_TO) or "null")
+    mark = finished_mark(spark, target, "record_id", covered)
+    if mark is not None and mark != covered:
+        new = filter_key_range(catalog_scan(spark, target), "record_id", covered, mark)
+        table_append_by_name(clustered_for(new.select(*RECORD_COLUMNS, period.alias(PERIOD)), [PERIOD]), known)
+        set_table_properties(spark, known, {KNOWN_UP_TO: json.dumps(mark)})
+    return mark
+
+
 def stream_curate_records(
-    spark: SparkSession, source: StreamSource, target: str, settings: StreamSettings
+    spark: SparkSession, source: StreamSource, target: str, settings: StreamSettings, known: str | None = None
 ) -> StreamingQuery:
-    """Curate records as they land: each one that the curated table lacks is appended once, under the next free id."""
+    """Curate records as they land: each one that the curated table lacks is appended once, under the next free id.
+
+    The table ``known``, by default the target's name with ``_known``, holds the curated records by the period of their
+    own time. A micro-batch reads only its own periods of that, and of the target only the ids that are new.
+    """
+    known, period = known or f"{target}_known", settings.period_of(parse_day_first("timedetails"))
     create_if_missing(spark, target, CURATED_SCHEMA)
+    create_if_missing(spark, known, KNOWN_SCHEMA, partition_by=PERIOD)
 
     def apply(batch: MicroBatch) -> None:
-        curate_records(batch.spark, batch.rows, target, keep_repeats=False)
+        reached = _file_new_records(batch.spark, target, known, period)
+        touched = in_partitions(PERIOD, partition_values(batch.rows.select(period.alias(PERIOD)), PERIOD))
+        rivals = catalog_scan(batch.spark, known).where(touched)
+        append_unknown_records(batch.spark, batch.rows, target, keep_repeats=False, known=rivals, reached=reached)
 
-    return for_each_batch(read_stream(spark, source, LANDED_SCHEMA, settings), settings, [target], apply)
+    return for_each_batch(read_stream(spark, source, LANDED_SCHEMA, settings), settings, [target, known], apply)
 
 
 def stream_score_records(

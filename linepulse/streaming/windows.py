@@ -1,7 +1,5 @@
 """Counts, alerts and sessions over time, kept up to date as records land. Late records correct earlier results."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,16 +34,6 @@ SESSION_SCHEMA = (
 )
 
 
-def _add_counts(batch: MicroBatch, counts: DataFrame, table: str, measures: Sequence[str]) -> list[str]:
-    """Add a micro-batch's counts to the stored ones with the same other columns, and return the periods touched."""
-    counts = checkpoint(counts)
-    periods = partition_values(counts, PERIOD)
-    keys = [name for name in counts.columns if name not in measures]
-    totals = [F.sum(name).alias(name) for name in measures]
-    batch.update(table, periods, lambda stored: stored.unionByName(counts).groupBy(*keys).agg(*totals))
-    return periods
-
-
 def stream_hourly_status_counts(
     spark: SparkSession, source: StreamSource, target: str, late: str, settings: StreamSettings
 ) -> StreamingQuery:
@@ -64,7 +52,7 @@ def stream_hourly_status_counts(
             .groupBy("line", "status", floor_time("observed_at", HOUR).alias("hour_start"))
             .agg(F.count("*").alias("records"))
         )
-        _add_counts(batch, counts.withColumn(PERIOD, settings.period_of("hour_start")), target, ["records"])
+        batch.add_counts(counts.withColumn(PERIOD, settings.period_of("hour_start")), target, ["records"])
         batch.store(batch.rows.where(is_late), late)
 
     named = read_stream(spark, source, LANDED_SCHEMA, settings).where(is_present("line") & is_present("status"))
@@ -92,7 +80,7 @@ def stream_disruption_alerts(
             .select("line", F.col("window.start").alias("window_start"), "records", "serious")
             .withColumn(PERIOD, settings.period_of("window_start"))
         )
-        periods = _add_counts(batch, windows, state, ["records", "serious"])
+        periods = batch.add_counts(windows, state, ["records", "serious"])
         alerts = catalog_scan(batch.spark, state).where(in_partitions(PERIOD, periods) & alarming)
         batch.update(target, periods, lambda _: alerts)
 

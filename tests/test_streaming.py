@@ -3,7 +3,9 @@
 import random
 import shutil
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +17,7 @@ from linepulse.ml.status import status_scores, train_status_forest
 from linepulse.sources.catalog import catalog_scan
 from linepulse.sources.inputs import read_dataset
 from linepulse.streaming import board, confirmations, health, ingest, windows
-from linepulse.streaming.batches import PERIOD, StreamSettings
+from linepulse.streaming.batches import ID_BLOCK, PERIOD, StreamSettings
 from tests.support import GOOD, MINOR, SEVERE, at, bag, column, feed, landed, landed_row, stopped_while_writing
 
 START = at("2025-03-29 22:00")
@@ -93,7 +95,7 @@ class Stream:
 
     def run(self):
         self.job(self.spark, *self.folders, *self.tables, self.settings).awaitTermination()
-        return catalog_scan(self.spark, self.target).drop(PERIOD)
+        return catalog_scan(self.spark, self.target).drop(PERIOD, ID_BLOCK)
 
     def run_in_thirds(self, *tables, killed_in=None):
         """The second third is killed while it writes, and is finished in the same run as the last."""
@@ -134,6 +136,59 @@ def test_each_record_is_curated_once_under_the_next_id(spark, workspace, records
     assert sorted(column(stored, "record_id")) == list(range(1, len(distinct) + 1))
 
 
+def damage(workspace, partition):
+    """Make a partition's files unreadable on purpose, so that a job which touches them fails."""
+    files = list(Path(workspace.path("tables")).glob(f"{partition}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"made-up damage")
+    return {file: file.stat().st_mtime_ns for file in files}
+
+
+def test_one_old_message_in_a_batch_reads_only_its_own_block(spark, workspace):
+    stream = Stream(spark, workspace, ingest.stream_normalize_feed, feed)
+    stream.settings = replace(stream.settings, ids_per_block=10)
+    stream.deliver([message(n, n) for n in range(30)]).run()
+    damage(workspace, "target/id_block=1")
+    stream.deliver([message(0, 0), message(29, 29), message(30, 30)]).run()
+    assert sorted(column(catalog_scan(spark, stream.target).where("id_block != 1"), "message_id")) == [*range(10), *range(20, 31)]
+
+
+def test_one_old_record_in_a_batch_reads_only_its_own_day(spark, workspace):
+    stream, day = Stream(spark, workspace, ingest.stream_curate_records, landed), 24 * 60
+    stream.deliver([record(0), record(day), record(2 * day)]).run()
+    stream.deliver([record(2 * day + 1)]).run()
+    damage(workspace, "target_known/period=2025-03-30")
+    stored = stream.deliver([record(0), record(1), record(2 * day + 1), record(2 * day + 2)]).run()
+    assert sorted(column(stored, "record_id")) == [1, 2, 3, 4, 5, 6]
+
+
+def test_one_old_sighting_in_a_batch_is_matched_within_its_own_day(spark, workspace):
+    stream, day = Stream(spark, workspace, confirmations.stream_confirm_disruptions, landed, feed, second_table=True), 1440
+    minutes = (0, 30, day, 2 * day)
+    stream.deliver([record(minute) for minute in minutes], [message(n, 60 * minute) for n, minute in enumerate(minutes)]).run()
+    damaged = damage(workspace, "*/period=2025-03-30")
+    stream.deliver([record(2 * day - 1)], [message(9, 900)]).run()
+    readable = catalog_scan(spark, stream.target).where("period != DATE '2025-03-30'").orderBy("observed_at")
+    assert column(readable, "confirmations") == [2, 1, 1, 1]
+    assert damaged == {file: file.stat().st_mtime_ns for file in damaged}
+
+
+def test_files_in_any_order_lose_no_change_and_a_straggler_is_set_aside(spark, workspace):
+    stream = Stream(spark, workspace, board.stream_status_changes, feed, second_table=True)
+    changing = [message(n, n, status=(GOOD, SEVERE)[n % 2]) for n in range(5)]
+    assert sorted(column(stream.deliver(changing[3:]).deliver(changing[1:3]).run(), "message_id")) == [1, 2, 3, 4]
+    assert stream.deliver(changing[:1]).run().count() == 4
+    assert column(spark.table(f"{stream.target}_set_aside"), "message_id") == [0]
+
+
+def test_feed_health_still_counts_after_an_arrival_time_in_the_far_future(spark, workspace):
+    stream = Stream(spark, workspace, health.stream_feed_health, feed)
+    for number, arrival in enumerate([START, at("2099-01-01"), START, None]):
+        stream.deliver([(*message(number, 0)[:4], arrival)])
+    assert bag(stream.run().select("hour_start", "deliveries")) == bag([(START, 2), (at("2099-01-01"), 1), (None, 1)])
+
+
 def test_current_status_is_the_latest_by_time(spark, workspace, messages):
     random.Random(1).shuffle(messages)
     stored = Stream(spark, workspace, board.stream_current_status, feed).run_in_thirds(messages)
