@@ -1,6 +1,6 @@
 """How disruption spreads between lines that share a route."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.cleaning import observations
@@ -15,8 +15,8 @@ from linepulse.scratch import checkpoint
 
 # Enough digits for the seconds of any four-digit year, so that padded numbers sort as text.
 _SECOND_DIGITS = 12
-# Lines are dealt into this many hands, and each pair of hands of a route is matched in its own task.
-_HANDS = 8
+# A route's lines are dealt into hands of about this many, and each pair of hands is matched in its own task.
+LINES_PER_HAND = 500
 _HOURS_PER_WORD = 64
 
 
@@ -61,22 +61,29 @@ def incident_groups(landed: DataFrame) -> DataFrame:
     )
 
 
-def _route_partners(landed: DataFrame) -> DataFrame:
-    """The pairs of lines with a route in common. A route that very many lines serve is matched in many tasks."""
-    served = (
-        observations(landed)
-        .where(F.col("route").isNotNull())
-        .select("route", "line", F.pmod(F.xxhash64("line"), F.lit(_HANDS)).alias("hand"))
-        .distinct()
-    )
-    every_hand = F.explode(F.sequence(F.lit(0), F.lit(_HANDS - 1)))
-    left = served.select("route", F.col("line").alias("line_a"), F.col("hand").alias("a"), every_hand.alias("b"))
-    right = served.select("route", F.col("line").alias("line_b"), every_hand.alias("a"), F.col("hand").alias("b"))
+def _hand(line: str, hands: Column) -> Column:
+    return F.pmod(F.xxhash64(line), hands)
+
+
+def route_partners(landed: DataFrame) -> DataFrame:
+    """The pairs of lines with a route in common, each with the hand of either line among those of the largest route.
+
+    A route that very many lines serve is matched in as many tasks as its measured size calls for.
+    """
+    served = checkpoint(observations(landed).where(F.col("route").isNotNull()).select("route", "line").distinct())
+    size = F.count("*")
+    routes = checkpoint(served.groupBy("route").agg(size.alias("lines"), F.ceil(size / LINES_PER_HAND).alias("hands")))
+    most_hands = F.lit(routes.agg(F.max("hands")).collect()[0][0] or 1)
+    dealt = lookup(served, routes, "route", "lines")
+    own_hand, every_hand = _hand("line", F.col("hands")), F.explode(F.sequence(F.lit(0), F.col("hands") - 1))
+    left = dealt.select("route", F.col("line").alias("line_a"), own_hand.alias("a"), every_hand.alias("b"))
+    right = dealt.select("route", F.col("line").alias("line_b"), every_hand.alias("a"), own_hand.alias("b"))
     return (
         left.join(right, ["route", "a", "b"])
         .where(F.col("line_a") < F.col("line_b"))
         .groupBy("line_a", "line_b")
         .agg(F.count("*").alias("shared_routes"))
+        .withColumns({"hand_a": _hand("line_a", most_hands), "hand_b": _hand("line_b", most_hands)})
     )
 
 
@@ -99,10 +106,16 @@ def shared_route_disruptions(landed: DataFrame) -> DataFrame:
         "both_disrupted": F.col("bad_a").bitwiseAND(F.col("bad_b")),
         "either_disrupted": F.col("bad_a").bitwiseOR(F.col("bad_b")).bitwiseAND(common),
     }
+    partners = checkpoint(route_partners(landed))
+
+    def words_per_hand(side: str, hand: str) -> DataFrame:
+        """A line's words once for each hand of its partners, so that a line with very many is compared in many tasks."""
+        own = words.toDF(f"line_{side}", "word", f"seen_{side}", f"bad_{side}")
+        return partners.select(f"line_{side}", hand).distinct().join(own, f"line_{side}")
+
     return (
-        _route_partners(landed)
-        .join(words.toDF("line_a", "word", "seen_a", "bad_a"), "line_a")
-        .join(words.toDF("line_b", "word", "seen_b", "bad_b"), ["line_b", "word"], "left")
+        partners.join(words_per_hand("a", "hand_b"), ["line_a", "hand_b"])
+        .join(words_per_hand("b", "hand_a"), ["line_b", "hand_a", "word"], "left")
         .groupBy("line_a", "line_b", "shared_routes")
         .agg(*(F.coalesce(F.sum(F.bit_count(hours)), F.lit(0)).alias(name) for name, hours in hour_sets.items()))
         .withColumn("overlap", ratio("both_disrupted", "either_disrupted"))
