@@ -24,7 +24,7 @@ from linepulse.plans import curation, derived, imports, loads, nightly, upkeep
 from linepulse.reports import delays, disruptions, estimates, feed, network, quality, wording
 from linepulse.sources.catalog import table_overwrite
 from linepulse.sources.inputs import Source, read_source
-from linepulse.sources.jdbc import JdbcConnection, JdbcTable
+from linepulse.sources.jdbc import JdbcConnection, JdbcTable, jdbc_scan_query
 from linepulse.streaming import board, confirmations, health, ingest, windows
 
 DATABASE_PREFIX = "database:"
@@ -50,6 +50,7 @@ COMMANDS = (
     derived.validate_status_records,
     nightly.nightly_run,
     upkeep.compact_table,
+    jdbc_scan_query,
     quality.load_marks,
     quality.source_control_totals,
     quality.reconcile_below_mark,
@@ -115,7 +116,7 @@ _SOURCE_TYPES = (Source, JdbcTable, JdbcTable | str)
 
 
 def _is_option_group(annotation: Any) -> bool:
-    return is_dataclass(annotation) and annotation is not JdbcTable
+    return is_dataclass(annotation) and annotation not in (JdbcTable, JdbcConnection)
 
 
 def _option_style(annotation: Any) -> dict[str, Any]:
@@ -140,7 +141,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in inspect.signature(function).parameters.items():
         if _is_option_group(parameter.annotation):
             _add_options(parser, parameter.annotation)
-        elif parameter.annotation is not SparkSession:
+        elif parameter.annotation not in (SparkSession, JdbcConnection):
             required = parameter.default is parameter.empty
             parser.add_argument(
                 f"--{name.replace('_', '-')}",
@@ -181,16 +182,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _connection(options: argparse.Namespace) -> JdbcConnection:
+    if not options.db_url:
+        raise SystemExit("A database needs --db-url.")
+    password = os.environ.get(PASSWORD_VARIABLE)
+    return JdbcConnection(options.db_url, options.db_user, password, options.db_driver_class, options.db_connections)
+
+
 def _source(text: str, options: argparse.Namespace) -> JdbcTable | str:
     if not text.startswith(DATABASE_PREFIX):
         return text
-    if not options.db_url:
-        raise SystemExit(f"{text} needs --db-url.")
-    password = os.environ.get(PASSWORD_VARIABLE)
-    connection = JdbcConnection(
-        options.db_url, options.db_user, password, options.db_driver_class, options.db_connections
-    )
-    return JdbcTable(connection, text.removeprefix(DATABASE_PREFIX), options.db_key)
+    return JdbcTable(_connection(options), text.removeprefix(DATABASE_PREFIX), options.db_key)
 
 
 def _value(annotation: Any, given: Any, spark: SparkSession, options: argparse.Namespace) -> Any:
@@ -211,6 +213,8 @@ def _call(function: Callable, spark: SparkSession, options: argparse.Namespace)
     for name, parameter in inspect.signature(function).parameters.items():
         if parameter.annotation is SparkSession:
             arguments[name] = spark
+        elif parameter.annotation is JdbcConnection:
+            arguments[name] = _connection(options)
         elif _is_option_group(parameter.annotation):
             arguments[name] = _call(parameter.annotation, spark, options)
         elif name in options:

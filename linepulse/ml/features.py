@@ -30,6 +30,8 @@ SEED = 123
 # Training sets are cut into at least this many partitions once each can have a useful number of rows.
 _MIN_PARTITIONS = 8
 _PARTITION_ROWS = (2_000, 25_000)
+# MLlib's trees hold four bytes per row and feature.
+_PARTITION_CELLS = 32_000_000
 
 
 def labelled_records(curated: DataFrame) -> DataFrame:
@@ -128,14 +130,17 @@ def split_at(df: DataFrame, time: str, cutoff: datetime) -> tuple[DataFrame, Dat
     return df.where(earlier), df.where(~earlier)
 
 
-def stage_training_data(df: DataFrame, key: str, partitions: int | None = None, rows: int | None = None) -> DataFrame:
+def stage_training_data(
+    df: DataFrame, key: str, partitions: int | None = None, rows: int | None = None, width: int = 1
+) -> DataFrame:
     """Spread rows evenly, in a fixed order, and keep them for the many passes of a fit.
 
     MLlib samples by partition and position, so this is what makes a seeded model repeatable. Unless given, the
-    number of partitions follows from the number of ``rows`` alone, and not from the cluster.
+    number of partitions follows from the number of ``rows`` and their ``width`` alone, and not from the cluster.
     """
     if partitions is None:
         rows = df.count() if rows is None else rows
         fewest, most = _PARTITION_ROWS
-        partitions = max(1, min(_MIN_PARTITIONS, rows // fewest), math.ceil(rows / most))
+        needed = math.ceil(max(rows / most, rows * width / _PARTITION_CELLS))
+        partitions = max(1, min(_MIN_PARTITIONS, rows // fewest), needed)
     return checkpoint(df.repartition(partitions, key).sortWithinPartitions(key))

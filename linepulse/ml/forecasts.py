@@ -1,27 +1,27 @@
 """Further models that learn from the records before a cutoff and are judged on those from it on.
 
-Their inputs are hashed or limited to a fixed width, so the models stay small however large the data is.
+Their inputs are hashed or of a fixed width, or the model is a DataFrame, so no process holds what grows with the data.
 """
 
+import json
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, FeatureHasher, HashingTF
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.cleaning import observations
 from linepulse.functions.text import delay_minutes, words
 from linepulse.functions.times import HOUR, day_of_week, floor_time, hour_of_day
 from linepulse.ml.features import labelled_records, split_at, stage_training_data
-from linepulse.ml.forest import Statuses
+from linepulse.operators.joins import lookup
 from linepulse.reports.disruptions import mostly_disrupted
 from linepulse.schemas import MINOR_DELAYS, SEVERE_DELAYS
 from linepulse.scratch import checkpoint
 
-WORD_VOCABULARY = 1 << 16
 HASHED_WIDTH = 1 << 14
 LONGEST_DELAY = 9999
 # A record's weight in an hour's closing state halves with every this many minutes before the hour's end.
@@ -31,25 +31,37 @@ RECENCY_HALF_LIFE = 5
 def classify_by_reason_words(curated: DataFrame, cutoff: datetime) -> DataFrame:
     """Predict each later record's status from the words of its reason alone, with naive Bayes.
 
-    Unlike the forest, this can classify a reason that it has never seen as a whole. Records with the same words and
-    status are counted before the fit, so it runs on the distinct texts.
+    Unlike the forest, this can classify a reason that it has never seen as a whole. The model is a DataFrame of counts
+    per word and status, so every training word takes part. Each distinct wording is counted and scored once.
     """
-    reason_words = words("reason")
+    reason_words = F.array_distinct(words("reason"))
     # A reason without words is evidence too, and is given the one word that no text can have.
     tokens = F.when(F.size(reason_words) > 0, reason_words).otherwise(F.array(F.lit("")))
     training, later = split_at(labelled_records(curated).withColumn("words", tokens), "observed_at", cutoff)
     examples = checkpoint(training.groupBy("words", "status").count())
-    statuses = Statuses.fit(examples)
-    if not statuses.names:
-        return later.select("record_id", "status", F.lit(None).cast("string").alias("predicted_status"))
-
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", binary=True, vocabSize=WORD_VOCABULARY)
-    vocabulary = vectorizer.fit(examples)
-    labelled = vocabulary.transform(examples).select("features", "count", statuses.index_of("status").alias("label"))
-    model = NaiveBayes(weightCol="count").fit(labelled)
-    return model.transform(vocabulary.transform(later)).select(
-        "record_id", "status", statuses.name_of("prediction").alias("predicted_status")
-    )
+    counts = examples.withColumn("word", F.explode("words")).groupBy("word", "status").agg(F.sum("count").alias("uses"))
+    gains = F.map_from_entries(F.collect_list(F.struct("status", F.log1p("uses")))).alias("gains")
+    evidence = checkpoint(counts.groupBy("word").agg(gains, F.sum("uses").alias("uses")))
+
+    later = later.withColumn("wording", F.sha2(F.array_join("words", " "), 256))
+    wordings = later.groupBy("wording", "words").agg(F.count("*").alias("records"))
+    known = lookup(wordings.select("wording", "records", F.explode("words").alias("word")), evidence, "word", "uses")
+    predicted = _likeliest_status(examples, evidence.count(), F.collect_list("gains")).alias("predicted_status")
+    predictions = checkpoint(known.groupBy("wording", "records").agg(predicted))
+    return lookup(later, predictions, "wording", "records").select("record_id", "status", "predicted_status")
+
+
+def _likeliest_status(examples: DataFrame, vocabulary: int, gains: Column) -> Column:
+    """The status with the greatest posterior for a list of its known words' ``gains``, with add-one smoothing."""
+    prior, cost = F.log(F.sum("count")), F.log(F.sum(F.col("count") * F.size("words")) + vocabulary)
+    listed = [row.asDict() for row in examples.groupBy("status").agg(prior.alias("prior"), cost.alias("cost")).collect()]
+    classes = F.from_json(F.lit(json.dumps(listed)), "array<struct<status: string, prior: double, cost: double>>")
+
+    def unlikeliness(c: Column) -> Column:
+        posterior = F.aggregate(gains, c.prior, lambda sum_, gain: sum_ + F.coalesce(gain[c.status], F.lit(0.0)) - c.cost)
+        return F.struct(F.round(-posterior, 9), c.status.alias("status"))
+
+    return F.array_min(F.transform(classes, unlikeliness))["status"]
 
 
 def predict_delay_minutes(curated: DataFrame, cutoff: datetime) -> DataFrame:

@@ -15,15 +15,15 @@ from linepulse.functions.text import strip_quotes
 from linepulse.functions.times import parse_year_first
 from linepulse.functions.values import ratio
 from linepulse.ml.features import (
-    CALENDAR_PARTS,
     CATEGORY_COLUMNS,
+    SEED,
     draw,
     is_held_out,
     labelled_records,
     split_at,
     with_features,
 )
-from linepulse.ml.forest import Statuses, StatusModel, TrainingSet, predict_status
+from linepulse.ml.forest import MAX_DEPTH, MAX_TRAINING_ROWS, TREES, Statuses, StatusModel, TrainingSet, predict_status
 from linepulse.plans.curation import curate_records
 from linepulse.schemas import GOOD_SERVICE
 from linepulse.scratch import checkpoint
@@ -36,13 +36,15 @@ SCORE_COLUMNS = ("raw_prediction", "probability", "prediction")
 PARALLEL_FITS = 6
 
 
-def _train_and_export(curated: DataFrame, folder: str, time: str) -> tuple[StatusModel, DataFrame, DataFrame]:
-    """The model, the records that it was trained on, and the scored held-out records, which go to ``folder``."""
+def _train_and_export(
+    curated: DataFrame, folder: str, time: str, max_training_rows: int, **size: int
+) -> tuple[StatusModel, DataFrame, DataFrame]:
+    """The model, the records that it could learn from, and the scored held-out records, which go to ``folder``."""
     records = curated.where((F.col("status") != "") & F.col(time).isNotNull())
     statuses = Statuses.fit(records)
     records = records.withColumns({"status_index": statuses.index_of("status"), "held_out": is_held_out("record_id")})
     training = records.where(~F.col("held_out"))
-    model = TrainingSet.encode(training, time, statuses).fit()
+    model = TrainingSet.encode(training, time, statuses, max_rows=max_training_rows).fit(**size)
 
     labels = ("record_id", "status", "status_index", "held_out")
     scored = predict_status(model, records.where("held_out"), time)
@@ -51,19 +53,34 @@ def _train_and_export(curated: DataFrame, folder: str, time: str) -> tuple[Statu
     return model, training.select(*labels), scored.drop("features")
 
 
-def classify_status(spark: SparkSession, source: Source, folder: str, time: str = "ingestion_timestamp") -> DataFrame:
+def classify_status(
+    spark: SparkSession,
+    source: Source,
+    folder: str,
+    time: str = "ingestion_timestamp",
+    trees: int = TREES,
+    max_depth: int = MAX_DEPTH,
+    seed: int = SEED,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
     """Train the forest on four fifths of the curated records, and export its predictions for the rest.
 
     The export replaces ``folder`` with CSV files. The calendar inputs come from the column ``time``. Returns every
     record with a status, whether it was ``held_out``, and its scores if it was. ``status_index`` numbers the statuses
-    of all those records.
+    of all those records. The fit takes at most ``max_training_rows`` of the others.
     """
-    _, training, scored = _train_and_export(read_source(spark, source), folder, time)
+    size = {"trees": trees, "max_depth": max_depth, "seed": seed}
+    _, training, scored = _train_and_export(read_source(spark, source), folder, time, max_training_rows, **size)
     return scored.unionByName(training, allowMissingColumns=True)
 
 
 def curate_and_classify(
-    spark: SparkSession, source: Source, curated: str, folder: str, as_of: datetime | None = None
+    spark: SparkSession,
+    source: Source,
+    curated: str,
+    folder: str,
+    as_of: datetime | None = None,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Curate the landed records, then run ``classify_status`` on the enlarged table.
 
@@ -71,7 +88,8 @@ def curate_and_classify(
     mean Brier score.
     """
     curate_records(spark, source, curated, as_of)
-    model, training, scored = _train_and_export(catalog_scan(spark, curated), folder, "ingestion_timestamp")
+    enlarged = catalog_scan(spark, curated)
+    model, training, scored = _train_and_export(enlarged, folder, "ingestion_timestamp", max_training_rows)
     return (
         scored.withColumn("brier", model.brier_score())
         .unionByName(training, allowMissingColumns=True)
@@ -85,16 +103,24 @@ def curate_and_classify(
     )
 
 
-def train_status_forest(spark: SparkSession, source: Source, model_path: str) -> DataFrame:
-    """Train the forest on all usable history, by observation time, and save it in a new folder for scoring.
+def train_status_forest(
+    spark: SparkSession,
+    source: Source,
+    model_path: str,
+    trees: int = TREES,
+    max_depth: int = MAX_DEPTH,
+    seed: int = SEED,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
+    """Train the forest on the usable history, by observation time, and save it in a new folder for scoring.
 
-    Returns per input its number of feature ``slots`` and its share of the forest's ``importance``.
+    The fit takes at most ``max_training_rows``. Returns per input its number of feature ``slots`` and its share of the
+    forest's ``importance``.
     """
-    training = TrainingSet.encode(labelled_records(read_source(spark, source)), "observed_at")
-    model = training.fit()
+    records = labelled_records(read_source(spark, source))
+    model = TrainingSet.encode(records, "observed_at", max_rows=max_training_rows).fit(trees, max_depth, seed)
     model.save(model_path)
-    slots = {**dict.fromkeys(CALENDAR_PARTS, 1), **training.slots}
-    report = [(name, slots[name], share) for name, share in model.importances().items()]
+    report = [(name, model.slots()[name], share) for name, share in model.importances().items()]
     return literal_rows(spark, report, "input_name string, slots bigint, importance double")
 
 
@@ -127,10 +153,12 @@ def score_new_records(
     return catalog_scan(spark, target)
 
 
-def backtest_status_classifier(curated: DataFrame, cutoff: datetime) -> DataFrame:
+def backtest_status_classifier(
+    curated: DataFrame, cutoff: datetime, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Train on the records before ``cutoff``, and measure precision, recall and Brier score per status on the rest."""
     earlier, later = split_at(labelled_records(curated), "observed_at", cutoff)
-    model = TrainingSet.encode(earlier, "observed_at").fit()
+    model = TrainingSet.encode(earlier, "observed_at", max_rows=max_training_rows).fit()
     outcomes = (
         predict_status(model, later, "observed_at")
         .groupBy("status", "predicted_status")
@@ -162,13 +190,15 @@ def backtest_status_classifier(curated: DataFrame, cutoff: datetime) -> DataFram
     )
 
 
-def forest_calibration(curated: DataFrame, cutoff: datetime, bands: int = 10) -> DataFrame:
+def forest_calibration(
+    curated: DataFrame, cutoff: datetime, bands: int = 10, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Whether the forest's chance of a good service can be taken at face value, on the records from ``cutoff`` on.
 
     Per band of that chance: the records, their mean chance, and the share of them that really had a good service.
     """
     earlier, later = split_at(labelled_records(curated), "observed_at", cutoff)
-    model = TrainingSet.encode(earlier, "observed_at").fit()
+    model = TrainingSet.encode(earlier, "observed_at", max_rows=max_training_rows).fit()
     chance = F.col("good_probability")
     band = F.when(chance.isNotNull(), F.least(F.floor(chance * bands), F.lit(bands - 1)) / bands)
     return (
@@ -183,7 +213,11 @@ def forest_calibration(curated: DataFrame, cutoff: datetime, bands: int = 10) ->
 
 
 def tune_status_forest(
-    curated: DataFrame, trees: Sequence[int] = (20, 50), depths: Sequence[int] = (5, 10, 15), folds: int = 3
+    curated: DataFrame,
+    trees: Sequence[int] = (20, 50),
+    depths: Sequence[int] = (5, 10, 15),
+    folds: int = 3,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Cross-validate each forest size on the same folds, and mark the one with the lowest Brier score as ``best``.
 
@@ -194,7 +228,7 @@ def tune_status_forest(
     records = checkpoint(inputs.withColumn("fold", F.floor(draw("record_id") * folds)))
 
     def prepare(fold: int) -> tuple[TrainingSet, DataFrame]:
-        training = TrainingSet.encode(records.where(F.col("fold") != fold), "observed_at")
+        training = TrainingSet.encode(records.where(F.col("fold") != fold), "observed_at", max_rows=max_training_rows)
         test = with_features(records.where(F.col("fold") == fold), "observed_at", training.vocabulary)
         return training, checkpoint(test.select("status", "features"))
 

@@ -1,22 +1,20 @@
 """Themes in the free-text reasons: a short list in place of a vocabulary that grows with the data."""
 
-import json
-
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, StopWordsRemover
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepulse.functions.text import unquoted_value
 from linepulse.functions.values import ColumnOrName
+from linepulse.ml.features import SEED, stage_training_data
+from linepulse.operators.joins import lookup
 from linepulse.scratch import checkpoint
 
-THEME_VOCABULARY = 4096
-# A theme must attract at least this share of the records, so a rarer word plays no part in a reason's wording.
-MIN_THEME_SHARE = 0.002
-# Any wording that could be a theme on its own is among this many commonest. Every reason is compared with every theme.
-CANDIDATE_WORDINGS = 1000
+HASHED_WIDTH = 1 << 15
 LABEL_WORDS = 3
 OTHER = "(other)"
 
@@ -24,95 +22,81 @@ OTHER = "(other)"
 def reason_themes(curated: DataFrame, max_themes: int = 40, min_similarity: float = 0.35) -> DataFrame:
     """Assign each distinct reason to a theme, with its number of ``records`` and its ``similarity`` to the theme.
 
-    A reason is a TF-IDF vector of its words, less stop words, place names and rare words. Themes are numbered from 1 by
-    the records that they attract, and labelled with their weightiest ``theme_words``. A reason goes to the theme with
-    the greatest cosine similarity; if none reaches ``min_similarity`` it goes to theme 0, rather than blurring another.
+    All reasons are clustered by cosine k-means on their words, less stop words and place names, and weighted by their
+    records. Clusters with the same weightiest ``theme_words`` are one theme, and themes are numbered from 1 by their
+    records. A reason without words, or less similar to its cluster than ``min_similarity``, goes to theme 0.
     """
     reasons = checkpoint(
         curated.groupBy(unquoted_value("reason").alias("reason"))
         .agg(F.count("*").alias("records"))
         .where(F.col("reason").isNotNull())
-        .withColumn("words", _letter_runs("reason"))
+        .withColumn("digest", F.sha2("reason", 256))
+    )
+    wordings = checkpoint(_telling_words(reasons, curated))
+    total, size = wordings.agg(F.coalesce(F.sum("records"), F.lit(0)), F.count("*")).collect()[0]
+    clustered = _cluster(wordings, total, size, max_themes) if size else wordings.withColumn("cluster", F.lit(0))
+    terms = checkpoint(_unit_terms(clustered, total))
+    centres = checkpoint(
+        terms.groupBy("cluster", "word", "term").agg(F.sum(F.col("records") * F.col("weight")).alias("mass"))
     )
-    labels, nearest = [], F.struct(F.lit(0.0).alias("similarity"), F.lit(0).alias("negated_theme"))
-    if vocabulary := _telling_words(reasons, curated):
-        wording = F.array_intersect("words", F.split(F.lit(" ".join(vocabulary)), " ")).alias("words")
-        wordings = checkpoint(reasons.groupBy(wording).agg(F.sum("records").alias("records")))
-        encoder = _fit_tf_idf(wordings, vocabulary)
-        commonest = encoder.transform(wordings).orderBy(F.desc("records"), "words").limit(CANDIDATE_WORDINGS)
-        centres = _theme_centres(commonest.select("features", "records").collect(), max_themes, min_similarity)
-        labels = [_label(centre, vocabulary) for centre in centres]
-        reasons, nearest = encoder.transform(reasons), _nearest_centre("features", centres)
-
-    fits = F.col("nearest.similarity") >= min_similarity
-    theme = F.when(fits, -F.col("nearest.negated_theme")).otherwise(0)
-    return reasons.withColumn("nearest", nearest).select(
+    products = lookup(terms, centres.select("term", "mass", F.col("mass").alias("pull")), "term", "mass")
+    placed = products.groupBy("digest", "cluster").agg(F.sum(F.col("weight") * F.col("pull")).alias("product"))
+    # There is one row per cluster, so at most max_themes.
+    themed = placed.join(F.broadcast(_themes(centres, clustered)), "cluster")
+    similarity = F.round(F.col("product") / F.col("norm"), 9)
+    return reasons.join(themed.where(similarity >= min_similarity), "digest", "left").select(
         "reason",
         "records",
-        theme.alias("theme"),
-        F.get(F.lit([OTHER, *labels]), theme).alias("theme_words"),
-        F.when(fits, F.col("nearest.similarity")).alias("similarity"),
+        F.coalesce("theme", F.lit(0)).alias("theme"),
+        F.coalesce("theme_words", F.lit(OTHER)).alias("theme_words"),
+        similarity.alias("similarity"),
     )
 
 
 def _letter_runs(text: ColumnOrName) -> Column:
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]{2,}"), 0)))
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]{2,}"), 0))
 
 
-def _telling_words(reasons: DataFrame, curated: DataFrame) -> list[str]:
-    """The words that enough records use to make a theme. Those of routes would group reasons by station instead."""
+def _telling_words(reasons: DataFrame, curated: DataFrame) -> DataFrame:
+    """Each reason's ``words``, if it has any. Those of routes are left out, as they would group reasons by station."""
     routes = curated.select(unquoted_value("route").alias("route")).distinct()
-    places = routes.select(F.explode(_letter_runs("route")).alias("word"))
+    places = checkpoint(routes.select(F.explode(_letter_runs("route")).alias("word")).distinct())
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    total = reasons.agg(F.sum("records")).collect()[0][0] or 0
-    common = (
-        reasons.select(F.explode("words").alias("word"), "records")
-        .groupBy("word")
-        .agg(F.sum("records").alias("records"))
-        .where((F.col("records") >= MIN_THEME_SHARE * total) & ~F.col("word").isin(stop_words))
-        .join(places, "word", "left_anti")
-    )
-    return [row.word for row in common.orderBy(F.desc("records"), "word").limit(THEME_VOCABULARY).collect()]
-
-
-def _fit_tf_idf(wordings: DataFrame, vocabulary: list[str]) -> PipelineModel:
-    """An empty wording is added, so that a word that all wordings share still weighs more than nothing."""
-    nothing = wordings.sparkSession.range(1).select(F.array().cast("array<string>"))
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present"),
-        IDF(inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-    ]
-    return Pipeline(stages=stages).fit(wordings.select("words").union(nothing))
-
-
-def _theme_centres(candidates: list, max_themes: int, min_similarity: float) -> np.ndarray:
-    """Repeatedly take the wording that is near the most unclaimed records; the mean of those is a theme's centre."""
-    vectors = np.array([row.features.toArray() for row in candidates])
-    unclaimed = np.array([row.records for row in candidates], dtype=float)
-    similarity = vectors @ vectors.T
-    similarity[similarity < min_similarity] = 0
-    centres, enough = [], MIN_THEME_SHARE * (similarity.diagonal() @ unclaimed)
-    while len(centres) < max_themes and (attraction := similarity @ unclaimed).max() >= enough:
-        members = similarity[attraction.argmax()] > 0
-        centre = unclaimed[members] @ vectors[members]
-        centres.append(centre / np.linalg.norm(centre))
-        unclaimed[members] = 0
-    return np.array(centres)
-
-
-def _nearest_centre(vector: str, centres: np.ndarray) -> Column:
-    """The greatest ``similarity`` of a sparse vector to a centre, and that centre's number, negated to break ties."""
-    parts = F.unwrap_udt(vector)
-
-    def compare(centre: Column, number: Column) -> Column:
-        products = F.zip_with(parts["indices"], parts["values"], lambda word, weight: weight * F.get(centre, word))
-        similarity = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-        return F.struct(similarity.alias("similarity"), (-number - 1).alias("negated_theme"))
-
-    return F.array_max(F.transform(F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>"), compare))
-
-
-def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
-    weightiest = sorted(zip(-centre.round(9), vocabulary))[:LABEL_WORDS]
-    return " ".join(word for weight, word in weightiest if weight <= weightiest[0][0] / 2)
+    used = reasons.select("digest", "records", F.explode(_letter_runs("reason")).alias("word"))
+    telling = used.where(~F.col("word").isin(stop_words)).join(places, "word", "left_anti")
+    return telling.groupBy("digest", "records").agg(F.sort_array(F.collect_list("word")).alias("words"))
+
+
+def _cluster(wordings: DataFrame, total: int, size: int, clusters: int) -> DataFrame:
+    """Add the ``cluster``. Hashed words are weighted as in ``_unit_terms``."""
+    staged = stage_training_data(wordings, "digest", rows=size)
+    hashed = HashingTF(inputCol="words", outputCol="present", numFeatures=HASHED_WIDTH, binary=True).transform(staged)
+    uses = hashed.agg(Summarizer.sum(F.col("present"), F.col("records").cast("double"))).collect()[0][0].toArray()
+    scaling = Vectors.dense(np.log1p(uses) * np.log1p(total / np.maximum(uses, 1)))
+    vectors = ElementwiseProduct(scalingVec=scaling, inputCol="present", outputCol="features").transform(hashed)
+    k_means = KMeans(k=clusters, distanceMeasure="cosine", weightCol="records", predictionCol="cluster", seed=SEED)
+    return checkpoint(k_means.fit(vectors).transform(vectors).select(*wordings.columns, "cluster"))
+
+
+def _unit_terms(clustered: DataFrame, total: int) -> DataFrame:
+    """A row per word of a reason, whose ``weight`` is low if few records use it or nearly all, and has unit length."""
+    terms = clustered.select("digest", "records", "cluster", F.explode("words").alias("word"))
+    uses = F.sum("records")
+    weights = terms.groupBy("word").agg(uses.alias("uses"), (F.log1p(uses) * F.log1p(total / uses)).alias("weight"))
+    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("digest")))
+    unit = {"weight": F.col("weight") / length, "term": F.concat_ws(" ", "cluster", "word")}
+    return lookup(terms, checkpoint(weights), "word", "uses").withColumns(unit)
+
+
+def _themes(centres: DataFrame, clustered: DataFrame) -> DataFrame:
+    """Per cluster the ``norm`` of its centre, its ``theme_words`` in alphabetical order and its ``theme``."""
+    place = F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc(F.round("mass", 6)), "word"))
+    leading = centres.withColumn("place", place).where(F.col("place") <= LABEL_WORDS)
+    weighty = F.when(2 * F.col("mass") >= F.max("mass").over(Window.partitionBy("cluster")), F.col("word"))
+    label = F.array_join(F.sort_array(F.collect_list("weighty")), " ").alias("theme_words")
+    labels = leading.withColumn("weighty", weighty).groupBy("cluster").agg(label)
+    norms = centres.groupBy("cluster").agg(F.sqrt(F.sum(F.col("mass") ** 2)).alias("norm"))
+    sizes = clustered.groupBy("cluster").agg(F.sum("records").alias("members"))
+    described = labels.join(norms, "cluster").join(sizes, "cluster")
+    merged = described.withColumn("members", F.sum("members").over(Window.partitionBy("theme_words")))
+    return merged.withColumn("theme", F.dense_rank().over(Window.orderBy(F.desc("members"), "theme_words")))

@@ -50,16 +50,6 @@ class Vocabulary:
         text_bytes, *counted = entries.agg(F.sum(F.octet_length("category")), *sizes).collect()[0]
         return cls(entries, dict(zip(columns, counted)), text_bytes or 0)
 
-    def rarest_within(self, limit: int) -> int:
-        """The smallest row count such that at most ``limit`` values have that many rows or more."""
-        if sum(self.sizes.values()) <= limit:
-            return 1
-        return self.entries.orderBy(F.desc("row_count")).limit(limit + 1).agg(F.min("row_count")).collect()[0][0] + 1
-
-    def at_least(self, rows: int) -> "Vocabulary":
-        """Only the values with at least that many rows. They keep their numbers."""
-        return self if rows <= 1 else self.of(self.entries.where(F.col("row_count") >= rows), list(self.sizes))
-
     def index(self, df: DataFrame) -> DataFrame:
         """Add ``<column>_index`` for each column. Null, empty and unknown values get the number after the last."""
         small = self.text_bytes + 32 * sum(self.sizes.values()) <= BROADCAST_BYTES

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 from datetime import timedelta
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -129,13 +130,27 @@ def test_saved_model_scores_like_the_trained_one(spark, real_history, tmp_path):
     assert sum(importances.values()) == pytest.approx(1) and max(importances, key=importances.get) == "reason"
 
 
-def test_values_too_rare_for_a_leaf_need_no_column(spark):
-    rows = [("A", GOOD, "fine")] * 60 + [("A", SEVERE, "fault")] * 30
-    rows += [("A", MINOR, f"rare {n // 2}") for n in range(80)]
-    training = forest.TrainingSet.encode(history(spark, rows), "ingestion_timestamp", max_indicators=10)
-    assert (training.slots["reason"], training.vocabulary.sizes["reason"], training.min_leaf_rows) == (42, 2, 3)
-    scored = forest.predict_status(training.fit(), history(spark, rows), "ingestion_timestamp")
-    assert scored.where("status != predicted_status").isEmpty()
+def test_every_training_value_has_a_column_in_the_saved_model(spark, tmp_path):
+    rows = [("A", (GOOD, SEVERE)[n % 2], f"reason {n}") for n in range(1100)] * 2
+    report = status.train_status_forest(spark, history(spark, rows), str(tmp_path), trees=3, max_depth=4)
+    slots, saved = dict(report.select("input_name", "slots").collect()), forest.StatusModel.load(spark, str(tmp_path))
+    assert slots["reason"] == 1100 and sum(slots.values()) == saved.forest.numFeatures
+    assert saved.forest.getNumTrees == 3 and max(column(saved.tree_sizes(), "depth")) <= 4
+
+
+def test_a_bounded_fit_draws_the_same_rows_and_still_scores_all(spark, tmp_path):
+    records = history(spark, [("A", GOOD, "fine"), ("A", SEVERE, "fault")] * 500)
+    drawn = [forest.TrainingSet.encode(df, "ingestion_timestamp", max_rows=99) for df in (records, records.repartition(5))]
+    first, second = (sorted(column(training.rows, "record_id")) for training in drawn)
+    assert first == second and len(first) == 99 and first[-1] > 900
+    scored = status.classify_status(spark, records, str(tmp_path), max_training_rows=99)
+    assert scored.count() == 1000 and scored.where("held_out AND NOT prediction <=> status_index").isEmpty()
+
+
+def test_over_a_thousand_statuses_are_all_classes(spark, tmp_path):
+    records = history(spark, [("A", f"status {n}", "x") for n in range(1200)])
+    scored = status.classify_status(spark, records, str(tmp_path), trees=2, max_depth=2).where("held_out")
+    assert set(column(scored.select(F.size("probability").alias("classes")), "classes")) == {1200}
 
 
 def test_new_records_are_ranked_well_with_or_without_a_status(spark, medium_data):
@@ -187,6 +202,14 @@ def test_reason_words_classify_an_unseen_text(spark):
     assert bag(scored) == bag([(0, MINOR, SEVERE), (1, MINOR, GOOD)])
 
 
+def test_the_rarest_of_very_many_words_still_decides(spark):
+    common = [("A", GOOD, " ".join(f"w{n}" for n in range(start, start + 1000))) for start in range(0, 70_000, 1000)]
+    earlier = history(spark, common * 2 + [("A", SEVERE, "landslip")] + [("A", SEVERE, None), ("A", MINOR, None)] * 200 + [("A", MINOR, None)])
+    later = history(spark, [("A", MINOR, "landslip landslip")]).withColumn("timedetails", F.lit("01/09/2024 00:00"))
+    scored = forecasts.classify_by_reason_words(earlier.union(later), queries.HISTORY_CUTOFF)
+    assert column(scored, "predicted_status") == [SEVERE]
+
+
 def test_delay_estimates_beat_the_median(spark, medium_data):
     scored = queries.predict_delay_minutes(spark, medium_data).toPandas()
     delays = scored.delay_minutes
@@ -261,6 +284,16 @@ def test_themes_follow_causes_and_not_stations(spark):
     assert dict(found.select("theme", "theme_words").collect())[1] == "fault signal"
 
 
+def test_causes_with_very_many_wordings_each_get_themes_and_a_rerun_agrees(spark, fragmented):
+    tags = ["".join(letters) for letters in product("bcdfghjklmnpq", repeat=3)]
+    rows = [("A", MINOR, f"Signal fault {tag}") for tag in tags[:1100]] * 3
+    rows += [("A", MINOR, f"Flooded tunnel {tag}x") for tag in tags[:1100]] * 2
+    found = themes.reason_themes(history(spark, rows))
+    assert bag(found.select(F.substring("reason", 1, 5), "theme_words").where("theme > 0")).total() == 2200
+    assert all(row.reason.split()[1] in row.theme_words for row in found.collect())
+    assert bag(themes.reason_themes(history(spark, rows[::-1]).repartition(3))) == bag(found)
+
+
 @pytest.mark.parametrize("size", [1, 3])
 def test_scores_are_well_formed_for_a_tiny_history(spark, tmp_path, size):
     training, test = features.train_test_split(history(spark, [("A", GOOD, "x")] * 99), "record_id")
