@@ -11,13 +11,13 @@ from dataclasses import dataclass
 import numpy as np
 
 BUCKET_BITS = 22
-PREFIX_BYTES = (3, 4, 5, 6, 7)
+PREFIX_BYTES = (3, 4, 5, 6, 7, 8)
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 DIMENSIONS = 8
 MAX_EMBEDDINGS = 8192
-# The G-test statistic of one degree of freedom that chance exceeds once in a thousand times.
-MIN_EVIDENCE = 10.8
+# The G-test statistic of one degree of freedom that chance exceeds once in a hundred times.
+MIN_EVIDENCE = 6.6
 
 _PAD = max(WIDTHS) - 1
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256))
@@ -141,7 +141,7 @@ def initial_weights(odds: np.ndarray, share: float, rng: np.random.Generator) ->
 
 
 def train_convnet(
-    texts: Sequence[bytes], labels: Sequence[int], steps: int = 400, batch_rows: int = 32, seed: int = 0
+    texts: Sequence[bytes], labels: Sequence[int], steps: int = 600, batch_rows: int = 48, seed: int = 0
 ) -> ConvNet:
     """Minimise the log loss with Adam. Without rows of both labels every text gets the smoothed share of label 1."""
     rng, targets = np.random.default_rng(seed), np.array(labels, int)
@@ -152,11 +152,11 @@ def train_convnet(
     inputs = [_embedding_rows(table, text) for text in hashed]
     moments = {name: (0.0, 0.0) for name in weights}
     for step in range(1, steps + 1 if len(buckets) else 0):
-        batch = rng.integers(len(inputs), size=batch_rows)
+        batch, rate = rng.integers(len(inputs), size=batch_rows), 0.03 * (1 - step / steps)
         for name, gradient in loss_gradients(weights, [inputs[at] for at in batch], targets[batch]).items():
             mean, square = moments[name]
             moments[name] = mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
             # A large floor keeps rare buckets from moving as fast as common ones.
-            floor = 0.05 if name == "embeddings" else 1e-6
-            weights[name] -= 0.02 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + floor)
+            floor = 0.02 if name == "embeddings" else 1e-6
+            weights[name] -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + floor)
     return ConvNet(buckets, weights)
