@@ -18,15 +18,17 @@ from linepulse.llm.line_runs import remove_repeated_lines
 from linepulse.llm.near_duplicates import drop_near_duplicates
 from linepulse.llm.queries import default_ranks_path, training_labels
 from linepulse.llm.toxicity import score_toxicity, train_toxicity_model
+from linepulse.operators.columns import named
 from linepulse.scratch import scratch_path
 from linepulse.sources.inputs import read_dataset
 
 
 def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run a step on the id, language and text, with the other columns out of reach of the names that it adds."""
-    visible, others = [name for name in ("doc_id", "lang", "text") if name in docs.columns], unused_name("others")
-    result = step(docs.select(*visible, F.struct(F.lit(0).alias(others), *docs.drop(*visible)).alias(others)))
-    return result.select(*(F.col(name) if name in visible else F.col(others)[name].alias(name) for name in docs.columns))
+    visible, row = [name for name in ("doc_id", "lang", "text") if name in docs.columns], unused_name("row")
+    others = [name for name in docs.columns if name not in visible]
+    result = step(docs.select(*visible, F.struct("doc_id", *map(named, others)).alias(row)))
+    return result.select(*(F.col(row)[name].alias(name) if name in others else name for name in docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
