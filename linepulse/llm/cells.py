@@ -98,7 +98,8 @@ def connect_groups(members: DataFrame, load: Callable[[DataFrame], DataFrame], t
     )
     dealt = checkpoint(members.join(checkpoint(extents.where(F.col("size") > 1).drop("size")), "group"))
     blocks = F.when(F.col("node") == F.col("pivot"), _every_block("blocks")).otherwise(F.array(_own_block("blocks")))
-    first_cells = dealt.withColumn("block", F.explode(blocks)).withColumns({"visitors": F.lit(0), "settled": F.lit(False)})
+    unvisited = dealt.withColumns({"visitors": F.lit(0), "settled": F.lit(False)})
+    first_cells = unvisited.withColumn("block", F.explode(blocks))
     links = _link_cells(load(first_cells), test)
     split = dealt.where(F.col("blocks") > 1)
     if not split.isEmpty():

@@ -92,6 +92,7 @@ def remove_repeated_passages(
     firsts = chunks.groupBy("digest").agg(F.min(F.struct(*KEY, "chunk")).alias("first")).select("first.*")
     originals = unused_name("originals")
     marked = attach(docs, firsts.groupBy(*KEY).agg(F.collect_list("chunk").alias(originals)))
-    cleaned = map_rows(lambda: partial(_without_copies, horizon, min_run_bytes), _CLEANED, text_bytes(), F.col(originals))
+    clean = partial(_without_copies, horizon, min_run_bytes)
+    cleaned = map_rows(lambda: clean, _CLEANED, text_bytes(), F.col(originals))
     result = cleaned.withField("text", F.when(F.col("text").isNotNull(), cleaned["text"]))
     return with_fields(marked, result).drop(originals)

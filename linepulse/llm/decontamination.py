@@ -81,7 +81,8 @@ def _candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
     hits = prints.join(broadcast_if_small(index), ["stretch", "print"])
     # A fingerprint stands for its own stretch and for those that follow while it stays in sight.
     last_start = F.col("at") + ((F.col("stretch") - 1) / 2).cast("int")
-    extended = hits.withColumn("start", F.explode(F.sequence("at", last_start))).withColumn("length", F.explode("lengths"))
+    starts = hits.withColumn("start", F.explode(F.sequence("at", last_start)))
+    extended = starts.withColumn("length", F.explode("lengths"))
     return extended.groupBy(*KEY).agg(F.collect_set(F.struct("start", "length")).alias("places"))
 
 

@@ -46,7 +46,8 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct, computed once per row, as columns."""
     name = unused_name("result")
     computed = docs.withColumn(name, result)
-    return computed.withColumns({field: F.col(name)[field] for field in computed.schema[name].dataType.names}).drop(name)
+    fields = computed.schema[name].dataType.names
+    return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def attach(docs: DataFrame, found: DataFrame, how: str = "left", once: bool = False) -> DataFrame:

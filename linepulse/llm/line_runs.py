@@ -30,8 +30,8 @@ def _lines(docs: DataFrame) -> DataFrame:
         return F.struct(*digest, (F.octet_length(line) + 1).alias("size"))
 
     described = docs.select(*key_columns(), F.transform(F.split(text_or_empty(), "\n"), describe).alias("lines"))
-    listed = checkpoint(described.dropDuplicates(list(KEY))).select(*KEY, F.posexplode("lines").alias("line", "content"))
-    return listed.select(*KEY, "line", "content.*")
+    distinct = checkpoint(described.dropDuplicates(list(KEY)))
+    return distinct.select(*KEY, F.posexplode("lines").alias("line", "content")).select(*KEY, "line", "content.*")
 
 
 def _rank(suffixes: DataFrame) -> DataFrame:
@@ -64,7 +64,8 @@ def _with_windows(repeated: DataFrame, min_bytes: int) -> DataFrame:
         return F.when(F.max(end).over(frame) - F.min(begin).over(frame) >= min_bytes, extent)
 
     depth = F.greatest(F.count("*").over(ahead), F.count("*").over(still_behind))
-    return placed.select(*KEY, "line", "rank", depth.alias("depth"), F.array(window(ahead), window(behind)).alias("windows"))
+    windows = F.array(window(ahead), window(behind))
+    return placed.select(*KEY, "line", "rank", depth.alias("depth"), windows.alias("windows"))
 
 
 def rank_prefixes(suffixes: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ Blocks of queries meet blocks of the index, so a task's memory is bounded and no
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -122,8 +121,12 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int, confidenc
         dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int"))
         return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(*blocks)
 
-    search = partial(_search_cell, index.quantizer, k, confidence)
+    quantizer = index.quantizer
+
+    def search(batch: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_cell(quantizer, k, confidence, batch, block)
+
     cells = into_cells(asked, "batch", "block").cogroup(into_cells(index.rows, "block", "batch"))
-    found = cells.applyInArrow(lambda batch, block: search(batch, block), "query_id bigint, vec_id bigint, score double")
+    found = cells.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -19,6 +19,7 @@ from linepulse.scratch import checkpoint
 KINDS = ("email", "ip", "card", "phone")
 MAX_TRAINING_ROWS = 50_000
 
+_PLACE = ("kind", "start", "end")
 # Possessive repeats and look-behinds change no match. They keep very long runs linear and off the regex stack.
 _MAILBOX = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
 _DIGIT = "[0-9]"
@@ -29,7 +30,7 @@ RULES = (
     Rule("phone", r"\+", r"\+[0-9][\x20().0-9-]+[0-9]", base=True),
     Rule("email", r"[(\[]", _MAILBOX + r" ?[(\[](?i:at)[)\]] ?[\w-]++(?:(?:\.| ?[(\[](?i:dot)[)\]] ?)[\w-]++)++"),
     Rule("ip", ":", r"(?i)(?<![\w:])[0-9a-f]{1,4}(?:::?[0-9a-f]{1,4}){2,7}(?![\w:])"),
-    Rule("card", _DIGIT, r"(?<![0-9])(?:[0-9]{12,19}|[0-9]{4}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5}))(?![0-9])"),
+    Rule("card", _DIGIT, r"(?<!\d)(?:\d{12,19}|\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}))(?!\d)"),
     Rule("phone", _DIGIT, r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"),
     Rule("phone", _DIGIT, r"(?<![0-9])0[0-9](?:[ .][0-9]{2}){4}(?![0-9])"),
 )
@@ -105,10 +106,9 @@ def train_pii_model(
     spans of the other quarter set the thresholds, which favour recall.
     """
     proposed = examples.select("spans", F.xxhash64("text").alias("draw"), F.inline_outer(candidates(text_or_empty())))
-    label = F.exists("spans", lambda s: (s.kind == F.col("kind")) & (s.start == F.col("start")) & (s.end == F.col("end")))
-    labelled = checkpoint(
-        proposed.where(F.col("kind").isNotNull()).select("draw", "kind", "features", label.eqNullSafe(True).alias("label"))
-    )
+    marked = F.transform("spans", lambda span: F.struct(*(span[name].alias(name) for name in _PLACE)))
+    label = F.array_contains(marked, F.struct(*_PLACE)).eqNullSafe(True).alias("label")
+    labelled = checkpoint(proposed.where(F.col("kind").isNotNull()).select("draw", "kind", "features", label))
     held_out = F.pmod("draw", F.lit(4)) == 0
     sample = labelled.where(~held_out).orderBy("draw", "features", "label").limit(max_training_rows)
     boosted = fit_boosted_trees(sample, trees, depth)

@@ -130,7 +130,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot. The law is ``rows``: shards differ by at most one row."""
-    size, checksum = (F.length(text_bytes()) + 1).cast("bigint").alias("size"), F.crc32(text_bytes()).alias("text_crc32")
+    size = (F.length(text_bytes()) + 1).cast("bigint").alias("size")
+    checksum = F.crc32(text_bytes()).alias("text_crc32")
     placed = assign_shards(_documents(spark, data_dir).select("doc_id", size, checksum), SHARDS)
     no_growth = F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", no_growth)

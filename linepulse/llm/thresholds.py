@@ -13,8 +13,8 @@ def calibrate(scored: DataFrame, group: str, beta: float = 1.0, min_examples: in
     Of equally good thresholds the one nearest to the default wins. A group with fewer than ``min_examples`` rows of
     either label gets no row. Rows are counted per step of the score first, so no group is ever gathered.
     """
-    step = F.least(F.floor(F.col("score") * STEPS), F.lit(STEPS - 1)).cast("int")
-    counts = scored.groupBy(group, step.alias("step")).agg(F.count_if("label").alias("true"), F.count("*").alias("rows"))
+    step = F.least(F.floor(F.col("score") * STEPS), F.lit(STEPS - 1)).cast("int").alias("step")
+    counts = scored.groupBy(group, step).agg(F.count_if("label").alias("true"), F.count("*").alias("rows"))
     whole = Window.partitionBy(group)
     accepted = whole.orderBy(F.desc("step"))
     positives, rows = F.sum("true").over(whole), F.sum("rows").over(whole)

@@ -36,7 +36,8 @@ def test_every_occurrence_is_found_among_few_and_repeated_words(spark, fragmente
     rng = random.Random(0)
 
     def text(words):
-        return "".join(w + rng.choice([" ", "_", ".\n"]) for w in rng.choices(["a", "A", "b", "É", "é"], [9, 9, 9, 1, 1], k=words))
+        chosen = rng.choices(["a", "A", "b", "É", "é"], [9, 9, 9, 1, 1], k=words)
+        return "".join(word + rng.choice([" ", "_", ".\n"]) for word in chosen)
 
     items = dict(enumerate([*map(text, [5, 7, 8, 9, 10, 11, 30, 30]), "É b", "rare", "a " * 25, "b É É", "", None]))
     texts = dict(enumerate([*(text(rng.randrange(80)) for _ in range(150)), "a " * 99, "RARE", items[6], None]))
@@ -46,14 +47,17 @@ def test_every_occurrence_is_found_among_few_and_repeated_words(spark, fragmente
 
 def test_summary_of_stored_documents(spark, small_data):
     expected = by_brute_force(stored_texts(spark, small_data), stored_texts(spark, small_data, "benchmark"))
-    found = by_id(queries.benchmark_contamination(spark, small_data), "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
+    summary = queries.benchmark_contamination(spark, small_data)
+    found = by_id(summary, "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
     assert any(hits for _, hits, _ in expected.values())
     for doc_id, (n_words, hits, items) in expected.items():
         digest = hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest()
         assert found[doc_id] == (n_words, len(hits), len(items), digest, bool(hits))
 
 
-@pytest.mark.parametrize("items, expected", [([], (False, [])), ([(None, "x y")], (True, [])), ([(1, "x"), (1, "y")], (True, [1]))])
+@pytest.mark.parametrize(
+    "items, expected", [([], (False, [])), ([(None, "x y")], (True, [])), ([(1, "x"), (1, "y")], (True, [1]))]
+)
 def test_benchmarks_without_items_or_with_odd_ids(spark, items, expected):
     found = find_contamination(documents(spark, ["x y z"]), frame(spark, BENCHMARK, items))
     assert by_id(found, "contaminated", "item_ids") == {0: expected}

@@ -17,7 +17,8 @@ def assert_recall(found, vectors, query_ids, k):
         best = [n for n in np.argsort(-scores, kind="stable") if n != query_id][:k]
         rows = sorted(row for row in found if row.query_id == query_id)
         assert [row.rank for row in rows] == list(range(1, k + 1))
-        assert [row.score for row in rows] == pytest.approx(sorted(scores[[row.vec_id for row in rows]])[::-1], abs=1e-12)
+        exact = sorted(scores[[row.vec_id for row in rows]], reverse=True)
+        assert [row.score for row in rows] == pytest.approx(exact, abs=1e-12)
         hits += len({row.vec_id for row in rows} & set(best))
     assert hits >= 0.98 * k * len(query_ids)
 

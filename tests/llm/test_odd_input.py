@@ -16,6 +16,7 @@ from linepulse.llm.pii import find_personal_data
 from linepulse.llm.queries import default_ranks_path
 from linepulse.llm.sharding import assign_shards
 from linepulse.llm.toxicity import score_toxicity, train_toxicity_model
+from linepulse.operators.columns import named
 from tests.llm.corpora import DOCUMENTS, documents, prose
 from tests.support import bag, frame
 
@@ -79,7 +80,7 @@ def test_odd_rows_and_clashing_columns_have_a_defined_result(spark, operators, n
     assert bag(result.where(condition).select("doc_id")) == bag((doc_id,) for doc_id in ids)
     assert bag(result.select("doc_id", F.isnull("text"), "lang")) == bag((r[0], r[1] is None, r[2]) for r in ROWS)
     assert len({column.lower() for column in result.columns}) == len(result.columns)
-    assert bag(result.select(*(f"`{column}`" for column in WORKING_NAMES))) == {("mine",) * len(WORKING_NAMES): len(ROWS)}
+    assert bag(result.select(*map(named, WORKING_NAMES))) == {("mine",) * len(WORKING_NAMES): len(ROWS)}
 
 
 @pytest.mark.parametrize("name", EXPECTED)

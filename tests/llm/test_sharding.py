@@ -34,7 +34,8 @@ def test_places_follow_the_seed_and_not_the_partitioning(spark, fragmented):
 def test_stored_documents_fill_even_gapless_shards(spark, small_data):
     texts = stored_texts(spark, small_data)
     found = by_id(queries.shuffled_shards(spark, small_data), "size", "text_crc32", "shard", "slot")
-    assert {n: row[:2] for n, row in found.items()} == {n: (len(t.encode()) + 1, zlib.crc32(t.encode())) for n, t in texts.items()}
+    measured = {doc_id: (len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in texts.items()}
+    assert {doc_id: row[:2] for doc_id, row in found.items()} == measured
     assert sorted(slot * 16 + shard for _, _, shard, slot in found.values()) == list(range(len(texts)))
 
 

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from linepulse.llm import convnet, queries
 from linepulse.llm.toxicity import score_toxicity, train_toxicity_model
@@ -42,7 +41,8 @@ def test_unseen_forms_are_rejected_wherever_they_stand_in_a_long_text(spark, mod
 def test_language_moves_the_threshold_but_never_the_score(spark, model):
     assert [row.lang for row in model.thresholds.collect()] == ["en"]
     strict = type(model)(model.network, frame(spark, "lang string, threshold double", [("de", 0.0)]))
-    docs = documents(spark, [TEXTS[1]] * 3).withColumn("lang", F.get(F.array(F.lit("en"), F.lit("de")), F.col("doc_id").cast("int")))
+    rows = [(n, lang, TEXTS[1]) for n, lang in enumerate(["en", "de", None])]
+    docs = frame(spark, "doc_id bigint, lang string, text string", rows)
     found = by_id(score_toxicity(docs, strict), "score", "rejected")
     assert len({score for score, _ in found.values()}) == 1
     assert [found[n][1] for n in range(3)] == [False, True, False]
