@@ -54,12 +54,15 @@ def classify_by_reason_words(curated: DataFrame, cutoff: datetime) -> DataFrame:
 def _likeliest_status(examples: DataFrame, vocabulary: int, gains: Column) -> Column:
     """The status with the greatest posterior for a list of its known words' ``gains``, with add-one smoothing."""
     prior, cost = F.log(F.sum("count")), F.log(F.sum(F.col("count") * F.size("words")) + vocabulary)
-    listed = [row.asDict() for row in examples.groupBy("status").agg(prior.alias("prior"), cost.alias("cost")).collect()]
-    classes = F.from_json(F.lit(json.dumps(listed)), "array<struct<status: string, prior: double, cost: double>>")
+    statuses = examples.groupBy("status").agg(prior.alias("prior"), cost.alias("cost")).collect()
+    listed = F.lit(json.dumps([row.asDict() for row in statuses]))
+    classes = F.from_json(listed, "array<struct<status: string, prior: double, cost: double>>")
 
-    def unlikeliness(c: Column) -> Column:
-        posterior = F.aggregate(gains, c.prior, lambda sum_, gain: sum_ + F.coalesce(gain[c.status], F.lit(0.0)) - c.cost)
-        return F.struct(F.round(-posterior, 9), c.status.alias("status"))
+    def unlikeliness(candidate: Column) -> Column:
+        def add_word(total: Column, gain: Column) -> Column:
+            return total + F.coalesce(gain[candidate.status], F.lit(0.0)) - candidate.cost
+
+        return F.struct(F.round(-F.aggregate(gains, candidate.prior, add_word), 9), candidate.status.alias("status"))
 
     return F.array_min(F.transform(classes, unlikeliness))["status"]
 

@@ -109,7 +109,7 @@ def shared_route_disruptions(landed: DataFrame) -> DataFrame:
     partners = checkpoint(route_partners(landed))
 
     def words_per_hand(side: str, hand: str) -> DataFrame:
-        """A line's words once for each hand of its partners, so that a line with very many is compared in many tasks."""
+        """A line's words once for each hand of its partners, so that a line with very many takes many tasks."""
         own = words.toDF(f"line_{side}", "word", f"seen_{side}", f"bad_{side}")
         return partners.select(f"line_{side}", hand).distinct().join(own, f"line_{side}")
 

@@ -140,7 +140,8 @@ def test_every_training_value_has_a_column_in_the_saved_model(spark, tmp_path):
 
 def test_a_bounded_fit_draws_the_same_rows_and_still_scores_all(spark, tmp_path):
     records = history(spark, [("A", GOOD, "fine"), ("A", SEVERE, "fault")] * 500)
-    drawn = [forest.TrainingSet.encode(df, "ingestion_timestamp", max_rows=99) for df in (records, records.repartition(5))]
+    layouts = (records, records.repartition(5))
+    drawn = [forest.TrainingSet.encode(layout, "ingestion_timestamp", max_rows=99) for layout in layouts]
     first, second = (sorted(column(training.rows, "record_id")) for training in drawn)
     assert first == second and len(first) == 99 and first[-1] > 900
     scored = status.classify_status(spark, records, str(tmp_path), max_training_rows=99)
@@ -204,7 +205,8 @@ def test_reason_words_classify_an_unseen_text(spark):
 
 def test_the_rarest_of_very_many_words_still_decides(spark):
     common = [("A", GOOD, " ".join(f"w{n}" for n in range(start, start + 1000))) for start in range(0, 70_000, 1000)]
-    earlier = history(spark, common * 2 + [("A", SEVERE, "landslip")] + [("A", SEVERE, None), ("A", MINOR, None)] * 200 + [("A", MINOR, None)])
+    wordless = [("A", SEVERE, None)] * 200 + [("A", MINOR, None)] * 210
+    earlier = history(spark, [*common, *common, *wordless, ("A", SEVERE, "landslip")])
     later = history(spark, [("A", MINOR, "landslip landslip")]).withColumn("timedetails", F.lit("01/09/2024 00:00"))
     scored = forecasts.classify_by_reason_words(earlier.union(later), queries.HISTORY_CUTOFF)
     assert column(scored, "predicted_status") == [SEVERE]

@@ -7,6 +7,8 @@ from linepulse.reports import delays, disruptions, network, quality, wording
 from linepulse.reports import feed as feed_reports
 from tests.support import GOOD, MINOR, SEVERE, SOURCE_SCHEMA, at, bag, curated, feed, frame, landed, landed_row
 
+TYPED_SCHEMA = SOURCE_SCHEMA.replace("timestamp string", "timestamp timestamp_ntz")
+
 
 def t(clock, day=1):
     return at(f"2025-03-{day:02} {clock}")
@@ -38,7 +40,8 @@ def test_availability_is_divided_at_midnight_and_held_for_an_hour(spark):
 
 
 def test_recovery_times_take_the_mean_of_the_middle_two(spark):
-    outages = [(t("01:00"), t("01:01")), (t("02:00"), t("02:02")), (t("03:00"), t("03:05")), (t("23:00"), t("01:00", 3))]
+    outages = [(t("01:00"), t("01:01")), (t("02:00"), t("02:02")), (t("03:00"), t("03:05"))]
+    outages += [(t("23:00"), t("01:00", 3))]
     rows = [message for start, end in outages for message in ((start, MINOR), (start, SEVERE), (end, GOOD))]
     report = feed_reports.line_recovery_times(messages(spark, *rows, (t("09:00", 3), SEVERE), (t("10:00", 3), MINOR)))
     assert bag(report) == bag([("A", 4, (60 + 120 + 300 + 93600) / 4, 210.0, 93600, t("09:00", 3))])
@@ -85,13 +88,15 @@ def test_the_latest_status_breaks_ties_by_landing_and_then_by_text(spark):
         row(t("10:00"), MINOR, route='"X to Y"', landed_at=t("11:00")),
         row(t("12:00"), GOOD, route="'N/A'"),
     ]
-    assert bag(disruptions.latest_route_status(landed(spark, rows))) == bag([("A", "X to Y", t("10:00"), MINOR, t("10:00"))])
+    report = disruptions.latest_route_status(landed(spark, rows))
+    assert bag(report) == bag([("A", "X to Y", t("10:00"), MINOR, t("10:00"))])
 
 
 def test_weekdays_start_on_sunday_and_lift_needs_a_disruption(spark):
     rows = [row(t("23:59"), MINOR), row(t("00:00", 2)), row(t("00:59", 2)), row(t("00:10", 9), SEVERE)]
     report = disruptions.disruption_by_hour_weekday(landed(spark, [*rows, row(t("12:00", 3), line="B")]))
-    assert bag(report) == bag([("A", 7, 23, 1, 1, 1.0, 2.0), ("A", 1, 0, 3, 1, 1 / 3, 2 / 3), ("B", 2, 12, 1, 0, 0.0, None)])
+    expected = [("A", 7, 23, 1, 1, 1.0, 2.0), ("A", 1, 0, 3, 1, 1 / 3, 2 / 3), ("B", 2, 12, 1, 0, 0.0, None)]
+    assert bag(report) == bag(expected)
 
 
 def test_a_day_is_unusual_above_twice_the_28_days_before(spark):
@@ -99,12 +104,14 @@ def test_a_day_is_unusual_above_twice_the_28_days_before(spark):
     rows += [row(t("10:00", 2), line="B"), *[row(t("10:00", 30), MINOR, line="B")] * 5]
     rows += [row(t("10:00"), line="C"), *[row(t("10:00", 30), MINOR, line="C")] * 5]
     report = disruptions.unusual_line_days(landed(spark, rows)).where("records = 5")
-    assert bag(report.select("line", "baseline_share", "unusual")) == bag([("A", 0.5, False), ("B", 0.0, True), ("C", None, False)])
+    expected = [("A", 0.5, False), ("B", 0.0, True), ("C", None, False)]
+    assert bag(report.select("line", "baseline_share", "unusual")) == bag(expected)
 
 
 def test_top_reasons_break_ties_by_code_point(spark):
     reasons = [("b", "2 min"), ("'b'", "5 min"), ("a", "5"), ("Z", "N/A"), ("N/A", "9 min")]
-    rows = [row(t("10:00"), MINOR, reason=reason, delay=delay) for reason, delay in reasons] + [row(t("10:00"), reason="a")]
+    rows = [row(t("10:00"), MINOR, reason=reason, delay=delay) for reason, delay in reasons]
+    rows += [row(t("10:00"), GOOD, reason="a")]
     report = disruptions.top_reasons_per_line(landed(spark, rows), top=2)
     assert bag(report) == bag([("A", 1, "b", 2, 0.5, 3.5), ("A", 2, "Z", 1, 0.25, None)])
 
@@ -142,7 +149,8 @@ def test_an_incident_chains_across_routes_and_midnight(spark):
     report = network.incident_groups(landed(spark, [*rows, row(t("01:00", 2), MINOR, line="C")]))
     chained = [("A", t("23:00")), ("B", t("23:00")), ("B", t("00:00", 2)), ("C", t("00:00", 2))]
     alone = [("C", t("02:00", 2)), ("D", t("00:00", 2)), ("E", t("00:00", 2))]
-    assert bag(report) == bag([*((*hour, t("23:00"), "A", 4) for hour in chained), *((a, h, h, a, 1) for a, h in alone)])
+    expected = [(*hour, t("23:00"), "A", 4) for hour in chained] + [(line, hour, hour, line, 1) for line, hour in alone]
+    assert bag(report) == bag(expected)
 
 
 def test_lines_that_share_routes_are_compared_in_their_common_hours(spark):
@@ -170,37 +178,42 @@ def test_marks_of_a_full_an_empty_and_a_missing_table(spark):
 
 def test_reconciliation_looks_up_to_the_mark_and_equates_missing_values(spark):
     cells = ("A", GOOD, None, "3 min", "r")
-    loaded = frame(spark, SOURCE_SCHEMA.replace("timestamp string", "timestamp timestamp_ntz"), [(1, t("10:00"), *cells), (5, t("10:00"), *cells)])
-    source = [(1, "2025/03/01 10:00", "A", GOOD, "N/A", "3 min", "r"), (5, "2025/03/01 10:01", "A", GOOD, None, "3 min", "R")]
+    loaded = frame(spark, TYPED_SCHEMA, [(1, t("10:00"), *cells), (5, t("10:00"), *cells)])
+    source = [(1, "2025/03/01 10:00", "A", GOOD, "N/A", "3 min", "r")]
+    source += [(5, "2025/03/01 10:01", "A", GOOD, None, "3 min", "R")]
     source += [(uid, "2025/03/01 10:00", *cells) for uid in (4, 6)]
     report = quality.reconcile_below_mark(loaded, frame(spark, SOURCE_SCHEMA, source))
     assert bag(report) == bag([(4, "missing", None), (5, "changed", "timestamp,route")])
 
 
 def test_a_time_has_one_format_only_if_it_is_real_and_exact(spark):
-    texts = [None, "", "N/A", "01/03/2025 10:00", "01/03/2025 10:00:59", "2025/03/01 10:00", "2025-03-01T23:30:00.9-01:00"]
-    texts += ["29/02/2025 10:00", "1/3/2025 10:00", "01/03/2025 10:00 "]
+    texts = [None, "", "N/A", "01/03/2025 10:00", "01/03/2025 10:00:59", "2025/03/01 10:00"]
+    texts += ["2025-03-01T23:30:00.9-01:00", "29/02/2025 10:00", "1/3/2025 10:00", "01/03/2025 10:00 "]
     report = quality.time_format_audit(spark, {"x": (frame(spark, "time string", [(text,) for text in texts]), "time")})
-    valid = {"day_first": t("10:00"), "day_first_seconds": t("10:00:59"), "year_first": t("10:00"), "iso": t("00:30", 2)}
+    valid = {"day_first": t("10:00"), "day_first_seconds": t("10:00:59"), "year_first": t("10:00")}
+    valid["iso"] = t("00:30", 2)
     expected = [("x", name, 1, time, time) for name, time in valid.items()]
     assert bag(report) == bag([*expected, ("x", "missing", 3, None, None), ("x", "invalid", 3, None, None)])
 
 
 def test_a_profile_counts_code_points_and_breaks_ties_by_them(spark):
     reasons = [None, "", "N/A", "it's", "a", "a", "Z", "Z", "😀😀😀😀😀"]
-    report = quality.column_profile(landed(spark, [row(t("10:00"), reason=r, route=None) for r in reasons]), ["reason", "route"])
+    records = landed(spark, [row(t("10:00"), reason=reason, route=None) for reason in reasons])
+    report = quality.column_profile(records, ["reason", "route"])
     assert bag(report) == bag([("reason", 9, 1, 1, 1, 1, 6, 5, "Z", 2), ("route", 9, 9, 0, 0, 0, 0, None, None, None)])
 
 
 def test_lags_at_the_edges_of_their_classes_and_an_even_median(spark):
     arrivals = [(t("10:00", 2), "09:59:59.9"), (t("10:00", 2), "10:00"), (t("10:00", 2), "11:00:00.9")]
     arrivals += [(t("10:00", 2), "11:00:01"), (t("10:00"), "10:00"), (t("10:00"), "10:00:01")]
-    rows = [row(time, landed_at=t(clock, 2)) for time, clock in arrivals] + [landed_row("soon", landed_at=t("23:59", 2))]
-    assert bag(quality.arrival_lag_by_day(landed(spark, rows))) == bag([(date(2025, 3, 2), 7, 1, 1, 2, 2, 1, 86401, 3600.5)])
+    rows = [row(time, landed_at=t(clock, 2)) for time, clock in arrivals]
+    report = quality.arrival_lag_by_day(landed(spark, [*rows, landed_row("soon", landed_at=t("23:59", 2))]))
+    assert bag(report) == bag([(date(2025, 3, 2), 7, 1, 1, 2, 2, 1, 86401, 3600.5)])
 
 
 def test_drift_is_half_the_difference_of_shares(spark):
-    history = curated(spark, [(n, "x", line, GOOD, "a-b", "", "r", t("00:00")) for n, line in enumerate(["A", "A", "B", None])])
+    lines = ["A", "A", "B", None]
+    history = curated(spark, [(n, "x", line, GOOD, "a-b", "", "r", t("00:00")) for n, line in enumerate(lines)])
     rows = [row(t("10:00"), line=line, reason="ab!", route='"r"') for line in ("A", "C", "C", None)]
     report = quality.category_drift(landed(spark, [*rows, row(t("10:00"), line="D", route=None)]), history)
     unchanged = [(name, 4, 0, 0, 0.0) for name in ("status", "reason", "route")]
@@ -218,7 +231,7 @@ def test_variants_delay_formats_and_conflicts(spark):
 
 def test_one_observation_in_every_source_is_one_row(spark, workspace):
     cells = ("A", GOOD, "N/A", "3 min", "r")
-    archive = frame(spark, SOURCE_SCHEMA.replace("timestamp string", "timestamp timestamp_ntz"), [(0, t("10:00"), "A", GOOD, None, "3 min", "r")])
+    archive = frame(spark, TYPED_SCHEMA, [(0, t("10:00"), "A", GOOD, None, "3 min", "r")])
     snapshot = frame(spark, SOURCE_SCHEMA, [(1, "01/03/2025 10:00", *cells), (2, "01/03/2025 10:00", *cells)])
     increments = frame(spark, SOURCE_SCHEMA, [(3, "01/03/2025 10:00", *cells)])
     records = landed(spark, [row(t("10:00"), reason='"N/A"', delay="'3 min'", route="r")])

@@ -151,7 +151,8 @@ def test_one_old_message_in_a_batch_reads_only_its_own_block(spark, workspace):
     stream.deliver([message(n, n) for n in range(30)]).run()
     damage(workspace, "target/id_block=1")
     stream.deliver([message(0, 0), message(29, 29), message(30, 30)]).run()
-    assert sorted(column(catalog_scan(spark, stream.target).where("id_block != 1"), "message_id")) == [*range(10), *range(20, 31)]
+    readable = catalog_scan(spark, stream.target).where("id_block != 1")
+    assert sorted(column(readable, "message_id")) == [*range(10), *range(20, 31)]
 
 
 def test_one_old_record_in_a_batch_reads_only_its_own_day(spark, workspace):
@@ -164,9 +165,10 @@ def test_one_old_record_in_a_batch_reads_only_its_own_day(spark, workspace):
 
 
 def test_one_old_sighting_in_a_batch_is_matched_within_its_own_day(spark, workspace):
-    stream, day = Stream(spark, workspace, confirmations.stream_confirm_disruptions, landed, feed, second_table=True), 1440
+    stream = Stream(spark, workspace, confirmations.stream_confirm_disruptions, landed, feed, second_table=True)
+    day = 24 * 60
     minutes = (0, 30, day, 2 * day)
-    stream.deliver([record(minute) for minute in minutes], [message(n, 60 * minute) for n, minute in enumerate(minutes)]).run()
+    stream.deliver(list(map(record, minutes)), [message(n, 60 * minute) for n, minute in enumerate(minutes)]).run()
     damaged = damage(workspace, "*/period=2025-03-30")
     stream.deliver([record(2 * day - 1)], [message(9, 900)]).run()
     readable = catalog_scan(spark, stream.target).where("period != DATE '2025-03-30'").orderBy("observed_at")
