@@ -56,7 +56,10 @@ def chunk_bounds(text: bytes, horizon: int = HORIZON_WORDS) -> list[int]:
     for distance in range(1, horizon + 1):
         is_cut[distance:] &= values[distance:] < values[:-distance]
         is_cut[:-distance] &= values[:-distance] <= values[distance:]
-    return [0, *places[is_cut].tolist(), len(text)]
+    # Where words only repeat there is no minimum, so no chunk may grow beyond twice the mean.
+    numbers = np.arange(1, len(places) + 1)
+    since_cut = numbers - np.maximum.accumulate(numbers * is_cut)
+    return [0, *places[since_cut % (4 * horizon + 2) == 0].tolist(), len(text)]
 
 
 def _digests(horizon: int, text: bytes) -> list[bytes]:

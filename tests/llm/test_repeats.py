@@ -51,6 +51,11 @@ def test_every_later_passage_of_fifty_words_is_cut_and_nothing_else(spark, fragm
         assert removed_bytes == end - start
 
 
+def test_a_passage_of_one_repeated_word_is_chunked_too(spark):
+    texts = [f"{prose(n, 20 + n)} {'ha ' * (80 + n)}{prose(9 - n, 20)}" for n in range(2)]
+    assert by_id(remove_repeated_passages(documents(spark, texts)), "removed_bytes")[1] > 150
+
+
 def removed_by_brute_force(texts, min_bytes):
     seen, removed = set(), {}
     for doc_id, text in sorted(texts.items()):
