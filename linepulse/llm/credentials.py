@@ -28,7 +28,7 @@ RULES = (
     Rule("assign", "[:=]", "(?i:pwd|passphrase|credentials?|(?:access|secret|private|api)[_-]key)" + _ASSIGNED),
     Rule("assign", "[:=]", r"(?i:authorization: (?:bearer|basic) )([\w+/.=-]++)"),
     Rule("assign", "[:=]", r"://[\w.-]++:([^\s@/]++)@"),
-    Rule("access", _LONG_WORD, rf"(?<![\w-])((?:{_ISSUERS})[\w-]{{16,}}+|eyJ[\w-]++\.eyJ[\w-]++\.[\w-]++)"),
+    Rule("access", _LONG_WORD, rf"(?<![\w-])((?:{_ISSUERS})[\w-]{{17,}}+|eyJ[\w-]{{10,}}+\.eyJ[\w-]++\.[\w-]++)"),
     Rule("hex", _LONG_WORD, "(?<![0-9A-Za-z])([0-9A-F]{32,}+)"),
 )
 _PLACEHOLDER = "(?i)example|sample|dummy|changeme|your[_-]?|placeholder|redacted|xxxx|123456|password"

@@ -1,4 +1,8 @@
+import pytest
+from pyspark.errors import AnalysisException
+
 import corpus_pipeline
+from linepulse.llm import commands
 from tests.llm.corpora import by_id, documents, prose
 from tests.support import frame
 
@@ -16,3 +20,12 @@ def test_each_stage_takes_effect_and_clean_documents_arrive_whole(spark, workspa
 
     result = by_id(corpus_pipeline.run(spark, workspace.folder), "text", "n_chars", "round_trip")
     assert result == {n: (text, len(text), True) for n, text in (clean | {301: fresh}).items()}
+
+
+def test_a_command_writes_its_result_and_never_replaces_a_folder(spark, workspace, small_data):
+    output = workspace.path("out")
+    options = commands.build_parser().parse_args(["shuffled-shards", "--tables", small_data, "--output", output])
+    commands.run(spark, options)
+    assert spark.read.parquet(output).count() == spark.read.parquet(f"{small_data}/documents.parquet").count()
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        commands.run(spark, options)
