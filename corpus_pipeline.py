@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.llm.bpe import encode_documents
+from linepulse.llm.commands import main
 from linepulse.llm.decontamination import find_contamination
 from linepulse.llm.documents import text_bytes, unused_name
 from linepulse.llm.line_runs import remove_repeated_lines
@@ -79,3 +80,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    main([run])
