@@ -20,6 +20,8 @@ INDEX_BLOCK_ROWS = 8192
 QUERY_BLOCK_ROWS = 2048
 # The bound in standard errors. A neighbour is lost only if its estimate is too low by more than this.
 CONFIDENCE = 2.5
+# So many times k of the best estimates are scored first. Their k-th score is the bar for all other vectors.
+SHORTLIST_FACTOR = 10
 
 _CODE = "struct<bits: binary, scale: double, slack: double, offset: double>"
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
@@ -91,15 +93,15 @@ def _search_cell(quantizer: Quantizer, k: int, confidence: float, queries: pa.Ta
     scale, slack, offset = (column.to_numpy() for column in scalars)
     packed = np.frombuffer(b"".join(bits.to_pylist()), np.uint8).reshape(len(ids), -1)
     signs = np.unpackbits(packed, axis=1, count=dimensions).astype(np.float32) * 2 - 1
-    found = []
+    found, shortlist = [], SHORTLIST_FACTOR * k
     for query_id, query in zip(*_ids_and_vectors(queries, dimensions)):
         rotated = (query - quantizer.centre) @ quantizer.rotation
         length = np.linalg.norm(rotated) or 1.0
         estimates = signs @ (rotated / length).astype(np.float32) * scale * length + offset + query @ quantizer.centre
         chosen = np.flatnonzero(ids != query_id)
-        if len(chosen) > k:
-            likeliest = chosen[np.argpartition(-estimates[chosen], k)[:k]]
-            reaching = estimates + confidence * length * slack >= (vectors[likeliest] @ query).min()
+        if len(chosen) > shortlist:
+            likeliest = chosen[np.argpartition(-estimates[chosen], shortlist)[:shortlist]]
+            reaching = estimates + confidence * length * slack >= np.sort(vectors[likeliest] @ query)[-k]
             reaching[likeliest] = True
             chosen = chosen[reaching[chosen]]
         scores = (vectors[chosen] * query).sum(axis=1)
