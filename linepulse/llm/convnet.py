@@ -59,7 +59,9 @@ def _lookup_table(buckets: np.ndarray) -> np.ndarray:
 
 def _forward(weights: dict[str, np.ndarray], rows: np.ndarray, starts: np.ndarray):
     """For texts laid end to end: the windows of word vectors, the filters' responses, their maxima and the scores."""
-    vectors = np.concatenate([weights["embeddings"][rows].sum(axis=1), np.zeros((_PAD, DIMENSIONS))])
+    vectors = np.zeros((len(rows) + _PAD, DIMENSIONS))
+    for numbers in rows.T:
+        vectors[: len(rows)] += weights["embeddings"].take(numbers, axis=0)
     windows = np.concatenate([vectors[shift : shift + len(rows)] for shift in range(_PAD + 1)], axis=1)
     responses = np.maximum(windows @ weights["filters"] + weights["biases"], 0)
     pooled = np.maximum.reduceat(responses, starts)
@@ -107,11 +109,11 @@ class ConvNet:
         return lambda text: float(_forward(self.weights, _embedding_rows(table, word_buckets(text)), start)[-1][0])
 
 
-def _telling_buckets(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _telling_buckets(texts: Sequence[bytes], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that are significantly commoner in texts of label 1, and their smoothed log odds ratios."""
     holding = np.zeros((2, 1 << BUCKET_BITS), np.int32)
-    for buckets, label in zip(texts, labels, strict=True):
-        holding[label, buckets.ravel()] += 1
+    for text, label in zip(texts, labels, strict=True):
+        holding[label, word_buckets(text).ravel()] += 1
     seen = np.flatnonzero(holding[1] > 1)
     totals = np.bincount(labels, minlength=2)[:, None]
     shares = (totals + 1) / (totals.sum() + 2)
@@ -145,11 +147,10 @@ def train_convnet(
 ) -> ConvNet:
     """Minimise the log loss with Adam. Without rows of both labels every text gets the smoothed share of label 1."""
     rng, targets = np.random.default_rng(seed), np.array(labels, int)
-    hashed = [word_buckets(text) for text in texts]
-    buckets, odds = _telling_buckets(hashed, targets)
+    buckets, odds = _telling_buckets(texts, targets)
     weights = initial_weights(odds, (targets.sum() + 0.5) / (len(targets) + 2), rng)
     table = _lookup_table(buckets)
-    inputs = [_embedding_rows(table, text) for text in hashed]
+    inputs = [_embedding_rows(table, word_buckets(text)) for text in texts]
     moments = {name: (0.0, 0.0) for name in weights}
     for step in range(1, steps + 1 if len(buckets) else 0):
         batch, rate = rng.integers(len(inputs), size=batch_rows), 0.03 * (1 - step / steps)
