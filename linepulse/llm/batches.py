@@ -22,6 +22,8 @@ def map_rows(prepare: Callable[[], Callable], returns: str, *columns: Column) ->
             for start in range(0, len(batch), SLICE_ROWS):
                 values = [column.to_pylist() for column in batch.slice(start, SLICE_ROWS).flatten()]
                 yield pa.array(list(map(function, *values)), arrow_type)
+            # Workers are reused, and would otherwise sit on the largest batch that they have ever seen.
+            pa.default_memory_pool().release_unused()
 
     arguments = F.struct(*(column.alias(f"argument{number}") for number, column in enumerate(columns)))
     return F.arrow_udf(apply, dtype)(arguments)

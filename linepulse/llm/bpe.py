@@ -22,7 +22,7 @@ from linepulse.llm.documents import text_bytes, with_fields
 
 # The pre-tokens of GPT-2: contractions, and letters, digits or signs with one leading space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PRE_TOKENS = 400_000
+CACHED_PRE_TOKENS = 100_000
 LONGEST_CACHED = 64
 
 _ID = np.dtype("<u4")
