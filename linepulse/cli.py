@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from linepulse.cleaning import TimeParser
-from linepulse.ml import clusters, features, forecasts, status, themes
-from linepulse.plans import curation, derived, imports, loads, nightly, upkeep
+from linepulse.ml import clusters, features, forecasts, promotion, status, themes
+from linepulse.plans import curation, derived, imports, loads, mart, nightly, publishing, upkeep
 from linepulse.reports import delays, disruptions, estimates, feed, network, quality, wording
 from linepulse.sources.catalog import table_overwrite
 from linepulse.sources.inputs import Source, read_source
@@ -48,6 +48,9 @@ COMMANDS = (
     derived.incremental_daily_summary,
     derived.unify_status_sources,
     derived.validate_status_records,
+    mart.build_status_mart,
+    publishing.audit_and_publish,
+    publishing.publish_query,
     nightly.nightly_run,
     upkeep.compact_table,
     jdbc_scan_query,
@@ -91,6 +94,7 @@ COMMANDS = (
     status.curate_and_classify,
     status.train_status_forest,
     status.score_new_records,
+    promotion.retrain_and_promote,
     status.backtest_status_classifier,
     status.forest_calibration,
     status.tune_status_forest,

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.ml import clusters, features, forecasts, forest, status, themes
+from linepulse.ml import clusters, features, forecasts, forest, promotion, status, themes
 from linepulse.ml.vocabulary import index_categories
 from linepulse.plans.queries import RUN_TIME
 from linepulse.scratch import Workspace
@@ -148,3 +148,10 @@ def cluster_line_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def reason_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct reason in the history with its theme."""
     return themes.reason_themes(_history(spark, data_dir))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forest from three months before the cutoff against a deeper and newer one, on the records after it."""
+    registry, history = Workspace(spark).path("models"), _history(spark, data_dir)
+    promotion.retrain_and_promote(spark, history, registry, datetime(2024, 5, 1))
+    return promotion.retrain_and_promote(spark, history, registry, HISTORY_CUTOFF, max_depth=15)

@@ -5,14 +5,15 @@ A job writes into a new ``Workspace``. Where its target must hold rows beforehan
 
 import math
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.functions.times import parse_day_first, time_literal
+from linepulse.functions.times import parse_day_first, parse_year_first, time_literal
 from linepulse.operators.joins import broadcast_if_small
 from linepulse.operators.marks import current_mark, filter_above_mark
-from linepulse.plans import curation, derived, loads, nightly, upkeep
+from linepulse.plans import curation, derived, loads, mart, nightly, publishing, upkeep
 from linepulse.scratch import Workspace
 from linepulse.sources.catalog import catalog_scan
 from linepulse.sources.csv_files import with_place_in_files
@@ -21,6 +22,7 @@ from linepulse.sources.inputs import read_dataset
 # The load time of these runs, fixed so that their results can be compared.
 RUN_TIME = datetime(2025, 6, 1)
 BACKFILL_FROM = datetime(2025, 3, 1)
+SECOND_MART_LOAD = datetime(2024, 8, 1)
 CATCH_UP_ROUNDS = 8
 UPSERT_BLOCKS = 8
 
@@ -151,3 +153,23 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
         ledger=workspace.table("ledger"),
     )
     return nightly.nightly_run(spark, tables, RUN_TIME.date().isoformat(), RUN_TIME)
+
+
+def build_status_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after the history is loaded in two runs."""
+    target, history = Workspace(spark).table("facts"), read_dataset(spark, data_dir, "curated_history")
+    early = (F.col("ingestion_timestamp") < time_literal(SECOND_MART_LOAD)).eqNullSafe(True)
+    mart.build_status_mart(spark, history.where(early), target)
+    return mart.build_status_mart(spark, history.where(~early), target)
+
+
+def audit_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports of three loads of one target, of which the second names the wrong time format."""
+    target = Workspace(spark).table("published")
+    snapshot, increments = (read_dataset(spark, data_dir, name) for name in ("status_snapshot", "status_increments"))
+    runs = [(snapshot, parse_day_first), (increments, parse_day_first), (increments, parse_year_first)]
+    reports = [
+        publishing.audit_and_publish(spark, source, target, parse_time).select(F.lit(run).alias("run"), "*")
+        for run, (source, parse_time) in enumerate(runs, 1)
+    ]
+    return reduce(DataFrame.union, reports).drop("version")
