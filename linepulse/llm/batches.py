@@ -3,16 +3,29 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_ROWS = 256
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 1024 * 1024
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send small Arrow batches from now on, unless it names a size of its own.
+
+    A batch is held several times outside the heap, by the JVM and by Python, and texts fill Spark's default size.
+    A row larger than the limit still arrives whole.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def map_rows(prepare: Callable[[], Callable], returns: str, *columns: Column) -> Column:
     """Apply the function that ``prepare`` makes, once per task, to the values of ``columns`` in every row."""
+    limit_batches(SparkSession.active())
     dtype = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(dtype)
 
