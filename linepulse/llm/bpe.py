@@ -5,9 +5,11 @@ merges the best-scored neighbours first, leftmost on ties, which is the order th
 """
 
 import base64
+import codecs
 import struct
 from collections.abc import Sequence
 from functools import partial
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -22,13 +24,15 @@ from linepulse.llm.documents import text_bytes, with_fields
 
 # The pre-tokens of GPT-2: contractions, and letters, digits or signs with one leading space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PRE_TOKENS = 100_000
+CACHED_PRE_TOKENS = 400_000
 LONGEST_CACHED = 64
 
 _ID = np.dtype("<u4")
 # Byte b is the character U+0100 + b. No piece holds the separator, so nothing merges across it.
 _BYTE_TO_CHARACTER = "".join(chr(0x100 + byte) for byte in range(256))
 _SEPARATOR = "|"
+# UTF-8 never holds the byte 0xFF, so it can stand for the separator while many pre-tokens are mapped at once.
+_BYTE_TO_CHARACTER_OR_SEPARATOR = _BYTE_TO_CHARACTER[:0xFF] + _SEPARATOR
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -86,7 +90,8 @@ class Codec:
     def _learn(self, pre_tokens: list[str]) -> None:
         """Merge new pre-tokens in one call. One that is itself a token is that token, whatever merging would give."""
         encoded = [pre_token.encode() for pre_token in pre_tokens]
-        ids = np.array(self._model.encode(_SEPARATOR.join(map(_as_piece, encoded)) + _SEPARATOR), _ID)
+        mapped, _ = codecs.charmap_decode(b"\xff".join(encoded) + b"\xff", "strict", _BYTE_TO_CHARACTER_OR_SEPARATOR)
+        ids = np.array(self._model.encode(mapped), _ID)
         packed, start = ids.tobytes(), 0
         for pre_token, raw, end in zip(pre_tokens, encoded, np.flatnonzero(ids == len(self._tokens)).tolist()):
             self._cache[pre_token] = self._whole.get(raw) or packed[4 * start : 4 * end]
@@ -97,7 +102,7 @@ class Codec:
         if len(self._cache) > CACHED_PRE_TOKENS:
             self._cache.clear()
         pre_tokens = self._split(text)
-        new = list(set(pre_tokens).difference(self._cache))
+        new = list(set(filterfalse(self._cache.__contains__, pre_tokens)))
         if new:
             self._learn(new)
         ids = np.frombuffer(b"".join(map(self._cache.__getitem__, pre_tokens)), _ID)
