@@ -15,6 +15,8 @@ from linepulse.llm.arrays import let
 from linepulse.llm.documents import KEY, attach, key_columns, text_or_empty, unused_name
 from linepulse.scratch import checkpoint
 
+CONTENT = r"[\p{L}\p{N}]"
+# Only a run without content needs this size: short ones, such as a blank line or a closing brace, are layout.
 MIN_RUN_BYTES = 100
 
 
@@ -22,12 +24,16 @@ def _in_document() -> WindowSpec:
     return Window.partitionBy(*KEY).orderBy("line")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every line's place, 128-bit digest and size with its line break."""
+def _lines(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """Every line's place, 128-bit digest and size with its line break.
+
+    A line with content counts as ``min_bytes``, which makes every run that holds it long enough.
+    """
 
     def describe(line: Column) -> Column:
         digest = F.xxhash64(line).alias("first"), F.xxhash64(F.lit(1), line).alias("second")
-        return F.struct(*digest, (F.octet_length(line) + 1).alias("size"))
+        size = F.when(line.rlike(CONTENT), min_bytes).otherwise(F.octet_length(line) + 1)
+        return F.struct(*digest, size.alias("size"))
 
     described = docs.select(*key_columns(), F.transform(F.split(text_or_empty(), "\n"), describe).alias("lines"))
     distinct = checkpoint(described.dropDuplicates(list(KEY)))
@@ -107,16 +113,18 @@ def _runs(numbers: Column) -> Column:
 def remove_repeated_lines(docs: DataFrame, min_run_bytes: int = MIN_RUN_BYTES) -> DataFrame:
     """Delete repeated lines from ``text``; add ``n_lines``, ``n_removed_lines`` and the maximal ``removed_runs``.
 
-    A line goes exactly if it lies in a run of lines that has ``min_run_bytes``, line breaks included, and also starts
-    earlier in the corpus, by document and then by line. So the first copy of every line stays, and a short line goes
-    only with its neighbours. Lines end at a line feed, count from 0 and are compared exactly; runs exclude their end.
+    A line goes exactly if it lies in a run of lines that also starts earlier in the corpus, by document and then by
+    line, and that holds a letter or digit of any script or else has ``min_run_bytes``, line breaks included. So the
+    first copy of every line stays, and every later copy of a line with content goes, however short. A blank line or a
+    short one of punctuation and symbols goes only with its neighbours. Lines end at a line feed, count from 0 and are
+    compared exactly; runs exclude their end.
 
     Null and empty texts stay as they are and count as one empty line. Texts of any length are handled whole. For
     repeated rows, null ids, clashing columns and empty tables see ``documents``.
     """
     if min_run_bytes < 2:
         raise ValueError("A run must have at least two bytes.")
-    suffixes = checkpoint(_with_windows(_rank(_lines(docs)), min_run_bytes))
+    suffixes = checkpoint(_with_windows(_rank(_lines(docs, min_run_bytes)), min_run_bytes))
     name = unused_name("removed")
     covered = F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1))
     found = _later_copies(suffixes).groupBy(*KEY).agg(F.sort_array(F.array_distinct(F.flatten(covered))).alias(name))

@@ -22,6 +22,12 @@ def test_each_stage_takes_effect_and_clean_documents_arrive_whole(spark, workspa
     assert result == {n: (text, len(text), True) for n, text in (clean | {301: fresh}).items()}
 
 
+def test_the_line_stage_deletes_a_short_footer_and_a_document_that_has_nothing_else(spark, small_data):
+    texts = ["First page\nBack to top", "Second page\nBack to top\nThe end", "Back to top"]
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, documents(spark, texts), small_data)
+    assert by_id(cleaned, "text", "n_chars") == {0: (texts[0], 22), 1: ("Second page\nThe end", 19)}
+
+
 def test_a_command_writes_its_result_and_never_replaces_a_folder(spark, workspace, small_data):
     output = workspace.path("out")
     options = commands.build_parser().parse_args(["shuffled-shards", "--tables", small_data, "--output", output])

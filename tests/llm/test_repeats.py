@@ -63,7 +63,7 @@ def removed_by_brute_force(texts, min_bytes):
         for start in range(len(lines)):
             for end in range(start + 1, len(lines) + 1):
                 run = "\n".join(lines[start:end])
-                if run in seen and len(run.encode()) + 1 >= min_bytes:
+                if run in seen and (any(map(str.isalnum, run)) or len(run.encode()) + 1 >= min_bytes):
                     removed[doc_id].update(range(start, end))
                 seen.add(run)
     return removed
@@ -86,6 +86,21 @@ def test_deleted_lines_equal_brute_force_on_a_tiny_alphabet(spark, fragmented, m
     assert_lines_as_by_brute_force(spark, dict(enumerate([*texts, "x\n" * 70, texts[0]])), min_bytes)
 
 
+@pytest.mark.parametrize("rare", ["§" * 6, "é"], ids=["no content", "some content"])
+def test_deleted_lines_equal_brute_force_on_long_runs_of_punctuation(spark, fragmented, rare):
+    rng = random.Random(25)
+    texts = ["\n".join(rng.choices(["", "-", "**", rare], [1, 9, 2, 1], k=rng.randrange(60))) for _ in range(40)]
+    assert_lines_as_by_brute_force(spark, dict(enumerate([*texts, "=\n" * 70, texts[0]])), 25)
+
+
+def test_a_short_repeated_line_goes_from_between_unique_lines_but_layout_stays(spark):
+    repeated = ["All rights reserved.", "Top", "目次", "404", "", " \t", "---", "}"]
+    pages = [(prose(n, 8), repeated[n % 8], prose(100 + n, 8)) for n in range(24)]
+    found = by_id(remove_repeated_lines(documents(spark, ["\n".join(page) for page in pages])), "text")
+    kept = [page[::2] if n >= 8 and n % 8 < 4 else page for n, page in enumerate(pages)]
+    assert found == {n: "\n".join(page) for n, page in enumerate(kept)}
+
+
 def test_deleted_lines_equal_brute_force_on_stored_documents(spark, small_data):
     assert_lines_as_by_brute_force(spark, stored_texts(spark, small_data), line_runs.MIN_RUN_BYTES)
 
