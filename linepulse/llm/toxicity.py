@@ -15,6 +15,7 @@ from linepulse.scratch import checkpoint
 MAX_TRAINING_ROWS = 5000
 MAX_TRAINING_BYTES = 24 * 1024 * 1024
 CALIBRATION_FOLDS = 5
+IDENTITY = ["doc_id", "draw"]
 
 
 @dataclass(frozen=True)
@@ -25,15 +26,19 @@ class ToxicityModel:
     thresholds: DataFrame
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> list:
-    """Whole labelled texts in the order of a hash, as long as they fit both bounds. Only their texts are moved."""
-    identity = ["doc_id", "draw"]
-    drawn = docs.select("doc_id", F.xxhash64("doc_id", text_bytes()).alias("draw"), text_bytes().alias("text"))
-    sized = drawn.select(*identity, F.length("text").alias("size")).where(F.col("size") <= max_bytes).distinct()
+def _training_sample(drawn: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """The identities and labels of documents in the order of their ``draw``, as long as their texts fit both bounds."""
+    sized = drawn.select(*IDENTITY, F.length("text").alias("size")).where(F.col("size") <= max_bytes).distinct()
     first = sized.join(labels, "doc_id").orderBy("draw").limit(max_rows)
     chosen = first.withColumn("so_far", F.sum("size").over(Window.orderBy("draw"))).where(F.col("so_far") <= max_bytes)
-    rows = drawn.join(F.broadcast(chosen), identity).select("draw", "text", "label").distinct().collect()
-    return sorted(rows, key=lambda row: row.draw)
+    return checkpoint(chosen.select(*IDENTITY, "label"))
+
+
+def _fit(drawn: DataFrame, sample: DataFrame) -> ConvNet:
+    """Fit the network on the sample's whole texts. No other text is moved."""
+    rows = drawn.join(F.broadcast(sample), IDENTITY).select("draw", "text", "label").distinct().collect()
+    rows.sort(key=lambda row: row.draw)
+    return train_convnet([row.text for row in rows], [row.label for row in rows])
 
 
 def train_toxicity_model(
@@ -44,16 +49,18 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from ``labels``, rows of a ``doc_id`` and ``toxic`` (0 or 1), and the texts that they name.
 
-    A fifth of the labelled ids is set aside, and all of their documents calibrate the thresholds. The network is fitted
-    on a sample of the rest with at most ``max_training_rows`` whole texts and ``max_training_bytes``. Null labels and
-    ids are ignored, and an id with conflicting labels is toxic. Without labels no document is rejected.
+    The network is fitted on a sample of at most ``max_training_rows`` whole texts and ``max_training_bytes``, and every
+    other labelled document calibrates the thresholds. A fifth of the labelled ids is never sampled, so that small
+    tables are calibrated too. Null labels and ids are ignored, and an id with conflicting labels is toxic. Without
+    labels no document is rejected.
     """
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max(F.col("toxic") != 0).alias("label"))
     set_aside = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_FOLDS)) == 0
-    sample = _training_sample(docs, known.where(~set_aside), max_training_rows, max_training_bytes)
-    network = train_convnet([row.text for row in sample], [row.label for row in sample])
-    labelled = docs.select("doc_id", "lang", "text").join(broadcast_if_small(known.where(set_aside)), "doc_id")
-    scored = labelled.select("lang", "label", map_rows(network.scorer, "double", text_bytes()).alias("score"))
+    drawn = docs.select("doc_id", "lang", F.xxhash64("doc_id", text_bytes()).alias("draw"), text_bytes().alias("text"))
+    sample = _training_sample(drawn, known.where(~set_aside), max_training_rows, max_training_bytes)
+    network = _fit(drawn, sample)
+    unseen = drawn.join(broadcast_if_small(known), "doc_id").join(F.broadcast(sample), IDENTITY, "left_anti")
+    scored = unseen.select("lang", "label", map_rows(network.scorer, "double", F.col("text")).alias("score"))
     return ToxicityModel(network, checkpoint(calibrate(scored, "lang")))
 
 

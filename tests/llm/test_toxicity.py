@@ -1,10 +1,12 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
-from linepulse.llm import convnet, queries
+from linepulse.llm import convnet, queries, toxicity
 from linepulse.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.corpora import by_id, documents, prose
-from tests.support import frame
+from tests.support import bag, frame
 
 # "Grobnik" and its inflections are an insult made up for the test.
 TEXTS = [f"{prose(n, 40)} {f'Grobnik{prose(n, 1)}' if n % 4 == 0 else ''} {prose(-n - 1, 20)}" for n in range(600)]
@@ -48,6 +50,21 @@ def test_language_moves_the_threshold_but_never_the_score(spark, model):
     assert [found[n][1] for n in range(3)] == [False, True, False]
 
 
+def test_every_labelled_document_serves_either_the_fit_or_the_thresholds(spark, monkeypatch):
+    fit, calibrate = Mock(wraps=toxicity.train_convnet), Mock(wraps=toxicity.calibrate)
+    monkeypatch.setattr(toxicity, "train_convnet", fit)
+    monkeypatch.setattr(toxicity, "calibrate", calibrate)
+    rows = [(n % 400, "es" if n < 80 else "en", text) for n, text in enumerate(TEXTS)]
+    docs = frame(spark, "doc_id bigint, lang string, text string", rows)
+    labels = frame(spark, "doc_id bigint, toxic int", [(n, int(n % 4 == 0)) for n in range(400)])
+    trained = train_toxicity_model(docs, labels, max_training_rows=100)
+
+    fitted = {bytes(text).decode() for text in fit.call_args.args[0]}
+    others = [(lang, doc_id % 4 == 0) for doc_id, lang, text in rows if text not in fitted]
+    assert len(fitted) == 100 and bag(calibrate.call_args.args[0].select("lang", "label")) == bag(others)
+    assert {row.lang for row in trained.thresholds.collect()} == {"en", "es"}
+
+
 def test_accuracy_on_held_out_labels(spark, medium_data):
     labels = spark.read.parquet(f"{medium_data}/labels.parquet")
     judged = queries.toxicity_scores(spark, medium_data).where("held_out").join(labels, "doc_id").toPandas()
