@@ -1,10 +1,11 @@
 """Joins that measure a side before they broadcast it, and spread hot keys when it is too large."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, MapType, StringType, StructType
 
 from linepulse.operators.columns import labels_of
 from linepulse.operators.marks import within_key_range
@@ -13,6 +14,8 @@ from linepulse.scratch import checkpoint
 BROADCAST_BYTES = 32 * 1024 * 1024
 # A key outside the heaviest thousand holds at most a thousandth of the rows.
 HOT_KEYS = 1000
+# A Bloom filter has at most so many words of 64 bits, 32 MB with their numbers, and a key sets three bits of one word.
+FILTER_WORDS = 2**21
 
 
 def _bytes_of(value: Column, dtype: DataType) -> Column:
@@ -35,6 +38,32 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df
 
 
+def _filter_entry(keys: Sequence[Column]) -> tuple[Column, Column]:
+    """The number of a key's word in a Bloom filter, and the key's bits in that word."""
+    hashed = F.xxhash64(*keys)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(hashed, at)) for at in (46, 52, 58))
+    return F.pmod(hashed, F.lit(FILTER_WORDS)), reduce(lambda all_bits, bit: all_bits.bitwiseOR(bit), bits)
+
+
+def sift(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` whose key is in ``wanted`` and a few others, without moving any of them.
+
+    The keys travel as a Bloom filter of bounded size, however many they are. Ten million let one in seventy of the
+    other rows through, and a hundred million most of them.
+    """
+    word, bits = _filter_entry([F.col(key).try_cast(df.schema[key].dataType) for key in keys])
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = _filter_entry([F.col(key) for key in keys])
+    return df.join(F.broadcast(words), (word == words["_word"]) & (bits.bitwiseAND(words["_bits"]) == bits), "left_semi")
+
+
+def join_few(df: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that matches few rows of ``df``. The others are not shuffled, even if ``few`` is large."""
+    if fits_broadcast(few):
+        return df.join(F.broadcast(few), list(keys))
+    return sift(df, few, keys).join(few, list(keys))
+
+
 def lookup(df: DataFrame, side: DataFrame, key: str, weight: str, small: bool | None = None) -> DataFrame:
     """Add to each row of ``df`` the columns of the one ``side`` row with its key, or nulls.
 
@@ -47,7 +76,8 @@ def lookup(df: DataFrame, side: DataFrame, key: str, weight: str, small: bool |
 
     added = [name for name in side.columns if name not in (key, weight)]
     heaviest = side.orderBy(F.desc(weight), key).limit(HOT_KEYS)
-    digest = F.sha2(F.col(key).cast("string"), 256)
+    is_number = isinstance(side.schema[key].dataType, IntegralType)
+    digest = F.col(key) if is_number else F.sha2(F.col(key).cast("string"), 256)
     hot = heaviest.select(digest.alias("_digest"), F.struct(*added).alias("_hot"))
     cold = side.select(F.col(key).alias("_key"), F.lit(-1).alias("_spread"), F.struct(*added).alias("_cold"))
     tagged = df.withColumn("_digest", digest).join(F.broadcast(hot), "_digest", "left")

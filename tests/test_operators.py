@@ -183,3 +183,11 @@ def test_components_of_long_chains_stars_and_cycles(spark, monkeypatch, broadcas
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(cycle, cycle[1:] + cycle[:1])]
     found = components.connected_components(frame(spark, "a string, b string", edges), "a", "b")
     assert bag(found) == bag((node, min(part)) for part in (chain, star, cycle) for node in part if node != min(part))
+
+
+def test_few_keys_are_joined_without_shuffling_the_other_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 200)
+    rows, few = spark.range(100_000), spark.range(0, 100_000, 100).select(F.col("id").cast("int"), F.lit("x").alias("tag"))
+    assert 1000 < joins.sift(rows, few, ["id"]).count() < 3000
+    assert bag(joins.join_few(rows, few, ["id"])) == bag(few)
