@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linepulse.llm.batches import limit_batches
 from linepulse.llm.bpe import encode_documents
 from linepulse.llm.commands import main
 from linepulse.llm.decontamination import find_contamination
@@ -34,6 +35,7 @@ def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose toxicity reaches the threshold of their language."""
+    limit_batches(spark)
     model = train_toxicity_model(docs, training_labels(spark, sf_dir))
     return _keeping_columns(docs, lambda rows: score_toxicity(rows, model).where(~F.col("rejected")))
 
@@ -49,6 +51,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that is linked by a similarity of 0.8 on shingles of five words."""
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -60,6 +63,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and whether the ids decode to the text again (``round_trip``)."""
+    limit_batches(spark)
     encoded = encode_documents(docs, default_ranks_path(), round_trip=True)
     return encoded.withColumn("round_trip", F.col("decoded") == text_bytes()).drop("decoded")
 

@@ -1,9 +1,10 @@
 """Python functions of rows, fed through Arrow in slices so that a task's memory stays small."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -17,7 +18,7 @@ def limit_batches(spark: SparkSession) -> None:
     """Have the session send small Arrow batches from now on, unless it names a size of its own.
 
     A batch is held several times outside the heap, by the JVM and by Python, and texts fill Spark's default size.
-    A row larger than the limit still arrives whole.
+    A row larger than the limit still arrives whole. Jobs call this; operators leave the session alone.
     """
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
@@ -25,7 +26,6 @@ def limit_batches(spark: SparkSession) -> None:
 
 def map_rows(prepare: Callable[[], Callable], returns: str, *columns: Column) -> Column:
     """Apply the function that ``prepare`` makes, once per task, to the values of ``columns`` in every row."""
-    limit_batches(SparkSession.active())
     dtype = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(dtype)
 
@@ -40,3 +40,28 @@ def map_rows(prepare: Callable[[], Callable], returns: str, *columns: Column) ->
 
     arguments = F.struct(*(column.alias(f"argument{number}") for number, column in enumerate(columns)))
     return F.arrow_udf(apply, dtype)(arguments)
+
+
+def in_cells(rows: DataFrame, cell: Sequence[str], *order: str) -> DataFrame:
+    """Bring each cell's rows together. Cells cost more than their size tells, so Spark must not merge partitions."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *cell).sortWithinPartitions(*cell, *order)
+
+
+def _cell_starts(rows: pa.Table, cell: Sequence[str]) -> np.ndarray:
+    keys = np.stack([rows[name].to_numpy() for name in cell])
+    return np.flatnonzero(np.concatenate(([True], (keys[:, 1:] != keys[:, :-1]).any(axis=0))))
+
+
+def whole_cells(batches: Iterator[pa.RecordBatch], cell: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Cut a partition of ``in_cells`` between cells, whose keys are integers. Yields rows and the cells' bounds."""
+    waiting = []
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([*waiting, batch])
+        starts = _cell_starts(rows, cell)
+        if len(starts) > 1:
+            yield rows.slice(0, starts[-1]), starts
+        waiting = rows.slice(starts[-1]).to_batches()
+    if waiting:
+        rows = pa.Table.from_batches(waiting)
+        yield rows, np.array([0, len(rows)])

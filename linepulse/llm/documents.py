@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.operators.joins import broadcast_if_small
+from linepulse.operators.joins import join_few
 
 KEY = ("document", "version")
 NO_ID = 2**63 - 1
@@ -59,5 +59,5 @@ def attach(docs: DataFrame, found: DataFrame, how: str = "left", once: bool = Fa
 
 
 def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add the ``text`` to rows that name a document by its ``KEY``. If they measure small, no other text moves."""
-    return docs.select(*key_columns(), text_or_empty().alias("text")).join(broadcast_if_small(wanted), list(KEY))
+    """Add the ``text`` to rows that name a document by its ``KEY``. Hardly any other text is shuffled."""
+    return join_few(docs.select(*key_columns(), text_or_empty().alias("text")), wanted, KEY)

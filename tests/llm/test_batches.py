@@ -1,9 +1,14 @@
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from linepulse.llm.batches import BATCH_BYTES, BATCH_SETTING, limit_batches, map_rows
+from linepulse.llm.batches import BATCH_BYTES, BATCH_SETTING, limit_batches, map_rows, whole_cells
 
 
 def test_batches_stay_small_and_a_larger_row_arrives_whole(spark):
+    spark = spark.newSession()
+    limit_batches(spark)
     size = F.when(F.col("id") == 50, 3 * BATCH_BYTES).otherwise(BATCH_BYTES // 8).cast("int")
     rows = spark.range(100, numPartitions=1).select("id", F.repeat(F.lit("x"), size).alias("text"))
     assert rows.select(map_rows(lambda: len, "int", F.col("text")).alias("n")).collect() == rows.select(size).collect()
@@ -19,3 +24,16 @@ def test_a_batch_size_that_the_session_names_is_kept(spark):
     session.conf.set(BATCH_SETTING, "16m")
     limit_batches(session)
     assert session.conf.get(BATCH_SETTING) == "16m"
+
+
+def test_building_a_column_leaves_the_session_alone(spark):
+    spark.conf.unset(BATCH_SETTING)
+    map_rows(lambda: len, "int", F.col("text"))
+    assert spark.conf.get(BATCH_SETTING, None) is None
+
+
+def test_cells_arrive_whole_however_the_batches_cut_them():
+    batches = [pa.record_batch({"cell": pa.array(part, pa.int64())}) for part in ([1, 1], [], [1, 2, 3], [3], [4])]
+    found = whole_cells(iter(batches), ["cell"])
+    cells = [rows["cell"][start:end].to_pylist() for rows, bounds in found for start, end in pairwise(bounds)]
+    assert cells == [[1, 1, 1], [2], [3, 3], [4]]
