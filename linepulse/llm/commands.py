@@ -21,6 +21,9 @@ JOBS = (
     queries.byte_pair_round_trip,
     queries.embedding_neighbours,
     queries.shuffled_shards,
+    queries.fingerprint_components,
+    queries.tokenizer_alignment,
+    queries.infilling_examples,
 )
 
 

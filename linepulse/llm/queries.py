@@ -7,20 +7,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.llm import credentials, pii
+from linepulse.llm.alignment import align_documents
+from linepulse.llm.batches import limit_batches
 from linepulse.llm.bpe import encode_documents
 from linepulse.llm.chunks import remove_repeated_passages
 from linepulse.llm.decontamination import find_contamination
 from linepulse.llm.documents import text_bytes
+from linepulse.llm.frames import frame_digests
+from linepulse.llm.infilling import fill_in_middle, frame_documents, restore
 from linepulse.llm.line_runs import remove_repeated_lines
 from linepulse.llm.minhash import Similarity
 from linepulse.llm.near_duplicates import find_near_duplicates
 from linepulse.llm.neighbours import build_index, nearest_neighbours
 from linepulse.llm.pii_examples import made_up_examples
 from linepulse.llm.sharding import assign_shards
+from linepulse.llm.simhash import find_similar_fingerprints
 from linepulse.llm.toxicity import score_toxicity, train_toxicity_model
+from linepulse.llm.vocabularies import Vocabulary, read_byte_level, read_pieces
 from linepulse.sources.inputs import read_dataset
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
 SHARDS = 16
 NEIGHBOURS = 20
 QUERY_EVERY = 20
@@ -31,6 +39,12 @@ def default_ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
 
+def default_vocabularies() -> tuple[Vocabulary, Vocabulary]:
+    """The byte-level and the SentencePiece tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return read_byte_level(os.path.join(folder, BYTE_LEVEL_FILE)), read_pieces(os.path.join(folder, PIECES_FILE))
+
+
 def held_out() -> Column:
     """Whether a row belongs to the fifth of the ids whose labels are kept for evaluation."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -65,6 +79,7 @@ def _span_summary(spans: Column, kinds: Sequence[str]) -> list[Column]:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that came earlier in the corpus."""
+    limit_batches(spark)
     cleaned = remove_repeated_passages(_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_chunks", "removed_bytes", "removed", "text")
 
@@ -77,6 +92,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the bytes that they decode to."""
+    limit_batches(spark)
     encoded = encode_documents(_documents(spark, data_dir), default_ranks_path(), packed=True, round_trip=True)
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return encoded.select("doc_id", "n_tokens", *digests)
@@ -97,6 +113,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's score, the prediction at 0.5, and the decision at its language's threshold."""
+    limit_batches(spark)
     docs = _documents(spark, data_dir)
     scored = score_toxicity(docs, train_toxicity_model(docs, training_labels(spark, data_dir)))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
@@ -105,6 +122,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's component under a similarity of 0.8 on pairs of words."""
+    limit_batches(spark)
     found = find_near_duplicates(_documents(spark, data_dir), Similarity(words=2))
     return found.select("doc_id", "n_shingles", "component_id", "kept")
 
@@ -124,6 +142,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest neighbours among all embeddings of those whose id is divisible by twenty."""
+    limit_batches(spark)
     vectors = read_dataset(spark, data_dir, "embeddings")
     return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
 
@@ -135,3 +154,32 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = assign_shards(_documents(spark, data_dir).select("doc_id", size, checksum), SHARDS)
     no_growth = F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", no_growth)
+
+
+def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash in hex, and its component under a distance of three bits."""
+    limit_batches(spark)
+    found = find_similar_fingerprints(_documents(spark, data_dir))
+    in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return found.select("doc_id", in_hex, "component_id", "kept")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its pairs of tokens are."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    limit_batches(spark)
+    aligned = align_documents(_documents(spark, data_dir), *default_vocabularies(), keep=digest).documents
+    measures = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return aligned.select("doc_id", *measures, F.col("groups").alias("groups_sha256"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fill-in-the-middle form and cuts, with digests of the example and of the text restored from it."""
+    limit_batches(spark)
+    examples = fill_in_middle(frame_documents(_documents(spark, data_dir)))
+    digested = examples.withColumn("digests", frame_digests(F.col("output"), restore(F.col("output"), F.col("form"))))
+    digests = F.col("digests")[0].alias("output_sha256"), F.col("digests")[1].alias("restored_sha256")
+    return digested.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)

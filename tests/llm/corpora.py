@@ -27,3 +27,18 @@ def by_id(df, *names):
 
 def stored_texts(spark, data_dir, table="documents"):
     return {row[0]: row[1] for row in spark.read.parquet(f"{data_dir}/{table}.parquet").collect()}
+
+
+def smallest_reachable(nodes, links):
+    """Each node's smallest companion along any chain of links."""
+    above = {node: node for node in nodes}
+
+    def root(node):
+        while above[node] != node:
+            node = above[node]
+        return node
+
+    for pair in links:
+        low, high = sorted(map(root, pair))
+        above[high] = low
+    return {node: root(node) for node in above}
