@@ -1,163 +1,151 @@
 """A small convolutional text classifier (Kim, EMNLP 2014) over hashed words, in NumPy.
 
-A word's vector is the sum of the embeddings of its hash and of the hashes of its prefixes, so that inflected forms
-share what is learnt. Only buckets that the training rows associate with a label get an embedding, which starts from
-their log odds (Li et al., EMNLP 2017); this is what lets a few hundred labels suffice.
+Every word is hashed into one fixed table of trainable embeddings. Its vector is the sum of the embeddings of its hash
+and of the hashes of its prefixes, so that inflected forms share what is learnt. Filters of several widths slide over
+all words, and each one's largest response goes to a logistic output.
+
+The first dimension starts from each bucket's log odds (Li et al., EMNLP 2017), which lets a few hundred labels suffice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-BUCKET_BITS = 22
+BUCKET_BITS = 19
 PREFIX_BYTES = (3, 4, 5, 6, 7, 8)
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 DIMENSIONS = 8
-MAX_EMBEDDINGS = 8192
-# The G-test statistic of one degree of freedom that chance exceeds once in a hundred times.
-MIN_EVIDENCE = 6.6
+SLICE_WORDS = 4096
+# The odds of a bucket are smoothed as if so many more texts held it, labelled in the usual proportion.
+SMOOTHING_TEXTS = 10
+LEARNING_RATE = 0.015
 
 _PAD = max(WIDTHS) - 1
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256))
 _MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 _SIZES = np.array([*PREFIX_BYTES, 8])
 _MIXERS = np.random.default_rng(0).integers(0, 2**64, len(_SIZES) + 1, np.uint64) | np.uint64(1)
+# Which words of the widest window each filter sees.
+_SEEN = np.repeat(np.arange(_PAD + 1), DIMENSIONS) < np.repeat(WIDTHS, FILTERS)[:, None]
 
 
-def word_buckets(text: bytes) -> np.ndarray:
-    """A column per lower-cased word with the buckets of its prefixes and, from both its ends, of the word itself."""
-    data = b"\0" * 8 + text.decode(errors="replace").lower().encode().translate(_WORD_BYTES) + b"\0" * 8
-    inside = np.frombuffer(data, np.uint8) > 0
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
-    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    keys = (eight_bytes[starts] & _MASKS[np.minimum(ends - starts, 8)]) & _MASKS[_SIZES, None]
-    keys[-1] += eight_bytes[ends - 8] * (ends - starts > 8) * _MIXERS[-1]
-    return ((keys ^ keys >> 31) * _MIXERS[:-1, None] >> 64 - BUCKET_BITS).astype(np.int32)
-
-
-def _embedding_rows(table: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-    """A padded row per word of its embeddings' numbers, 0 for none.
+def word_buckets(text: bytes) -> Iterator[np.ndarray]:
+    """A column per lower-cased word with the buckets of its prefixes and, from both its ends, of the word itself.
 
-    Long stretches without any embedding are shortened to the widest filter, which changes no maximum.
+    Blank words pad the text, and it comes in slices that overlap, so that every window lies whole in one of them.
     """
-    rows = table.take(buckets)
-    known = np.flatnonzero(rows.any(axis=0))
-    places = np.cumsum(np.minimum(np.diff(known, prepend=-_PAD - 2), _PAD + 1))
-    shortened = np.zeros(((places[-1] if len(places) else 0) + _PAD + 1, len(rows)), rows.dtype)
-    shortened[places] = rows[:, known].T
-    return shortened
-
-
-def _lookup_table(buckets: np.ndarray) -> np.ndarray:
-    table = np.zeros(1 << BUCKET_BITS, np.uint16)
-    table[buckets] = np.arange(1, len(buckets) + 1)
-    return table
-
-
-def _forward(weights: dict[str, np.ndarray], rows: np.ndarray, starts: np.ndarray):
-    """For texts laid end to end: the windows of word vectors, the filters' responses, their maxima and the scores."""
-    vectors = np.zeros((len(rows) + _PAD, DIMENSIONS))
-    for numbers in rows.T:
-        vectors[: len(rows)] += weights["embeddings"].take(numbers, axis=0)
-    windows = np.concatenate([vectors[shift : shift + len(rows)] for shift in range(_PAD + 1)], axis=1)
-    responses = np.maximum(windows @ weights["filters"] + weights["biases"], 0)
-    pooled = np.maximum.reduceat(responses, starts)
-    return windows, responses, pooled, 0.5 + 0.5 * np.tanh((pooled @ weights["output"] + weights["prior"]) / 2)
-
-
-def _filter_mask() -> np.ndarray:
-    """Which words of the widest window each filter sees."""
-    return np.repeat(np.arange(_PAD + 1), DIMENSIONS)[:, None] < np.repeat(WIDTHS, FILTERS)
-
-
-def loss_gradients(weights: dict[str, np.ndarray], texts: Sequence[np.ndarray], labels: np.ndarray) -> dict:
-    """The gradients of the mean log loss of a batch."""
-    rows, lengths = np.concatenate(texts), np.array([len(text) for text in texts])
-    starts, owner = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(texts)), lengths)
-    windows, responses, pooled, scores = _forward(weights, rows, starts)
+    data = b"\0" * 8 + text.decode(errors="replace").lower().encode().translate(_WORD_BYTES) + b"\0" * 8
+    inside, padding = np.frombuffer(data, np.uint8) > 0, [8] * 2 * _PAD
+    edges = np.concatenate((padding, np.flatnonzero(inside[1:] != inside[:-1]) + 1, padding)).reshape(-1, 2)
+    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    for first in range(0, len(edges) - _PAD, SLICE_WORDS):
+        starts, ends = edges[first : first + SLICE_WORDS + _PAD].T
+        keys = (eight_bytes[starts] & _MASKS[np.minimum(ends - starts, 8)]) & _MASKS[_SIZES, None]
+        keys[-1] += eight_bytes[ends - 8] * (ends - starts > 8) * _MIXERS[-1]
+        yield ((keys ^ keys >> 31) * _MIXERS[:-1, None] >> 64 - BUCKET_BITS).view(np.int64)
+
+
+def _pool(weights: dict[str, np.ndarray], text: bytes) -> tuple[np.ndarray, ...]:
+    """Per filter its largest response anywhere in the text, and the vectors and buckets of the window that gave it."""
+    filters, strongest = np.arange(len(_SEEN)), None
+    for buckets in word_buckets(text):
+        vectors = weights["embeddings"].take(buckets, axis=0).sum(axis=0)
+        windows = np.concatenate([vectors[shift : len(vectors) - _PAD + shift] for shift in range(_PAD + 1)], axis=1)
+        responses = weights["filters"] @ windows.T
+        at = responses.argmax(axis=1)
+        found = responses[filters, at], windows[at], buckets.T[at[:, None] + np.arange(_PAD + 1)]
+        if strongest:
+            earlier = strongest[0] >= found[0]
+            for new, old in zip(found, strongest):
+                new[earlier] = old[earlier]
+        strongest = found
+    return strongest
+
+
+def _classify(weights: dict[str, np.ndarray], responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    features = np.maximum(responses + weights["biases"], 0)
+    return features, 0.5 + 0.5 * np.tanh((features @ weights["output"] + weights["prior"]) / 2)
+
+
+def loss_gradients(
+    weights: dict[str, np.ndarray], texts: Sequence[bytes], labels: np.ndarray
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The buckets that a batch's mean log loss depends on, and its gradients; of the embeddings for those only."""
+    responses, windows, buckets = map(np.stack, zip(*(_pool(weights, text) for text in texts)))
+    features, scores = _classify(weights, responses)
     error = (scores - labels) / len(texts)
-    winners = (responses == pooled[owner]) & (responses > 0)
-    ties = np.maximum(np.add.reduceat(winners, starts, dtype=float), 1)
-    to_responses = winners * (np.outer(error, weights["output"]) / ties)[owner]
-    to_windows = np.split(to_responses @ weights["filters"].T, _PAD + 1, axis=1)
-    to_vectors = sum(np.roll(part, shift, axis=0) for shift, part in enumerate(to_windows))
-    to_embeddings = np.zeros_like(weights["embeddings"])
-    word, slot = np.nonzero(rows)
-    np.add.at(to_embeddings, rows[word, slot], to_vectors[word])
-    return {
-        "embeddings": to_embeddings,
-        "filters": windows.T @ to_responses * _filter_mask(),
+    to_responses = np.outer(error, weights["output"]) * (features > 0)
+    to_words = (to_responses[..., None] * weights["filters"]).reshape(-1, DIMENSIONS)
+    touched, numbers = np.unique(buckets, return_inverse=True)
+    to_embeddings = [np.bincount(numbers.ravel(), values.repeat(len(_SIZES))) for values in to_words.T]
+    return touched, {
+        "embeddings": np.stack(to_embeddings, axis=1),
+        "filters": (to_responses[..., None] * windows).sum(axis=0) * _SEEN,
         "biases": to_responses.sum(axis=0),
-        "output": pooled.T @ error,
+        "output": features.T @ error,
         "prior": error.sum(keepdims=True),
     }
 
 
 @dataclass(frozen=True)
 class ConvNet:
-    """The buckets that have an embedding, and the network's weights."""
+    """The table of embeddings, the filters with their biases, and the output layer."""
 
-    buckets: np.ndarray
     weights: dict[str, np.ndarray]
 
-    def scorer(self):
-        """A function from a text in UTF-8 to the probability of label 1."""
-        table, start = _lookup_table(self.buckets), np.zeros(1, int)
-        return lambda text: float(_forward(self.weights, _embedding_rows(table, word_buckets(text)), start)[-1][0])
+    def score(self, text: bytes) -> float:
+        """The probability of label 1 for a text in UTF-8."""
+        return _classify(self.weights, _pool(self.weights, text)[0])[1].item()
 
 
-def _telling_buckets(texts: Sequence[bytes], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that are significantly commoner in texts of label 1, and their smoothed log odds ratios."""
-    holding = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+def _log_odds(texts: Sequence[bytes], labels: np.ndarray) -> np.ndarray:
+    """Per bucket, the smoothed log ratio of how often texts of label 1 and of label 0 hold it."""
+    holding = np.zeros((2, 1 << BUCKET_BITS), np.float32)
     for text, label in zip(texts, labels, strict=True):
-        holding[label, word_buckets(text).ravel()] += 1
-    seen = np.flatnonzero(holding[1] > 1)
-    totals = np.bincount(labels, minlength=2)[:, None]
-    shares = (totals + 1) / (totals.sum() + 2)
-    observed = np.stack([holding[:, seen], totals - holding[:, seen]])
-    expected = observed.sum(axis=1, keepdims=True) * shares
-    evidence = 2 * (observed * np.log((observed + 1e-9) / (expected + 1e-9))).sum(axis=(0, 1))
-    rates = holding[:, seen] / shares + 20
-    odds = np.log(rates[1] / rates[0])
-    chosen = np.argsort(-evidence * (odds > 0), kind="stable")[:MAX_EMBEDDINGS]
-    chosen = chosen[(evidence[chosen] >= MIN_EVIDENCE) & (odds[chosen] > 0)]
-    return seen[chosen], odds[chosen]
+        holding[label, np.concatenate(list(word_buckets(text)), axis=None, dtype=np.int32)] += 1
+    shares = (np.bincount(labels, minlength=2)[:, None] + 1) / (len(labels) + 2)
+    rates = holding / shares + SMOOTHING_TEXTS
+    return np.log(rates[1] / rates[0])
 
 
 def initial_weights(odds: np.ndarray, share: float, rng: np.random.Generator) -> dict[str, np.ndarray]:
-    """Small random weights, but for a first dimension that holds the log odds and that every filter starts out on."""
-    embeddings = rng.normal(0, 0.01, (len(odds) + 1, DIMENSIONS))
-    embeddings[0], embeddings[1:, 0] = 0, odds**2 / len(_SIZES)
-    filters = rng.normal(0, 0.1, _filter_mask().shape)
-    filters[0] += 0.5
+    """Small random weights, but for a first dimension that grows with the odds and that every filter starts out on."""
+    embeddings = rng.standard_normal((len(odds), DIMENSIONS), np.float32) * 0.005
+    embeddings[:, 0] += np.maximum(odds, 0) ** 2 / len(_SIZES)
+    filters = rng.normal(0, 0.1, _SEEN.shape).astype(np.float32)
+    filters[:, 0] += 0.5
     return {
         "embeddings": embeddings,
-        "filters": filters * _filter_mask(),
-        "biases": -rng.uniform(0, 0.5, filters.shape[1]),
-        "output": np.full(filters.shape[1], 0.2),
+        "filters": filters * _SEEN,
+        "biases": rng.uniform(-0.5, 0.2, len(filters)),
+        "output": np.full(len(filters), 0.2),
         "prior": np.array([np.log(share / (1 - share))]),
     }
 
 
 def train_convnet(
-    texts: Sequence[bytes], labels: Sequence[int], steps: int = 600, batch_rows: int = 48, seed: int = 0
+    texts: Sequence[bytes], labels: Sequence[int], steps: int = 400, batch_rows: int = 48, seed: int = 0
 ) -> ConvNet:
-    """Minimise the log loss with Adam. Without rows of both labels every text gets the smoothed share of label 1."""
+    """Minimise the log loss, by Adagrad for the embeddings that a batch touches and by Adam for the other weights.
+
+    Without rows of both labels every text gets the smoothed share of label 1.
+    """
     rng, targets = np.random.default_rng(seed), np.array(labels, int)
-    buckets, odds = _telling_buckets(texts, targets)
-    weights = initial_weights(odds, (targets.sum() + 0.5) / (len(targets) + 2), rng)
-    table = _lookup_table(buckets)
-    inputs = [_embedding_rows(table, word_buckets(text)) for text in texts]
-    moments = {name: (0.0, 0.0) for name in weights}
-    for step in range(1, steps + 1 if len(buckets) else 0):
-        batch, rate = rng.integers(len(inputs), size=batch_rows), 0.03 * (1 - step / steps)
-        for name, gradient in loss_gradients(weights, [inputs[at] for at in batch], targets[batch]).items():
+    weights = initial_weights(_log_odds(texts, targets), (targets.sum() + 0.5) / (len(targets) + 2), rng)
+    if len(set(targets)) < 2:
+        return ConvNet(weights | {"output": np.zeros(len(_SEEN))})
+    moments, squares = dict.fromkeys(weights, (0.0, 0.0)), np.zeros(1 << BUCKET_BITS)
+    for step in range(1, steps + 1):
+        batch, rate = rng.permutation(len(texts))[:batch_rows], LEARNING_RATE * (1 - step / steps)
+        touched, gradients = loss_gradients(weights, [texts[at] for at in batch], targets[batch])
+        gradient = gradients.pop("embeddings")
+        squares[touched] += (gradient**2).mean(axis=1)
+        # A large floor keeps rare buckets from moving as fast as common ones.
+        weights["embeddings"][touched] -= rate * gradient / (np.sqrt(squares[touched, None]) + 0.02)
+        for name, gradient in gradients.items():
             mean, square = moments[name]
             moments[name] = mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-            # A large floor keeps rare buckets from moving as fast as common ones.
-            floor = 0.02 if name == "embeddings" else 1e-6
-            weights[name] -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + floor)
-    return ConvNet(buckets, weights)
+            weights[name] -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+    return ConvNet(weights)

@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepulse.llm.batches import map_rows
 from linepulse.llm.convnet import ConvNet, train_convnet
 from linepulse.llm.documents import text_bytes, unused_name
 from linepulse.llm.thresholds import DEFAULT_THRESHOLD, calibrate
-from linepulse.operators.joins import broadcast_if_small
+from linepulse.operators.joins import broadcast_if_small, sift
 from linepulse.scratch import checkpoint
 
 MAX_TRAINING_ROWS = 5000
@@ -26,6 +26,14 @@ class ToxicityModel:
     thresholds: DataFrame
 
 
+def _language(docs: DataFrame) -> Column:
+    return F.col("lang") if "lang" in map(str.lower, docs.columns) else F.lit(None).cast("string")
+
+
+def _score(network: ConvNet) -> Column:
+    return map_rows(lambda: network.score, "double", text_bytes())
+
+
 def _training_sample(drawn: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """The identities and labels of documents in the order of their ``draw``, as long as their texts fit both bounds."""
     sized = drawn.select(*IDENTITY, F.length("text").alias("size")).where(F.col("size") <= max_bytes).distinct()
@@ -56,11 +64,13 @@ def train_toxicity_model(
     """
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max(F.col("toxic") != 0).alias("label"))
     set_aside = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_FOLDS)) == 0
-    drawn = docs.select("doc_id", "lang", F.xxhash64("doc_id", text_bytes()).alias("draw"), text_bytes().alias("text"))
+    draw = F.xxhash64("doc_id", text_bytes()).alias("draw")
+    drawn = docs.select("doc_id", _language(docs).alias("lang"), draw, text_bytes().alias("text"))
     sample = _training_sample(drawn, known.where(~set_aside), max_training_rows, max_training_bytes)
     network = _fit(drawn, sample)
-    unseen = drawn.join(broadcast_if_small(known), "doc_id").join(F.broadcast(sample), IDENTITY, "left_anti")
-    scored = unseen.select("lang", "label", map_rows(network.scorer, "double", F.col("text")).alias("score"))
+    # Texts are scored where they lie, and only their scores travel to the labels.
+    unseen = sift(drawn, labels, ["doc_id"]).join(F.broadcast(sample), IDENTITY, "left_anti")
+    scored = unseen.select("doc_id", "lang", _score(network).alias("score")).join(known, "doc_id")
     return ToxicityModel(network, checkpoint(calibrate(scored, "lang")))
 
 
@@ -68,12 +78,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the ``score`` from 0 to 1, the ``threshold`` of the row's ``lang`` and whether the row is ``rejected``.
 
     The score depends on the whole text alone, however long; null counts as empty and gets the score of a text without
-    known words. A null or uncalibrated language has the threshold 0.5, and a score equal to it is rejected. Every row
+    words. A missing, null or uncalibrated language has the threshold 0.5, and a score equal to it is rejected. Every row
     is scored on its own, whatever its id; clashing columns are replaced and no rows give no rows.
     """
     language = unused_name("lang")
     thresholds = broadcast_if_small(model.thresholds.withColumnRenamed("lang", language))
-    scored = docs.drop("threshold").withColumn("score", map_rows(model.network.scorer, "double", text_bytes()))
-    joined = scored.join(thresholds, F.col("lang") == F.col(language), "left").drop(language)
+    scored = docs.drop("threshold").withColumn("score", _score(model.network))
+    joined = scored.join(thresholds, _language(docs) == F.col(language), "left").drop(language)
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return joined.withColumns({"threshold": threshold, "rejected": F.col("score") >= threshold})

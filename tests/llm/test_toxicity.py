@@ -1,3 +1,5 @@
+import random
+import string
 from unittest.mock import Mock
 
 import numpy as np
@@ -18,22 +20,72 @@ def model(spark):
     return train_toxicity_model(documents(spark, TEXTS), labels, max_training_rows=300)
 
 
+def random_weights(rng):
+    weights = convnet.initial_weights(np.zeros(1 << convnet.BUCKET_BITS), 0.3, rng)
+    return {name: values.astype(float) * (40 if name == "embeddings" else 1) for name, values in weights.items()}
+
+
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
-    weights = convnet.initial_weights(rng.uniform(1, 2, 9), 0.3, rng)
-    texts = [np.pad(rng.integers(1, 10, (size, 6)), ((2, 2), (0, 0))) for size in (3, 7, 5)]
-    labels, starts = np.array([1, 0, 0]), np.array([0, 7, 18])
+    weights, labels = random_weights(rng), np.array([1, 0, 0])
+    texts = [prose(size, size).encode() for size in (1, 7, 5)]
 
     def loss(changed):
-        scores = convnet._forward(weights | changed, np.concatenate(texts), starts)[-1]
+        scores = np.array(list(map(convnet.ConvNet(weights | changed).score, texts)))
         return -np.log(np.where(labels, scores, 1 - scores)).mean()
 
-    for name, gradient in convnet.loss_gradients(weights, texts, labels).items():
+    touched, gradients = convnet.loss_gradients(weights, texts, labels)
+    whole_table = np.zeros_like(weights["embeddings"])
+    whole_table[touched] = gradients["embeddings"]
+    for name, gradient in (gradients | {"embeddings": whole_table}).items():
         step = rng.normal(size=gradient.shape) * (gradient != 0) * 1e-7
         slope = (loss({name: weights[name] + step}) - loss({name: weights[name] - step})) / 2
         assert slope == pytest.approx((gradient * step).sum(), rel=1e-3)
 
 
+@pytest.mark.parametrize("words", [0, 1, 2, 5, 6, 43])
+def test_sliced_scores_equal_a_plain_loop_over_all_windows(monkeypatch, words):
+    weights, text = random_weights(np.random.default_rng(words)), prose(words, words)
+
+    def vector(word):
+        return weights["embeddings"][next(convnet.word_buckets(word.encode()))[:, 2]].sum(axis=0)
+
+    vectors, margin = [vector(word) for word in ["", "", *text.split(), "", ""]], weights["prior"][0]
+    for number, width in enumerate(np.repeat(convnet.WIDTHS, convnet.FILTERS)):
+        kernel = weights["filters"][number, : width * convnet.DIMENSIONS]
+        strongest = max(kernel @ np.concatenate(vectors[at : at + width]) for at in range(words + 2))
+        margin += weights["output"][number] * max(strongest + weights["biases"][number], 0)
+    monkeypatch.setattr(convnet, "SLICE_WORDS", 4)
+    assert convnet.ConvNet(weights).score(text.encode()) == pytest.approx(1 / (1 + np.exp(-margin)))
+
+
+@pytest.mark.parametrize("clean, toxic", [("not grobnik", "grobnik"), ("up shut", "shut up")])
+def test_negation_and_word_order_are_learnt(clean, toxic):
+    texts = [f"{prose(n, 10)} {toxic if n % 2 else clean} {prose(5000 + n, 10)}".encode() for n in range(900)]
+    network = convnet.train_convnet(texts[:600], [n % 2 for n in range(600)])
+    assert np.mean([(network.score(texts[n]) >= 0.5) == n % 2 for n in range(600, 900)]) > 0.9
+
+
+def test_three_thousand_insults_are_learnt_from_one_use_each():
+    # Random letters stand in for the insults and for the harmless words.
+    rng = random.Random(0)
+    words = ["".join(rng.choices(string.ascii_lowercase, k=rng.randint(5, 9))) for _ in range(3500)]
+    insults, harmless = words[:3000], words[3000:]
+
+    def around(word):
+        return " ".join([*rng.choices(harmless, k=10), word, *rng.choices(harmless, k=10)]).encode()
+
+    network = convnet.train_convnet([*map(around, insults + harmless * 4)], [1] * 3000 + [0] * 2000)
+    assert np.mean([network.score(around(word)) >= 0.5 for word in insults]) > 0.95
+    assert np.mean([network.score(around(word)) >= 0.5 for word in harmless]) < 0.05
+
+
+def test_a_table_without_languages_gets_the_default_threshold(spark):
+    docs, labels = documents(spark, TEXTS[:40]).drop("lang"), frame(spark, "doc_id int, toxic int", [(1, 0), (2, 0)])
+    scored = score_toxicity(docs, train_toxicity_model(docs, labels))
+    assert bag(scored.select("threshold", "rejected")) == {(0.5, False): 40}
+
+
 def test_unseen_forms_are_rejected_wherever_they_stand_in_a_long_text(spark, model):
     long = prose(7777, 30_000)
     texts = [long, f"{long} GROBNIKOWSKI!", f"grobniks {long}", "", None]
