@@ -1,18 +1,17 @@
 """Delete later copies of repeated runs of lines, found with a suffix array over line ids.
 
-Suffixes are ranked by distributed prefix doubling (Manber and Myers, 1993) with discarding (Dementiev et al., 2008):
-the rank of 2h lines is that of the pair of ranks of h lines. A suffix leaves once its prefix is unique, or once it is
-sorted deeply enough that more lines could not change what is deleted. Suffixes that agree on their first n lines are an
-interval of the array whose longest common prefix is at least n; its first member in the corpus is the original.
+No repeat crosses a line that occurs only once, so documents are first cut into stretches of repeated lines, and equal
+stretches are merged. The distinct ones make up the suffix array, whose LCP intervals give the maximal repeated runs.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.llm.arrays import let
-from linepulse.llm.documents import KEY, attach, key_columns, text_or_empty, unused_name
+from linepulse.llm.documents import KEY, NO_ID, attach, key_columns, text_or_empty, unused_name, with_fields
+from linepulse.llm.lcp_intervals import earlier_copies
+from linepulse.llm.suffixes import SEQUENCE, suffix_array
+from linepulse.operators.joins import lookup
 from linepulse.scratch import checkpoint
 
 CONTENT = r"[\p{L}\p{N}]"
@@ -20,94 +19,78 @@ CONTENT = r"[\p{L}\p{N}]"
 MIN_RUN_BYTES = 100
 
 
-def _in_document() -> WindowSpec:
-    return Window.partitionBy(*KEY).orderBy("line")
+def _repeated_lines(docs: DataFrame) -> DataFrame:
+    """The place of every line that occurs more than once, and an ``id`` that it shares with lines of equal digest."""
+    digests = F.transform(F.split(text_or_empty(), "\n"), lambda line: F.array(F.xxhash64(line), F.xxhash64(F.lit(1), line)))
+    hashed = checkpoint(docs.select(*key_columns(), digests.alias("digests")))
+    lines = hashed.select(*KEY, F.posexplode("digests").alias("line", "digest"))
+    ids = lines.groupBy("digest").count().where(F.col("count") > 1).withColumn("id", F.monotonically_increasing_id())
+    return lookup(lines, checkpoint(ids), "digest", "count").where(F.col("id").isNotNull())
 
 
-def _lines(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """Every line's place, 128-bit digest and size with its line break.
+def _stretches(lines: DataFrame) -> DataFrame:
+    """Each document's maximal stretches of consecutive ``lines``, with their ``start`` and their ``ids``."""
+    listed = F.col("listed")
 
-    A line with content counts as ``min_bytes``, which makes every run that holds it long enough.
-    """
+    def between(breaks: Column) -> Column:
+        def stretch(first: Column, at: Column) -> Column:
+            members = F.slice(listed, first + 1, F.coalesce(F.get(breaks, at + 1), F.size(listed)) - first)
+            return F.struct(listed[first]["line"].alias("start"), members["id"].alias("ids"))
 
-    def describe(line: Column) -> Column:
-        digest = F.xxhash64(line).alias("first"), F.xxhash64(F.lit(1), line).alias("second")
-        size = F.when(line.rlike(CONTENT), min_bytes).otherwise(F.octet_length(line) + 1)
-        return F.struct(*digest, size.alias("size"))
+        return F.transform(breaks, stretch)
 
-    described = docs.select(*key_columns(), F.transform(F.split(text_or_empty(), "\n"), describe).alias("lines"))
-    distinct = checkpoint(described.dropDuplicates(list(KEY)))
-    return distinct.select(*KEY, F.posexplode("lines").alias("line", "content")).select(*KEY, "line", "content.*")
+    follows = F.transform(listed, lambda own, at: F.when(~F.get(listed, at - 1)["line"].eqNullSafe(own["line"] - 1), at))
+    per_document = lines.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("line", "id"))).alias("listed"))
+    return per_document.select(*KEY, F.inline_outer(let(F.array_compact(follows), between)))
 
 
-def _rank(suffixes: DataFrame) -> DataFrame:
-    """Replace ``first`` and ``second`` by their ``rank`` in sorted order, and discard suffixes whose pair is unique.
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Every maximal run of lines that also starts earlier: its ``KEY``, ``start``, ``end`` and first ``source``.
 
-    Only distinct pairs are sorted, so a line that fills a third of the corpus is sorted once.
+    A run is maximal if with one more line on either side it would have no earlier copy. Runs may overlap.
     """
-    pair = ["first", "second"]
-    shared = suffixes.groupBy(*pair).count().where(F.col("count") > 1)
-    ranks = checkpoint(shared.orderBy(*pair).select(*pair, F.monotonically_increasing_id().alias("rank")))
-    return suffixes.join(ranks, pair).drop(*pair)
+    stretches = _stretches(_repeated_lines(docs)).withColumn("end", F.col("start") + F.size("ids"))
+    stretches = checkpoint(stretches.withColumn("place", F.struct(*KEY, F.col("start").alias("line"))))
+    firsts = stretches.groupBy("ids").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    sequences = checkpoint(firsts.select("*", "first.*").withColumnRenamed("line", "start"))
 
+    copies = earlier_copies(suffix_array(sequences.select(*SEQUENCE, "ids")))
+    # Of the repeats that end on the same line, the longest holds all the others.
+    longest = F.min(F.struct(F.col("line").alias("start"), "source")).alias("run")
+    runs = copies.groupBy(*KEY, (F.col("line") + F.col("length")).alias("end")).agg(longest)
+    runs = checkpoint(runs.select(*KEY, "run.start", "end", "run.source"))
 
-def _with_windows(repeated: DataFrame, min_bytes: int) -> DataFrame:
-    """Add the shortest ``windows`` of ``min_bytes`` that start and end at each line, and the ``depth`` they need.
+    # A merged stretch is one run. It stems from its first copy, unless that is a whole repeat itself.
+    traced = sequences.withColumn("end", F.col("start") + F.size("ids")).join(runs, [*SEQUENCE, "end"], "left")
+    origins = traced.where(F.col("copies") > 1).select("ids", "copies", "first", F.coalesce("source", "first").alias("source"))
+    merged = lookup(stretches, checkpoint(origins), "ids", "copies").where(F.col("place") != F.col("first"))
+    return runs.unionByName(merged.select(runs.columns))
 
-    Every line of a long enough repeated run lies in such a window inside the run. No window crosses a unique line.
-    """
-    line, begin, end = F.col("line"), F.col("begin"), F.col("end")
-    placed = repeated.withColumns(
-        {"stretch": line - F.row_number().over(_in_document()), "end": F.sum("size").over(_in_document())}
-    ).withColumn("begin", end - F.col("size"))
-    stretch = Window.partitionBy(*KEY, "stretch")
-    ahead = stretch.orderBy("begin").rangeBetween(0, min_bytes - 1)
-    behind = stretch.orderBy("end").rangeBetween(1 - min_bytes, 0)
-    still_behind = stretch.orderBy("end").rangeBetween(0, min_bytes - 1)
 
-    def window(frame: WindowSpec) -> Column:
-        extent = F.struct(F.min(line).over(frame).alias("start"), F.count("*").over(frame).cast("int").alias("length"))
-        return F.when(F.max(end).over(frame) - F.min(begin).over(frame) >= min_bytes, extent)
+def _without_runs(lines: Column, runs: Column, min_bytes: int) -> Column:
+    """The result columns for a document's lines and its repeated runs, whose starts and ends both ascend."""
 
-    depth = F.greatest(F.count("*").over(ahead), F.count("*").over(still_behind))
-    windows = F.array(window(ahead), window(behind))
-    return placed.select(*KEY, "line", "rank", depth.alias("depth"), windows.alias("windows"))
+    def is_removed(run: Column) -> Column:
+        joined = F.array_join(F.slice(lines, run["start"] + 1, F.least(run["length"], F.lit(min_bytes))), "\n")
+        return let(joined, lambda text: (F.octet_length(text) + 1 >= min_bytes) | text.rlike(CONTENT))
 
+    def result(removed: Column) -> Column:
+        def gap(at: Column) -> Column:
+            start = F.coalesce(F.get(removed, at - 1)["end"], F.lit(0))
+            end = F.coalesce(F.get(removed, at)["start"], F.size(lines))
+            return F.slice(lines, start + 1, F.greatest(end - start, F.lit(0)))
 
-def rank_prefixes(suffixes: DataFrame) -> DataFrame:
-    """From the ranks of single lines, the ``rank`` of each suffix by its first 1, 2, 4, ... lines: its ``span``.
+        def describe(kept: Column) -> Column:
+            return F.struct(
+                F.when(F.col("text").isNotNull(), F.array_join(kept, "\n")).alias("text"),
+                F.size(lines).cast("bigint").alias("n_lines"),
+                (F.size(lines) - F.size(kept)).cast("bigint").alias("n_removed_lines"),
+                removed.alias("removed_runs"),
+            )
 
-    A suffix has a row for each span up to its ``depth`` at which another suffix shares its prefix.
-    """
-    level, span = suffixes.select(*KEY, "line", "depth", "rank"), 1
-    levels = [level.withColumn("span", F.lit(span))]
-    while not level.where(F.col("depth") >= 2 * span).isEmpty():
-        following = F.max("rank").over(_in_document().rangeBetween(span, span))
-        paired = level.select(*KEY, "line", "depth", F.col("rank").alias("first"), following.alias("second"))
-        span *= 2
-        level = checkpoint(_rank(paired.where((F.col("depth") >= span) & F.col("second").isNotNull())))
-        levels.append(level.withColumn("span", F.lit(span)))
-    return reduce(DataFrame.unionByName, levels).drop("depth")
-
-
-def _later_copies(suffixes: DataFrame) -> DataFrame:
-    """The windows whose interval has an earlier member. The ranks of two overlapping spans name a window's interval."""
-    ranks = rank_prefixes(suffixes)
-    windows = suffixes.select(*KEY, F.inline(F.array_distinct(F.array_compact("windows"))))
-    span = F.pow(2, F.length(F.bin("length")) - 1).cast("int")
-    named = windows.withColumn("span", span).withColumn("last", F.col("start") + F.col("length") - F.col("span"))
-    for place, name in (("start", "head"), ("last", "tail")):
-        named = named.join(ranks.withColumnsRenamed({"line": place, "rank": name}), [*KEY, "span", place])
-    named = checkpoint(named.select(*KEY, "start", "length", "head", "tail"))
-    originals = named.groupBy("length", "head", "tail").agg(F.min(F.struct(*KEY, "start")).alias("original"))
-    return named.join(originals.select("length", "original.*"), [*KEY, "start", "length"], "left_anti")
-
-
-def _runs(numbers: Column) -> Column:
-    """Sorted numbers as maximal runs."""
-    starts = F.filter(numbers, lambda n, at: ~F.get(numbers, at - 1).eqNullSafe(n - 1))
-    lasts = F.filter(numbers, lambda n, at: ~F.get(numbers, at + 1).eqNullSafe(n + 1))
-    return F.zip_with(starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end")))
+        return let(F.flatten(F.transform(F.sequence(F.lit(0), F.size(removed)), gap)), describe)
+
+    return let(F.filter(runs, is_removed), result)
 
 
 def remove_repeated_lines(docs: DataFrame, min_run_bytes: int = MIN_RUN_BYTES) -> DataFrame:
@@ -117,27 +100,23 @@ def remove_repeated_lines(docs: DataFrame, min_run_bytes: int = MIN_RUN_BYTES) -
     line, and that holds a letter or digit of any script or else has ``min_run_bytes``, line breaks included. So the
     first copy of every line stays, and every later copy of a line with content goes, however short. A blank line or a
     short one of punctuation and symbols goes only with its neighbours. Lines end at a line feed, count from 0 and are
-    compared exactly; runs exclude their end.
+    compared exactly. Each run has its ``start``, its ``end`` (excluded), its ``length``, and the ``source_id`` and
+    ``source_line`` of its first copy. Runs with different sources may overlap.
 
     Null and empty texts stay as they are and count as one empty line. Texts of any length are handled whole. For
     repeated rows, null ids, clashing columns and empty tables see ``documents``.
     """
     if min_run_bytes < 2:
         raise ValueError("A run must have at least two bytes.")
-    suffixes = checkpoint(_with_windows(_rank(_lines(docs, min_run_bytes)), min_run_bytes))
-    name = unused_name("removed")
-    covered = F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1))
-    found = _later_copies(suffixes).groupBy(*KEY).agg(F.sort_array(F.array_distinct(F.flatten(covered))).alias(name))
-    removed = F.coalesce(name, F.array())
-
-    def remaining(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-        return F.array_join(F.transform(kept, lambda at: lines[at]), "\n")
-
-    added = {
-        "text": F.when(F.size(removed) > 0, let(F.split("text", "\n"), remaining)).otherwise(F.col("text")),
-        "n_lines": F.size(F.split(text_or_empty(), "\n")).cast("bigint"),
-        "n_removed_lines": F.size(removed).cast("bigint"),
-        "removed_runs": _runs(removed),
-    }
-    return attach(docs, found).withColumns(added).drop(name)
+    run = F.struct(
+        "start",
+        "end",
+        (F.col("end") - F.col("start")).alias("length"),
+        F.nullif(F.col("source.document"), F.lit(NO_ID)).alias("source_id"),
+        F.col("source.line").alias("source_line"),
+    )
+    name = unused_name("runs")
+    found = repeated_runs(docs).groupBy(*KEY).agg(F.sort_array(F.collect_list(run)).alias(name))
+    runs = F.coalesce(name, F.array())
+    cleaned = let(F.split(text_or_empty(), "\n"), lambda lines: _without_runs(lines, runs, min_run_bytes))
+    return with_fields(attach(docs, found), cleaned).drop(name)

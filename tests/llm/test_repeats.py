@@ -1,4 +1,6 @@
+import os
 import random
+from itertools import combinations, groupby, pairwise
 
 import numpy as np
 import pytest
@@ -8,7 +10,8 @@ from pyspark.sql import functions as F
 
 from linepulse.llm import chunks, line_runs
 from linepulse.llm.chunks import chunk_bounds, gear_hashes, remove_repeated_passages
-from linepulse.llm.line_runs import rank_prefixes, remove_repeated_lines
+from linepulse.llm.line_runs import remove_repeated_lines
+from linepulse.llm.suffixes import suffix_array
 from tests.llm.corpora import by_id, documents, prose, stored_texts
 from tests.support import frame
 
@@ -56,6 +59,17 @@ def test_a_passage_of_one_repeated_word_is_chunked_too(spark):
     assert by_id(remove_repeated_passages(documents(spark, texts)), "removed_bytes")[1] > 150
 
 
+def test_cut_passages_equal_one_pass_with_a_set_of_seen_chunks(spark, fragmented, medium_data):
+    texts, seen, expected = stored_texts(spark, medium_data), set(), {}
+    for doc_id, text in sorted(texts.items()):
+        kept = b""
+        for known, run in groupby(pieces(text.encode()), lambda piece: piece in seen or seen.add(piece)):
+            passage = b"".join(run)
+            kept += b"" if known and len(passage) >= chunks.MIN_RUN_BYTES else passage
+        expected[doc_id] = kept.decode()
+    assert expected != texts and by_id(remove_repeated_passages(documents(spark, texts)), "text") == expected
+
+
 def removed_by_brute_force(texts, min_bytes):
     seen, removed = set(), {}
     for doc_id, text in sorted(texts.items()):
@@ -69,13 +83,27 @@ def removed_by_brute_force(texts, min_bytes):
     return removed
 
 
+def maximal_runs_by_brute_force(texts, min_bytes):
+    first, runs = {}, {}
+    for doc_id, text in sorted(texts.items()):
+        lines, repeats = text.split("\n"), {}
+        for start, end in combinations(range(len(lines) + 1), 2):
+            run = "\n".join(lines[start:end])
+            counts = any(map(str.isalnum, run)) or len(run.encode()) + 1 >= min_bytes
+            if first.setdefault(run, (doc_id, start)) != (doc_id, start) and counts:
+                repeats[start, end] = first[run]
+        longest = [(a, b) for a, b in repeats if (a - 1, b) not in repeats and (a, b + 1) not in repeats]
+        runs[doc_id] = [(a, b, b - a, *repeats[a, b]) for a, b in longest]
+    return runs
+
+
 def assert_lines_as_by_brute_force(spark, texts, min_bytes):
     found = by_id(remove_repeated_lines(documents(spark, texts), min_bytes), "text", "removed_runs")
     expected = removed_by_brute_force(texts, min_bytes)
     assert any(expected.values())
+    assert {doc_id: runs for doc_id, (_, runs) in found.items()} == maximal_runs_by_brute_force(texts, min_bytes)
     for doc_id, (text, runs) in found.items():
-        assert {line for start, end in runs for line in range(start, end)} == expected[doc_id]
-        assert all(earlier.end < later.start for earlier, later in zip(runs, runs[1:]))
+        assert {line for run in runs for line in range(run.start, run.end)} == expected[doc_id]
         assert text == "\n".join(x for n, x in enumerate(texts[doc_id].split("\n")) if n not in expected[doc_id])
 
 
@@ -105,11 +133,17 @@ def test_deleted_lines_equal_brute_force_on_stored_documents(spark, small_data):
     assert_lines_as_by_brute_force(spark, stored_texts(spark, small_data), line_runs.MIN_RUN_BYTES)
 
 
-def test_doubled_ranks_sort_the_suffixes(spark):
-    ids = random.Random(0).choices([1, 2], k=200)
-    suffixes = frame(spark, "line int, rank bigint", list(enumerate(ids)))
-    ranked = rank_prefixes(suffixes.withColumns({"document": F.lit(0), "version": F.lit(0), "depth": F.lit(200)}))
-    for span in (2, 8):
-        prefixes = [tuple(ids[n : n + span]) for n in range(201 - span)]
-        found = [prefixes[row.line] for row in ranked.where(F.col("span") == span).orderBy("rank").collect()]
-        assert found == sorted(prefix for prefix in prefixes if prefixes.count(prefix) > 1)
+def test_the_suffix_array_and_its_common_prefixes_equal_a_plain_sort(spark, fragmented):
+    rng = random.Random(0)
+    sequences = [rng.choices([1, 2], [9, 1], k=size) for size in (200, 1, 2, 33, 64, 64)] + [[1] * 40, [1] * 40, [3]]
+    table = frame(spark, "document bigint, ids array<bigint>", list(enumerate(sequences)))
+    found = suffix_array(table.withColumns({"version": F.lit(0), "start": F.lit(7)})).orderBy("index").collect()
+    suffixes = sorted((ids[at:], number, at + 7) for number, ids in enumerate(sequences) for at in range(len(ids)))
+    common = [0, *(len(os.path.commonprefix([a[0], b[0]])) for a, b in pairwise(suffixes))]
+    assert [(row.document, row.line) for row in found] == [suffix[1:] for suffix in suffixes]
+    assert [row.lcp for row in found] == common
+
+
+def test_a_text_of_twenty_thousand_equal_lines_is_one_run(spark):
+    found = remove_repeated_lines(documents(spark, ["\n".join(["again"] * 20_000)]))
+    assert by_id(found, "text", "removed_runs") == {0: ("again", [(1, 20_000, 19_999, 0, 0)])}
