@@ -21,8 +21,8 @@ from linepulse.llm.near_duplicates import drop_near_duplicates
 from linepulse.llm.queries import default_ranks_path, training_labels
 from linepulse.llm.toxicity import score_toxicity, train_toxicity_model
 from linepulse.operators.columns import named
-from linepulse.scratch import scratch_path
-from linepulse.sources.inputs import read_dataset
+from linepulse.scratch import hadoop_path, scratch_path
+from linepulse.sources.inputs import dataset_path, read_dataset, read_if_present
 
 
 def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -50,9 +50,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that is linked by a similarity of 0.8 on shingles of five words."""
+    """Keep the first document of each group that is linked by a similarity of 0.8 on shingles of five words.
+
+    The line stage has taken from a near copy what it shared with its original, so documents are compared both as they
+    are now and as they were stored.
+    """
     limit_batches(spark)
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, earlier=read_if_present(spark, dataset_path(sf_dir, "documents")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,10 +66,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens`` and whether the ids decode to the text again (``round_trip``)."""
+    """Add ``token_ids``, ``n_tokens`` and whether the ids decode to the text again (``round_trip``).
+
+    Columns of those three names are replaced, and all others stay.
+    """
     limit_batches(spark)
-    encoded = encode_documents(docs, default_ranks_path(), round_trip=True)
-    return encoded.withColumn("round_trip", F.col("decoded") == text_bytes()).drop("decoded")
+    aside = {name: unused_name("own") for name in docs.columns if name.lower() == "decoded"}
+    encoded = encode_documents(docs.withColumnsRenamed(aside), default_ranks_path(), round_trip=True)
+    checked = encoded.withColumn("round_trip", F.col("decoded") == text_bytes()).drop("decoded")
+    return checked.withColumnsRenamed({other: name for name, other in aside.items()})
 
 
 STAGES = [
@@ -78,11 +87,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is written to the shared folder and read back."""
-    docs, folder = read_dataset(spark, sf_dir, "documents"), scratch_path(spark, "corpus")
+    """Apply all stages to ``documents``. Each one's result lies in the shared folder until the next is written."""
+    docs, previous = read_dataset(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = scratch_path(spark, name)
+        stage(spark, docs, sf_dir).write.parquet(path)
+        if previous:
+            file_system, folder = hadoop_path(spark, previous)
+            file_system.delete(folder, True)
+        docs, previous = spark.read.parquet(path), path
     return docs
 
 

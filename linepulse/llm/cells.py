@@ -1,107 +1,76 @@
-"""Connect the similar members of groups of any size, without listing pairs or giving a task more than a bounded cell.
+"""Compare members inside cells of bounded size, and pass on only the links that connect something new.
 
-A group is cut into blocks, and its smallest member, the pivot, joins each. A flood fill inside each block emits one
-link per member that it reaches. Members connected to the pivot are connected to each other and need no more
-comparisons among themselves, which settles a huge group of near copies in one pass. Only the members left over then
-meet every block of their group, so that no connection is lost.
+Members already known to be connected share a ``part``. Each one is compared with the members of later parts whose
+``bit`` is among those that it ``wants``, so that no pair meets twice, and never with one that it has reached already.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.operators.joins import broadcast_if_small
+from linepulse.llm.batches import in_cells, whole_cells
 from linepulse.scratch import checkpoint
 
-BLOCK_MEMBERS = 2048
+# So many members all meet each other. Larger blocks only receive visitors that ask for some of their members.
+BLOCK_MEMBERS = 64
+HOST_MEMBERS = 1024
 BLOCK_BYTES = 8 * 1024 * 1024
 
-_CELL = ("group", "block", "visitors")
-_LINKS = pa.schema([(name, pa.int64()) for name in ("group", "node", "root")])
+CELL = ("group", "block", "party")
 
 
-def flood_fill(settled: np.ndarray, similar: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Each member's root. ``settled`` ones are known to be connected, and none is compared once it has been reached."""
-    roots = np.arange(len(settled))
-    waiting, reached = roots[~settled], roots[settled].tolist()
-    while len(waiting):
-        if not reached:
-            reached, waiting = [waiting[0]], waiting[1:]
-        root = reached[0]
-        while reached and len(waiting):
-            found = similar(reached.pop(), waiting)
-            if len(found):
-                roots[found] = root
-                reached += found.tolist()
-                waiting = waiting[roots[waiting] == waiting]
-    return roots
+def blocks_needed(members: int) -> Column:
+    """An aggregate: into how many blocks rows with a size in ``bytes`` must be cut."""
+    return F.greatest(F.ceil(F.count("*") / members), F.ceil(F.sum("bytes") / BLOCK_BYTES))
 
 
-def _link_cells(rows: DataFrame, test: Callable) -> DataFrame:
-    """Link each ``node`` that is reached inside its cell to its ``root`` there."""
+def own_block(blocks: str) -> Column:
+    """The one of so many blocks to which a ``node`` belongs."""
+    return F.pmod(F.xxhash64(F.lit(blocks), "node"), F.col(blocks))
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        links = []
-        for (group, _, _), cell in groupby(members, itemgetter(0, 1, 2)):
-            nodes, settled, payloads = zip(*(next(copies)[3:] for _, copies in groupby(cell, itemgetter(3))))
-            roots = flood_fill(np.array(settled), test(payloads)).tolist()
-            links += [(group, node, nodes[root]) for node, root in zip(nodes, roots) if node != nodes[root]]
-            if len(links) >= BLOCK_MEMBERS:
-                yield pa.record_batch(list(zip(*links)), _LINKS)
-                links = []
-        if links:
-            yield pa.record_batch(list(zip(*links)), _LINKS)
-
-    cells = rows.select(*_CELL, "node", "settled", "payload").repartition(*_CELL).sortWithinPartitions(*_CELL, "node")
-    return checkpoint(cells.mapInArrow(link, "group bigint, node bigint, root bigint"))
-
-
-def _blocks_needed() -> Column:
-    return F.greatest(F.ceil(F.count("*") / BLOCK_MEMBERS), F.ceil(F.sum("bytes") / BLOCK_BYTES))
 
+def every_block(blocks: str) -> Column:
+    """A row for each of so many blocks."""
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1))
 
-def _own_block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(blocks))
 
+def all_meet(members: DataFrame, **given: Column) -> DataFrame:
+    """Make each ``group`` one cell in which any two members may meet, except as the ``given`` columns say."""
+    usual = {"block": F.lit(0), "party": F.lit(0), "part": F.col("node"), "bit": F.lit(-1), "wants": F.lit(-1)}
+    return members.select("group", "node", *(value.alias(name) for name, value in (usual | given).items()))
 
-def _every_block(blocks: str) -> Column:
-    return F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1)
 
+def spanning_links(
+    parts: np.ndarray, bits: np.ndarray, wants: np.ndarray, similar: Callable[[int, np.ndarray], np.ndarray]
+) -> Iterator[tuple[int, int]]:
+    """One similar pair of a cell's members for each time that two of its components merge."""
+    components = parts.copy()
+    for one in np.flatnonzero(wants).tolist():
+        others = np.flatnonzero((parts > parts[one]) & (components != components[one]) & (bits & wants[one] != 0))
+        for other in similar(one, others).tolist() if len(others) else ():
+            if components[other] != components[one]:
+                components[components == components[other]] = components[one]
+                yield one, other
 
-def _second_cells(split: DataFrame, first_links: DataFrame) -> DataFrame:
-    """Cells in which each block of a group's unsettled members visits each block of the group."""
-    pivots = split.where(F.col("node") == F.col("pivot")).select("group", F.col("pivot").alias("root"))
-    reached = first_links.join(broadcast_if_small(pivots), ["group", "root"])
-    settled = F.col("root").isNotNull() | (F.col("node") == F.col("pivot"))
-    marked = checkpoint(split.join(reached, ["group", "node"], "left").withColumn("settled", settled).drop("root"))
-    unsettled = marked.where(~F.col("settled")).groupBy("group").agg(_blocks_needed().alias("parties"))
-    rows = marked.join(broadcast_if_small(unsettled), "group")
-    hosts = rows.withColumn("block", _own_block("blocks")).withColumn("visitors", F.explode(_every_block("parties")))
-    guests = rows.where(~F.col("settled")).withColumn("block", F.explode(_every_block("blocks")))
-    return hosts.unionByName(guests.withColumn("visitors", _own_block("parties")))
 
+def link_cells(rows: DataFrame, test: Callable) -> DataFrame:
+    """Links of ``node`` and ``root`` that connect the same members as all similar pairs that meet in a ``CELL``.
 
-def connect_groups(members: DataFrame, load: Callable[[DataFrame], DataFrame], test: Callable) -> DataFrame:
-    """Links of ``node`` and ``root`` that connect the same members as all similar pairs within the groups would.
-
-    ``members`` has a ``group``, a ``node`` and its payload's size in ``bytes``. ``load`` adds the ``payload`` to rows
-    with a node. ``test(payloads)`` makes, for one cell, the function that picks the others similar to one member.
+    ``test`` makes, from each member's ``payload`` in one cell, the function that picks the others similar to one.
     """
-    extents = members.groupBy("group").agg(
-        F.count("*").alias("size"), F.min("node").alias("pivot"), _blocks_needed().alias("blocks")
-    )
-    dealt = checkpoint(members.join(checkpoint(extents.where(F.col("size") > 1).drop("size")), "group"))
-    blocks = F.when(F.col("node") == F.col("pivot"), _every_block("blocks")).otherwise(F.array(_own_block("blocks")))
-    unvisited = dealt.withColumns({"visitors": F.lit(0), "settled": F.lit(False)})
-    first_cells = unvisited.withColumn("block", F.explode(blocks))
-    links = _link_cells(load(first_cells), test)
-    split = dealt.where(F.col("blocks") > 1)
-    if not split.isEmpty():
-        links = links.union(_link_cells(load(_second_cells(split, links)), test))
-    return links.select("node", "root")
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for members, bounds in whole_cells(batches, CELL):
+            nodes, *roles = (members[name].to_numpy() for name in ("node", "part", "bit", "wants"))
+            payloads, links = members["payload"].to_numpy(), []
+            for start, end in pairwise(bounds.tolist()):
+                found = spanning_links(*(role[start:end] for role in roles), test(payloads[start:end]))
+                links += [start + member for pair in found for member in pair]
+            yield pa.record_batch({"node": nodes[links[1::2]], "root": nodes[links[::2]]})
+
+    cells = in_cells(rows.select(*CELL, "node", "part", "bit", "wants", "payload"), CELL, "part")
+    return checkpoint(cells.mapInArrow(link, "node bigint, root bigint"))

@@ -58,6 +58,11 @@ class Similarity:
     threshold: float = 0.8
     miss: float = 1e-6
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold as an exact fraction."""
+        return Fraction(self.threshold).limit_denominator()
+
     def banding(self) -> tuple[int, int]:
         """The bands, and the most hashes per band, with which a pair at the threshold collides surely enough."""
         for rows in range(8, 0, -1):
@@ -94,21 +99,29 @@ def bayesian_test(similarity: Similarity):
     return for_cell
 
 
+def _bitmaps(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """A row of 64-bit words per set, with a bit for each shingle that several of the sets hold."""
+    _, numbers, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    places = np.cumsum(holders > 1) * (holders > 1)
+    bitmaps = np.zeros((len(sets), places.max() // 64 + 1), np.uint64)
+    for bitmap, own in zip(bitmaps, np.split(places[numbers], np.cumsum(list(map(len, sets))))):
+        bits = np.zeros(64 * len(bitmap), bool)
+        bits[own] = own > 0
+        bitmap[:] = np.packbits(bits).view(np.uint64)
+    return bitmaps
+
+
 def exact_test(similarity: Similarity):
-    """For a cell's texts, the function that prunes ``others`` by signature and verifies the rest on their full sets."""
-    schedule, ratio = similarity.schedule(), Fraction(str(similarity.threshold))
+    """For a cell's sets, the function that prunes ``others`` by signature and verifies the rest on all shingles."""
+    schedule, ratio = similarity.schedule(), similarity.ratio
 
-    def for_cell(texts: Sequence[bytes]):
-        sets = [shingle_set(text, similarity.words) for text in texts]
-        signatures, sizes = np.stack([signature(shingles) for shingles in sets]), np.array(list(map(len, sets)))
-        numbers = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(sizes)[:-1])
-        in_one = np.zeros(sizes.sum(), bool)
+    def for_cell(payloads: Sequence[np.ndarray]):
+        sets = [shingles.view(np.uint64) for shingles in payloads]
+        signatures, sizes, bitmaps = np.stack(list(map(signature, sets))), np.array(list(map(len, sets))), _bitmaps(sets)
 
         def similar(one: int, others: np.ndarray) -> np.ndarray:
             others = _survivors(signatures, schedule, one, others)
-            in_one[numbers[one]] = True
-            shared = np.array([np.count_nonzero(in_one[numbers[other]]) for other in others.tolist()], int)
-            in_one[numbers[one]] = False
+            shared = np.bitwise_count(bitmaps[others] & bitmaps[one]).sum(axis=1, dtype=np.int64)
             return others[shared * ratio.denominator >= (sizes[one] + sizes[others] - shared) * ratio.numerator]
 
         return similar

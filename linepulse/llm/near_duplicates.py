@@ -1,88 +1,140 @@
 """Group near-duplicate documents by MinHash, with sequential Bayesian pruning and exact verification.
 
 Equal shingle sets are merged first. Banding puts the distinct sets into buckets, where the Bayesian test on signatures
-connects those that may be similar. Only the texts of the resulting clusters are fetched, once, and inside each cluster
-the survivors of the test are verified on their full sets. No step lists the pairs of a group; see ``cells``.
+chains those that may be similar into clusters. Only the texts of clusters are read again. Their members then meet in
+bounded cells, where the survivors of the test are verified on their full sets; ``prefixes`` arranges large clusters.
 """
 
 from functools import partial
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linepulse.llm import cells
 from linepulse.llm.batches import map_rows
-from linepulse.llm.cells import connect_groups
-from linepulse.llm.documents import KEY, NO_ID, attach, fetch_texts, key_columns, text_bytes
-from linepulse.llm.minhash import HASHES, Similarity, bayesian_test, exact_test, shingle_set, signature
+from linepulse.llm.cells import all_meet, blocks_needed, link_cells
+from linepulse.llm.classes import document_classes
+from linepulse.llm.documents import KEY, attach, fetch_texts, key_columns, text_bytes, text_or_empty
+from linepulse.llm.minhash import Similarity, bayesian_test, exact_test, shingle_set, signature
+from linepulse.llm.prefixes import pivot_cells, prefix_index, visiting_cells
 from linepulse.operators.components import connected_components
+from linepulse.operators.joins import lookup, sift
 from linepulse.scratch import checkpoint
 
-_SKETCH = "struct<digest: binary, n_shingles: bigint, bytes: int, signature: binary>"
+# A fuller bucket joins a cluster untested, because there its members meet only their possible partners.
+BUCKET_MEMBERS = 512
+
+_SKETCH = "struct<digest: binary, n_shingles: bigint, signature: binary>"
 
 
 def _sketch(words: int, text: bytes) -> tuple:
     shingles = shingle_set(text, words)
-    return xxhash.xxh3_128_digest(shingles.tobytes()), len(shingles), len(text), signature(shingles).tobytes()
+    return xxhash.xxh3_128_digest(shingles.tobytes()), len(shingles), signature(shingles).tobytes()
+
+
+def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    sketch = map_rows(lambda: partial(_sketch, similarity.words), _SKETCH, text_bytes())
+    return texts.select(*KEY, sketch.alias("sketch")).select(*KEY, "sketch.*")
+
+
+def _earlier_sketches(docs: DataFrame, earlier: DataFrame, similarity: Similarity) -> DataFrame:
+    """Sketches of the other texts in ``earlier`` with a document's id and all its lines, and its ``current`` version."""
+    lines = F.transform(F.split(text_or_empty(), "\n"), lambda line: F.xxhash64(line))
+    now = docs.where(F.col("doc_id").isNotNull()).select(*key_columns(("document", "current")), lines.alias("left"))
+    pairs = now.distinct().join(earlier.select(*key_columns(), lines.alias("lines")).distinct(), "document")
+    shortened = (F.col("version") != F.col("current")) & (F.size(F.array_except("left", "lines")) == 0)
+    lineage = checkpoint(pairs.where(shortened).select(*KEY, "current"))
+    return _sketches(sift(earlier.select(*key_columns(), "text"), lineage, KEY), similarity).join(lineage, list(KEY))
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    """The first document of each non-empty set, with a ``node`` number that follows the order of documents."""
-    first = F.min(F.struct(*KEY, "bytes", "signature")).alias("first")
-    sets = sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(first).select("digest", "first.*")
-    return checkpoint(sets.orderBy(*KEY).withColumn("node", F.monotonically_increasing_id()))
+    """Each non-empty set's ``node`` number, its number of ``copies``, and the first text that has it."""
+    first = F.min(F.struct(*KEY, "n_shingles", "signature")).alias("first")
+    sets = sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(first, F.count("*").alias("copies"))
+    return checkpoint(sets.select("digest", "copies", "first.*", F.monotonically_increasing_id().alias("node")))
 
 
 def _candidate_clusters(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``node`` that survives the Bayesian test in some bucket, with the ``group`` of all that it is chained to."""
     bands, rows = similarity.banding()
     band = F.col("band")
-    bucket = F.xxhash64(band, F.substring("signature", band * rows + 1, rows))
     banded = sets.select("node", "signature", F.explode(F.lit(list(range(bands)))).alias("band"))
-    members = banded.select(bucket.alias("group"), "node", F.lit(HASHES).alias("bytes"))
-    signatures = sets.select("node", F.col("signature").alias("payload"))
-    links = connect_groups(members, lambda cells: cells.join(signatures, "node"), bayesian_test(similarity))
+    members = banded.select(F.xxhash64(band, F.substring("signature", band * rows + 1, rows)).alias("group"), "node")
+    size = F.count("*")
+    buckets = members.groupBy("group").agg(size.alias("size"), F.when(size > BUCKET_MEMBERS, F.min("node")).alias("root"))
+    buckets = checkpoint(buckets.where(F.col("size") > 1).withColumn("tested", F.col("root").isNull()))
+    shared = checkpoint(lookup(members, buckets, "group", "size").where(F.col("tested").isNotNull()))
+    tested = all_meet(shared.where("tested")).join(sets.select("node", F.col("signature").alias("payload")), "node")
+    links = link_cells(tested, bayesian_test(similarity)).union(shared.select("node", "root"))
     chained = connected_components(links, "node", "root").select("node", F.col("component").alias("group"))
     return chained.union(chained.select("group", "group").distinct())
 
 
-def _components(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` with a verified link to an earlier one, and the first node of its ``component``."""
-    members = checkpoint(_candidate_clusters(sets, similarity).join(sets.select("node", *KEY, "bytes"), "node"))
-
-    def with_texts(cells: DataFrame) -> DataFrame:
-        return fetch_texts(docs, cells).withColumn("payload", text_bytes())
-
-    return connected_components(connect_groups(members, with_texts, exact_test(similarity)), "node", "root")
-
-
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    sketch = map_rows(lambda: partial(_sketch, similarity.words), _SKETCH, text_bytes())
-    sketches = checkpoint(docs.select(*key_columns(), sketch.alias("sketch")).select(*KEY, "sketch.*"))
+def _shingles(words: int) -> Column:
+    return map_rows(lambda: lambda text: shingle_set(text, words).view("int64"), "array<bigint>", text_bytes())
+
+
+def _verified_links(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links of ``node`` and ``root`` that connect the same sets as all similar pairs within the clusters."""
+    sizes = sets.select("node", *KEY, (F.col("n_shingles") * 8).alias("bytes"))
+    members = checkpoint(_candidate_clusters(sets, similarity).join(sizes, "node"))
+    is_large = (blocks_needed(cells.BLOCK_MEMBERS) > 1).alias("large")
+    clusters = checkpoint(members.groupBy("group").agg(F.count("*").alias("size"), is_large))
+    fetched = fetch_texts(texts, checkpoint(lookup(members, clusters, "group", "size")))
+    loaded = fetched.select("group", "node", "large", _shingles(similarity.words).alias("shingles"))
+    loaded = checkpoint(loaded.dropDuplicates(["node"]))
+
+    def verify(meetings: DataFrame) -> DataFrame:
+        payloads = loaded.select("node", F.col("shingles").alias("payload"))
+        return link_cells(meetings.join(payloads, "node"), exact_test(similarity))
+
+    links = verify(all_meet(loaded.where(~F.col("large"))))
+    if not clusters.where("large").count():
+        return links
+    index = prefix_index(loaded.where("large"), similarity.ratio)
+    settled = verify(pivot_cells(index))
+    remaining = visiting_cells(index, connected_components(settled, "node", "root"))
+    return links.union(settled if remaining is None else settled.union(verify(remaining)))
+
+
+def _classes(docs: DataFrame, similarity: Similarity, earlier: DataFrame | None) -> DataFrame:
+    texts = docs.select("doc_id", "text")
+    sketches = _sketches(texts.select(*key_columns(), "text"), similarity).withColumn("current", F.col("version"))
+    if earlier is not None:
+        sketches = sketches.unionByName(_earlier_sketches(docs, earlier, similarity))
+        texts = texts.union(earlier.select("doc_id", "text"))
+    sketches = checkpoint(sketches)
     sets = _distinct_sets(sketches)
-    placed = sets.select("digest", "node").join(_components(docs, sets, similarity), "node", "left")
-    leaders = sets.select(F.col("node").alias("component"), F.struct(*KEY).alias("leader"))
-    led = placed.select("digest", F.coalesce("component", "node").alias("component")).join(leaders, "component")
-    documents = sketches.select(*KEY, "digest", "n_shingles").distinct().join(led, "digest", "left")
-    leader = F.coalesce("leader", F.struct(*KEY))
-    component_id = F.nullif(leader["document"], F.lit(NO_ID)).alias("component_id")
-    return documents.select(*KEY, "n_shingles", component_id, (leader == F.struct(*KEY)).alias("kept"))
+    holders = lookup(sketches.drop("signature").distinct(), sets.select("digest", "node", "copies"), "digest", "copies")
+    own_size = F.max(F.when(F.col("version") == F.col("current"), F.col("n_shingles"))).alias("n_shingles")
+    holders = holders.groupBy("document", "current").agg(own_size, F.collect_set("node").alias("nodes"))
+    holders = checkpoint(holders.withColumnRenamed("current", "version").withColumn("node", F.array_min("nodes")))
+    versions = holders.select("node", F.explode("nodes").alias("root"))
+    return document_classes(holders.drop("nodes"), _verified_links(texts, sets, similarity).union(versions))
 
 
-def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), earlier: DataFrame | None = None
+) -> DataFrame:
     """Add ``n_shingles``, the id of the first document that chains of links reach (``component_id``) and ``kept``.
 
     Words end at ASCII white space and A to Z are lower-cased. Two documents are linked if their sets of shingles, told
     apart by 64-bit hashes, are similar; a tie with the threshold links. Every link is verified, and a true one is
     missed with about the probability ``similarity.miss`` at most. Only the first document of a component is kept.
 
+    Deleting repeated lines leaves little of a near copy that resembles its original. So pass the corpus as it was
+    ``earlier``: a document is then also linked through each text there that has its id and all of its lines.
+
     Null texts and texts without words have no shingles, are linked with nothing and are kept. Texts of any length are
     compared whole. For repeated rows, null ids, clashing columns and empty tables see ``documents``.
     """
-    return attach(docs, _classes(docs, similarity))
+    return attach(docs, _classes(docs, similarity, earlier))
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), earlier: DataFrame | None = None
+) -> DataFrame:
     """One row of the first document of each component of ``find_near_duplicates``, with the input's own columns."""
-    first = _classes(docs, similarity).where("kept").select(*KEY)
+    first = _classes(docs, similarity, earlier).where("kept").select(*KEY)
     return attach(docs, first, how="left_semi", once=True)

@@ -1,11 +1,12 @@
 import random
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from linepulse.llm import queries
-from linepulse.llm.cells import flood_fill
+from linepulse.llm import near_duplicates, queries
+from linepulse.llm.cells import spanning_links
 from linepulse.llm.minhash import Similarity, bayesian_test, shingle_set, signature
 from linepulse.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.llm.corpora import by_id, documents, prose, stored_texts
@@ -37,8 +38,22 @@ def test_stored_documents_equal_brute_force(spark, small_data):
     assert found == by_brute_force(stored_texts(spark, small_data), 2)
 
 
-def test_groups_cut_into_many_blocks_lose_no_link(spark, fragmented, monkeypatch):
+@pytest.fixture
+def tiny_blocks(fragmented, monkeypatch):
     monkeypatch.setattr("linepulse.llm.cells.BLOCK_MEMBERS", 7)
+    monkeypatch.setattr("linepulse.llm.cells.HOST_MEMBERS", 9)
+    monkeypatch.setattr(near_duplicates, "BUCKET_MEMBERS", 12)
+
+
+def test_sets_of_all_sizes_around_the_threshold_lose_no_link(spark, tiny_blocks):
+    rng, words = random.Random(1), prose(0, 75).split()
+    texts = [" ".join(rng.sample(words[:40], rng.randint(28, 36)) + rng.sample(words[40:], 2)) for _ in range(400)]
+    found = by_id(find_near_duplicates(documents(spark, texts), Similarity(1)), "n_shingles", "component_id", "kept")
+    assert found == by_brute_force(dict(enumerate(texts)), 1)
+    assert 50 < sum(kept for _, _, kept in found.values()) < 350
+
+
+def test_groups_cut_into_many_blocks_lose_no_link(spark, tiny_blocks):
     rng, base = random.Random(0), prose(0, 100)
     chain = [prose(1, 100)]
     for _ in range(25):
@@ -74,5 +89,40 @@ def test_the_bayesian_test_keeps_pairs_at_the_threshold_and_prunes_distant_ones(
 
 def test_a_group_of_near_copies_costs_one_comparison_per_member():
     compared = []
-    roots = flood_fill(np.zeros(5000, bool), lambda one, others: compared.append(len(others)) or others)
-    assert not roots.any() and sum(compared) == 4999
+    anyone = np.full(5000, -1)
+    links = spanning_links(np.arange(5000), anyone, anyone, lambda one, others: compared.append(len(others)) or others)
+    assert list(links) == [(0, other) for other in range(1, 5000)] and sum(compared) == 4999
+
+
+def comparisons(spark, monkeypatch, texts):
+    """How many pairs reach either test, and how many documents are kept."""
+    total = spark.sparkContext.accumulator(0)
+
+    def counting(make_test):
+        def for_cell(test, payloads):
+            similar = test(payloads)
+            return lambda one, others: total.add(len(others)) or similar(one, others)
+
+        return lambda similarity: partial(for_cell, make_test(similarity))
+
+    with monkeypatch.context() as patched:
+        for name in ("bayesian_test", "exact_test"):
+            patched.setattr(near_duplicates, name, counting(getattr(near_duplicates, name)))
+        kept = drop_near_duplicates(documents(spark, texts), Similarity(2)).count()
+    return total.value, kept
+
+
+def test_comparisons_among_templated_pages_grow_linearly(spark, monkeypatch):
+    pages = [f"{prose(0, 160)} {prose(n, 35)}" for n in range(1, 4001)]
+    (few, kept_of_few), (many, kept_of_many) = (comparisons(spark, monkeypatch, pages[:size]) for size in (1000, 4000))
+    assert (kept_of_few, kept_of_many) == (1000, 4000)
+    assert many < 5 * few and many < 50 * 4000
+
+
+def test_an_earlier_text_counts_only_if_it_has_the_id_and_all_lines_of_the_document(spark):
+    lines = [prose(n, 20) for n in range(12)]
+    original, copy = "\n".join(lines), "\n".join([*lines, "edited"])
+    earlier = documents(spark, {1: original, 2: copy, 3: copy, 4: copy})
+    docs = documents(spark, {1: "\n".join(lines[5:]), 2: "edited", 3: "another text", 5: "edited"})
+    found = by_id(find_near_duplicates(docs, earlier=earlier), "n_shingles", "component_id")
+    assert found == {1: (136, 1), 2: (1, 1), 3: (1, 3), 5: (1, 1)}

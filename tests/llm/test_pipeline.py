@@ -1,8 +1,11 @@
+import os
+
 import pytest
 from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from linepulse.llm import commands
+from linepulse.scratch import shared_folder
 from tests.llm.corpora import by_id, documents, prose
 from tests.support import frame
 
@@ -13,6 +16,9 @@ def test_each_stage_takes_effect_and_clean_documents_arrive_whole(spark, workspa
     clean = {n: text for n, text in texts.items() if n % 5}
     question, fresh = prose(900, 15), prose(901, 30)
     texts |= {300: texts[1], 301: f"{fresh}\n{texts[2]}", 302: texts[3] + " again", 303: f"{prose(902, 50)} {question}"}
+    lines = [prose(seed, 20) for seed in range(1000, 1012)]
+    clean[304] = texts[304] = "\n".join(lines)
+    texts[305] = "\n".join([*lines[:6], f"edited {lines[6].partition(' ')[2]}", *lines[7:]])
     documents(spark, texts).write.parquet(workspace.path("documents.parquet"))
     labels = frame(spark, "doc_id bigint, toxic int", [(n, int(n % 5 == 0)) for n in range(200)])
     labels.write.parquet(workspace.path("labels.parquet"))
@@ -20,6 +26,8 @@ def test_each_stage_takes_effect_and_clean_documents_arrive_whole(spark, workspa
 
     result = by_id(corpus_pipeline.run(spark, workspace.folder), "text", "n_chars", "round_trip")
     assert result == {n: (text, len(text), True) for n, text in (clean | {301: fresh}).items()}
+    left = {name.rpartition("_")[0] for name in os.listdir(shared_folder(spark))}
+    assert left & set(dict(corpus_pipeline.STAGES)) == {"tokenization"}
 
 
 def test_the_line_stage_deletes_a_short_footer_and_a_document_that_has_nothing_else(spark, small_data):
