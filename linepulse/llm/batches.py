@@ -48,17 +48,18 @@ def in_cells(rows: DataFrame, cell: Sequence[str], *order: str) -> DataFrame:
     return rows.repartition(partitions, *cell).sortWithinPartitions(*cell, *order)
 
 
-def _cell_starts(rows: pa.Table, cell: Sequence[str]) -> np.ndarray:
+def cell_starts(rows: pa.Table | pa.RecordBatch, cell: Sequence[str]) -> np.ndarray:
+    """The first row, and each one whose integer keys differ from those of the row before it."""
     keys = np.stack([rows[name].to_numpy() for name in cell])
     return np.flatnonzero(np.concatenate(([True], (keys[:, 1:] != keys[:, :-1]).any(axis=0))))
 
 
 def whole_cells(batches: Iterator[pa.RecordBatch], cell: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Cut a partition of ``in_cells`` between cells, whose keys are integers. Yields rows and the cells' bounds."""
+    """Cut a partition of ``in_cells`` only between cells. Yields rows and the cells' bounds."""
     waiting = []
     for batch in filter(len, batches):
         rows = pa.Table.from_batches([*waiting, batch])
-        starts = _cell_starts(rows, cell)
+        starts = cell_starts(rows, cell)
         if len(starts) > 1:
             yield rows.slice(0, starts[-1]), starts
         waiting = rows.slice(starts[-1]).to_batches()

@@ -1,134 +1,174 @@
-"""Nearest neighbours by inner product, from randomly rotated one-bit codes (RaBitQ: Gao and Long, SIGMOD 2024).
+"""Nearest neighbours by inner product, from an inverted file of randomly rotated one-bit codes.
 
-A vector is centred, rotated and reduced to its signs and three scalars, which give an unbiased estimate of any inner
-product and a bound on its error. Only vectors whose upper bound reaches a query's k-th exact score are reranked.
-Blocks of queries meet blocks of the index, so a task's memory is bounded and no side is broadcast.
+The index stays put and queries travel: each goes to the few cells whose centres score best against it. A task loads a
+block of a cell once and streams the queries past it in batches. The first cell gives each query a bar, so that in the
+others few vectors are reranked and fewer are returned. See ``codes`` and ``coarse_cells``.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linepulse.llm.batches import map_rows
+from linepulse.llm.batches import cell_starts, in_cells, map_rows
+from linepulse.llm.coarse_cells import CoarseCells, fit_cells
+from linepulse.llm.codes import CODE, Block, Quantizer, random_rotation
 from linepulse.scratch import checkpoint
 
-INDEX_BLOCK_ROWS = 8192
-QUERY_BLOCK_ROWS = 2048
-# The bound in standard errors. A neighbour is lost only if its estimate is too low by more than this.
+CELL_ROWS = 512
+SAMPLED_PER_CELL = 32
+MAX_SAMPLE_NUMBERS = 2**23
+# A larger cell is cut into blocks of about so many rows, and its queries visit each.
+INDEX_BLOCK_ROWS = 4096
+QUERY_BLOCK_ROWS = 128
+# The bound in standard errors. A neighbour in a probed cell is lost only if its estimate is too low by more than this.
 CONFIDENCE = 2.5
-# So many times k of the best estimates are scored first. Their k-th score is the bar for all other vectors.
-SHORTLIST_FACTOR = 10
 
-_CODE = "struct<bits: binary, scale: double, slack: double, offset: double>"
+_CELL = ["length", "cell"]
+_BLOCK = (*_CELL, "block")
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
-@dataclass(frozen=True)
-class Quantizer:
-    """The mean of all indexed vectors, and a random rotation."""
-
-    centre: np.ndarray
-    rotation: np.ndarray
-
-    def encode(self, vector: list[float]) -> tuple[bytes, float, float, float]:
-        """The packed signs; the factors of the estimate and of its error; the residual's product with the centre."""
-        residual = np.array(vector, float) - self.centre
-        rotated = residual @ self.rotation
-        length, dimensions = np.linalg.norm(rotated), len(rotated)
-        alignment = np.abs(rotated).sum() / (length * math.sqrt(dimensions)) if length else 1.0
-        scale = length / (alignment * math.sqrt(dimensions))
-        slack = length / alignment * math.sqrt(max(1 - alignment**2, 0) / max(dimensions - 1, 1))
-        return np.packbits(rotated > 0).tobytes(), scale, slack, residual @ self.centre
-
-
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable vector's ``vec_id``, ``embedding`` and ``code``, their number, and the quantizer that made them."""
+    """Every usable vector with its ``length``, ``cell`` and ``code``; the cells of each length; the rotation's seed."""
 
     rows: DataFrame
-    size: int
-    quantizer: Quantizer
+    spaces: dict[int, CoarseCells]
+    seed: int
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """The ``vec_id`` and ``embedding`` of the rows that take part, each id once."""
+    """The ``vec_id``, ``embedding`` and its ``length`` of the rows that take part, each id once."""
     embedding = F.col("embedding").cast("array<double>")
     finite = F.forall(embedding, lambda x: F.abs(x) < math.inf)
     usable = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists(embedding, lambda x: x != 0))
-    return usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.max("embedding").alias("embedding"))
+    once = usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.max("embedding").alias("embedding"))
+    return once.withColumn("length", F.size("embedding"))
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch, length: int) -> np.ndarray:
+    return pa.table(rows)["embedding"].combine_chunks().flatten().to_numpy().astype(float).reshape(-1, length)
+
+
+def _fit_spaces(usable: DataFrame, recall: float, max_numbers: int) -> dict[int, CoarseCells]:
+    sizes = dict(usable.groupBy("length").count().collect())
+    share = min(1, max_numbers / max(1, sum(length * size for length, size in sizes.items())))
+    drawn = usable.withColumn("draw", F.pmod(F.xxhash64("vec_id"), F.lit(2**52)))
+    sample = drawn.where(F.col("draw") < share * 2**52).toArrow().sort_by("draw")
+    spaces = {}
+    for length, size in sizes.items():
+        vectors = _matrix(sample.filter(sample["length"].to_numpy() == length), length)
+        spaces[length] = fit_cells(vectors, max(1, min(size // CELL_ROWS, len(vectors) // SAMPLED_PER_CELL)), recall)
+    return spaces
+
 
+def _quantizers(spaces: dict[int, CoarseCells], seed: int):
+    """Inside a task, the function from a length and a cell to their quantizer."""
+    rotation = lru_cache(4)(partial(random_rotation, seed=seed))
+    return lambda length, cell: Quantizer(spaces[length].centres[cell], rotation(length))
 
-def build_index(vectors: DataFrame, seed: int = 0) -> VectorIndex:
-    """Encode every row's ``embedding``.
 
-    Rows take no part if their id or vector is null, or the vector is zero, holds a null or a non-finite number, or has
-    another length than most. Of rows that share an id the greatest vector counts. Other columns are ignored.
+def _encoder(spaces: dict[int, CoarseCells], seed: int):
+    quantizer = _quantizers(spaces, seed)
+
+    def encode(embedding: list[float]) -> tuple:
+        vector = np.array(embedding, float)
+        cell = spaces[len(vector)].cell_of(vector)
+        return cell, quantizer(len(vector), cell).encode(vector)
+
+    return encode
+
+
+def build_index(
+    vectors: DataFrame, recall: float = 0.995, max_sample_numbers: int = MAX_SAMPLE_NUMBERS, seed: int = 0
+) -> VectorIndex:
+    """Encode every row's ``embedding``. Vectors of each length form a space of their own.
+
+    The cells are fitted on a sample of about ``max_sample_numbers`` vector components, drawn by a hash of the ids, and
+    queries will probe as many cells as hold the share ``recall`` of the true neighbours within it. The sample also
+    limits the number of cells, so let it grow with the table.
+
+    Rows take no part if their id or vector is null, or the vector is zero or holds a null or a non-finite number. Of
+    rows that share an id the greatest vector counts. Other columns are ignored.
     """
     usable = checkpoint(usable_vectors(vectors))
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-    dimensions, size = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    rows = usable.where(F.size("embedding") == dimensions)
-    means = dict(rows.select(F.posexplode("embedding")).groupBy("pos").agg(F.avg("col")).collect())
-    rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimensions, dimensions)))[0]
-    quantizer = Quantizer(np.array([means.get(at, 0.0) for at in range(dimensions)]), rotation)
-    code = map_rows(lambda: quantizer.encode, _CODE, F.col("embedding"))
-    return VectorIndex(checkpoint(rows.withColumn("code", code)), size, quantizer)
-
-
-def _ids_and_vectors(rows: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), values.astype(float).reshape(-1, dimensions)
-
-
-def _search_cell(quantizer: Quantizer, k: int, confidence: float, queries: pa.Table, block: pa.Table) -> pa.Table:
-    if not queries.num_rows or not block.num_rows:
-        return _FOUND.empty_table()
-    dimensions = len(quantizer.centre)
-    ids, vectors = _ids_and_vectors(block, dimensions)
-    bits, *scalars = block["code"].combine_chunks().flatten()
-    scale, slack, offset = (column.to_numpy() for column in scalars)
-    packed = np.frombuffer(b"".join(bits.to_pylist()), np.uint8).reshape(len(ids), -1)
-    signs = np.unpackbits(packed, axis=1, count=dimensions).astype(np.float32) * 2 - 1
-    found, shortlist = [], SHORTLIST_FACTOR * k
-    for query_id, query in zip(*_ids_and_vectors(queries, dimensions)):
-        rotated = (query - quantizer.centre) @ quantizer.rotation
-        length = np.linalg.norm(rotated) or 1.0
-        estimates = signs @ (rotated / length).astype(np.float32) * scale * length + offset + query @ quantizer.centre
-        chosen = np.flatnonzero(ids != query_id)
-        if len(chosen) > shortlist:
-            likeliest = chosen[np.argpartition(-estimates[chosen], shortlist)[:shortlist]]
-            reaching = estimates + confidence * length * slack >= np.sort(vectors[likeliest] @ query)[-k]
-            reaching[likeliest] = True
-            chosen = chosen[reaching[chosen]]
-        scores = (vectors[chosen] * query).sum(axis=1)
-        best = np.lexsort((ids[chosen], -scores))[:k]
-        found.append((np.full(len(best), query_id), ids[chosen[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], _FOUND)
+    spaces = _fit_spaces(usable, recall, max_sample_numbers)
+    placed = map_rows(partial(_encoder, spaces, seed), f"struct<cell: int, code: {CODE}>", F.col("embedding"))
+    return VectorIndex(checkpoint(usable.withColumn("placed", placed).select(*usable.columns, "placed.*")), spaces, seed)
+
+
+def _search(
+    spaces: dict[int, CoarseCells], seed: int, k: int, confidence: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Search a partition in which each block's rows come before the queries that visit it."""
+    quantizer, stored, block = _quantizers(spaces, seed), [], None
+    for batch in filter(len, batches):
+        for start, end in pairwise([*cell_starts(batch, [*_BLOCK, "asks"]), len(batch)]):
+            length, cell, asks = (batch[name][start].as_py() for name in (*_CELL, "asks"))
+            if not asks:
+                stored.append(batch.slice(start, end - start))
+                continue
+            if stored:
+                rows, stored = pa.Table.from_batches(stored), []
+                bits, *scalars = rows["code"].combine_chunks().flatten()
+                bits = np.frombuffer(b"".join(bits.to_pylist()), np.uint64).reshape(len(rows), -1)
+                codes = (bits, *(column.to_numpy() for column in scalars))
+                block = Block(quantizer(length, cell), rows["vec_id"].to_numpy(), _matrix(rows, length), codes)
+            for first in range(start, end, QUERY_BLOCK_ROWS):
+                asked = batch.slice(first, min(QUERY_BLOCK_ROWS, end - first))
+                ids, bars = asked["vec_id"].to_numpy(), asked["bar"].to_numpy()
+                found = block.search(ids, _matrix(asked, length), bars, k, confidence)
+                yield pa.record_batch([np.concatenate(column) for column in zip(*found)], _FOUND)
+
+
+def _first(rows: DataFrame, group: Column, order: list[Column], n: int) -> DataFrame:
+    """Each group's first ``n`` rows and their ``rank``. Every task drops its other rows before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
 def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int, confidence: float = CONFIDENCE) -> DataFrame:
     """Each query's ``k`` nearest found as ``query_id``, ``rank`` from 1, ``vec_id`` and the exact inner product.
 
-    Queries have a ``vec_id`` and an ``embedding`` and take part on the terms of ``build_index``. The indexed row with
-    the query's own id is no candidate, and ties go to the smaller id. An empty index or no queries give no rows.
+    Queries have a ``vec_id`` and an ``embedding`` and take part on the terms of ``build_index``. A query's candidates are
+    the rows of its own length except the one with its own id, and if they are fewer than ``k`` it gets them all. Ties go
+    to the smaller id. An empty index or no queries give no rows.
     """
-    asked = checkpoint(usable_vectors(queries).where(F.size("embedding") == len(index.quantizer.centre)))
-    blocks = {"block": -(-index.size // INDEX_BLOCK_ROWS) or 1, "batch": -(-asked.count() // QUERY_BLOCK_ROWS) or 1}
-
-    def into_cells(rows: DataFrame, own: str, other: str):
-        dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int"))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(*blocks)
-
-    quantizer = index.quantizer
-
-    def search(batch: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_cell(quantizer, k, confidence, batch, block)
-
-    cells = into_cells(asked, "batch", "block").cogroup(into_cells(index.rows, "block", "batch"))
-    found = cells.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    # Of equal vectors only the first k, or one more if the query is among them, can win their tie.
+    rivals = checkpoint(_first(index.rows, F.col("embedding"), [F.col("vec_id")], k + 1).drop("rank"))
+    counts = checkpoint(rivals.groupBy(*_CELL).count())
+    spaces, sizes = index.spaces, {length: np.zeros(len(space.centres), int) for length, space in index.spaces.items()}
+    for length, cell, size in counts.collect():
+        sizes[length][cell] = size
+    # One row for each cell, of which the sample allows few.
+    blocks = F.broadcast(counts.select(*_CELL, F.ceil(F.col("count") / INDEX_BLOCK_ROWS).alias("blocks")))
+
+    def visit(asking: DataFrame, cells: Column) -> DataFrame:
+        visits = asking.select("vec_id", "embedding", "length", "bar", F.explode(cells).alias("cell")).join(blocks, _CELL)
+        stored = rivals.join(F.broadcast(visits.select(*_CELL, "blocks").distinct()), _CELL)
+        stored = stored.withColumns({"block": F.pmod(F.xxhash64("vec_id"), "blocks"), "asks": F.lit(0)})
+        visits = visits.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        both = stored.unionByName(visits.withColumn("asks", F.lit(1)), allowMissingColumns=True)
+        search = partial(_search, spaces, index.seed, k, confidence)
+        return in_cells(both, _BLOCK, "asks").mapInArrow(search, "query_id bigint, vec_id bigint, score double")
+
+    def best(found: DataFrame) -> DataFrame:
+        return _first(found, F.col("query_id"), [F.desc("score"), F.col("vec_id")], k)
+
+    def route(query: list[float]) -> np.ndarray:
+        return spaces[len(query)].probed(np.array(query, float), sizes[len(query)], k)
+
+    asked = usable_vectors(queries).where(F.col("length").isin(list(spaces)))
+    asked = checkpoint(asked.withColumn("probed", map_rows(lambda: route, "array<int>", F.col("embedding"))))
+    nearby = checkpoint(best(visit(asked.withColumn("bar", F.lit(-math.inf)), F.slice("probed", 1, 1))))
+    bars = nearby.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("bar"))
+    barred = asked.join(bars, "vec_id", "left").withColumn("bar", F.coalesce("bar", F.lit(-math.inf)))
+    farther = visit(checkpoint(barred), F.slice("probed", 2, F.size("probed")))
+    return best(nearby.drop("rank").unionByName(farther)).select("query_id", "rank", "vec_id", "score")

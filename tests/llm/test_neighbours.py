@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from linepulse.llm import queries
-from linepulse.llm.neighbours import Quantizer, build_index, nearest_neighbours
+from linepulse.llm.codes import Quantizer, random_rotation
+from linepulse.llm.neighbours import build_index, nearest_neighbours
 from tests.support import frame
 
 VECTORS = "vec_id bigint, embedding array<float>, score string"
@@ -39,15 +40,45 @@ def test_recall_over_many_blocks_of_off_centre_vectors_with_any_length(spark, fr
     assert_recall(found, vectors.astype(float), range(0, 2000, 50), 10)
 
 
-def test_estimates_are_unbiased_and_mostly_within_their_bound():
+def test_clustered_vectors_are_found_in_few_cells_fitted_on_a_sample(spark, monkeypatch):
+    monkeypatch.setattr("linepulse.llm.neighbours.CELL_ROWS", 100)
     rng = np.random.default_rng(0)
-    quantizer = Quantizer(np.zeros(64), np.linalg.qr(rng.normal(size=(64, 64)))[0])
-    query, errors = rng.normal(size=64), []
-    for vector in rng.normal(size=(2000, 64)) + 0.3 * query:
-        bits, scale, slack, _ = quantizer.encode(vector)
-        estimate = (np.unpackbits(np.frombuffer(bits, np.uint8)) * 2.0 - 1) @ (query @ quantizer.rotation) * scale
-        errors.append((estimate - vector @ query) / (slack * np.linalg.norm(query)))
-    assert abs(np.mean(errors)) < 0.2 and np.mean(np.abs(errors) < 2.5) > 0.97
+    vectors = rng.normal(size=(40, 70))[rng.integers(40, size=6000)] + 0.5 * rng.normal(size=(6000, 70))
+    vectors = vectors.astype(np.float32)
+    table = frame(spark, VECTORS, [(n, vector.tolist(), "") for n, vector in enumerate(vectors)])
+    index = build_index(table, max_sample_numbers=2500 * 70)
+    assert index.rows.count() == 6000 and 5 * index.spaces[70].probes < len(index.spaces[70].centres)
+    found = nearest_neighbours(index, table.where("vec_id % 50 = 0"), 20).collect()
+    assert_recall(found, vectors.astype(float), range(0, 6000, 50), 20)
+
+
+@pytest.mark.parametrize("dimensions", [64, 100])
+def test_estimates_are_unbiased_and_mostly_within_their_bound(dimensions):
+    rng = np.random.default_rng(0)
+    centre, query = rng.normal(size=(2, dimensions))
+    quantizer = Quantizer(centre, random_rotation(dimensions, 1))
+    vectors = centre + rng.normal(size=(2000, dimensions)) + 0.3 * query
+    bits, *scalars = zip(*map(quantizer.encode, vectors))
+    packed = np.frombuffer(b"".join(bits), np.uint64).reshape(2000, -1)
+    estimates, bounds = quantizer.estimate(query[None], packed, *map(np.array, scalars))
+    errors = (estimates - vectors @ query) / bounds
+    assert abs(np.mean(errors)) < 0.2 and np.mean(np.abs(errors) < 2.5) > 0.97 and np.std(errors) > 0.8
+
+
+def test_each_length_is_searched_by_itself(spark):
+    rows = [(0, [1.0, 0.0, 0.0]), (1, [2.0, 1.0, 1.0]), (20, [1.0, 0.0]), (21, [3.0, 1.0]), (22, [2.0, 0.0]), (40, [1.0])]
+    table = frame(spark, VECTORS, [(*row, "") for row in rows])
+    asked = table.where("vec_id % 20 = 0").union(frame(spark, VECTORS, [(60, [1.0] * 4, "")]))
+    found = nearest_neighbours(build_index(table, max_sample_numbers=0), asked, 20)
+    assert sorted(found.collect()) == [(0, 1, 1, 2.0), (20, 1, 21, 3.0), (20, 2, 22, 2.0)]
+
+
+def test_a_third_of_equal_vectors_ties_towards_the_smallest_ids(spark, fragmented):
+    vectors = np.random.default_rng(0).normal(size=(3000, 16)).astype(np.float32)
+    vectors[::3] = 3
+    table = frame(spark, VECTORS, [(n, vector.tolist(), "") for n, vector in enumerate(vectors)])
+    found = sorted(nearest_neighbours(build_index(table), table.where("vec_id IN (3, 300)"), 3).collect())
+    assert [row.vec_id for row in found] == [0, 6, 9, 0, 3, 6]
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
