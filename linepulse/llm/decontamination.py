@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.llm.arrays import let
-from linepulse.llm.documents import KEY, attach, fetch_texts, key_columns, text_or_empty
-from linepulse.operators.joins import broadcast_if_small
+from linepulse.llm.documents import KEY, attach, key_columns, text_or_empty
+from linepulse.operators.joins import broadcast_if_small, sift
 from linepulse.scratch import checkpoint
 
 WINDOW_WORDS = 10
@@ -66,7 +66,10 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per document with a fingerprint of the benchmark, the ``places`` where a window may lie."""
+    """Around each fingerprint that the benchmark has too, the ``start``, ``length`` and ``passage`` of possible windows.
+
+    They are cut out in the scan that finds the fingerprints, so no text is read twice and none is shuffled.
+    """
     stretches = sorted(row.stretch for row in windows.select("stretch").distinct().collect()) or [1]
 
     def all_prints(words: Column) -> Column:
@@ -74,16 +77,19 @@ def _candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
     wanted = windows.select("stretch", all_prints(F.col("words"))[F.col("stretch")][0].alias("print"), "length")
     index = checkpoint(wanted.groupBy("stretch", "print").agg(F.collect_set("length").alias("lengths")))
-    winnowed = docs.select(*key_columns(), let(words_of(text_or_empty()), all_prints).alias("by_stretch"))
-    prints = winnowed.select(*KEY, F.explode_outer("by_stretch").alias("stretch", "prints")).select(
-        *KEY, "stretch", F.posexplode_outer("prints").alias("at", "print")
+    split = docs.select(*key_columns(), words_of(text_or_empty()).alias("words"))
+    winnowed = split.withColumn("by_stretch", all_prints(F.col("words")))
+    prints = winnowed.select(*KEY, "words", F.explode_outer("by_stretch").alias("stretch", "prints")).select(
+        *KEY, "words", "stretch", F.posexplode_outer("prints").alias("at", "print")
     )
-    hits = prints.join(broadcast_if_small(index), ["stretch", "print"])
+    likely = sift(prints.where(F.col("print").isNotNull()), index, ["stretch", "print"])
+    nearby = likely.withColumn("words", F.slice("words", F.col("at") + 1, 3 * F.col("stretch")))
+    hits = nearby.join(broadcast_if_small(index), ["stretch", "print"])
     # A fingerprint stands for its own stretch and for those that follow while it stays in sight.
-    last_start = F.col("at") + ((F.col("stretch") - 1) / 2).cast("int")
-    starts = hits.withColumn("start", F.explode(F.sequence("at", last_start)))
-    extended = starts.withColumn("length", F.explode("lengths"))
-    return extended.groupBy(*KEY).agg(F.collect_set(F.struct("start", "length")).alias("places"))
+    shifted = hits.withColumn("shift", F.explode(F.sequence(F.lit(0), ((F.col("stretch") - 1) / 2).cast("int"))))
+    passage = F.array_join(F.slice("words", F.col("shift") + 1, "length"), " ").alias("passage")
+    extended = shifted.withColumn("length", F.explode("lengths"))
+    return extended.select(*KEY, (F.col("at") + F.col("shift")).alias("start"), "length", passage)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -95,25 +101,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     searched whole. For repeated rows, null ids, clashing columns and empty tables see ``documents``.
     """
     windows = checkpoint(_item_windows(benchmark, window))
-    suspects = fetch_texts(docs, checkpoint(_candidates(docs, windows)))
-
-    def passages(words: Column) -> Column:
-        def read(place: Column) -> Column:
-            passage = F.array_join(F.slice(words, place["start"] + 1, place["length"]), " ")
-            return place.withField("passage", passage)
-
-        return F.transform("places", read)
-
-    extended = suspects.select(*KEY, F.inline_outer(let(words_of(F.col("text")), passages)))
     known = windows.select("item_id", "length", F.array_join("words", " ").alias("passage"))
-    confirmed = extended.join(broadcast_if_small(known), ["passage", "length"])
+    confirmed = _candidates(docs, windows).join(broadcast_if_small(known), ["passage", "length"])
     covered = F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1))
     found = confirmed.groupBy(*KEY).agg(
         F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     counted = docs.withColumn("n_words", F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint"))
-    return attach(counted, found).withColumns(
+    return attach(counted, broadcast_if_small(checkpoint(found))).withColumns(
         {
             "hit_words": F.coalesce("hit_words", F.array()),
             "item_ids": F.coalesce("item_ids", F.array()),
