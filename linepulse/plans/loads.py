@@ -14,6 +14,7 @@ from linepulse.scratch import checkpoint
 from linepulse.sources.catalog import (
     catalog_scan,
     create_if_missing,
+    finish_replacement,
     in_table_order,
     table_append_by_name,
     table_insert_by_position,
@@ -45,8 +46,8 @@ def full_load(
     """Replace the target's rows and schema with a cleaned snapshot of the source, and return the target.
 
     With ``keys_per_block`` the target is partitioned into key ranges, by a column such as ``uid_div_1000000``.
-    The other loads keep that layout, and an upsert then rewrites only the ranges that it changes. The source is read
-    to the end before the target is touched, so a failure in mid-read leaves the earlier snapshot in place.
+    The other loads keep that layout, and an upsert then rewrites only the ranges that it changes. A failure or a
+    stop at any point leaves the whole earlier snapshot or the whole new one.
     """
     rows = clean_source_rows(read_source(spark, source, key), parse_time)
     block = f"{key}_div_{keys_per_block}" if keys_per_block else None
@@ -62,6 +63,7 @@ def append_load(
     Only the target's columns are kept. Nothing is compared, so a second run appends the rows again.
     """
     rows = clean_source_rows(read_source(spark, source, key), parse_time)
+    finish_replacement(spark, target)
     table_insert_by_position(in_table_order(rows, target), target)
     return catalog_scan(spark, target)
 
@@ -142,7 +144,7 @@ def normalize_live_feed(spark: SparkSession, source: Source, target: str) -> Dat
     """Replace the target with the feed's messages that have a valid time, and return it.
 
     The status array becomes its first status as clean text, and the time becomes ``dd/MM/yyyy HH:mm:ss`` in UTC.
-    All other columns pass through.
+    All other columns pass through. A failure or a stop at any point leaves the whole earlier table or the whole new one.
     """
     table_overwrite(normalized_messages(read_source(spark, source)), target)
     return catalog_scan(spark, target)
@@ -157,7 +159,7 @@ def _with_block(rows: DataFrame, key: str, block: str | None) -> DataFrame:
 
 
 def _create_for(spark: SparkSession, source: Source, target: str, parse_time: TimeParser) -> None:
-    if not spark.catalog.tableExists(target):
+    if not finish_replacement(spark, target):
         create_if_missing(spark, target, clean_source_rows(read_source(spark, source), parse_time).schema)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linepulse.cleaning import TimeParser, clean_source_rows
 from linepulse.functions.times import parse_day_first
-from linepulse.sources.catalog import catalog_scan, table_overwrite
+from linepulse.sources.catalog import catalog_scan, point_view, quoted, table_exists, table_overwrite
 from linepulse.sources.inputs import Source, literal_rows, read_source
 from linepulse.sources.jdbc import JdbcConnection, JdbcTable
 
@@ -30,19 +30,20 @@ def audit_and_publish(
     """Load a source into a new ``version`` table, and publish that if it has rows and few enough lack a valid time.
 
     ``target`` is a view, which one change of the catalog switches to the new version; until then readers see the old
-    one. Refused and replaced versions stay for inspection and are yours to drop. Returns a one-row report.
+    one. A target that is still a table becomes the first replaced version. Refused and replaced versions stay for
+    inspection and are yours to drop. Returns a one-row report.
     """
-    version = f"{target}_{uuid.uuid4().hex[:12]}"
+    version = quoted(target, f"_{uuid.uuid4().hex[:12]}")
     table_overwrite(clean_source_rows(read_source(spark, source, "uid"), parse_time), version)
     rows, bad_times = catalog_scan(spark, version).agg(F.count("*"), F.count_if(F.isnull("timestamp"))).collect()[0]
     published = rows > 0 and bad_times / rows <= max_bad_share
     if published:
-        spark.sql(f"CREATE OR REPLACE VIEW {target} AS SELECT * FROM {version}")
+        point_view(spark, target, version)
     else:
         log.warning("Refused %s: %s of its %s rows have no valid time", version, bad_times, rows)
     serving = (0, None)
-    if spark.catalog.tableExists(target):
-        serving = spark.table(target).agg(F.count("*"), F.max("uid").cast("bigint")).collect()[0]
+    if table_exists(spark, target):
+        serving = catalog_scan(spark, target).agg(F.count("*"), F.max("uid").cast("bigint")).collect()[0]
     return literal_rows(spark, [(rows, bad_times, published, *serving, version)], REPORT_SCHEMA)
 
 

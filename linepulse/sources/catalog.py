@@ -1,5 +1,15 @@
-"""Warehouse tables in Spark's catalog, named ``database.table`` or by a bare name."""
-
+"""Warehouse tables in Spark's catalog, named ``database.table`` or by a bare name.
+
+Such tables have no transactions, so a table is replaced in three steps. The new rows are staged in the shared folder.
+One change of the catalog then notes their path in the table, and from that moment they are its content. Last they are
+copied in and the note is cleared. Until then ``catalog_scan`` reads them where they lie, and whoever writes to the table
+next completes the copy first. A table that needs a new definition is dropped in favour of an empty successor with the
+note, which stands in for it until it has taken its name.
+"""
+
+import json
+import logging
+import re
 import secrets
 import threading
 from collections.abc import Iterator, Mapping, Sequence
@@ -12,23 +22,86 @@ from pyspark.sql.types import StructField, StructType
 from linepulse.operators.columns import project_columns
 from linepulse.scratch import staged_copy
 
+OWN_PROPERTIES = "linepulse."
+OPEN_REPLACEMENT = "linepulse.open_replacement"
+SUCCESSOR = "__successor"
+
 _SESSION_LOCKS = WeakKeyDictionary()
 
+log = logging.getLogger(__name__)
+
+
+def quoted(table: str, suffix: str = "") -> str:
+    """A table's name as SQL needs it, or with a ``suffix`` that of a table beside it."""
+    parts = [inner or bare for inner, bare in re.findall(r"`((?:[^`]|``)+)`|([^.`]+)", table)]
+    return f"`{'`.`'.join(parts)}{suffix}`"
+
+
+def _current_name(spark: SparkSession, table: str) -> str | None:
+    return next(filter(spark.catalog.tableExists, (table, quoted(table, SUCCESSOR))), None)
+
+
+def _kind(spark: SparkSession, table: str) -> str:
+    return "VIEW" if spark.catalog.getTable(table).tableType in ("VIEW", "TEMPORARY") else "TABLE"
+
+
+def _drop(spark: SparkSession, table: str) -> None:
+    if spark.catalog.tableExists(table):
+        spark.sql(f"DROP {_kind(spark, table)} {quoted(table)}")
+
+
+def _rename(spark: SparkSession, table: str, name: str) -> None:
+    spark.sql(f"ALTER {_kind(spark, table)} {quoted(table)} RENAME TO {quoted(name)}")
+
+
+def _create(spark: SparkSession, table: str, schema: StructType | str, partitions: Sequence[str], note: str = "") -> None:
+    if isinstance(schema, StructType):
+        schema = StructType([StructField(field.name, field.dataType) for field in schema]).toDDL()
+    layout = "".join(f"PARTITIONED BY (`{name}`) " for name in partitions)
+    properties = f"TBLPROPERTIES ('{OPEN_REPLACEMENT}' = :note)" if note else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted(table)} ({schema}) USING parquet {layout}{properties}", {"note": note})
+
+
+def _noted_rows(stored: DataFrame, path: str | None) -> DataFrame:
+    return stored.sparkSession.read.schema(stored.schema).parquet(*([path] if path else []))
+
+
+def _fill(rows: DataFrame, table: str, partitions: Sequence[str]) -> None:
+    overwrite_rows(rows, table, partitions)
+    set_table_properties(rows.sparkSession, table, {OPEN_REPLACEMENT: ""})
+
+
+def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether a table exists, be it only as a successor that has yet to take its name."""
+    return _current_name(spark, table) is not None
+
 
 def catalog_scan(spark: SparkSession, table: str) -> DataFrame:
-    """Every row and column of a table, with the files that it holds now rather than those seen earlier."""
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    """Every row and column of a table as it is now: never the files seen earlier, and never half a replacement."""
+    name = _current_name(spark, table) or table
+    spark.catalog.refreshTable(name)
+    note = table_property(spark, name, OPEN_REPLACEMENT)
+    return _noted_rows(spark.table(name), json.loads(note)["path"]) if note else spark.table(name)
+
+
+def finish_replacement(spark: SparkSession, table: str) -> bool:
+    """Complete the replacement that is noted for a table, if there is one, and return whether the table exists."""
+    name = _current_name(spark, table)
+    if name not in (table, None):
+        _rename(spark, name, table)
+    if name and (noted := table_property(spark, table, OPEN_REPLACEMENT)):
+        log.info("Copying the staged rows into %s", table)
+        note = json.loads(noted)
+        _fill(_noted_rows(spark.table(table), note["path"]), table, note["partitions"])
+    return name is not None
 
 
 def create_if_missing(
     spark: SparkSession, table: str, schema: StructType | str, partition_by: str | None = None
 ) -> None:
-    """Create an empty Parquet table unless the table exists."""
-    if isinstance(schema, StructType):
-        schema = StructType([StructField(field.name, field.dataType) for field in schema]).toDDL()
-    layout = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({schema}) USING parquet {layout}", {"table": table})
+    """Make a table ready for writing: create it as an empty Parquet table, or complete its stopped replacement."""
+    if not finish_replacement(spark, table):
+        _create(spark, table, schema, [partition_by] if partition_by else [])
 
 
 def partition_columns(spark: SparkSession, table: str) -> Sequence[str]:
@@ -42,22 +115,53 @@ def clustered_for(df: DataFrame, partitions: Sequence[str]) -> DataFrame:
 
 
 def table_overwrite(df: DataFrame, table: str, partition_by: str | None = None) -> None:
-    """Create a table, or replace its rows and schema.
+    """Create a table, or replace its rows and schema. ``df`` may read the table.
 
-    An existing table is not touched until all new rows lie in the shared folder, so a source that fails leaves it as it
-    was. A table is registered before its rows are written. Otherwise a killed write would leave files that belong to no
-    table, and Spark would refuse to create the table over them on the next run.
+    A failure or a stop at any point leaves all of the old rows or all of the new ones; a new table counts as empty until
+    it is complete. An unpartitioned table whose columns stay the same keeps its definition, and any other is defined anew
+    as Parquet. What other jobs have noted in the table, such as a mark, ends together with the old rows.
     """
-    spark = df.sparkSession
-    partitions = [partition_by] if partition_by else []
-    if not spark.catalog.tableExists(table):
-        create_if_missing(spark, table, df.schema, partition_by)
-        overwrite_rows(df, table, partitions)
+    spark, partitions = df.sparkSession, [partition_by] if partition_by else []
+
+    def note(path: str | None) -> str:
+        return json.dumps({"path": path, "partitions": partitions})
+
+    name = _current_name(spark, table)
+    if name is None:
+        _create(spark, table, df.schema, partitions, note(None))
+        _fill(df, table, partitions)
         return
+    if _kind(spark, name) == "VIEW":
+        raise ValueError(f"{table} is a view, whose rows cannot be replaced.")
     with staged_copy(df) as path:
-        rows = spark.read.schema(df.schema).parquet(path)
-        rows.limit(0).write.saveAsTable(table, format="parquet", mode="overwrite", partitionBy=partitions)
-        overwrite_rows(rows, table, partitions)
+        if name != table:
+            _rename(spark, name, table)
+        defined = [(column.name, column.dataType, column.isPartition) for column in spark.catalog.listColumns(table)]
+        if not partitions and defined == [(*column, False) for column in df.dtypes]:
+            outdated = {key: "" for key in _properties(spark, table) if key.startswith(OWN_PROPERTIES)}
+            set_table_properties(spark, table, outdated | {OPEN_REPLACEMENT: note(path)})
+        else:
+            _drop(spark, quoted(table, SUCCESSOR))
+            _create(spark, quoted(table, SUCCESSOR), df.schema, partitions, note(path))
+            _drop(spark, table)
+        finish_replacement(spark, table)
+
+
+def point_view(spark: SparkSession, view: str, table: str) -> None:
+    """Make ``view`` show a table. If a table has the view's name, it stays beside it with ``_before_`` and a number.
+
+    An existing view is altered, because Spark would replace it by dropping it first.
+    """
+    query = f"SELECT * FROM {quoted(table)}"
+    if not finish_replacement(spark, view):
+        spark.sql(f"CREATE VIEW {quoted(view)} AS {query}")
+    elif _kind(spark, view) == "VIEW":
+        spark.sql(f"ALTER VIEW {quoted(view)} AS {query}")
+    else:
+        _drop(spark, quoted(view, SUCCESSOR))
+        spark.sql(f"CREATE VIEW {quoted(view, SUCCESSOR)} AS {query}")
+        _rename(spark, view, quoted(view, f"_before_{secrets.token_hex(6)}"))
+        finish_replacement(spark, view)
 
 
 def overwrite_rows(df: DataFrame, table: str, partitions: Sequence[str] = ()) -> None:
@@ -77,16 +181,22 @@ def overwrite_partitions(df: DataFrame, table: str, column: str, emptied: Sequen
             spark.sql(clear, {"table": table, "value": value}, nothing=rows.drop(column).limit(0))
 
 
-def table_insert_by_position(df: DataFrame, table: str) -> None:
-    """Append to an existing table by column position. Names are ignored, so order the columns first.
+def _append(df: DataFrame, table: str) -> None:
+    """Append under an attempt number of its own.
 
     Hadoop publishes every finished task file in its hidden folder for the write's attempt number, even those of a job
-    that was killed earlier. So each append takes a number of its own.
+    that was killed earlier.
     """
     with _session_setting(df.sparkSession, "mapreduce.job.application.attempt.id", str(secrets.randbelow(2**31))):
         df.write.insertInto(table)
 
 
+def table_insert_by_position(df: DataFrame, table: str) -> None:
+    """Append to an existing table by column position. Names are ignored, so order the columns first."""
+    finish_replacement(df.sparkSession, table)
+    _append(df, table)
+
+
 def table_append_by_name(df: DataFrame, table: str) -> None:
     """Append to a table of any format by column name, creating it if it is missing. The columns must agree."""
     spark = df.sparkSession
@@ -94,7 +204,7 @@ def table_append_by_name(df: DataFrame, table: str) -> None:
     unknown = {name.lower() for name in df.columns} - {name.lower() for name in spark.table(table).columns}
     if unknown:
         raise ValueError(f"Table {table} has no column {', '.join(sorted(unknown))}.")
-    table_insert_by_position(in_table_order(df, table), table)
+    _append(in_table_order(df, table), table)
 
 
 def in_table_order(df: DataFrame, table: str) -> DataFrame:
@@ -102,9 +212,13 @@ def in_table_order(df: DataFrame, table: str) -> DataFrame:
     return project_columns(df, df.sparkSession.table(table).columns)
 
 
+def _properties(spark: SparkSession, table: str) -> dict[str, str]:
+    return dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:table)", {"table": table}).collect())
+
+
 def table_property(spark: SparkSession, table: str, name: str) -> str | None:
     """The value of a table property; None if it is unset or empty."""
-    return dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:table)", {"table": table}).collect()).get(name) or None
+    return _properties(spark, table).get(name) or None
 
 
 def set_table_properties(spark: SparkSession, table: str, properties: Mapping[str, str]) -> None:

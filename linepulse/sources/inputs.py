@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from linepulse.operators.marks import filter_key_range
 from linepulse.scratch import hadoop_path
-from linepulse.sources.catalog import catalog_scan
+from linepulse.sources.catalog import catalog_scan, table_exists
 from linepulse.sources.jdbc import JdbcTable, jdbc_scan_table, jdbc_table_exists
 
 # A DataFrame, a database table, the path of Parquet data (any text with a slash), or a warehouse table's name.
@@ -46,7 +46,7 @@ def read_if_present(spark: SparkSession, source: Source) -> DataFrame | None:
         file_system, path = hadoop_path(spark, source)
         present = bool(file_system.globStatus(path))
     else:
-        present = isinstance(source, DataFrame) or spark.catalog.tableExists(source)
+        present = isinstance(source, DataFrame) or table_exists(spark, source)
     return read_source(spark, source) if present else None
 
 

@@ -19,6 +19,7 @@ from linepulse.operators.marks import current_mark, filter_above_mark
 from linepulse.scratch import staged_copy
 from linepulse.sources.catalog import (
     catalog_scan,
+    finish_replacement,
     overwrite_partitions,
     overwrite_rows,
     partition_columns,
@@ -29,6 +30,8 @@ from linepulse.sources.catalog import (
 OPEN_APPEND = "linepulse.open_append"
 OPEN_INSERT = "linepulse.open_insert"
 OPEN_REWRITE = "linepulse.open_rewrite"
+# Set by a job that removes rows, so that the table's mark does not fall and their keys are not used again.
+LOWEST_MARK = "linepulse.lowest_mark"
 
 log = logging.getLogger(__name__)
 
@@ -51,12 +54,13 @@ def read_after_stop(spark: SparkSession, table: str) -> DataFrame:
 def finished_mark(spark: SparkSession, table: str, key: str, reached: int | None = None) -> int | None:
     """The largest key of all finished appends. ``reached``, a mark known to be loaded, spares reading below it."""
     noted = table_property(spark, table, OPEN_APPEND)
-    return _largest_key(read_settled(spark, table), key, reached) if noted is None else json.loads(noted)
+    return _largest_key(read_settled(spark, table), table, key, reached) if noted is None else json.loads(noted)
 
 
-def _largest_key(stored: DataFrame, key: str, reached: int | None) -> int | None:
+def _largest_key(stored: DataFrame, table: str, key: str, reached: int | None) -> int | None:
+    lowest = json.loads(table_property(stored.sparkSession, table, LOWEST_MARK) or "null")
     newer = current_mark(filter_above_mark(stored, key, reached), key)
-    return reached if newer is None else newer
+    return max((mark for mark in (lowest, reached, newer) if mark is not None), default=None)
 
 
 @contextmanager
@@ -71,7 +75,7 @@ def guarded_append(
     stored = read_settled(spark, table)
     noted = table_property(spark, table, OPEN_APPEND)
     if noted is None:
-        append = Append(_largest_key(stored, key, reached))
+        append = Append(_largest_key(stored, table, key, reached))
         set_table_properties(spark, table, {OPEN_APPEND: json.dumps(append.mark)})
     else:
         mark = json.loads(noted)
@@ -93,7 +97,8 @@ def guarded_insert(spark: SparkSession, table: str) -> Iterator[DataFrame]:
 
 
 def read_settled(spark: SparkSession, table: str) -> DataFrame:
-    """The table's rows, after completing a rewrite that was stopped."""
+    """The table's rows, after completing a replacement or a rewrite that was stopped."""
+    finish_replacement(spark, table)
     noted = table_property(spark, table, OPEN_REWRITE)
     if noted is not None:
         log.warning("Completing a stopped rewrite of %s", table)
@@ -101,9 +106,9 @@ def read_settled(spark: SparkSession, table: str) -> DataFrame:
     return catalog_scan(spark, table)
 
 
-def replace_rows(rows: DataFrame, table: str) -> None:
-    """Replace all rows of a table with ``rows``, which may be computed from ``read_settled`` of that table."""
-    _rewrite(rows, table, None, (), None)
+def replace_rows(rows: DataFrame, table: str, properties: Mapping[str, str] | None = None) -> None:
+    """Replace all rows of a table, and set ``properties`` with them. ``rows`` may come from its ``read_settled``."""
+    _rewrite(rows, table, None, (), properties)
 
 
 def update_partitions(

@@ -3,12 +3,13 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -117,3 +118,29 @@ def stopped_while_writing(table, written=None, error=Stopped):
 
 def stopped_after_writing(table, error=Stopped):
     return stopped_while_writing(table, F.lit(True), error)
+
+
+def stops_at(step, job):
+    """Run a job that dies at that change of the catalog or of a table's files, from 0. False if it has fewer.
+
+    A change of the catalog is not made, and a write publishes a scattered half of its rows.
+    """
+    steps, sql, insert_into = count(), SparkSession.sql, DataFrameWriter.insertInto
+
+    def change_catalog(spark, statement, *arguments, **frames):
+        if statement.startswith(("CREATE", "ALTER", "DROP", "INSERT")) and next(steps) == step:
+            raise Stopped
+        return sql(spark, statement, *arguments, **frames)
+
+    def write(writer, name, overwrite=None):
+        if next(steps) != step:
+            return insert_into(writer, name, overwrite)
+        insert_into(writer._df.where(F.xxhash64(*writer._df.columns) > 0).write, name, overwrite)
+        raise Stopped
+
+    with patch.object(SparkSession, "sql", change_catalog), patch.object(DataFrameWriter, "insertInto", write):
+        try:
+            job()
+        except Stopped:
+            return True
+    return False

@@ -1,13 +1,23 @@
 """The mart, audited loads and model promotion: jobs that must leave readers with something whole."""
 
+from itertools import count
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from linepulse.functions.times import parse_day_first, parse_year_first
-from linepulse.ml import promotion
+from linepulse.ml import promotion, queries
+from linepulse.ml.features import labelled_records
+from linepulse.ml.forest import StatusModel
+from linepulse.plans.loads import full_load
 from linepulse.plans.mart import build_status_mart
 from linepulse.plans.publishing import audit_and_publish, publish_query
+from linepulse.sources.catalog import catalog_scan
+from linepulse.sources.inputs import read_dataset
 from linepulse.sources.jdbc import jdbc_append
-from tests.support import GOOD, SEVERE, at, bag, column, curated, source_rows, stopped_while_writing
+from tests.support import GOOD, SEVERE, Stopped, at, bag, column, curated, source_rows, stopped_while_writing, stops_at
 
 
 def records(spark, lines, month=3, status=GOOD):
@@ -39,6 +49,36 @@ def test_only_a_load_that_passes_its_audit_is_published(spark, workspace, databa
     assert report.first()[:5] == (3, 0, True, 3, 19)
 
 
+@pytest.mark.parametrize("keys_per_block", [None, 2])
+def test_a_loaded_table_stays_as_the_first_version(spark, workspace, keys_per_block):
+    target = workspace.table("`select`")
+    full_load(spark, source_rows(spark, range(3)), target, parse_year_first, keys_per_block=keys_per_block)
+    assert audit_and_publish(spark, source_rows(spark, [7]), target).first()[:5] == (1, 1, False, 3, 2)
+    assert audit_and_publish(spark, source_rows(spark, [7]), target, parse_year_first).first()[:5] == (1, 0, True, 1, 7)
+    [before] = spark.catalog.listTables(workspace.database, "select_before_*")
+    assert sorted(column(spark.table(workspace.table(before.name)), "uid")) == [0, 1, 2]
+
+
+@pytest.mark.parametrize("first_load", [audit_and_publish, full_load])
+def test_a_failed_or_stopped_publication_leaves_the_target_whole(spark, workspace, first_load):
+    old, new = source_rows(spark, range(3)), source_rows(spark, range(10, 20)).withColumn("desk", F.lit("north"))
+    for step in count():
+        target = workspace.table(f"t{step}")
+        first_load(spark, old, target, parse_year_first)
+        before = bag(spark.table(target))
+        if not step:
+            with pytest.raises(Exception, match="made-up failure"):
+                audit_and_publish(spark, new.where(F.isnull(F.raise_error("made-up failure"))), target)
+        if not stops_at(step, lambda: audit_and_publish(spark, new, target, parse_year_first)):
+            break
+        if spark.catalog.tableExists(target):
+            assert bag(spark.table(target)) == before
+        else:
+            assert first_load is full_load and sorted(column(catalog_scan(spark, target), "uid")) == list(range(10, 20))
+            assert audit_and_publish(spark, old, target, parse_year_first).first().target_rows == 3
+    assert step >= 4 and column(spark.table(target), "desk") == ["north"] * 10
+
+
 def test_a_forest_goes_into_service_only_if_it_is_better(spark, workspace):
     registry = workspace.path("models")
     march, april = records(spark, [(1, "A")], 3, GOOD), records(spark, [(n, "A") for n in range(2, 40)], 4, SEVERE)
@@ -53,3 +93,34 @@ def test_a_forest_goes_into_service_only_if_it_is_better(spark, workspace):
     assert retrain("2024-05-01", GOOD) == (False, GOOD)
     assert retrain("2024-05-01", SEVERE) == (True, SEVERE)
     assert promotion.serving_version(spark, registry).number == 2
+
+
+@pytest.mark.parametrize("folder", ["vocabulary", "promotions"])
+def test_a_stopped_retraining_leaves_a_complete_model_in_service(spark, workspace, folder):
+    registry, parquet = workspace.path("models"), DataFrameWriter.parquet
+    history = records(spark, [(1, "A")], 3, GOOD).union(records(spark, [(n, "A") for n in range(2, 40)], 4, SEVERE))
+    history = history.union(records(spark, [(99, "A")], 9, SEVERE))
+
+    def retrain(cutoff):
+        return promotion.retrain_and_promote(spark, history, registry, at(cutoff), trees=3)
+
+    def die_before_the_commit(writer, path):
+        parquet(writer, f"{path}/_temporary/0" if folder in path.removeprefix(registry) else path)
+        if folder in path.removeprefix(registry):
+            raise Stopped
+
+    retrain("2024-04-01")
+    serving = promotion.serving_version(spark, registry)
+    with pytest.raises(Stopped), patch.object(DataFrameWriter, "parquet", die_before_the_commit):
+        retrain("2024-05-01")
+    assert promotion.serving_version(spark, registry) == serving
+    assert StatusModel.load(spark, serving.path).forest.getNumTrees == 3
+    assert retrain("2024-05-01").first()[-2:] == (True, SEVERE)
+
+
+def test_the_candidate_beats_predicting_its_training_frequencies(spark, medium_data):
+    compared = queries.retrain_and_promote(spark, medium_data).toPandas()
+    trained = labelled_records(read_dataset(spark, medium_data, "curated_history")).where("observed_at < '2024-08-01'")
+    shares = trained.select("status").toPandas().status.value_counts(normalize=True)
+    constant_brier = (shares**2).sum() + 1 - 2 * compared.status.map(shares).fillna(0).mean()
+    assert len(compared) >= 200 and compared.candidate_brier.mean() < constant_brier
