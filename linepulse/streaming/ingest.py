@@ -11,7 +11,7 @@ from linepulse.functions.times import parse_day_first
 from linepulse.functions.values import bucket_of
 from linepulse.ml.forest import StatusModel
 from linepulse.ml.status import status_scores
-from linepulse.operators.joins import anti_join_new_rows, narrow_to_batch
+from linepulse.operators.joins import anti_join_new_rows, sift
 from linepulse.operators.marks import filter_key_range
 from linepulse.plans.curation import append_unknown_records
 from linepulse.schemas import CURATED_SCHEMA, FEED_SCHEMA, LANDED_SCHEMA, RECORD_COLUMNS, SOURCE_COLUMNS
@@ -86,7 +86,7 @@ def stream_normalize_feed(
     def apply(batch: MicroBatch) -> None:
         arrived = checkpoint(batch.rows.distinct())
         touched = in_partitions(ID_BLOCK, partition_values(arrived, ID_BLOCK))
-        stored = narrow_to_batch(catalog_scan(batch.spark, target).where(touched), arrived, "message_id")
+        stored = sift(catalog_scan(batch.spark, target).where(touched), arrived, ["message_id"])
         fresh = anti_join_new_rows(arrived, stored, ["message_id"], null_safe=False)
         batch.append(fresh, target, ["message_id"], touched)
 
