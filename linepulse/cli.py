@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linepulse.cleaning import TimeParser
 from linepulse.ml import clusters, features, forecasts, promotion, status, themes
-from linepulse.plans import curation, derived, imports, loads, mart, nightly, publishing, upkeep
+from linepulse.plans import curation, derived, imports, loads, mart, nightly, publishing, repairs, retention, upkeep
 from linepulse.reports import delays, disruptions, estimates, feed, network, quality, wording
 from linepulse.sources.catalog import table_overwrite
 from linepulse.sources.inputs import Source, read_source
@@ -48,6 +48,8 @@ COMMANDS = (
     derived.incremental_daily_summary,
     derived.unify_status_sources,
     derived.validate_status_records,
+    repairs.repair_landed_records,
+    retention.retire_old_records,
     mart.build_status_mart,
     publishing.audit_and_publish,
     publishing.publish_query,
@@ -71,6 +73,7 @@ COMMANDS = (
     feed.line_recovery_times,
     feed.status_transitions,
     feed.daily_line_availability,
+    feed.network_disruption_timeline,
     feed.records_with_feed_status,
     feed.status_outlook,
     disruptions.latest_route_status,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linepulse.functions.times import parse_day_first, parse_year_first, time_literal
 from linepulse.operators.joins import broadcast_if_small
 from linepulse.operators.marks import current_mark, filter_above_mark
-from linepulse.plans import curation, derived, loads, mart, nightly, publishing, upkeep
+from linepulse.plans import curation, derived, loads, mart, nightly, publishing, repairs, upkeep
 from linepulse.scratch import Workspace
 from linepulse.sources.catalog import catalog_scan
 from linepulse.sources.csv_files import with_place_in_files
@@ -139,6 +139,12 @@ def validate_status_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.validate_status_records(spark, landed, workspace.table("passed"), workspace.table("quarantine"))
 
 
+def repair_landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed records after their times, lines and statuses are repaired."""
+    workspace, landed = Workspace(spark), read_dataset(spark, data_dir, "status_records")
+    return repairs.repair_landed_records(spark, landed, workspace.table("repaired"), workspace.table("changes"))
+
+
 def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of one nightly run."""
     workspace = Workspace(spark)

@@ -96,6 +96,35 @@ SELECT * FROM (
     FROM status_records)
 WHERE failed <> ''"""
 
+_LOOSE_TIME = r"(\d\d?/\d\d?/\d{4} |\d{4}/\d\d?/\d\d? |\d{4}-\d\d-\d\dT)([01]\d|2[0-3]):[0-5]\d"
+
+REPAIR_LANDED_RECORDS = rf"""
+WITH parsed AS (
+    SELECT *, regexp_extract(trim(timedetails, ' '), '^({_LOOSE_TIME})(:[0-5]\d)?Z?$', 1) AS written,
+           CASE WHEN regexp_matches(written, '^\d{{4}}') THEN try_strptime(written, ['%Y/%m/%d %H:%M', '%Y-%m-%dT%H:%M'])
+                ELSE try_strptime(written, '%d/%m/%Y %H:%M') END AS read,
+           CASE WHEN year(read) > 0 THEN read END AS moment, date_trunc('hour', moment) AS hour,
+           {present(unquoted("route"))} AS way
+    FROM status_records),
+usual_lines AS (
+    SELECT way, line AS usual_line FROM parsed WHERE {present("line")} IS NOT NULL GROUP BY way, line
+    QUALIFY 10 * count(*) >= 9 * sum(count(*)) OVER (PARTITION BY way)),
+lined AS (
+    SELECT *, coalesce({present("line")}, usual_line, line) AS new_line FROM parsed LEFT JOIN usual_lines USING (way)),
+usual_statuses AS (
+    SELECT new_line, hour, status AS usual_status FROM lined
+    WHERE {present("new_line")} IS NOT NULL AND {present("status")} IS NOT NULL GROUP BY new_line, hour, status
+    QUALIFY 10 * count(*) >= 9 * sum(count(*)) OVER (PARTITION BY new_line, hour)),
+mended AS (
+    SELECT *, coalesce(strftime(moment, '%d/%m/%Y %H:%M'), timedetails) AS new_time,
+           coalesce({present("status")}, usual_status, status) AS new_status
+    FROM lined LEFT JOIN usual_statuses USING (new_line, hour))
+SELECT new_time AS timedetails, new_line AS line, new_status AS status, reason, delay_time, route, landed_at,
+       nullif(concat_ws(',', CASE WHEN new_time IS DISTINCT FROM mended.timedetails THEN 'timedetails' END,
+                             CASE WHEN new_line IS DISTINCT FROM mended.line THEN 'line' END,
+                             CASE WHEN new_status IS DISTINCT FROM mended.status THEN 'status' END), '') AS repaired
+FROM mended"""
+
 NIGHTLY_RUN = f"""
 WITH sizes AS (
     SELECT (SELECT count(*) FROM status_snapshot) AS snapshot, (SELECT count(*) FROM status_increments) AS increments,

@@ -115,8 +115,8 @@ def status_transitions(feed: DataFrame) -> DataFrame:
     return transitions.withColumn("share", F.col("transitions") / leaving)
 
 
-def daily_line_availability(feed: DataFrame) -> DataFrame:
-    """Per line and day, the seconds that messages cover and the share of them with a good service.
+def _held_statuses(feed: DataFrame) -> DataFrame:
+    """Per line and ``day``, the seconds ``since`` and ``until`` which each status holds, and whether it is ``good``.
 
     A status holds until the next message, but for an hour at most. Only a second's last message holds at all, so
     a line's day has at most 86,400 rows, plus those of the hour before that reach into it.
@@ -129,18 +129,57 @@ def daily_line_availability(feed: DataFrame) -> DataFrame:
         .groupBy("line", to_seconds("observed_at").alias("second"))
         .agg(F.max_by(F.col("status") == GOOD_SERVICE, "message_id").alias("good"))
         .withColumn("day", F.explode(days_reached("second", STATUS_HOLDS_SECONDS)))
-        .withColumn("held", until - F.greatest(second, midnight))
-        .where(F.col("held") > 0)
+        .withColumns({"since": F.greatest(second, midnight), "until": until})
+        .where(F.col("since") < F.col("until"))
+    )
+
+
+def daily_line_availability(feed: DataFrame) -> DataFrame:
+    """Per line and day, the seconds that messages cover and the share of them with a good service.
+
+    A status holds until the next message, but for an hour at most.
+    """
+    held = F.col("until") - F.col("since")
+    return (
+        _held_statuses(feed)
         .groupBy("line", "day")
         .agg(
-            F.sum("held").alias("covered_seconds"),
-            F.sum(F.when(F.col("good"), F.col("held")).otherwise(0)).alias("good_seconds"),
+            F.sum(held).alias("covered_seconds"),
+            F.sum(F.when(F.col("good"), held).otherwise(0)).alias("good_seconds"),
         )
-        .withColumn("day", date_of(from_seconds(midnight)))
+        .withColumn("day", date_of(from_seconds(F.col("day") * DAY)))
         .withColumn("availability", F.col("good_seconds") / F.col("covered_seconds"))
     )
 
 
+def network_disruption_timeline(feed: DataFrame) -> DataFrame:
+    """The stretches of time in which the numbers of lines with a known status and of disrupted lines stay the same.
+
+    A status holds until its line's next message, but for an hour at most, and times without any are left out. All lines'
+    changes are netted per second first, so a day has at most 86,400 rows, and only one row a day is seen by one task.
+    """
+    counts, bad = ("known_lines", "disrupted_lines"), (~F.col("good")).cast("int")
+    changes = F.stack(F.lit(2), "since", F.lit(1), bad, "until", F.lit(-1), -bad).alias("second", *counts)
+    totals = [F.sum(name).alias(name) for name in counts]
+    netted = _held_statuses(feed).select(changes).groupBy("second").agg(*totals)
+    steps = netted.where((F.col("known_lines") != 0) | (F.col("disrupted_lines") != 0))
+    steps = checkpoint(steps.withColumn("day", bucket_of("second", DAY)))
+
+    by_day, within_day = Window.orderBy("day"), Window.partitionBy("day").orderBy("second")
+    at_midnight = F.struct(*((F.sum(name).over(by_day) - F.col(name)).alias(name) for name in counts))
+    days = steps.groupBy("day").agg(F.min("second").alias("first"), *totals)
+    calendar = days.select("day", at_midnight.alias("carried"), F.lead("first").over(by_day).alias("next_day"))
+    return (
+        steps.join(F.broadcast(calendar), "day")
+        .select(
+            from_seconds("second").alias("valid_from"),
+            from_seconds(F.coalesce(F.lead("second").over(within_day), "next_day")).alias("valid_to"),
+            *((F.col("carried")[name] + F.sum(name).over(within_day)).alias(name) for name in counts),
+        )
+        .where(F.col("known_lines") > 0)
+    )
+
+
 def records_with_feed_status(landed: DataFrame, feed: DataFrame) -> DataFrame:
     """Each distinct recorded status beside the line's latest feed message of the hour before, and if they agree.
 

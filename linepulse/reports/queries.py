@@ -108,6 +108,11 @@ def daily_line_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.daily_line_availability(read_dataset(spark, data_dir, "live_feed"))
 
 
+def network_disruption_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines were disrupted at once, at every moment that the feed covers."""
+    return feed.network_disruption_timeline(read_dataset(spark, data_dir, "live_feed"))
+
+
 def records_with_feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recorded status beside what the feed last said about its line."""
     landed, messages = (read_dataset(spark, data_dir, name) for name in ("status_records", "live_feed"))

@@ -199,6 +199,20 @@ SELECT line, day, sum(seconds)::BIGINT AS covered_seconds,
        good_seconds / covered_seconds AS availability
 FROM pieces WHERE seconds > 0 GROUP BY line, day"""
 
+NETWORK_DISRUPTION_TIMELINE = f"""
+WITH spans AS (
+    SELECT status, observed_at, least(lead(observed_at) OVER w, observed_at + INTERVAL 1 HOUR) AS until
+    FROM {MESSAGES} {_MESSAGE_ORDER}),
+counted AS (
+    SELECT instant, count(status) AS known_lines, count(nullif(status, 'Good Service')) AS disrupted_lines
+    FROM (SELECT observed_at AS instant FROM spans UNION SELECT until FROM spans)
+    LEFT JOIN spans ON observed_at <= instant AND instant < until GROUP BY instant),
+changes AS (
+    SELECT * FROM counted
+    QUALIFY (known_lines, disrupted_lines) IS DISTINCT FROM lag((known_lines, disrupted_lines)) OVER (ORDER BY instant))
+SELECT instant AS valid_from, lead(instant) OVER (ORDER BY instant) AS valid_to, known_lines, disrupted_lines
+FROM changes QUALIFY known_lines > 0"""
+
 RECORDS_WITH_FEED_STATUS = f"""
 SELECT r.*, m.message_id, m.status AS feed_status, m.status = r.status AS agrees
 FROM (SELECT line, status, observed_at, count(*) AS records FROM {OBSERVATIONS} GROUP BY ALL) r

@@ -39,6 +39,13 @@ def test_availability_is_divided_at_midnight_and_held_for_an_hour(spark):
     assert bag(feed_reports.daily_line_availability(heard)) == bag(expected)
 
 
+def test_the_network_timeline_nets_simultaneous_changes_and_runs_through_midnight(spark):
+    one = messages(spark, (t("23:30"), MINOR), (t("00:10", 2), GOOD), (t("08:00", 4), GOOD), (t("08:00", 4), SEVERE))
+    other = messages(spark, (t("23:40"), GOOD), (t("00:10", 2), MINOR)).replace("A", "B")
+    expected = [(t("23:30"), t("23:40"), 1, 1), (t("23:40"), t("01:10", 2), 2, 1), (t("08:00", 4), t("09:00", 4), 1, 1)]
+    assert bag(feed_reports.network_disruption_timeline(one.union(other).union(one))) == bag(expected)
+
+
 def test_recovery_times_take_the_mean_of_the_middle_two(spark):
     outages = [(t("01:00"), t("01:01")), (t("02:00"), t("02:02")), (t("03:00"), t("03:05"))]
     outages += [(t("23:00"), t("01:00", 3))]
