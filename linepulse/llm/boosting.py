@@ -3,7 +3,7 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,13 +52,20 @@ def _read_subtree(described, weight: float, nodes: list[dict]) -> int:
     return at
 
 
-def fit_boosted_trees(examples: DataFrame, trees: int, depth: int, seed: int = 0) -> BoostedTrees:
-    """Fit on an array of ``features`` and a boolean ``label``."""
-    rows = examples.select(array_to_vector("features").alias("features"), F.col("label").cast("double"))
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.5, minInstancesPerNode=5, seed=seed).fit(rows)
+def read_trees(model: GBTClassificationModel) -> BoostedTrees:
+    """MLlib's trees as plain nodes. Python can see their splits only in their descriptions."""
     nodes: list[dict] = []
     roots = [
         _read_subtree(iter(_SPLIT_OR_LEAF.findall(tree.toDebugString)), weight, nodes)
         for tree, weight in zip(model.trees, model.treeWeights, strict=True)
     ]
-    return BoostedTrees(nodes, roots, depth)
+    return BoostedTrees(nodes, roots, model.getMaxDepth())
+
+
+def fit_boosted_trees(examples: DataFrame, trees: int, depth: int, seed: int = 0) -> BoostedTrees:
+    """Fit on an array of ``features`` and a boolean ``label``. No examples count as only negative ones."""
+    if examples.isEmpty():
+        return BoostedTrees([{"feature": 0, "cut": 0.0, "low": 0, "high": 0, "value": -1.0}], [0], 0)
+    rows = examples.select(array_to_vector("features").alias("features"), F.col("label").cast("double"))
+    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.5, minInstancesPerNode=5, seed=seed)
+    return read_trees(boosting.fit(rows))

@@ -134,7 +134,8 @@ def encode_documents(
 
     The ids are an array or, if ``packed``, little-endian unsigned 32-bit integers as training loaders read them. Each
     match of ``pattern`` is encoded by itself. Null and empty texts have no tokens, and texts of any length are encoded
-    whole. Every row is encoded on its own without a shuffle, whatever its id; clashing columns are replaced.
+    whole. Every row is encoded on its own without a shuffle, whatever its id; clashing columns are replaced and no rows
+    give no rows.
     """
     model = sentencepiece_model(read_ranks(ranks_path))
     fields = f"token_ids: {'binary' if packed else 'array<int>'}, n_tokens: bigint{', decoded: binary' * round_trip}"
@@ -143,7 +144,11 @@ def encode_documents(
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Add the bytes ``decoded`` from ``token_ids`` of either form. Null gives no bytes; an unknown id is an error."""
+    """Add the bytes ``decoded`` from ``token_ids`` of either form.
+
+    Null and no ids give no bytes, any number of ids is decoded whole, and an unknown id is an error. Every row is decoded
+    on its own; a column named ``decoded`` is replaced and no rows give no rows.
+    """
     model = sentencepiece_model(read_ranks(ranks_path))
     packed = isinstance(encoded.schema["token_ids"].dataType, BinaryType)
 

@@ -103,7 +103,8 @@ def train_pii_model(
     """Learn from rows with a ``text`` and its true ``spans``, structs of kind, start and end.
 
     Three quarters of the texts fit the trees, on at most ``max_training_rows`` proposed spans drawn by a hash. All
-    spans of the other quarter set the thresholds, which favour recall.
+    spans of the other quarter set the thresholds, which favour recall. A null text proposes nothing and null spans mark
+    nothing. Without examples, or if they propose no span, the model selects the base spans only.
     """
     proposed = examples.select("spans", F.xxhash64("text").alias("draw"), F.inline_outer(candidates(text_or_empty())))
     marked = F.transform("spans", lambda span: F.struct(*(span[name].alias(name) for name in _PLACE)))

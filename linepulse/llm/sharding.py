@@ -50,7 +50,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add each row's ``row_number`` from 0, and the ``shard`` and gapless ``slot`` that follow from it and the seed.
 
     Shards differ by at most one row. Rows are numbered by ``doc_id``, nulls first, and then by their content, so the
-    result does not depend on partitioning. Nulls, empty texts and repeated rows each take a slot of their own, and
+    result does not depend on partitioning. Nulls, empty or very long texts and repeated rows each take one slot, and
     equal texts are scattered like any others. Input columns with the added names are replaced; no rows give no rows.
     """
     if shards < 1:
@@ -70,5 +70,9 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0) -> None:
-    """Write a new Parquet folder with a ``shard=N`` directory per shard. Each file holds a run of slots in order."""
-    assign_shards(docs, shards, seed).orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write a new Parquet folder with a ``shard=N`` directory per shard. Each file holds a run of slots in order.
+
+    An empty shard has no directory, and an empty table becomes one file without rows, so that it can still be read.
+    """
+    placed = assign_shards(docs, shards, seed)
+    placed.orderBy("shard", "slot").write.parquet(path, partitionBy=None if placed.isEmpty() else "shard")

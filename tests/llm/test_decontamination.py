@@ -6,7 +6,7 @@ import pytest
 
 from linepulse.llm import queries
 from linepulse.llm.decontamination import find_contamination
-from tests.llm.corpora import by_id, documents, stored_texts
+from tests.llm.corpora import by_id, documents, prose, stored_texts
 from tests.support import frame
 
 BENCHMARK = "item_id bigint, text string"
@@ -61,3 +61,18 @@ def test_summary_of_stored_documents(spark, small_data):
 def test_benchmarks_without_items_or_with_odd_ids(spark, items, expected):
     found = find_contamination(documents(spark, ["x y z"]), frame(spark, BENCHMARK, items))
     assert by_id(found, "contaminated", "item_ids") == {0: expected}
+
+
+def test_hardly_any_text_is_shuffled_even_if_nothing_may_be_broadcast(spark, fragmented, monkeypatch):
+    monkeypatch.setattr("linepulse.operators.joins.BROADCAST_BYTES", 0)
+    texts, context = [prose(n, 1000) for n in range(500)], spark.sparkContext._jsc.sc()
+    benchmark = frame(spark, BENCHMARK, [(n, " ".join(texts[n].split()[:20])) for n in range(0, 500, 10)])
+
+    def shuffled_bytes():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = shuffled_bytes()
+    found = by_id(find_contamination(documents(spark, texts), benchmark), "contaminated")
+    assert found == {n: n % 10 == 0 for n in range(500)}
+    assert 0 < shuffled_bytes() - before < sum(map(len, texts)) / 10

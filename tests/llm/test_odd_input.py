@@ -6,15 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from linepulse.llm.bpe import encode_documents
+from linepulse.llm.alignment import align_documents
+from linepulse.llm.bpe import decode_documents, encode_documents
 from linepulse.llm.chunks import remove_repeated_passages
 from linepulse.llm.credentials import find_secrets
 from linepulse.llm.decontamination import find_contamination
+from linepulse.llm.frames import read_frames
+from linepulse.llm.infilling import fill_in_middle, frame_documents, restore
 from linepulse.llm.line_runs import remove_repeated_lines
 from linepulse.llm.near_duplicates import find_near_duplicates
 from linepulse.llm.pii import find_personal_data
-from linepulse.llm.queries import default_ranks_path
+from linepulse.llm.queries import default_ranks_path, default_vocabularies
 from linepulse.llm.sharding import assign_shards
+from linepulse.llm.simhash import find_similar_fingerprints
 from linepulse.llm.toxicity import score_toxicity, train_toxicity_model
 from linepulse.operators.columns import named
 from tests.llm.corpora import DOCUMENTS, documents, prose
@@ -36,13 +40,21 @@ ROWS = [
 ]
 # Names that the operators use inside, and one that needs quoting.
 WORKING_NAMES = ["document", "VERSION", "rank", "line", "digest", "row", "number", "place", "label", "_counter", "a.b"]
+WORKING_NAMES += ["node", "start", "copies", "pieces", "links"]
 RESULT_NAMES = ["score", "Threshold", "kept", "removed", "n_lines", "pii", "secrets", "hit_words", "shard", "n_tokens"]
+RESULT_NAMES += ["Decoded", "fingerprint", "groups", "n_a", "N", "form", "output", "framed", "has_sentinel"]
 
 
 def with_extra_columns(docs):
     return docs.select("*", *(F.lit("mine").alias(name) for name in WORKING_NAMES + RESULT_NAMES))
 
 
+def infilled(docs):
+    examples = fill_in_middle(frame_documents(docs.withColumn("given", F.col("text"))), percent=100)
+    restored = read_frames(restore(F.col("output"), F.col("form")))
+    return examples.withColumns({"text": F.col("given"), "restored": restored})
+
+
 @pytest.fixture(scope="module")
 def operators(spark, pii_model):
     benchmark = frame(spark, "item_id bigint, text string", [(1, " ".join(SHARED.split()[:12])), (2, None), (None, "")])
@@ -57,6 +69,10 @@ def operators(spark, pii_model):
         "toxicity": lambda docs: score_toxicity(docs, train_toxicity_model(docs, labels)),
         "leaks": lambda docs: find_contamination(docs, benchmark),
         "shards": lambda docs: assign_shards(docs, 3),
+        "decoding": lambda docs: decode_documents(encode_documents(docs, default_ranks_path()), default_ranks_path()),
+        "simhash": find_similar_fingerprints,
+        "alignment": lambda docs: align_documents(docs, *default_vocabularies()).documents,
+        "infilling": infilled,
     }
 
 
@@ -70,6 +86,10 @@ EXPECTED = {
     "toxicity": ("score < 0.5 AND threshold = 0.5 AND NOT rejected", [row[0] for row in ROWS]),
     "leaks": ("contaminated AND size(hit_words) = 12", [4, 4, 5, None]),
     "shards": ("shard < 3 AND slot < 4", [row[0] for row in ROWS]),
+    "decoding": ("string(decoded) = coalesce(text, '')", [row[0] for row in ROWS]),
+    "simhash": ("NOT kept AND component_id = if(fingerprint = 0, 1, 4)", [2, 3, 5, None, None]),
+    "alignment": ("n_a + n_b + n_links + n_best + count_sum + size(groups) = 0", [1, 2, None]),
+    "infilling": ("restored = coalesce(text, '') AND (form = 'plain') = (n = 0)", [row[0] for row in ROWS]),
 }
 
 
@@ -102,4 +122,4 @@ def test_stages_keep_their_columns_and_the_clean_documents(spark, small_data, ro
         assert docs.dtypes == given.dtypes
     tokens = corpus_pipeline.tokenize(spark, docs, small_data)
     kept = [(1, None), (2, ""), (3, " \n\n "), (4, SHARED), (4, prose(2, 80)), (None, None), (-7, LONG)] if rows else []
-    assert bag(tokens.where("round_trip AND score = 'mine'").select("doc_id", "text")) == bag(kept)
+    assert bag(tokens.where("round_trip AND score = 'mine' AND decoded = score").select("doc_id", "text")) == bag(kept)

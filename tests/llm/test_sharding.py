@@ -1,7 +1,10 @@
+import math
+import struct
 import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from linepulse.llm import queries
@@ -17,6 +20,27 @@ def test_the_shuffle_is_a_permutation_that_can_be_undone(spark, rows):
     assert placed.where(permute(F.col("place"), rows, seed=5, inverse=True) != F.col("id")).isEmpty()
 
 
+def plain_permutation(number, rows, seed):
+    width = math.ceil(math.sqrt(rows))
+    sizes = width, math.ceil(rows / width)
+    while True:
+        cell = [number % width, number // width]
+        for turn in range(8):
+            state = 42
+            for part in (struct.pack("<i", seed), struct.pack("<i", turn), struct.pack("<q", cell[1 - turn % 2])):
+                state = xxhash.xxh64_intdigest(part, state)
+            cell[turn % 2] = (cell[turn % 2] + state - (state >> 63 << 64)) % sizes[turn % 2]
+        number = cell[0] + width * cell[1]
+        if number < rows:
+            return number
+
+
+@pytest.mark.parametrize("rows", [5, 1025])
+def test_shards_and_slots_equal_a_plain_feistel_network(spark, rows):
+    found = by_id(assign_shards(documents(spark, ["text"] * rows), 7, seed=3), "slot", "shard")
+    assert found == {number: divmod(plain_permutation(number, rows, 3), 7) for number in range(rows)}
+
+
 def test_a_trillion_rows_are_scattered(spark):
     rows = 10**12 + 39
     places = np.array(column(spark.range(3000).select(permute(F.col("id"), rows).alias("place")), "place"))
@@ -42,3 +66,8 @@ def test_stored_documents_fill_even_gapless_shards(spark, small_data):
 def test_written_shards_hold_their_rows_in_slot_order(spark, workspace):
     write_shards(documents(spark, [str(n) for n in range(100)]), workspace.path("shards"), 3)
     assert column(spark.read.parquet(workspace.path("shards/shard=0")), "slot") == list(range(34))
+
+
+def test_an_empty_table_is_written_so_that_it_can_be_read(spark, workspace):
+    write_shards(documents(spark, []), workspace.path("shards"), 3)
+    assert column(spark.read.parquet(workspace.path("shards")), "shard") == []
