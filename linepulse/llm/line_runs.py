@@ -11,6 +11,7 @@ from linepulse.llm.arrays import let
 from linepulse.llm.documents import KEY, NO_ID, attach, key_columns, text_or_empty, unused_name, with_fields
 from linepulse.llm.lcp_intervals import earlier_copies
 from linepulse.llm.suffixes import SEQUENCE, suffix_array
+from linepulse.operators.columns import computed_once
 from linepulse.operators.joins import lookup
 from linepulse.scratch import checkpoint
 
@@ -21,7 +22,8 @@ MIN_RUN_BYTES = 100
 
 def _repeated_lines(docs: DataFrame) -> DataFrame:
     """The place of every line that occurs more than once, and an ``id`` that it shares with lines of equal digest."""
-    digests = F.transform(F.split(text_or_empty(), "\n"), lambda line: F.array(F.xxhash64(line), F.xxhash64(F.lit(1), line)))
+    split = F.split(text_or_empty(), "\n")
+    digests = F.transform(split, lambda line: F.array(F.xxhash64(line), F.xxhash64(F.lit(1), line)))
     hashed = checkpoint(docs.select(*key_columns(), digests.alias("digests")))
     lines = hashed.select(*KEY, F.posexplode("digests").alias("line", "digest"))
     ids = lines.groupBy("digest").count().where(F.col("count") > 1).withColumn("id", F.monotonically_increasing_id())
@@ -39,9 +41,11 @@ def _stretches(lines: DataFrame) -> DataFrame:
 
         return F.transform(breaks, stretch)
 
-    follows = F.transform(listed, lambda own, at: F.when(~F.get(listed, at - 1)["line"].eqNullSafe(own["line"] - 1), at))
+    def if_first(own: Column, at: Column) -> Column:
+        return F.when(~F.get(listed, at - 1)["line"].eqNullSafe(own["line"] - 1), at)
+
     per_document = lines.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("line", "id"))).alias("listed"))
-    return per_document.select(*KEY, F.inline_outer(let(F.array_compact(follows), between)))
+    return per_document.select(*KEY, F.inline_outer(let(F.array_compact(F.transform(listed, if_first)), between)))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -62,7 +66,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
     # A merged stretch is one run. It stems from its first copy, unless that is a whole repeat itself.
     traced = sequences.withColumn("end", F.col("start") + F.size("ids")).join(runs, [*SEQUENCE, "end"], "left")
-    origins = traced.where(F.col("copies") > 1).select("ids", "copies", "first", F.coalesce("source", "first").alias("source"))
+    origin = F.coalesce("source", "first").alias("source")
+    origins = traced.where(F.col("copies") > 1).select("ids", "copies", "first", origin)
     merged = lookup(stretches, checkpoint(origins), "ids", "copies").where(F.col("place") != F.col("first"))
     return runs.unionByName(merged.select(runs.columns))
 
@@ -119,4 +124,4 @@ def remove_repeated_lines(docs: DataFrame, min_run_bytes: int = MIN_RUN_BYTES) -
     found = repeated_runs(docs).groupBy(*KEY).agg(F.sort_array(F.collect_list(run)).alias(name))
     runs = F.coalesce(name, F.array())
     cleaned = let(F.split(text_or_empty(), "\n"), lambda lines: _without_runs(lines, runs, min_run_bytes))
-    return with_fields(attach(docs, found), cleaned).drop(name)
+    return with_fields(computed_once(attach(docs, found), name, cleaned), F.col(name)).drop(name)

@@ -1,7 +1,7 @@
 """The suffix array and the LCP array of many sequences of line ids.
 
-Suffixes are sorted by distributed prefix doubling (Manber and Myers, 1993) with discarding (Dementiev et al., 2008): the
-rank of 2h lines is that of the pair of ranks of h lines, and a suffix leaves once it is unique or has ended.
+Suffixes are sorted by distributed prefix doubling (Manber and Myers, 1993) with discarding (Dementiev et al., 2008):
+the rank of 2h lines is that of the pair of ranks of h lines, and a suffix leaves once it is unique or has ended.
 
 A sequence is a row with a document's ``KEY``, the number of its ``start`` line and its ``ids``. A suffix is named by
 its ``PLACE`` and ends with its sequence.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linepulse.llm.documents import KEY
 from linepulse.operators import joins
 from linepulse.operators.sequences import BLOCK, BLOCK_BITS, with_previous
-from linepulse.scratch import checkpoint
+from linepulse.scratch import checkpoint, partitions_for, staged_copy
 
 SEQUENCE = (*KEY, "start")
 PLACE = (*KEY, "line")
@@ -25,17 +25,31 @@ def _along_sequence() -> WindowSpec:
     return Window.partitionBy(*SEQUENCE).orderBy("line")
 
 
+def _paired(suffixes: DataFrame, span: int) -> DataFrame:
+    """Give each ``open`` suffix the ``pair`` of ranks of two spans, and mark its sequence as ``busy``."""
+    # The second half may have left long ago. Its list still places it among all others, as a last rank would not.
+    pair = F.concat(F.slice("ranks", -1, 1), F.lead("ranks", span).over(_along_sequence()))
+    busy = F.max("open").over(_along_sequence().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return checkpoint(suffixes.withColumns({"pair": F.when(F.col("open"), pair), "busy": busy}).drop("open"))
+
+
 def _double(paired: DataFrame, rows: int, span: int) -> DataFrame:
-    """Of so many ``rows``, rank those with a ``pair`` by their first ``span`` lines, and say which stay ``open``.
+    """Of so many ``rows``, rank those with a ``pair`` by their first ``span`` lines, and pair those that stay open.
 
     Only distinct pairs are sorted, so a run of lines that fills a third of the corpus is sorted once.
     """
+    # The last rounds see only the few longest repeats, which then need no shuffle at all.
+    paired = paired.coalesce(partitions_for(paired.sparkSession, rows))
     pairs = paired.where(F.col("pair").isNotNull()).groupBy("pair").count().orderBy("pair")
-    ranked = checkpoint(pairs.withColumns({"rank": F.monotonically_increasing_id(), "shared": F.col("count") > 1}))
+    ranked = pairs.withColumns({"rank": F.monotonically_increasing_id(), "shared": F.col("count") > 1})
     still_open = F.coalesce("shared", F.lit(False)) & (F.col("length") > span)
     changes = {"ranks": F.array_compact(F.array_append("ranks", F.col("rank"))), "open": still_open}
     small = rows * 8 * (span.bit_length() + 4) <= joins.BROADCAST_BYTES
-    return joins.lookup(paired, ranked, "pair", "count", small).withColumns(changes).drop("pair", "rank", "shared")
+    # Files have a true size. That of a checkpoint is an estimate, whose digits every round's join would double.
+    with staged_copy(ranked) as path:
+        ranks = paired.sparkSession.read.schema(ranked.schema).parquet(path)
+        found = joins.lookup(paired, ranks, "pair", "count", small)
+        return _paired(found.withColumns(changes).drop("rank", "shared"), span)
 
 
 def rank_suffixes(sequences: DataFrame) -> DataFrame:
@@ -50,17 +64,10 @@ def rank_suffixes(sequences: DataFrame) -> DataFrame:
         F.get("ids", F.col("offset") - 1).alias("before"),
         F.array("id").alias("ranks"),
     )
-    suffixes, span, finished = suffixes.withColumn("open", F.col("length") > 1), 1, []
-    while True:
-        # The second half may have left long ago. Its list still places it among all others, as a last rank would not.
-        pair = F.concat(F.slice("ranks", -1, 1), F.lead("ranks", span).over(_along_sequence()))
-        busy = F.max("open").over(_along_sequence().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        paired = checkpoint(suffixes.withColumns({"pair": F.when(F.col("open"), pair), "busy": busy}).drop("open"))
-        finished.append(paired.where(~F.col("busy")).drop("pair", "busy"))
-        if not (rows := paired.where("busy").count()):
-            return reduce(DataFrame.unionByName, finished)
-        span *= 2
-        suffixes = _double(paired.where("busy").drop("busy"), rows, span)
+    rounds = [_paired(suffixes.withColumn("open", F.col("length") > 1), 1)]
+    while rows := rounds[-1].where("busy").count():
+        rounds.append(_double(rounds[-1].where("busy"), rows, span=2 ** len(rounds)))
+    return reduce(DataFrame.unionByName, rounds).where(~F.col("busy")).drop("pair", "busy")
 
 
 def suffix_array(sequences: DataFrame) -> DataFrame:
@@ -81,7 +88,7 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
     partner = F.when(F.col("reach") > 0, F.struct(*(other[name] for name in SEQUENCE))).otherwise(F.struct(*SEQUENCE))
     theirs = (
         suffixes.withColumn("reach", reach)
-        .select(*SEQUENCE, "line", "index", "reach", partner.alias("partner"), (other.line - other.start).alias("offset"))
+        .withColumns({"partner": partner, "offset": other["line"] - other["start"]})
         .join(sequences.select(F.struct(*SEQUENCE).alias("partner"), "ids"), "partner")
         .select(*SEQUENCE, "line", "index", "reach", F.slice("ids", F.col("offset") + 1, "reach").alias("theirs"))
     )
