@@ -39,7 +39,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _earlier_sketches(docs: DataFrame, earlier: DataFrame, similarity: Similarity) -> DataFrame:
-    """Sketches of the other texts in ``earlier`` with a document's id and all its lines, and its ``current`` version."""
+    """Sketches of the other texts in ``earlier`` with the id and all lines of a document's ``current`` version."""
     lines = F.transform(F.split(text_or_empty(), "\n"), lambda line: F.xxhash64(line))
     now = docs.where(F.col("doc_id").isNotNull()).select(*key_columns(("document", "current")), lines.alias("left"))
     pairs = now.distinct().join(earlier.select(*key_columns(), lines.alias("lines")).distinct(), "document")
@@ -61,8 +61,8 @@ def _candidate_clusters(sets: DataFrame, similarity: Similarity) -> DataFrame:
     band = F.col("band")
     banded = sets.select("node", "signature", F.explode(F.lit(list(range(bands)))).alias("band"))
     members = banded.select(F.xxhash64(band, F.substring("signature", band * rows + 1, rows)).alias("group"), "node")
-    size = F.count("*")
-    buckets = members.groupBy("group").agg(size.alias("size"), F.when(size > BUCKET_MEMBERS, F.min("node")).alias("root"))
+    first_if_full = F.when(F.count("*") > BUCKET_MEMBERS, F.min("node"))
+    buckets = members.groupBy("group").agg(F.count("*").alias("size"), first_if_full.alias("root"))
     buckets = checkpoint(buckets.where(F.col("size") > 1).withColumn("tested", F.col("root").isNull()))
     shared = checkpoint(lookup(members, buckets, "group", "size").where(F.col("tested").isNotNull()))
     tested = all_meet(shared.where("tested")).join(sets.select("node", F.col("signature").alias("payload")), "node")
@@ -93,8 +93,8 @@ def _verified_links(texts: DataFrame, sets: DataFrame, similarity: Similarity) -
     if not clusters.where("large").count():
         return links
     index = prefix_index(loaded.where("large"), similarity.ratio)
-    settled = verify(pivot_cells(index))
-    remaining = visiting_cells(index, connected_components(settled, "node", "root"))
+    settled = connected_components(verify(pivot_cells(index)), "node", "root")
+    remaining = visiting_cells(index, settled)
     return links.union(settled if remaining is None else settled.union(verify(remaining)))
 
 
@@ -106,7 +106,8 @@ def _classes(docs: DataFrame, similarity: Similarity, earlier: DataFrame | None)
         texts = texts.union(earlier.select("doc_id", "text"))
     sketches = checkpoint(sketches)
     sets = _distinct_sets(sketches)
-    holders = lookup(sketches.drop("signature").distinct(), sets.select("digest", "node", "copies"), "digest", "copies")
+    nodes = sets.select("digest", "node", "copies")
+    holders = lookup(sketches.drop("signature"), nodes, "digest", "copies", small=False)
     own_size = F.max(F.when(F.col("version") == F.col("current"), F.col("n_shingles"))).alias("n_shingles")
     holders = holders.groupBy("document", "current").agg(own_size, F.collect_set("node").alias("nodes"))
     holders = checkpoint(holders.withColumnRenamed("current", "version").withColumn("node", F.array_min("nodes")))
