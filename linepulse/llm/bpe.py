@@ -146,8 +146,8 @@ def encode_documents(
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Add the bytes ``decoded`` from ``token_ids`` of either form.
 
-    Null and no ids give no bytes, any number of ids is decoded whole, and an unknown id is an error. Every row is decoded
-    on its own; a column named ``decoded`` is replaced and no rows give no rows.
+    Null and no ids give no bytes, any number of ids is decoded whole, and an unknown id is an error. Every row is
+    decoded on its own; a column named ``decoded`` is replaced and no rows give no rows.
     """
     model = sentencepiece_model(read_ranks(ranks_path))
     packed = isinstance(encoded.schema["token_ids"].dataType, BinaryType)

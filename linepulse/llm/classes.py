@@ -12,8 +12,9 @@ from linepulse.scratch import checkpoint
 def document_classes(holders: DataFrame, links: DataFrame) -> DataFrame:
     """Replace ``node`` by the id of the first document that links reach, ``component_id``, and whether it is ``kept``.
 
-    ``holders`` are rows with a document's ``KEY`` and the ``node`` that represents it; a document without one is a class
-    of its own. ``links`` connect a ``node`` and a ``root``. Nodes and classes of any size are spread over many tasks.
+    ``holders`` are rows with a document's ``KEY`` and the ``node`` that represents it; a document without one is a
+    class of its own. ``links`` connect a ``node`` and a ``root``. Nodes and classes of any size are spread over many
+    tasks.
     """
     first, weight = F.min("first").alias("first"), F.sum("weight").alias("weight")
     each = holders.where(F.col("node").isNotNull()).withColumns({"first": F.struct(*KEY), "weight": F.lit(1)})

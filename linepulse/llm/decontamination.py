@@ -66,7 +66,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Around each fingerprint that the benchmark has too, the ``start``, ``length`` and ``passage`` of possible windows.
+    """Around each fingerprint of the benchmark, the ``start``, ``length`` and ``passage`` of possible windows.
 
     They are cut out in the scan that finds the fingerprints, so no text is read twice and none is shuffled.
     """

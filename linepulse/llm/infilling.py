@@ -40,9 +40,10 @@ def fill_in_middle(framed: DataFrame, seed: int = SEED, percent: int = 50, spm_p
     """Add the number of units ``n``, the ``form``, ``prefix_chars``, ``middle_chars`` and the frames of the ``output``.
 
     ``framed`` comes from ``frame_documents``. Of a hundred documents ``percent`` are transformed, and of a hundred of
-    those ``spm_percent`` begin with their suffix. Pieces may be empty, as the middle is if the cuts tie. An empty or null
-    text, and one that holds a sentinel, stays ``plain`` and has no lengths. All null ids draw alike, and so do rows that
-    share an id. Nothing is shuffled, whatever a text's length; clashing columns are replaced and no rows give no rows.
+    those ``spm_percent`` begin with their suffix. Pieces may be empty, as the middle is if the cuts tie. An empty or
+    null text, and one that holds a sentinel, stays ``plain`` and has no lengths. All null ids draw alike, and so do
+    rows that share an id. Nothing is shuffled, whatever a text's length; clashing columns are replaced and no rows give
+    no rows.
     """
     n, name = unit_count(F.col("framed")), unused_name("pieces")
     one, other, chosen, suffix_first = _draws(seed)

@@ -117,7 +117,8 @@ def exact_test(similarity: Similarity):
 
     def for_cell(payloads: Sequence[np.ndarray]):
         sets = [shingles.view(np.uint64) for shingles in payloads]
-        signatures, sizes, bitmaps = np.stack(list(map(signature, sets))), np.array(list(map(len, sets))), _bitmaps(sets)
+        signatures, sizes = np.stack(list(map(signature, sets))), np.array(list(map(len, sets)))
+        bitmaps = _bitmaps(sets)
 
         def similar(one: int, others: np.ndarray) -> np.ndarray:
             others = _survivors(signatures, schedule, one, others)

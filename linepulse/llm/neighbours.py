@@ -101,7 +101,8 @@ def build_index(
     usable = checkpoint(usable_vectors(vectors))
     spaces = _fit_spaces(usable, recall, max_sample_numbers)
     placed = map_rows(partial(_encoder, spaces, seed), f"struct<cell: int, code: {CODE}>", F.col("embedding"))
-    return VectorIndex(checkpoint(usable.withColumn("placed", placed).select(*usable.columns, "placed.*")), spaces, seed)
+    rows = usable.withColumn("placed", placed).select(*usable.columns, "placed.*")
+    return VectorIndex(checkpoint(rows), spaces, seed)
 
 
 def _search(
@@ -137,9 +138,9 @@ def _first(rows: DataFrame, group: Column, order: list[Column], n: int) -> DataF
 def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int, confidence: float = CONFIDENCE) -> DataFrame:
     """Each query's ``k`` nearest found as ``query_id``, ``rank`` from 1, ``vec_id`` and the exact inner product.
 
-    Queries have a ``vec_id`` and an ``embedding`` and take part on the terms of ``build_index``. A query's candidates are
-    the rows of its own length except the one with its own id, and if they are fewer than ``k`` it gets them all. Ties go
-    to the smaller id. An empty index or no queries give no rows.
+    Queries have a ``vec_id`` and an ``embedding`` and take part on the terms of ``build_index``. A query's candidates
+    are the rows of its own length except the one with its own id, and if they are fewer than ``k`` it gets them all.
+    Ties go to the smaller id. An empty index or no queries give no rows.
     """
     # Of equal vectors only the first k, or one more if the query is among them, can win their tie.
     rivals = checkpoint(_first(index.rows, F.col("embedding"), [F.col("vec_id")], k + 1).drop("rank"))
@@ -151,7 +152,7 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int, confidenc
     blocks = F.broadcast(counts.select(*_CELL, F.ceil(F.col("count") / INDEX_BLOCK_ROWS).alias("blocks")))
 
     def visit(asking: DataFrame, cells: Column) -> DataFrame:
-        visits = asking.select("vec_id", "embedding", "length", "bar", F.explode(cells).alias("cell")).join(blocks, _CELL)
+        visits = asking.withColumn("cell", F.explode(cells)).drop("probed").join(blocks, _CELL)
         stored = rivals.join(F.broadcast(visits.select(*_CELL, "blocks").distinct()), _CELL)
         stored = stored.withColumns({"block": F.pmod(F.xxhash64("vec_id"), "blocks"), "asks": F.lit(0)})
         visits = visits.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -37,7 +37,7 @@ def prefix_index(sets: DataFrame, threshold: Fraction) -> DataFrame:
     counts = held.groupBy("token").count().where(F.col("count") > 1).withColumn("holders", F.col("count"))
     # Counted from the commonest, a place does not depend on the shingles that no other set holds.
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "token")).cast("bigint")
-    both_sizes = F.call_function("div", left * (threshold.numerator + threshold.denominator), F.lit(threshold.numerator))
+    both_sizes = F.call_function("div", left * sum(threshold.as_integer_ratio()), F.lit(threshold.numerator))
     placed = _with_totals(held, "token", counts).withColumn("reach", both_sizes - F.col("size"))
     prefixes = checkpoint(placed.where(F.col("reach") * threshold.denominator >= F.col("size") * threshold.numerator))
 
@@ -56,21 +56,29 @@ def pivot_cells(index: DataFrame) -> DataFrame:
     """Cells in which each set meets the pivot of its commonest token, and a few other followers of that pivot."""
     choice = F.max(F.struct("holders", "token", "pivot"))["pivot"].alias("group")
     followers = checkpoint(index.groupBy("node", "bytes").agg(choice).where(F.col("node") != F.col("group")))
-    sizes = followers.groupBy("group").agg(F.count("*").alias("count"), blocks_needed(cells.BLOCK_MEMBERS).alias("blocks"))
+    blocks = blocks_needed(cells.BLOCK_MEMBERS).alias("blocks")
+    sizes = followers.groupBy("group").agg(F.count("*").alias("count"), blocks)
     pivots = all_meet(sizes.withColumn("node", F.col("group")), block=every_block("blocks"), part=F.lit(-1))
     return all_meet(_with_totals(followers, "group", sizes), block=own_block("blocks")).unionByName(pivots)
 
 
 def _with_parts(index: DataFrame, components: DataFrame) -> DataFrame:
-    """The entries of the tokens that several parts hold, with a ``part`` number that is higher for larger parts."""
+    """The entries of the tokens that several parts hold, with a ``part`` number that is higher for larger parts.
+
+    A token's parts run from ``low`` to ``high``, and the work on it is spread over so many ``hands``.
+    """
     members = index.select("node").distinct().join(components, "node", "left")
     members = checkpoint(members.withColumn("component", F.coalesce("component", "node")))
     parts = members.groupBy("component").count().orderBy("count", "component")
     numbered = _with_totals(members, "component", parts.withColumn("part", F.monotonically_increasing_id()))
     entries = checkpoint(index.drop("holders", "pivot").join(numbered.drop("component"), "node"))
-    spans = entries.groupBy("token").agg(F.count("*").alias("count"), F.min("part").alias("low"), F.max("part").alias("high"))
-    contested = spans.where(F.col("low") < F.col("high")).withColumn("hands", F.ceil(F.col("count") / cells.HOST_MEMBERS))
-    return checkpoint(_with_totals(entries, "token", contested))
+    spans = entries.groupBy("token").agg(
+        F.count("*").alias("count"),
+        F.min("part").alias("low"),
+        F.max("part").alias("high"),
+        F.ceil(F.count("*") / cells.HOST_MEMBERS).alias("hands"),
+    )
+    return checkpoint(_with_totals(entries, "token", spans.where(F.col("low") < F.col("high"))))
 
 
 def visiting_cells(index: DataFrame, components: DataFrame) -> DataFrame | None:

@@ -177,7 +177,7 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's fill-in-the-middle form and cuts, with digests of the example and of the text restored from it."""
+    """Every document's fill-in-the-middle form and cuts, with digests of the example and the restored text."""
     limit_batches(spark)
     examples = fill_in_middle(frame_documents(_documents(spark, data_dir)))
     digested = examples.withColumn("digests", frame_digests(F.col("output"), restore(F.col("output"), F.col("form"))))

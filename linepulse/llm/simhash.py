@@ -54,7 +54,7 @@ def segment_counts(bits: Column) -> Column:
 
 
 def grid_levels(distance: int) -> Iterator[list[int]]:
-    """Level by level, the bits of a point that each grid looks at. A grid's ``distance + 1`` finer ones are adjacent."""
+    """Level by level, the bits of a point that each grid looks at. The finer grids of one are adjacent."""
     ways = distance + 1
     grids = [(0, np.uint64(3) << np.arange(0, 2 * SEGMENTS, 2, np.uint64))]
     while len(grids) * ways <= MAX_GRIDS and all(len(free) >= ways for _, free in grids):
@@ -122,7 +122,8 @@ def link_fingerprints(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
 
     cells = _grid_cells(checkpoint(prints.select("fingerprint").distinct()), distance)
     ordered = in_cells(cells.withColumn("ones", F.bit_count("fingerprint")), _CELL, "ones")
-    return ordered.withColumn("point", segment_counts(F.col("fingerprint"))).mapInArrow(link, "node bigint, root bigint")
+    embedded = ordered.withColumn("point", segment_counts(F.col("fingerprint")))
+    return embedded.mapInArrow(link, "node bigint, root bigint")
 
 
 def find_similar_fingerprints(docs: DataFrame, distance: int = MAX_DISTANCE, words: int = SHINGLE_WORDS) -> DataFrame:

@@ -4,7 +4,8 @@ INFILLING_EXAMPLES = r"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS whole,
            regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units, len(units) AS n,
-           list_transform(range(4), lambda i: ('0x' || substr(sha256(concat('42:', doc_id)), 8 * i + 1, 8))::BIGINT) AS h
+           sha256(concat('42:', doc_id)) AS digest,
+           list_transform(range(4), lambda i: ('0x' || substr(digest, 8 * i + 1, 8))::BIGINT) AS h
     FROM documents),
 cut AS (
     SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,

@@ -78,8 +78,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the ``score`` from 0 to 1, the ``threshold`` of the row's ``lang`` and whether the row is ``rejected``.
 
     The score depends on the whole text alone, however long; null counts as empty and gets the score of a text without
-    words. A missing, null or uncalibrated language has the threshold 0.5, and a score equal to it is rejected. Every row
-    is scored on its own, whatever its id; clashing columns are replaced and no rows give no rows.
+    words. A missing, null or uncalibrated language has the threshold 0.5, and a score equal to it is rejected. Every
+    row is scored on its own, whatever its id; clashing columns are replaced and no rows give no rows.
     """
     language = unused_name("lang")
     thresholds = broadcast_if_small(model.thresholds.withColumnRenamed("lang", language))

@@ -66,8 +66,8 @@ def test_estimates_are_unbiased_and_mostly_within_their_bound(dimensions):
 
 
 def test_each_length_is_searched_by_itself(spark):
-    rows = [(0, [1.0, 0.0, 0.0]), (1, [2.0, 1.0, 1.0]), (20, [1.0, 0.0]), (21, [3.0, 1.0]), (22, [2.0, 0.0]), (40, [1.0])]
-    table = frame(spark, VECTORS, [(*row, "") for row in rows])
+    rows = [(0, [1.0, 0.0, 0.0]), (1, [2.0, 1.0, 1.0]), (20, [1.0, 0.0]), (21, [3.0, 1.0]), (22, [2.0, 0.0])]
+    table = frame(spark, VECTORS, [(*row, "") for row in [*rows, (40, [1.0])]])
     asked = table.where("vec_id % 20 = 0").union(frame(spark, VECTORS, [(60, [1.0] * 4, "")]))
     found = nearest_neighbours(build_index(table, max_sample_numbers=0), asked, 20)
     assert sorted(found.collect()) == [(0, 1, 1, 2.0), (20, 1, 21, 3.0), (20, 2, 22, 2.0)]
