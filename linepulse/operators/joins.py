@@ -54,7 +54,8 @@ def sift(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     word, bits = _filter_entry([F.col(key).try_cast(df.schema[key].dataType) for key in keys])
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     word, bits = _filter_entry([F.col(key) for key in keys])
-    return df.join(F.broadcast(words), (word == words["_word"]) & (bits.bitwiseAND(words["_bits"]) == bits), "left_semi")
+    is_set = (word == words["_word"]) & (bits.bitwiseAND(words["_bits"]) == bits)
+    return df.join(F.broadcast(words), is_set, "left_semi")
 
 
 def join_few(df: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:

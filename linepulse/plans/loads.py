@@ -143,8 +143,8 @@ def upsert_increments(
 def normalize_live_feed(spark: SparkSession, source: Source, target: str) -> DataFrame:
     """Replace the target with the feed's messages that have a valid time, and return it.
 
-    The status array becomes its first status as clean text, and the time becomes ``dd/MM/yyyy HH:mm:ss`` in UTC.
-    All other columns pass through. A failure or a stop at any point leaves the whole earlier table or the whole new one.
+    The status array becomes its first status as clean text, and the time becomes ``dd/MM/yyyy HH:mm:ss`` in UTC. All
+    other columns pass through. A failure or a stop at any point leaves the whole earlier table or the whole new one.
     """
     table_overwrite(normalized_messages(read_source(spark, source)), target)
     return catalog_scan(spark, target)

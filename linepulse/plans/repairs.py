@@ -55,7 +55,8 @@ def repaired_records(landed: DataFrame, min_percent: int = MIN_PERCENT) -> DataF
     hour = bucket_of(to_seconds(parse_day_first("timedetails")), HOUR)
     line_hour = F.when(is_present("line"), F.concat(hour, F.lit(" "), "line"))
     changed = labels_of({name: ~F.col(name).eqNullSafe(F.col(f"old_{name}")) for name in REPAIRED_COLUMNS})
-    return fill_from_peers(with_lines, "status", line_hour, min_percent).withColumn("repaired", F.nullif(changed, F.lit("")))
+    with_statuses = fill_from_peers(with_lines, "status", line_hour, min_percent)
+    return with_statuses.withColumn("repaired", F.nullif(changed, F.lit("")))
 
 
 def repair_landed_records(
@@ -63,10 +64,10 @@ def repair_landed_records(
 ) -> DataFrame:
     """Replace the target with all landed records, repaired where that is safe, and return it.
 
-    A real time that is padded with spaces, unpadded, year-first, ISO or has seconds becomes ``dd/MM/yyyy HH:mm``. Then a
-    missing line is taken from the other records of its route, and a missing status from those of its line and hour, if
-    ``min_percent`` of them agree. ``repaired`` names the changed columns. The table ``changes`` gets each changed row
-    with its old values. Repairing the target again changes nothing.
+    A real time that is padded with spaces, unpadded, year-first, ISO or has seconds becomes ``dd/MM/yyyy HH:mm``. Then
+    a missing line is taken from the other records of its route, and a missing status from those of its line and hour,
+    if ``min_percent`` of them agree. ``repaired`` names the changed columns. The table ``changes`` gets each changed
+    row with its old values. Repairing the target again changes nothing.
     """
     records = checkpoint(repaired_records(read_source(spark, source), min_percent))
     table_overwrite(records.where(F.col("repaired").isNotNull()), changes)

@@ -101,7 +101,8 @@ _LOOSE_TIME = r"(\d\d?/\d\d?/\d{4} |\d{4}/\d\d?/\d\d? |\d{4}-\d\d-\d\dT)([01]\d|
 REPAIR_LANDED_RECORDS = rf"""
 WITH parsed AS (
     SELECT *, regexp_extract(trim(timedetails, ' '), '^({_LOOSE_TIME})(:[0-5]\d)?Z?$', 1) AS written,
-           CASE WHEN regexp_matches(written, '^\d{{4}}') THEN try_strptime(written, ['%Y/%m/%d %H:%M', '%Y-%m-%dT%H:%M'])
+           CASE WHEN regexp_matches(written, '^\d{{4}}')
+                THEN try_strptime(written, ['%Y/%m/%d %H:%M', '%Y-%m-%dT%H:%M'])
                 ELSE try_strptime(written, '%d/%m/%Y %H:%M') END AS read,
            CASE WHEN year(read) > 0 THEN read END AS moment, date_trunc('hour', moment) AS hour,
            {present(unquoted("route"))} AS way

@@ -155,8 +155,9 @@ def daily_line_availability(feed: DataFrame) -> DataFrame:
 def network_disruption_timeline(feed: DataFrame) -> DataFrame:
     """The stretches of time in which the numbers of lines with a known status and of disrupted lines stay the same.
 
-    A status holds until its line's next message, but for an hour at most, and times without any are left out. All lines'
-    changes are netted per second first, so a day has at most 86,400 rows, and only one row a day is seen by one task.
+    A status holds until its line's next message, but for an hour at most, and times without any are left out. All
+    lines' changes are netted per second first, so a day has at most 86,400 rows, and only one row a day is seen by one
+    task.
     """
     counts, bad = ("known_lines", "disrupted_lines"), (~F.col("good")).cast("int")
     changes = F.stack(F.lit(2), "since", F.lit(1), bad, "until", F.lit(-1), -bad).alias("second", *counts)

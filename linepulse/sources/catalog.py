@@ -2,9 +2,9 @@
 
 Such tables have no transactions, so a table is replaced in three steps. The new rows are staged in the shared folder.
 One change of the catalog then notes their path in the table, and from that moment they are its content. Last they are
-copied in and the note is cleared. Until then ``catalog_scan`` reads them where they lie, and whoever writes to the table
-next completes the copy first. A table that needs a new definition is dropped in favour of an empty successor with the
-note, which stands in for it until it has taken its name.
+copied in and the note is cleared. Until then ``catalog_scan`` reads them where they lie, and whoever writes to the
+table next completes the copy first. A table that needs a new definition is dropped in favour of an empty successor with
+the note, which stands in for it until it has taken its name.
 """
 
 import json
@@ -54,12 +54,15 @@ def _rename(spark: SparkSession, table: str, name: str) -> None:
     spark.sql(f"ALTER {_kind(spark, table)} {quoted(table)} RENAME TO {quoted(name)}")
 
 
-def _create(spark: SparkSession, table: str, schema: StructType | str, partitions: Sequence[str], note: str = "") -> None:
+def _create(
+    spark: SparkSession, table: str, schema: StructType | str, partitions: Sequence[str], note: str = ""
+) -> None:
     if isinstance(schema, StructType):
         schema = StructType([StructField(field.name, field.dataType) for field in schema]).toDDL()
     layout = "".join(f"PARTITIONED BY (`{name}`) " for name in partitions)
     properties = f"TBLPROPERTIES ('{OPEN_REPLACEMENT}' = :note)" if note else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted(table)} ({schema}) USING parquet {layout}{properties}", {"note": note})
+    definition = f"({schema}) USING parquet {layout}{properties}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted(table)} {definition}", {"note": note})
 
 
 def _noted_rows(stored: DataFrame, path: str | None) -> DataFrame:
@@ -117,9 +120,9 @@ def clustered_for(df: DataFrame, partitions: Sequence[str]) -> DataFrame:
 def table_overwrite(df: DataFrame, table: str, partition_by: str | None = None) -> None:
     """Create a table, or replace its rows and schema. ``df`` may read the table.
 
-    A failure or a stop at any point leaves all of the old rows or all of the new ones; a new table counts as empty until
-    it is complete. An unpartitioned table whose columns stay the same keeps its definition, and any other is defined anew
-    as Parquet. What other jobs have noted in the table, such as a mark, ends together with the old rows.
+    A failure or a stop at any point leaves all of the old rows or all of the new ones; a new table counts as empty
+    until it is complete. An unpartitioned table whose columns stay the same keeps its definition, and any other is
+    defined anew as Parquet. What other jobs have noted in the table, such as a mark, ends together with the old rows.
     """
     spark, partitions = df.sparkSession, [partition_by] if partition_by else []
 

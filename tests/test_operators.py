@@ -188,6 +188,7 @@ def test_components_of_long_chains_stars_and_cycles(spark, monkeypatch, broadcas
 def test_few_keys_are_joined_without_shuffling_the_other_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "FILTER_WORDS", 200)
-    rows, few = spark.range(100_000), spark.range(0, 100_000, 100).select(F.col("id").cast("int"), F.lit("x").alias("tag"))
+    rows = spark.range(100_000)
+    few = spark.range(0, 100_000, 100).select(F.col("id").cast("int"), F.lit("x").alias("tag"))
     assert 1000 < joins.sift(rows, few, ["id"]).count() < 3000
     assert bag(joins.join_few(rows, few, ["id"])) == bag(few)

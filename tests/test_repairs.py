@@ -19,11 +19,13 @@ def test_each_repair_builds_on_the_one_before_and_is_traced(spark, fragmented, w
     monkeypatch.setattr("linepulse.operators.joins.BROADCAST_BYTES", broadcast_bytes)
     rows = [landed_row("05/03/2024 10:07", "A", MINOR, route='"X to Y"')] * 9 + [landed_row("05/03/2024 10:59", "B")]
     rows += [landed_row("05/03/2024 11:00", "A", GOOD, route="split")] * 8 + [landed_row(None, "B", route="split")]
-    rows += [landed_row("2024/3/5 10:30", "N/A", ""), landed_row("soon", "A", None), landed_row(None, "", route="split")]
+    rows += [landed_row("2024/3/5 10:30", "N/A", ""), landed_row("soon", "A", None)]
+    rows += [landed_row(None, "", route="split")]
     target = repair_landed_records(spark, landed(spark, rows), workspace.table("repaired"), workspace.table("changes"))
     mended = (*landed_row("05/03/2024 10:30", "A", MINOR), "timedetails,line,status")
     assert bag(target) == bag([*((*row, None) for row in rows if row[1] != "N/A"), mended])
-    assert bag(spark.table(workspace.table("changes"))) == bag([(*mended[:-1], "2024/3/5 10:30", "N/A", "", mended[-1])])
+    traced = (*mended[:-1], "2024/3/5 10:30", "N/A", "", mended[-1])
+    assert bag(spark.table(workspace.table("changes"))) == bag([traced])
 
 
 def test_a_second_pass_repairs_nothing(spark, workspace, medium_data):

@@ -20,7 +20,8 @@ def test_records_before_the_cutoff_move_by_their_own_time_or_else_their_load_tim
     active, cold = workspace.store(history(spark, times), "active"), workspace.table("cold")
     result = retire_old_records(spark, active, cold, at("2024-03-01"), 7)
     january, february = date(2024, 1, 1), date(2024, 2, 1)
-    assert fates(result) == bag([(1, 7, january), (2, 7, january), (3, None, None), *((n, 7, february) for n in (4, 5, 6))])
+    moved = [(1, 7, january), (2, 7, january), (4, 7, february), (5, 7, february), (6, 7, february)]
+    assert fates(result) == bag([*moved, (3, None, None)])
     assert bag(result.drop("retired_in", "cold_month")) == bag(history(spark, times))
     files = {*spark.table(active).inputFiles(), *spark.table(cold).inputFiles()}
     assert set(retire_old_records(spark, active, cold, at("2024-03-01"), 8).inputFiles()) == files
