@@ -49,23 +49,30 @@ def _earlier_sketches(docs: DataFrame, earlier: DataFrame, similarity: Similarit
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    """Each non-empty set's ``node`` number, its number of ``copies``, and the first text that has it."""
-    first = F.min(F.struct(*KEY, "n_shingles", "signature")).alias("first")
+    """Each non-empty set's ``node`` number, its number of ``copies``, its first text and that text's ``owner``."""
+    owner = F.xxhash64("document", "current").alias("owner")
+    first = F.min(F.struct(*KEY, owner, "n_shingles", "signature")).alias("first")
     sets = sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(first, F.count("*").alias("copies"))
     return checkpoint(sets.select("digest", "copies", "first.*", F.monotonically_increasing_id().alias("node")))
 
 
+def _mixed_groups(members: DataFrame, *measures: Column) -> DataFrame:
+    """The members of each ``group`` that holds more than one document's versions, with the group's measures."""
+    mixed = F.min("owner") < F.max("owner")
+    groups = members.groupBy("group").agg(F.count("*").alias("size"), mixed.alias("mixed"), *measures)
+    return checkpoint(lookup(members, checkpoint(groups.where("mixed")), "group", "size").where("mixed"))
+
+
 def _candidate_clusters(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``node`` that survives the Bayesian test in some bucket, with the ``group`` of all that it is chained to."""
     bands, rows = similarity.banding()
     band = F.col("band")
-    banded = sets.select("node", "signature", F.explode(F.lit(list(range(bands)))).alias("band"))
-    members = banded.select(F.xxhash64(band, F.substring("signature", band * rows + 1, rows)).alias("group"), "node")
+    banded = sets.select("node", "owner", "signature", F.explode(F.lit(list(range(bands)))).alias("band"))
+    bucket = F.xxhash64(band, F.substring("signature", band * rows + 1, rows))
     first_if_full = F.when(F.count("*") > BUCKET_MEMBERS, F.min("node"))
-    buckets = members.groupBy("group").agg(F.count("*").alias("size"), first_if_full.alias("root"))
-    buckets = checkpoint(buckets.where(F.col("size") > 1).withColumn("tested", F.col("root").isNull()))
-    shared = checkpoint(lookup(members, buckets, "group", "size").where(F.col("tested").isNotNull()))
-    tested = all_meet(shared.where("tested")).join(sets.select("node", F.col("signature").alias("payload")), "node")
+    shared = _mixed_groups(banded.select(bucket.alias("group"), "node", "owner"), first_if_full.alias("root"))
+    signatures = sets.select("node", F.col("signature").alias("payload"))
+    tested = all_meet(shared.where(F.col("root").isNull())).join(signatures, "node")
     links = link_cells(tested, bayesian_test(similarity)).union(shared.select("node", "root"))
     chained = connected_components(links, "node", "root").select("node", F.col("component").alias("group"))
     return chained.union(chained.select("group", "group").distinct())
@@ -77,11 +84,10 @@ def _shingles(words: int) -> Column:
 
 def _verified_links(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Links of ``node`` and ``root`` that connect the same sets as all similar pairs within the clusters."""
-    sizes = sets.select("node", *KEY, (F.col("n_shingles") * 8).alias("bytes"))
-    members = checkpoint(_candidate_clusters(sets, similarity).join(sizes, "node"))
-    is_large = (blocks_needed(cells.BLOCK_MEMBERS) > 1).alias("large")
-    clusters = checkpoint(members.groupBy("group").agg(F.count("*").alias("size"), is_large))
-    fetched = fetch_texts(texts, checkpoint(lookup(members, clusters, "group", "size")))
+    sizes = sets.select("node", "owner", *KEY, (F.col("n_shingles") * 8).alias("bytes"))
+    chained = checkpoint(_candidate_clusters(sets, similarity).join(sizes, "node"))
+    members = _mixed_groups(chained, (blocks_needed(cells.BLOCK_MEMBERS) > 1).alias("large"))
+    fetched = fetch_texts(texts, members.select(*KEY, "group", "node", "large"))
     loaded = fetched.select("group", "node", "large", _shingles(similarity.words).alias("shingles"))
     loaded = checkpoint(loaded.dropDuplicates(["node"]))
 
@@ -90,7 +96,7 @@ def _verified_links(texts: DataFrame, sets: DataFrame, similarity: Similarity) -
         return link_cells(meetings.join(payloads, "node"), exact_test(similarity))
 
     links = verify(all_meet(loaded.where(~F.col("large"))))
-    if not clusters.where("large").count():
+    if not members.where("large").count():
         return links
     index = prefix_index(loaded.where("large"), similarity.ratio)
     settled = connected_components(verify(pivot_cells(index)), "node", "root")
