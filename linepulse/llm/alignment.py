@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from linepulse.llm.batches import map_rows
 from linepulse.llm.documents import attach, key_columns, text_bytes
-from linepulse.llm.vocabularies import Vocabulary, WordEncoder, split_words
+from linepulse.llm.vocabularies import LAST, OF_B, PairEncoder, Vocabulary
 from linepulse.operators.joins import lookup
 from linepulse.scratch import checkpoint
 
 # At most so many of the commonest pairs are sent to every task, 17 bytes each. Rarer ones are joined by a shuffle.
 BROADCAST_PAIRS = 2**20
 
-_ID_BITS = 24
 _ALIGNED = "struct<n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups: binary, links: binary>"
 _MEASURED = "struct<n_best: bigint, count_sum: bigint, rare: array<struct<pair: bigint, links: bigint>>>"
 
@@ -44,23 +43,28 @@ def _summed(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[order[starts]], np.add.reduceat(weights[order], starts)
 
 
-def _links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The linked pairs of ids and their numbers of links, from tokens that carry their group above their id.
-
-    Equal tokens of a group are counted first, so that a long run of one character costs no more than its length.
-    """
-    (a, a_times), (b, b_times) = np.unique_counts(a), np.unique_counts(b)
-    b_sizes = np.bincount(b >> _ID_BITS)
-    partners = b_sizes[a >> _ID_BITS]
-    left = np.arange(len(a)).repeat(partners)
-    right = np.arange(len(left)) + (b_sizes.cumsum()[a >> _ID_BITS] - partners.cumsum())[left]
-    ids = (1 << _ID_BITS) - 1
-    return _summed((a[left] & ids) << _ID_BITS | b[right] & ids, a_times[left] * b_times[right])
+def _links(tokens: np.ndarray, b_ids: int, pair_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The linked pairs, each as ``a * b_ids + b``, and their numbers of links, from the tokens of ``PairEncoder``."""
+    kinds, ids = (tokens & 3).astype(np.uint8), (tokens >> 2).astype(pair_type)
+    middles, ends = (kinds == LAST).nonzero()[0] + 1, (kinds == OF_B + LAST).nonzero()[0] + 1
+    starts = np.concatenate(([0], ends[:-1]))
+    partners = (ends - middles).repeat(middles - starts)
+    so_far = partners.cumsum()
+    if so_far[-1] <= 8 * len(tokens):
+        right = np.arange(so_far[-1]) + (ends.repeat(middles - starts) - so_far).repeat(partners)
+        return np.unique_counts((ids.compress(kinds < OF_B) * b_ids).repeat(partners) + ids.take(right))
+    # A long run of one character can be a single group. Its equal tokens are counted rather than linked one by one.
+    sides = [np.unique_counts(side) for side in np.split(tokens >> 2, np.union1d(middles, ends[:-1]))]
+    groups = list(zip(sides[::2], sides[1::2]))
+    pairs = [np.add.outer(a.values.astype(int) * b_ids, b.values) for a, b in groups]
+    links = [np.outer(a.counts, b.counts) for a, b in groups]
+    return _summed(np.concatenate(pairs, axis=None), np.concatenate(links, axis=None))
 
 
 def _pack(pairs: np.ndarray, links: np.ndarray) -> bytes:
     """Sorted pairs as differences, and all numbers byte plane by byte plane, so that they compress well."""
-    return np.concatenate((np.diff(pairs, prepend=0), links)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    numbers = np.concatenate((pairs[:1], pairs[1:] - pairs[:-1], links), dtype=np.int64)
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -69,28 +73,20 @@ def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _aligner(a: Vocabulary, b: Vocabulary) -> Callable[[bytes], tuple]:
-    encoders, compress = (WordEncoder(a), WordEncoder(b)), zstandard.ZstdCompressor(1).compress
-    numbers = np.arange(max(len(a.tokens), len(b.tokens))).astype("S8")
-    # Each id as it is written inside a group, as a group's last of A and as its last of B.
-    written = np.strings.add(numbers[:, None], [b",", b"|", b";"])
+    encoder, compress = PairEncoder(a, b), zstandard.ZstdCompressor(1).compress
+    pair_type = np.min_scalar_type(len(a.tokens) * len(b.tokens))
+    numbers = np.array([b"%d" % number for number in range(max(len(a.tokens), len(b.tokens)))])
+    written = np.strings.add(numbers[:, None], [b",", b"|", b",", b";"])
 
     def align(text: bytes) -> tuple:
         decoded = text.decode(errors="ignore")
-        words = split_words(decoded)
-        ids = [encoder.encode(words) if text and decoded.encode() == text else None for encoder in encoders]
-        if ids[0] is None or ids[1] is None:
+        tokens = encoder.encode(decoded) if text and decoded.encode() == text else None
+        if tokens is None:
             return 0, 0, 0, 0, b"", compress(b"")
-        ends = [encoder.sizes[side].cumsum() for encoder, side in zip(encoders, ids)]
-        endings = np.zeros(len(text) + 2, np.uint8)
-        endings[ends[0]] = 1
-        endings[ends[1]] += 1
-        closes = [endings[side] == 2 for side in ends]
-        groups = [side.cumsum() - side for side in closes]
-        pairs, links = _links(*(group << _ID_BITS | side for group, side in zip(groups, ids)))
-        order = np.concatenate(groups).argsort(kind="stable")
-        listed = written.take(np.concatenate((3 * ids[0] + closes[0], 3 * ids[1] + 2 * closes[1]))[order])
-        spelt = listed.tobytes().translate(None, b"\0")[:-1]
-        return len(ids[0]), len(ids[1]), groups[0][-1] + 1, links.sum(), spelt, compress(_pack(pairs, links))
+        groups, n_b = written.take(tokens).tobytes().translate(None, b"\0")[:-1], np.count_nonzero(tokens & OF_B)
+        pairs, links = _links(tokens, len(b.tokens), pair_type)
+        n_groups = np.count_nonzero(tokens & LAST) // 2
+        return len(tokens) - n_b, n_b, n_groups, links.sum(), groups, compress(_pack(pairs, links))
 
     return align
 
@@ -106,10 +102,10 @@ def _weigh_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(list(_summed(np.concatenate(pairs), copies)), ["pair", "documents"])
 
 
-def _count_pairs(aligned: DataFrame) -> DataFrame:
+def _count_pairs(aligned: DataFrame, b_ids: int) -> DataFrame:
     weighed = aligned.select("links", "copies").mapInArrow(_weigh_pairs, "pair bigint, documents bigint")
     counts = checkpoint(weighed.groupBy("pair").agg(F.sum("documents").alias("documents")))
-    ids = counts.withColumns({"a": F.shiftright("pair", _ID_BITS), "b": F.col("pair") % (1 << _ID_BITS)})
+    ids = counts.withColumns({"a": F.call_function("div", "pair", F.lit(b_ids)), "b": F.col("pair") % b_ids})
     # One row for each id of the vocabulary at most.
     highest = F.broadcast(ids.groupBy("a").agg(F.max("documents").alias("highest")))
     return ids.join(highest, "a").withColumn("best", F.col("documents") == F.col("highest"))
@@ -185,6 +181,6 @@ def align_documents(
     result = map_rows(partial(_aligner, a, b), _ALIGNED, F.col("text")).alias("result")
     aligned = texts.select(digest, "copies", result).select("digest", "copies", "result.*")
     aligned = checkpoint(aligned.withColumn("groups", keep(F.col("groups").cast("string"))))
-    pairs = _count_pairs(aligned)
+    pairs = _count_pairs(aligned, len(b.tokens))
     found = lookup(docs.select(*key_columns(), digest).distinct(), _measure(aligned, pairs), "digest", "copies")
     return Alignment(attach(docs, found.drop("digest")), pairs.select("a", "b", "documents", "best"))

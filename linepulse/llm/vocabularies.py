@@ -1,20 +1,29 @@
 """Published tokenizers of two libraries behind one interface: token ids, and the bytes that each token stands for."""
 
+import json
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import filterfalse, pairwise
+from functools import cache, partial
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
 import sentencepiece
+import tiktoken
 import tokenizers
 
-CACHED_BYTES = 24 * 1024 * 1024
+from linepulse.llm.bpe import SPLIT_PATTERN
 
-_ENTRY_BYTES = 60
-_WORD_BREAK = re.compile(r" (?<=\S )(?=\S)")
+CACHED_BYTES = 80 * 1024 * 1024
+# Merging by ranks is several times faster, but its time grows with the square of a word's length.
+LONGEST_BY_RANKS = 30_000
+LAST, OF_B = 1, 2
+
+_ENTRY_BYTES = 120
+# A word ends before a single space between two other characters, and before a full stop or comma after a Latin letter.
+_WORD = re.compile(r"(?s).[^ .,]*+(?:(?:(?<!\S) | (?!\S)|(?<![A-Za-zß-öø-ÿ])[.,])[^ .,]*+)*+")
+_ACROSS_WORDS = re.compile(r"\S |[A-Za-zß-öø-ÿ][.,]")
 # Byte-level vocabularies write these bytes as themselves, and the others in order as the characters from U+0100 on.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -27,8 +36,8 @@ class Vocabulary:
     load: Callable[[], Callable[[str], list[int]]]
 
     def __post_init__(self):
-        if any(re.search(r"\S ", token.decode(errors="replace")) for token in self.tokens):
-            raise ValueError("Tokens that reach from a word across the next space are not supported.")
+        if any(_ACROSS_WORDS.search(token.decode(errors="replace")) for token in self.tokens):
+            raise ValueError("Tokens that reach from a word across a space, full stop or comma are not supported.")
 
 
 def _byte_level_encoder(definition: str) -> Callable[[str], list[int]]:
@@ -39,6 +48,22 @@ def _byte_level_encoder(definition: str) -> Callable[[str], list[int]]:
     return lambda text: tokenizer.encode(f" {text}", add_special_tokens=False).ids
 
 
+def _rank_encoder(definition: str, tokens: Sequence[bytes]) -> Callable[[str], list[int]]:
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    by_ranks = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    by_merges = cache(partial(_byte_level_encoder, definition))
+    return lambda text: by_ranks.encode_ordinary(f" {text}") if len(text) <= LONGEST_BY_RANKS else by_merges()(text)
+
+
+def _ranked_tokens(settings: dict) -> int:
+    """How many ids are ranks: all ordinary ones if the tokenizer only splits and merges in their order, else none."""
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    made = [model["vocab"].get("".join(merge).replace(" ", "")) for merge in model["merges"]]
+    plain = splitter.get("use_regex") and not settings["normalizer"] and not model["dropout"]
+    in_order = made == list(range(256, 256 + len(made))) and all(token["special"] for token in settings["added_tokens"])
+    return 256 + len(made) if plain and in_order else 0
+
+
 def _piece_encoder(model: bytes) -> Callable[[str], list[int]]:
     return sentencepiece.SentencePieceProcessor(model_proto=model).encode
 
@@ -53,6 +78,8 @@ def read_byte_level(path: str) -> Vocabulary:
         added.get(number) or tokenizer.id_to_token(number).translate(moved).encode("latin-1")
         for number in range(tokenizer.get_vocab_size())
     ]
+    if ranked := _ranked_tokens(json.loads(definition)):
+        return Vocabulary(tokens, partial(_rank_encoder, definition, tokens[:ranked]))
     return Vocabulary(tokens, partial(_byte_level_encoder, definition))
 
 
@@ -67,33 +94,46 @@ def read_pieces(path: str) -> Vocabulary:
     return Vocabulary(tokens, partial(_piece_encoder, model))
 
 
-def split_words(text: str) -> list[str]:
-    """Cut a text at each single space between two other characters. No token crosses the start of such a space."""
-    return _WORD_BREAK.split(text)
-
+class PairEncoder:
+    """Encodes with two vocabularies inside one task, and asks them only about the words that a bounded cache lacks.
 
-class WordEncoder:
-    """Encodes inside one task, and asks the tokenizer only about the words that a bounded cache lacks."""
+    Tokens come group by group, those of A before those of B, and a group ends wherever tokens of both end at one byte.
+    A token is four times its id, plus ``OF_B``, plus ``LAST`` if it closes its side of the group.
+    """
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.sizes = np.array(list(map(len, vocabulary.tokens)))
-        self._tokens, self._encode = vocabulary.tokens, vocabulary.load()
+    def __init__(self, a: Vocabulary, b: Vocabulary):
+        self._sizes = [np.array(list(map(len, vocabulary.tokens))) for vocabulary in (a, b)]
+        self._tokens = [np.array(vocabulary.tokens, object) for vocabulary in (a, b)]
+        self._encoders = a.load(), b.load()
         self._cache: dict[str, bytes] = {}
         self._cached_bytes = 0
 
-    def encode(self, words: list[str]) -> np.ndarray | None:
-        """The ids of ``split_words``, each after a space; None if the tokens' bytes do not add up to exactly that."""
+    def _learn(self, words: list[str]) -> bool:
+        # Punctuation is shown after a letter, as it stood, lest it merge with the word before it.
+        shown = [word if word[0] == " " else f" a{word}" for word in words]
+        text = "".join(shown)
+        spelt, ids = text.encode(), [np.array(encode(text[1:]), np.int32) for encode in self._encoders]
+        if any(b"".join(tokens.take(side).tolist()) != spelt for tokens, side in zip(self._tokens, ids)):
+            return False
+        ends = np.concatenate([sizes.take(side).cumsum() for sizes, side in zip(self._sizes, ids)])
+        is_cut = np.bincount(ends) == 2
+        cuts_so_far = is_cut.cumsum()
+        groups = cuts_so_far.take(ends - 1)
+        order = groups.argsort(kind="stable")
+        packed = (np.concatenate((4 * ids[0], 4 * ids[1] + OF_B)) + is_cut.take(ends)).take(order).tobytes()
+        sizes, steps = (np.fromiter(map(len, map(str.encode, listed)), int) for listed in (words, shown))
+        offsets = 4 * groups.take(order).searchsorted(cuts_so_far.take([steps.cumsum() - sizes, steps.cumsum()]))
+        self._cache.update(zip(words, [packed[start:end] for start, end in zip(*offsets.tolist())]))
+        self._cached_bytes += len(spelt) + len(packed) + _ENTRY_BYTES * len(words)
+        return True
+
+    def encode(self, text: str) -> np.ndarray | None:
+        """The tokens of a space and a non-empty text; None if either side's bytes do not add up to exactly that."""
         if self._cached_bytes > CACHED_BYTES:
             self._cache, self._cached_bytes = {}, 0
-        # Their order is kept, because only a text's first word may begin with white space and only its last end in it.
-        if new := list(dict.fromkeys(filterfalse(self._cache.__contains__, words))):
-            text = " ".join(new)
-            ids = self._encode(text)
-            if b"".join(map(self._tokens.__getitem__, ids)) != f" {text}".encode():
-                return None
-            ids = np.array(ids, np.int32)
-            word_ends = np.cumsum([len(word.encode()) + 1 for word in new])
-            ends, packed = 4 * np.searchsorted(self.sizes[ids].cumsum(), word_ends, "right"), ids.tobytes()
-            self._cache.update(zip(new, (packed[start:end] for start, end in pairwise([0, *ends.tolist()]))))
-            self._cached_bytes += len(text) + len(packed) + _ENTRY_BYTES * len(new)
+        words = _WORD.findall(f" {text}")
+        # The order is kept: only a text's first word may begin with more white space and only its last end in it.
+        new = list(dict.fromkeys(filterfalse(self._cache.__contains__, words)))
+        if new and not self._learn(new):
+            return None
         return np.frombuffer(b"".join(map(self._cache.__getitem__, words)), np.int32)

@@ -11,13 +11,13 @@ import tokenizers
 from linepulse.llm import alignment, queries
 from linepulse.llm.alignment import align_documents
 from linepulse.llm.bpe import read_ranks
-from linepulse.llm.vocabularies import Vocabulary, WordEncoder, split_words
+from linepulse.llm.vocabularies import OF_B, PairEncoder, Vocabulary
 from tests.llm.corpora import by_id, documents, prose, stored_texts
 from tests.support import bag
 
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 # Made up to part the two tokenizers: white space of all kinds, special tokens and characters that need byte fallback.
-PARTS = [*" " * 6, *"\n\t\r\xa0\x85\x1c \0é😀漢𒀀'.", "the", "'s", "ing", "12345", "<|endoftext|>", "</s>", "<0x41>"]
+PARTS = [*" " * 6, *"\n\t\r\xa0\x85\x1c \0é😀漢𒀀'.,.", "the", "'s", "ing", "12345", "<|endoftext|>", "</s>", "<0x41>"]
 
 
 @pytest.fixture(scope="module")
@@ -74,12 +74,14 @@ def test_token_bytes_equal_the_published_ranks(vocabularies):
     assert vocabularies[1].tokens[3:259] == [bytes([byte]) for byte in range(256)]
 
 
-@pytest.mark.parametrize("cached_bytes", [0, 2**24])
-def test_remembered_words_give_the_ids_of_whole_texts(vocabularies, libraries, monkeypatch, cached_bytes):
+@pytest.mark.parametrize("cached_bytes, longest", [(0, 30_000), (2**24, 30_000), (2**24, 0)])
+def test_remembered_words_give_the_ids_of_whole_texts(vocabularies, libraries, monkeypatch, cached_bytes, longest):
+    monkeypatch.setattr("linepulse.llm.vocabularies.LONGEST_BY_RANKS", longest)
     monkeypatch.setattr("linepulse.llm.vocabularies.CACHED_BYTES", cached_bytes)
-    encoders = list(map(WordEncoder, vocabularies))
+    encoder = PairEncoder(*vocabularies)
     for text in scrambled(5000):
-        assert tuple(encoder.encode(split_words(text)).tolist() for encoder in encoders) == libraries(text)
+        tokens = encoder.encode(text)
+        assert tuple((tokens[tokens & OF_B == side] // 4).tolist() for side in (0, OF_B)) == libraries(text)
 
 
 def test_a_vocabulary_with_tokens_across_words_is_refused():
