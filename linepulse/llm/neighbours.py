@@ -1,8 +1,9 @@
 """Nearest neighbours by inner product, from an inverted file of randomly rotated one-bit codes.
 
 The index stays put and queries travel: each goes to the few cells whose centres score best against it. A task loads a
-block of a cell once and streams the queries past it in batches. The first cell gives each query a bar, so that in the
-others few vectors are reranked and fewer are returned. See ``codes`` and ``coarse_cells``.
+block of a cell once and streams the queries past it in batches. Cells are visited in growing waves, and a query's k-th
+score so far is its bar in the next, so that few vectors are reranked and fewer returned.
+See ``codes`` and ``coarse_cells``.
 """
 
 import math
@@ -21,12 +22,13 @@ from linepulse.llm.coarse_cells import CoarseCells, fit_cells
 from linepulse.llm.codes import CODE, Block, Quantizer, random_rotation
 from linepulse.scratch import checkpoint
 
-CELL_ROWS = 512
+CELL_ROWS = 1024
 SAMPLED_PER_CELL = 32
 MAX_SAMPLE_NUMBERS = 2**23
 # A larger cell is cut into blocks of about so many rows, and its queries visit each.
 INDEX_BLOCK_ROWS = 4096
 QUERY_BLOCK_ROWS = 128
+WAVE_GROWTH = 8
 # The bound in standard errors. A neighbour in a probed cell is lost only if its estimate is too low by more than this.
 CONFIDENCE = 2.5
 
@@ -168,8 +170,12 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int, confidenc
 
     asked = usable_vectors(queries).where(F.col("length").isin(list(spaces)))
     asked = checkpoint(asked.withColumn("probed", map_rows(lambda: route, "array<int>", F.col("embedding"))))
-    nearby = checkpoint(best(visit(asked.withColumn("bar", F.lit(-math.inf)), F.slice("probed", 1, 1))))
-    bars = nearby.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("bar"))
-    barred = asked.join(bars, "vec_id", "left").withColumn("bar", F.coalesce("bar", F.lit(-math.inf)))
-    farther = visit(checkpoint(barred), F.slice("probed", 2, F.size("probed")))
-    return best(nearby.drop("rank").unionByName(farther)).select("query_id", "rank", "vec_id", "score")
+    found, done = best(visit(asked.withColumn("bar", F.lit(-math.inf)), F.slice("probed", 1, 1))), 1
+    most = asked.agg(F.max(F.size("probed"))).collect()[0][0] or 0
+    while done < most:
+        found = checkpoint(found)
+        bars = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("bar"))
+        barred = asked.join(bars, "vec_id", "left").withColumn("bar", F.coalesce("bar", F.lit(-math.inf)))
+        farther = visit(checkpoint(barred), F.slice("probed", done + 1, done * (WAVE_GROWTH - 1)))
+        found, done = best(found.drop("rank").unionByName(farther)), done * WAVE_GROWTH
+    return found.select("query_id", "rank", "vec_id", "score")
