@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.operators.joins import BROADCAST_BYTES, lookup
-from linepulse.scratch import checkpoint, partitions_for
+from linepulse.scratch import packed_checkpoint
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
@@ -30,27 +30,26 @@ def _small_star(edges: DataFrame, small: bool) -> DataFrame:
     return found.select(moved.alias("node"), F.col("smallest").alias("other")).distinct()
 
 
-def _progress(edges: DataFrame) -> tuple[bool, bool, int]:
-    """Whether only stars are left, whether a pair of nodes for every node can be broadcast, and the edge count."""
-    ends = edges.select("node", F.lit(True).alias("points")).union(edges.select("other", F.lit(False)))
+def _progress(edges: DataFrame) -> tuple[bool, bool]:
+    """Whether only stars are left, and whether a pair of nodes for every node is small enough to broadcast."""
+    ends = edges.select(F.stack(F.lit(2), "node", F.lit(True), "other", F.lit(False)).alias("node", "points"))
     roles = ends.groupBy("node").agg(F.count_if("points").alias("outgoing"), F.count("*").alias("degree"))
     width = F.octet_length(F.col("node").cast("string"))
-    unsettled, nodes, longest, size = roles.agg(
-        F.count_if((F.col("outgoing") > 0) & (F.col("degree") > 1)), F.count("*"), F.max(width), F.sum("outgoing")
+    unsettled, nodes, longest = roles.agg(
+        F.count_if((F.col("outgoing") > 0) & (F.col("degree") > 1)), F.count("*"), F.max(width)
     ).collect()[0]
-    return unsettled == 0, nodes * 2 * ((longest or 0) + 16) <= BROADCAST_BYTES, size or 0
+    return unsettled == 0, nodes * 2 * ((longest or 0) + 16) <= BROADCAST_BYTES
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Map each linked ``node``, a text or number, to the smallest node of its ``component``, which gets no row."""
-    edges = checkpoint(
+    edges = packed_checkpoint(
         edges.where(F.col(left) != F.col(right))
         .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("other"))
         .distinct()
     )
     while True:
-        finished, small, size = _progress(edges)
+        finished, small = _progress(edges)
         if finished:
             return edges.withColumnRenamed("other", "component")
-        edges = edges.coalesce(partitions_for(edges.sparkSession, size))
-        edges = checkpoint(_small_star(_large_star(edges, small), small))
+        edges = packed_checkpoint(_small_star(_large_star(edges, small), small))

@@ -38,6 +38,12 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(1, busy_cores, math.ceil(rows / MAX_PARTITION_ROWS))
 
 
+def packed_checkpoint(df: DataFrame) -> DataFrame:
+    """A ``checkpoint`` of narrow rows, read in no more tasks than their number warrants."""
+    stored = checkpoint(df)
+    return stored.coalesce(partitions_for(df.sparkSession, stored.count()))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
     return f"{shared_folder(spark)}/{label}_{uuid.uuid4().hex}"
