@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.llm.batches import in_cells, whole_cells
-from linepulse.scratch import checkpoint
+from linepulse.scratch import packed_checkpoint
 
 # So many members all meet each other. Larger blocks only receive visitors that ask for some of their members.
 BLOCK_MEMBERS = 64
@@ -73,4 +73,4 @@ def link_cells(rows: DataFrame, test: Callable) -> DataFrame:
             yield pa.record_batch({"node": nodes[links[1::2]], "root": nodes[links[::2]]})
 
     cells = in_cells(rows.select(*CELL, "node", "part", "bit", "wants", "payload"), CELL, "part")
-    return checkpoint(cells.mapInArrow(link, "node bigint, root bigint"))
+    return packed_checkpoint(cells.mapInArrow(link, "node bigint, root bigint"))

@@ -20,7 +20,7 @@ from linepulse.llm.minhash import Similarity, bayesian_test, exact_test, shingle
 from linepulse.llm.prefixes import pivot_cells, prefix_index, visiting_cells
 from linepulse.operators.components import connected_components
 from linepulse.operators.joins import lookup, sift
-from linepulse.scratch import checkpoint
+from linepulse.scratch import checkpoint, packed_checkpoint
 
 # A fuller bucket joins a cluster untested, because there its members meet only their possible partners.
 BUCKET_MEMBERS = 512
@@ -60,7 +60,7 @@ def _mixed_groups(members: DataFrame, *measures: Column) -> DataFrame:
     """The members of each ``group`` that holds more than one document's versions, with the group's measures."""
     mixed = F.min("owner") < F.max("owner")
     groups = members.groupBy("group").agg(F.count("*").alias("size"), mixed.alias("mixed"), *measures)
-    return checkpoint(lookup(members, checkpoint(groups.where("mixed")), "group", "size").where("mixed"))
+    return packed_checkpoint(lookup(members, packed_checkpoint(groups.where("mixed")), "group", "size").where("mixed"))
 
 
 def _candidate_clusters(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -85,7 +85,7 @@ def _shingles(words: int) -> Column:
 def _verified_links(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Links of ``node`` and ``root`` that connect the same sets as all similar pairs within the clusters."""
     sizes = sets.select("node", "owner", *KEY, (F.col("n_shingles") * 8).alias("bytes"))
-    chained = checkpoint(_candidate_clusters(sets, similarity).join(sizes, "node"))
+    chained = packed_checkpoint(_candidate_clusters(sets, similarity).join(sizes, "node"))
     members = _mixed_groups(chained, (blocks_needed(cells.BLOCK_MEMBERS) > 1).alias("large"))
     fetched = fetch_texts(texts, members.select(*KEY, "group", "node", "large"))
     loaded = fetched.select("group", "node", "large", _shingles(similarity.words).alias("shingles"))

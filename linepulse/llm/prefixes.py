@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from linepulse.llm import cells
 from linepulse.llm.cells import all_meet, blocks_needed, every_block, own_block
 from linepulse.operators.joins import lookup
-from linepulse.scratch import checkpoint
+from linepulse.scratch import packed_checkpoint
 
 
 def _with_totals(rows: DataFrame, key: str, totals: DataFrame) -> DataFrame:
     """The rows whose key has ``totals`` with a ``count`` of its rows, and those totals. Hot keys are spread."""
-    found = lookup(rows, checkpoint(totals.withColumn("_found", F.lit(True))), key, "count")
+    found = lookup(rows, packed_checkpoint(totals.withColumn("_found", F.lit(True))), key, "count")
     return found.where("_found").drop("_found")
 
 
@@ -39,7 +39,8 @@ def prefix_index(sets: DataFrame, threshold: Fraction) -> DataFrame:
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "token")).cast("bigint")
     both_sizes = F.call_function("div", left * sum(threshold.as_integer_ratio()), F.lit(threshold.numerator))
     placed = _with_totals(held, "token", counts).withColumn("reach", both_sizes - F.col("size"))
-    prefixes = checkpoint(placed.where(F.col("reach") * threshold.denominator >= F.col("size") * threshold.numerator))
+    is_early = F.col("reach") * threshold.denominator >= F.col("size") * threshold.numerator
+    prefixes = packed_checkpoint(placed.where(is_early))
 
     extremes = prefixes.groupBy("token").agg(
         F.count("*").alias("count"),
@@ -49,13 +50,13 @@ def prefix_index(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     shared = _with_totals(prefixes, "token", extremes.where(F.col("count") > 1))
     viable = shared.where((F.col("smallest") <= F.col("reach")) & (F.col("size") <= F.col("farthest")))
-    return checkpoint(viable.withColumn("bytes", F.col("size") * 8).drop("smallest", "farthest"))
+    return packed_checkpoint(viable.withColumn("bytes", F.col("size") * 8).drop("smallest", "farthest"))
 
 
 def pivot_cells(index: DataFrame) -> DataFrame:
     """Cells in which each set meets the pivot of its commonest token, and a few other followers of that pivot."""
     choice = F.max(F.struct("holders", "token", "pivot"))["pivot"].alias("group")
-    followers = checkpoint(index.groupBy("node", "bytes").agg(choice).where(F.col("node") != F.col("group")))
+    followers = packed_checkpoint(index.groupBy("node", "bytes").agg(choice).where(F.col("node") != F.col("group")))
     blocks = blocks_needed(cells.BLOCK_MEMBERS).alias("blocks")
     sizes = followers.groupBy("group").agg(F.count("*").alias("count"), blocks)
     pivots = all_meet(sizes.withColumn("node", F.col("group")), block=every_block("blocks"), part=F.lit(-1))
@@ -68,17 +69,17 @@ def _with_parts(index: DataFrame, components: DataFrame) -> DataFrame:
     A token's parts run from ``low`` to ``high``, and the work on it is spread over so many ``hands``.
     """
     members = index.select("node").distinct().join(components, "node", "left")
-    members = checkpoint(members.withColumn("component", F.coalesce("component", "node")))
+    members = packed_checkpoint(members.withColumn("component", F.coalesce("component", "node")))
     parts = members.groupBy("component").count().orderBy("count", "component")
     numbered = _with_totals(members, "component", parts.withColumn("part", F.monotonically_increasing_id()))
-    entries = checkpoint(index.drop("holders", "pivot").join(numbered.drop("component"), "node"))
+    entries = packed_checkpoint(index.drop("holders", "pivot").join(numbered.drop("component"), "node"))
     spans = entries.groupBy("token").agg(
         F.count("*").alias("count"),
         F.min("part").alias("low"),
         F.max("part").alias("high"),
         F.ceil(F.count("*") / cells.HOST_MEMBERS).alias("hands"),
     )
-    return checkpoint(_with_totals(entries, "token", spans.where(F.col("low") < F.col("high"))))
+    return packed_checkpoint(_with_totals(entries, "token", spans.where(F.col("low") < F.col("high"))))
 
 
 def visiting_cells(index: DataFrame, components: DataFrame) -> DataFrame | None:
@@ -96,7 +97,7 @@ def visiting_cells(index: DataFrame, components: DataFrame) -> DataFrame | None:
         "group": F.xxhash64("group", own_block("blocks")),
         "bit": F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash("node")),
     }
-    sought = checkpoint(_with_totals(sought, "group", sizes).withColumns(address))
+    sought = packed_checkpoint(_with_totals(sought, "group", sizes).withColumns(address))
     offers = F.min("size").alias("smallest"), F.max("reach").alias("farthest"), F.max("part").alias("latest")
     directory = sought.groupBy("token", "hands", "group").agg(*offers, F.bit_or("bit").alias("bits"))
 
@@ -104,9 +105,9 @@ def visiting_cells(index: DataFrame, components: DataFrame) -> DataFrame | None:
     possible = seeking.join(directory.withColumn("hand", every_block("hands")), ["token", "hand"]).where(
         (F.col("part") < F.col("latest")) & (F.col("smallest") <= F.col("reach")) & (F.col("size") <= F.col("farthest"))
     )
-    visits = checkpoint(possible.groupBy("group", "node", "part", "bytes").agg(F.bit_or("bits").alias("wants")))
+    visits = packed_checkpoint(possible.groupBy("group", "node", "part", "bytes").agg(F.bit_or("bits").alias("wants")))
     crowds = F.count("*").alias("count"), blocks_needed(cells.HOST_MEMBERS).alias("parties")
-    crowds = checkpoint(visits.groupBy("group").agg(*crowds, F.bit_or("wants").alias("wanted")))
+    crowds = packed_checkpoint(visits.groupBy("group").agg(*crowds, F.bit_or("wants").alias("wanted")))
     hosts = sought.select("group", "node", "part", "bit").distinct().join(crowds, "group")
     hosts = hosts.where(F.col("bit").bitwiseAND(F.col("wanted")) != 0)
     hosts = all_meet(hosts, party=every_block("parties"), part=F.col("part"), bit=F.col("bit"), wants=F.lit(0))
