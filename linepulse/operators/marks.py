@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linepulse.sources.catalog import catalog_scan, table_exists
+
 
 def row_count(df: DataFrame) -> DataFrame:
     """One row with the number of rows, ``row_count``."""
@@ -22,9 +24,9 @@ def current_mark(df: DataFrame, key: str) -> int | None:
 
 def max_id_or_zero(spark: SparkSession, table: str, id_column: str) -> DataFrame:
     """One row with a table's largest id, ``max_id``; 0 if the table is empty or missing. Other errors surface."""
-    if not spark.catalog.tableExists(table):
+    if not table_exists(spark, table):
         return spark.range(1).select(F.lit(0).cast("bigint").alias("max_id"))
-    return spark.table(table).agg(F.coalesce(F.max(id_column), F.lit(0)).cast("bigint").alias("max_id"))
+    return catalog_scan(spark, table).agg(F.coalesce(F.max(id_column), F.lit(0)).cast("bigint").alias("max_id"))
 
 
 def filter_above_mark(df: DataFrame, key: str, mark: int | None) -> DataFrame:

@@ -16,19 +16,15 @@ from linepulse.sources.catalog import (
     catalog_scan,
     clustered_for,
     create_if_missing,
+    in_partitions,
     in_table_order,
+    partition_values,
     table_insert_by_position,
     table_overwrite,
     table_property,
 )
 from linepulse.sources.inputs import Source, read_key_range, read_source
-from linepulse.sources.restartable import (
-    guarded_insert,
-    in_partitions,
-    partition_values,
-    read_settled,
-    update_partitions,
-)
+from linepulse.sources.restartable import guarded_insert, read_settled, update_partitions
 
 SUMMARY_MARK = "linepulse.summary_mark"
 SUMMARY_SCHEMA = "day date, line string, status string, records bigint, delay_total bigint, delay_max int, month date"

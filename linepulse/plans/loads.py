@@ -16,19 +16,13 @@ from linepulse.sources.catalog import (
     create_if_missing,
     finish_replacement,
     in_table_order,
+    partition_values,
     table_append_by_name,
     table_insert_by_position,
     table_overwrite,
 )
 from linepulse.sources.inputs import Source, read_key_range, read_source
-from linepulse.sources.restartable import (
-    finished_mark,
-    guarded_append,
-    partition_values,
-    read_settled,
-    replace_rows,
-    update_partitions,
-)
+from linepulse.sources.restartable import finished_mark, guarded_append, read_settled, replace_rows, update_partitions
 
 ROUNDS_SCHEMA = "load_round int, first_key bigint, last_key bigint"
 

@@ -17,19 +17,13 @@ from linepulse.sources.catalog import (
     catalog_scan,
     clustered_for,
     create_if_missing,
+    in_partitions,
+    partition_values,
     set_table_properties,
     table_append_by_name,
     table_property,
 )
-from linepulse.sources.restartable import (
-    LOWEST_MARK,
-    finished_mark,
-    in_partitions,
-    partition_values,
-    read_after_stop,
-    read_settled,
-    replace_rows,
-)
+from linepulse.sources.restartable import LOWEST_MARK, finished_mark, read_after_stop, read_settled, replace_rows
 
 MONTH = "cold_month"
 OPEN_MOVE = "linepulse.open_move"

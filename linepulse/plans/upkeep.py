@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.sources.catalog import catalog_scan, partition_columns
-from linepulse.sources.restartable import partition_values, read_settled, replace_rows, update_partitions
+from linepulse.sources.catalog import catalog_scan, partition_columns, partition_values
+from linepulse.sources.restartable import read_settled, replace_rows, update_partitions
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 

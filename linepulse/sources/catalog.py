@@ -1,10 +1,10 @@
 """Warehouse tables in Spark's catalog, named ``database.table`` or by a bare name.
 
-Such tables have no transactions, so a table is replaced in three steps. The new rows are staged in the shared folder.
-One change of the catalog then notes their path in the table, and from that moment they are its content. Last they are
-copied in and the note is cleared. Until then ``catalog_scan`` reads them where they lie, and whoever writes to the
-table next completes the copy first. A table that needs a new definition is dropped in favour of an empty successor with
-the note, which stands in for it until it has taken its name.
+Such tables have no transactions, so a table, or some of its partitions, is replaced in three steps. The new rows are
+staged in the shared folder. One change of the catalog then notes their path in the table, and from that moment they are
+its content. Last they are copied in and the note is cleared. Until then ``catalog_scan`` reads them where they lie, and
+whoever writes to the table next completes the copy first. A table that needs a new definition is dropped in favour of
+an empty successor with the note, which stands in for it until it has taken its name.
 """
 
 import json
@@ -14,12 +14,14 @@ import secrets
 import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
+from dataclasses import asdict, dataclass, field
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from linepulse.operators.columns import project_columns
+from linepulse.operators.columns import named, project_columns
 from linepulse.scratch import staged_copy
 
 OWN_PROPERTIES = "linepulse."
@@ -65,13 +67,47 @@ def _create(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted(table)} {definition}", {"note": note})
 
 
-def _noted_rows(stored: DataFrame, path: str | None) -> DataFrame:
-    return stored.sparkSession.read.schema(stored.schema).parquet(*([path] if path else []))
+@dataclass(frozen=True)
+class _Replacement:
+    """Rows staged at ``path``, or no rows, that replace those of a table divided by ``partitions``.
 
+    With a ``column`` they replace only the partitions in which they lie and the ``emptied`` ones. The table gets the
+    ``properties`` when the copy is complete.
+    """
 
-def _fill(rows: DataFrame, table: str, partitions: Sequence[str]) -> None:
-    overwrite_rows(rows, table, partitions)
-    set_table_properties(rows.sparkSession, table, {OPEN_REPLACEMENT: ""})
+    path: str | None
+    partitions: Sequence[str] = ()
+    column: str | None = None
+    emptied: Sequence[str] = ()
+    properties: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def noted_in(cls, spark: SparkSession, table: str) -> "_Replacement | None":
+        note = table_property(spark, table, OPEN_REPLACEMENT)
+        return cls(**json.loads(note)) if note else None
+
+    def note(self) -> str:
+        return json.dumps(asdict(self))
+
+    def staged_rows(self, stored: DataFrame) -> DataFrame:
+        return stored.sparkSession.read.schema(stored.schema).parquet(*([self.path] if self.path else []))
+
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """The rows that the table will hold, however far the copy has got."""
+        staged = self.staged_rows(stored)
+        if self.column is None:
+            return staged
+        replaced = in_partitions(self.column, [*partition_values(staged, self.column), *self.emptied])
+        return stored.where(~replaced.eqNullSafe(True)).union(staged)
+
+    def copy_into(self, spark: SparkSession, table: str) -> None:
+        """Copy the rows in and clear the note. Doing so twice does no harm."""
+        rows = self.staged_rows(spark.table(table))
+        if self.column is None:
+            _overwrite_rows(rows, table, self.partitions)
+        else:
+            overwrite_partitions(rows, table, self.column, self.emptied)
+        set_table_properties(spark, table, {**self.properties, OPEN_REPLACEMENT: ""})
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
@@ -83,8 +119,8 @@ def catalog_scan(spark: SparkSession, table: str) -> DataFrame:
     """Every row and column of a table as it is now: never the files seen earlier, and never half a replacement."""
     name = _current_name(spark, table) or table
     spark.catalog.refreshTable(name)
-    note = table_property(spark, name, OPEN_REPLACEMENT)
-    return _noted_rows(spark.table(name), json.loads(note)["path"]) if note else spark.table(name)
+    replacement = _Replacement.noted_in(spark, name)
+    return replacement.applied_to(spark.table(name)) if replacement else spark.table(name)
 
 
 def finish_replacement(spark: SparkSession, table: str) -> bool:
@@ -92,10 +128,9 @@ def finish_replacement(spark: SparkSession, table: str) -> bool:
     name = _current_name(spark, table)
     if name not in (table, None):
         _rename(spark, name, table)
-    if name and (noted := table_property(spark, table, OPEN_REPLACEMENT)):
+    if name and (replacement := _Replacement.noted_in(spark, table)):
         log.info("Copying the staged rows into %s", table)
-        note = json.loads(noted)
-        _fill(_noted_rows(spark.table(table), note["path"]), table, note["partitions"])
+        replacement.copy_into(spark, table)
     return name is not None
 
 
@@ -112,6 +147,17 @@ def partition_columns(spark: SparkSession, table: str) -> Sequence[str]:
     return [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
 
 
+def partition_values(df: DataFrame, column: str) -> list[str | None]:
+    """The distinct values of a partition column, as text. There is one for each folder of the table at most."""
+    return [row[0] for row in df.select(F.col(column).cast("string")).distinct().collect()]
+
+
+def in_partitions(column: str, values: Sequence[str | None]) -> Column:
+    """A filter by which Spark reads only the folders of these ``partition_values``."""
+    wanted = F.col(column).cast("string").isin([value for value in values if value is not None])
+    return wanted | F.col(column).isNull() if None in values else wanted
+
+
 def clustered_for(df: DataFrame, partitions: Sequence[str]) -> DataFrame:
     """Gather each partition's rows, so that it is written as few files. Spark splits a partition that is large."""
     return df.hint("rebalance", *partitions) if partitions else df
@@ -125,31 +171,56 @@ def table_overwrite(df: DataFrame, table: str, partition_by: str | None = None)
     defined anew as Parquet. What other jobs have noted in the table, such as a mark, ends together with the old rows.
     """
     spark, partitions = df.sparkSession, [partition_by] if partition_by else []
-
-    def note(path: str | None) -> str:
-        return json.dumps({"path": path, "partitions": partitions})
-
     name = _current_name(spark, table)
     if name is None:
-        _create(spark, table, df.schema, partitions, note(None))
-        _fill(df, table, partitions)
+        _create(spark, table, df.schema, partitions, _Replacement(None, partitions).note())
+        _overwrite_rows(df, table, partitions)
+        set_table_properties(spark, table, {OPEN_REPLACEMENT: ""})
         return
     if _kind(spark, name) == "VIEW":
         raise ValueError(f"{table} is a view, whose rows cannot be replaced.")
     with staged_copy(df) as path:
+        note = _Replacement(path, partitions).note()
         if name != table:
             _rename(spark, name, table)
         _drop(spark, quoted(table, SUCCESSOR))
         defined = [(column.name, column.dataType, column.isPartition) for column in spark.catalog.listColumns(table)]
         if not partitions and defined == [(*column, False) for column in df.dtypes]:
             outdated = {key: "" for key in _properties(spark, table) if key.startswith(OWN_PROPERTIES)}
-            set_table_properties(spark, table, outdated | {OPEN_REPLACEMENT: note(path)})
+            set_table_properties(spark, table, outdated | {OPEN_REPLACEMENT: note})
         else:
-            _create(spark, quoted(table, SUCCESSOR), df.schema, partitions, note(path))
+            _create(spark, quoted(table, SUCCESSOR), df.schema, partitions, note)
             _drop(spark, table)
         finish_replacement(spark, table)
 
 
+def rewrite(
+    rows: DataFrame,
+    table: str,
+    properties: Mapping[str, str],
+    column: str | None = None,
+    touched: Sequence[str | None] = (),
+) -> None:
+    """Replace all rows of a table that keeps its definition, or only its ``touched`` partitions of a ``column``.
+
+    ``rows`` may read the table, which must have no replacement open. The ``properties`` are set once they are in it.
+    """
+    spark = rows.sparkSession
+    stored = spark.table(table)
+    with staged_copy(rows.select(*(named(name).cast(dtype) for name, dtype in stored.dtypes))) as path:
+        filled = partition_values(spark.read.schema(stored.schema).parquet(path), column) if column else ()
+        if not set(filled) <= set(touched):
+            raise ValueError(f"The new rows of {table} fall in partitions that were not read, and would replace them.")
+        unfilled = list(set(touched) - set(filled))
+        emptied = partition_values(stored.where(in_partitions(column, unfilled)), column) if unfilled else []
+        if None in emptied:
+            raise ValueError(f"Spark cannot empty the partition of {table} in which {column} is null.")
+        partitions = [column] if column else partition_columns(spark, table)
+        replacement = _Replacement(path, partitions, column, emptied, dict(properties))
+        set_table_properties(spark, table, {OPEN_REPLACEMENT: replacement.note()})
+        replacement.copy_into(spark, table)
+
+
 def point_view(spark: SparkSession, view: str, table: str) -> None:
     """Make ``view`` show a table. If a table has the view's name, it stays beside it with ``_before_`` and a number.
 
@@ -167,7 +238,7 @@ def point_view(spark: SparkSession, view: str, table: str) -> None:
         finish_replacement(spark, view)
 
 
-def overwrite_rows(df: DataFrame, table: str, partitions: Sequence[str] = ()) -> None:
+def _overwrite_rows(df: DataFrame, table: str, partitions: Sequence[str]) -> None:
     """Replace all rows of an existing table, which keeps its schema and properties."""
     with _overwrite_mode(df.sparkSession, "static") if partitions else nullcontext():
         clustered_for(in_table_order(df, table), partitions).write.insertInto(table, overwrite=True)

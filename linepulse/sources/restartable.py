@@ -11,25 +11,21 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from linepulse.operators.columns import named
 from linepulse.operators.marks import current_mark, filter_above_mark
-from linepulse.scratch import staged_copy
 from linepulse.sources.catalog import (
     catalog_scan,
     finish_replacement,
-    overwrite_partitions,
-    overwrite_rows,
+    in_partitions,
     partition_columns,
+    rewrite,
     set_table_properties,
     table_property,
 )
 
 OPEN_APPEND = "linepulse.open_append"
 OPEN_INSERT = "linepulse.open_insert"
-OPEN_REWRITE = "linepulse.open_rewrite"
 # Set by a job that removes rows, so that the table's mark does not fall and their keys are not used again.
 LOWEST_MARK = "linepulse.lowest_mark"
 
@@ -46,6 +42,7 @@ class Append:
 
 def read_after_stop(spark: SparkSession, table: str) -> DataFrame:
     """All that a stopped append has published, also in a new partition that it had yet to enter in the catalog."""
+    finish_replacement(spark, table)
     if partition_columns(spark, table):
         spark.catalog.recoverPartitions(table)
     return catalog_scan(spark, table)
@@ -53,8 +50,8 @@ def read_after_stop(spark: SparkSession, table: str) -> DataFrame:
 
 def finished_mark(spark: SparkSession, table: str, key: str, reached: int | None = None) -> int | None:
     """The largest key of all finished appends. ``reached``, a mark known to be loaded, spares reading below it."""
-    noted = table_property(spark, table, OPEN_APPEND)
-    return _largest_key(read_settled(spark, table), table, key, reached) if noted is None else json.loads(noted)
+    stored, noted = read_settled(spark, table), table_property(spark, table, OPEN_APPEND)
+    return _largest_key(stored, table, key, reached) if noted is None else json.loads(noted)
 
 
 def _largest_key(stored: DataFrame, table: str, key: str, reached: int | None) -> int | None:
@@ -99,16 +96,12 @@ def guarded_insert(spark: SparkSession, table: str) -> Iterator[DataFrame]:
 def read_settled(spark: SparkSession, table: str) -> DataFrame:
     """The table's rows, after completing a replacement or a rewrite that was stopped."""
     finish_replacement(spark, table)
-    noted = table_property(spark, table, OPEN_REWRITE)
-    if noted is not None:
-        log.warning("Completing a stopped rewrite of %s", table)
-        _publish(spark, table, json.loads(noted))
     return catalog_scan(spark, table)
 
 
 def replace_rows(rows: DataFrame, table: str, properties: Mapping[str, str] | None = None) -> None:
     """Replace all rows of a table, and set ``properties`` with them. ``rows`` may come from its ``read_settled``."""
-    _rewrite(rows, table, None, (), properties)
+    rewrite(rows, table, properties or {})
 
 
 def update_partitions(
@@ -126,49 +119,6 @@ def update_partitions(
     """
     stored = read_settled(spark, table)
     if touched:
-        _rewrite(change(stored.where(in_partitions(column, touched))), table, column, touched, properties)
+        rewrite(change(stored.where(in_partitions(column, touched))), table, properties or {}, column, touched)
     elif properties:
         set_table_properties(spark, table, properties)
-
-
-def partition_values(df: DataFrame, column: str) -> list[str | None]:
-    """The distinct values of a partition column, as text. There is one for each folder of the table at most."""
-    return [row[0] for row in df.select(F.col(column).cast("string")).distinct().collect()]
-
-
-def in_partitions(column: str, values: Sequence[str | None]) -> Column:
-    """A filter by which Spark reads only the folders of these ``partition_values``."""
-    wanted = F.col(column).cast("string").isin([value for value in values if value is not None])
-    return wanted | F.col(column).isNull() if None in values else wanted
-
-
-def _rewrite(
-    rows: DataFrame,
-    table: str,
-    column: str | None,
-    touched: Sequence[str | None],
-    properties: Mapping[str, str] | None,
-) -> None:
-    spark = rows.sparkSession
-    stored = spark.table(table)
-    with staged_copy(rows.select(*(named(name).cast(dtype) for name, dtype in stored.dtypes))) as path:
-        filled = partition_values(spark.read.schema(stored.schema).parquet(path), column) if column else ()
-        if not set(filled) <= set(touched):
-            raise ValueError(f"The new rows of {table} fall in partitions that were not read, and would replace them.")
-        unfilled = list(set(touched) - set(filled))
-        emptied = partition_values(stored.where(in_partitions(column, unfilled)), column) if unfilled else []
-        if None in emptied:
-            raise ValueError(f"Spark cannot empty the partition of {table} in which {column} is null.")
-        note = {"path": path, "column": column, "emptied": emptied, "properties": dict(properties or {})}
-        set_table_properties(spark, table, {OPEN_REWRITE: json.dumps(note)})
-        _publish(spark, table, note)
-
-
-def _publish(spark: SparkSession, table: str, note: dict) -> None:
-    """Copy staged rows over the table or its partitions. Doing so twice does no harm."""
-    rows = spark.read.schema(spark.table(table).schema).parquet(note["path"])
-    if note["column"]:
-        overwrite_partitions(rows, table, note["column"], note["emptied"])
-    else:
-        overwrite_rows(rows, table, partition_columns(spark, table))
-    set_table_properties(spark, table, {**note["properties"], OPEN_REWRITE: ""})

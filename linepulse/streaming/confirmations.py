@@ -10,8 +10,14 @@ from linepulse.functions.values import bucket_of
 from linepulse.operators.joins import narrow_to_batch
 from linepulse.schemas import FEED_SCHEMA, GOOD_SERVICE, LANDED_SCHEMA
 from linepulse.scratch import checkpoint
-from linepulse.sources.catalog import catalog_scan, clustered_for, create_if_missing, table_insert_by_position
-from linepulse.sources.restartable import in_partitions, partition_values
+from linepulse.sources.catalog import (
+    catalog_scan,
+    clustered_for,
+    create_if_missing,
+    in_partitions,
+    partition_values,
+    table_insert_by_position,
+)
 from linepulse.streaming.batches import PERIOD, MicroBatch, StreamSettings, StreamSource, for_each_batch, read_stream
 
 CONFIRM_WITHIN = 15 * MINUTE

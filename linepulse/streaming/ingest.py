@@ -21,11 +21,13 @@ from linepulse.sources.catalog import (
     catalog_scan,
     clustered_for,
     create_if_missing,
+    in_partitions,
+    partition_values,
     set_table_properties,
     table_append_by_name,
     table_property,
 )
-from linepulse.sources.restartable import finished_mark, in_partitions, partition_values
+from linepulse.sources.restartable import finished_mark
 from linepulse.streaming.batches import (
     ID_BLOCK,
     PERIOD,

@@ -10,8 +10,8 @@ from linepulse.functions.times import HOUR, MINUTE, floor_time, from_seconds, pa
 from linepulse.operators.intervals import merge_intervals
 from linepulse.schemas import LANDED_SCHEMA, SERIOUS_STATUSES
 from linepulse.scratch import checkpoint
-from linepulse.sources.catalog import catalog_scan, create_if_missing
-from linepulse.sources.restartable import in_partitions, partition_values, read_settled
+from linepulse.sources.catalog import catalog_scan, create_if_missing, in_partitions, partition_values
+from linepulse.sources.restartable import read_settled
 from linepulse.streaming.batches import (
     BATCH,
     PERIOD,

@@ -144,3 +144,14 @@ def stops_at(step, job):
         except Stopped:
             return True
     return False
+
+
+def after_each_stop(workspace, prepare, replace):
+    """For every step of ``replace``, a prepared table on which it was stopped there."""
+    for step in count():
+        table = workspace.table(f"t{step}")
+        prepare(table)
+        if not stops_at(step, lambda: replace(table)):
+            assert step >= 3
+            return
+        yield table

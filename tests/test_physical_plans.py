@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from linepulse.plans import curation
 from linepulse.reports import delays, disruptions, feed
-from linepulse.sources.catalog import table_overwrite
+from linepulse.sources.catalog import in_partitions, table_overwrite
 from linepulse.sources.inputs import dataset_path, read_dataset, read_key_range
-from linepulse.sources.restartable import in_partitions
 from tests.support import column
 
 ROWS = 4000
