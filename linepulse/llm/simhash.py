@@ -8,9 +8,10 @@ has them in the same cell. A crowded cell is divided in the same way over the co
 pairs are filtered by their Manhattan distance and then verified bit by bit. No link is ever missed.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import count
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,18 +34,34 @@ CELL_POINTS = 1024
 SEGMENTS = 32
 # Cells are divided until there would be more grids than this. What is still crowded is compared block by block.
 MAX_GRIDS = 2048
+# Words and the bits of their hashes take many times the room of their text, so it is read in slices of this size.
+SLICE_BYTES = 256 * 1024
 
 _LOW_BITS = 0x5555555555555555
+_REST_OF_WORD = re.compile(rb"\S*")
 _CELL = ("cell", "low_block", "high_block")
 
 
-def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
+def _shingles(text: bytes, words: int, slice_bytes: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """Slice by slice, the words of the shingles that end in it."""
+    listed, seen, end = [], 0, 0
+    while end < len(text):
+        start, end = end, _REST_OF_WORD.match(text, end + slice_bytes).end()
+        new = text[start:end].lower().split()
+        listed, seen = listed[max(len(listed) - words + 1, 0) :] + new, seen + len(new)
+        yield zip(*(listed[shift:] for shift in range(words)))
+    if 0 < seen < words:
+        yield [listed]
+
+
+def fingerprint(text: bytes, words: int = SHINGLE_WORDS, slice_bytes: int = SLICE_BYTES) -> int:
     """The bits that are set in over half of the XXH64 hashes of a text's shingles, as a signed number."""
-    listed = text.lower().split()
-    shingles = map(b" ".join, zip(*(listed[shift:] for shift in range(min(words, len(listed))))))
-    hashes = np.fromiter((xxhash.xxh64_intdigest(shingle, SEED) for shingle in shingles), "<u8")
-    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(ones > len(hashes) // 2).tobytes(), "little", signed=True)
+    ones, total = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, words, slice_bytes):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), "<u8")
+        ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        total += len(hashes)
+    return int.from_bytes(np.packbits(ones > total // 2).tobytes(), "little", signed=True)
 
 
 def segment_counts(bits: Column) -> Column:
@@ -136,6 +153,8 @@ def find_similar_fingerprints(docs: DataFrame, distance: int = MAX_DISTANCE, wor
     Null texts and texts without words have the fingerprint 0, which is linked like any other. Texts of any length count
     whole. For repeated rows, null ids, clashing columns and empty tables see ``documents``.
     """
+    if words < 1:
+        raise ValueError("A shingle must hold at least one word.")
     hashed = map_rows(lambda: partial(fingerprint, words=words), "bigint", text_bytes())
     prints = checkpoint(docs.select(*key_columns(), hashed.alias("fingerprint")).distinct())
     holders = prints.withColumn("node", F.col("fingerprint"))
