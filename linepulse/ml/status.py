@@ -32,8 +32,9 @@ from linepulse.sources.csv_files import csv_export
 from linepulse.sources.inputs import Source, literal_rows, read_source
 
 SCORE_COLUMNS = ("raw_prediction", "probability", "prediction")
-# How many forests of a tuning run are grown at the same time.
+# How many forests of a tuning run are grown at the same time at most, and how much memory they may take together.
 PARALLEL_FITS = 6
+PARALLEL_BYTES = 8 * 1024**3
 
 
 def _train_and_export(
@@ -218,10 +219,12 @@ def tune_status_forest(
     depths: Sequence[int] = (5, 10, 15),
     folds: int = 3,
     max_training_rows: int = MAX_TRAINING_ROWS,
+    parallel_bytes: int = PARALLEL_BYTES,
 ) -> DataFrame:
     """Cross-validate each forest size on the same folds, and mark the one with the lowest Brier score as ``best``.
 
-    Each fold's vocabularies come from the other folds alone, and are shared by all sizes.
+    Each fold's vocabularies come from the other folds alone, and are shared by all sizes. Forests are grown side by
+    side only as far as their training matrices fit into ``parallel_bytes`` together, which changes no result.
     """
     spark = curated.sparkSession
     inputs = labelled_records(curated).select("record_id", "observed_at", *CATEGORY_COLUMNS, "status")
@@ -249,6 +252,8 @@ def tune_status_forest(
     largest_first = sorted(product(trees, depths), key=lambda size: -size[0] * size[1])
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
         prepared = list(pool.map(in_session(prepare), range(folds)))
+    at_once = parallel_bytes // max(1, *(training.fit_bytes for training, _ in prepared))
+    with ThreadPoolExecutor(min(max(at_once, 1), PARALLEL_FITS)) as pool:
         fits = [pool.submit(in_session(partial(measure, fold, size))) for size in largest_first for fold in prepared]
         results = reduce(DataFrame.union, (fit.result() for fit in fits))
 
