@@ -11,6 +11,7 @@ from linepulse.operators.copies import COPIES, expand_copies, missing_copies, su
 from linepulse.operators.joins import narrow_to_batch
 from linepulse.operators.marks import filter_above_mark, filter_up_to_mark
 from linepulse.operators.ordering import assign_record_ids, preview_rows, sort_newest_first, with_position
+from linepulse.plans.retention import with_retired
 from linepulse.schemas import CURATED_SCHEMA, RECORD_COLUMNS
 from linepulse.scratch import checkpoint
 from linepulse.sources.catalog import catalog_scan, create_if_missing, in_table_order, table_insert_by_position
@@ -25,8 +26,8 @@ def curate_records(
     """Append the landed records that the curated table lacks, newest first, and return the appended rows.
 
     Quotes are deleted from reason, delay and route, and rows without a route are dropped. A record is known if the
-    target holds one equal in all six columns, so a replay adds nothing. Repeats within one run all stay, unless
-    ``keep_repeats`` is off. Ids continue from the target's largest, and rows are stamped ``as_of``, or now.
+    target holds or has retired one equal in all six columns, so a replay adds nothing. Repeats within one run all stay,
+    unless ``keep_repeats`` is off. Ids continue from the target's largest, and rows are stamped ``as_of``, or now.
     The target is created if it is missing, and a stopped run is completed by the next.
     """
     create_if_missing(spark, target, CURATED_SCHEMA)
@@ -49,7 +50,7 @@ def append_unknown_records(
     records = curatable_records(landed)
     with guarded_append(spark, target, "record_id", reached) as append:
         if known is None:
-            known = filter_up_to_mark(spark.table(target), "record_id", append.mark)
+            known = with_retired(filter_up_to_mark(spark.table(target), "record_id", append.mark), target, records)
         due = missing_copies(records, narrow_to_batch(known, records, "timedetails"))
         if not keep_repeats:
             due = due.withColumn(COPIES, F.lit(1).cast("bigint"))

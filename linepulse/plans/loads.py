@@ -14,9 +14,10 @@ from linepulse.scratch import checkpoint
 from linepulse.sources.catalog import (
     catalog_scan,
     create_if_missing,
-    finish_replacement,
     in_table_order,
     partition_values,
+    settle_table,
+    table_append_atomically,
     table_append_by_name,
     table_insert_by_position,
     table_overwrite,
@@ -54,11 +55,12 @@ def append_load(
 ) -> DataFrame:
     """Append the whole source, cleaned, to an existing table, and return that table.
 
-    Only the target's columns are kept. Nothing is compared, so a second run appends the rows again.
+    Only the target's columns are kept. A failed or stopped run adds no row. Nothing is compared, so a run after a
+    successful one appends the rows again.
     """
     rows = clean_source_rows(read_source(spark, source, key), parse_time)
-    finish_replacement(spark, target)
-    table_insert_by_position(in_table_order(rows, target), target)
+    settle_table(spark, target)
+    table_append_atomically(in_table_order(rows, target), target)
     return catalog_scan(spark, target)
 
 
@@ -153,7 +155,7 @@ def _with_block(rows: DataFrame, key: str, block: str | None) -> DataFrame:
 
 
 def _create_for(spark: SparkSession, source: Source, target: str, parse_time: TimeParser) -> None:
-    if not finish_replacement(spark, target):
+    if not settle_table(spark, target):
         create_if_missing(spark, target, clean_source_rows(read_source(spark, source), parse_time).schema)
 
 

@@ -12,21 +12,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.functions.times import month_start, parse_day_first, time_literal
+from linepulse.operators.columns import project_columns
 from linepulse.operators.joins import anti_join_new_rows
 from linepulse.sources.catalog import (
     catalog_scan,
     clustered_for,
     create_if_missing,
+    full_name,
     in_partitions,
     partition_values,
     set_table_properties,
     table_append_by_name,
+    table_exists,
     table_property,
 )
 from linepulse.sources.restartable import LOWEST_MARK, finished_mark, read_after_stop, read_settled, replace_rows
 
 MONTH = "cold_month"
 OPEN_MOVE = "linepulse.open_move"
+# In the active table, the cold tables to which records have gone from it.
+RETIRED_TO = "linepulse.retired_to"
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +44,10 @@ def _as_retired(records: DataFrame, run: int) -> DataFrame:
     return records.withColumns({"retired_in": F.lit(run).cast("int"), MONTH: month_start(_record_time())})
 
 
+def _cold_tables(spark: SparkSession, active: str) -> list[str]:
+    return json.loads(table_property(spark, active, RETIRED_TO) or "[]")
+
+
 def _move(spark: SparkSession, active: str, cold: str, move: dict, resumed: bool) -> None:
     is_old = _record_time() < time_literal(datetime.fromisoformat(move["cutoff"]))
     stored, is_due = read_settled(spark, active), (is_old & (F.col("record_id") <= move["mark"])).eqNullSafe(True)
@@ -49,7 +58,8 @@ def _move(spark: SparkSession, active: str, cold: str, move: dict, resumed: bool
             arrived = read_after_stop(spark, cold).where(in_partitions(MONTH, months))
             due = anti_join_new_rows(due, arrived, ["record_id"], null_safe=False)
         table_append_by_name(clustered_for(due, [MONTH]), cold)
-        replace_rows(stored.where(~is_due), active, {LOWEST_MARK: json.dumps(move["mark"])})
+        notes = {LOWEST_MARK: move["mark"], RETIRED_TO: sorted({*_cold_tables(spark, active), full_name(spark, cold)})}
+        replace_rows(stored.where(~is_due), active, {name: json.dumps(value) for name, value in notes.items()})
     set_table_properties(spark, cold, {OPEN_MOVE: ""})
 
 
@@ -58,8 +68,8 @@ def retire_old_records(spark: SparkSession, active: str, cold: str, cutoff: date
 
     A record's time is its ``timedetails``, or its load time if that is not valid. It gains the number of the ``run`` as
     ``retired_in``, and the first day of its month as ``cold_month``. A stopped run is completed by the next, under its
-    own number and cut-off. The ids of retired records are never given out again, but curation no longer knows their
-    content, so keep records active for as long as they may be landed again.
+    own number and cut-off. The ids of retired records are never given out again, and curation knows the records for as
+    long as the cold table holds them.
     """
     create_if_missing(spark, cold, _as_retired(read_settled(spark, active), run).schema, partition_by=MONTH)
     if stopped := table_property(spark, cold, OPEN_MOVE):
@@ -71,6 +81,22 @@ def retire_old_records(spark: SparkSession, active: str, cold: str, cutoff: date
     return all_records(spark, active, cold)
 
 
+def with_retired(records: DataFrame, active: str, like: DataFrame | None = None) -> DataFrame:
+    """Add the records that were retired from the active table, or only the months that could hold one ``like`` these.
+
+    A record without a valid time lies in the month of its load, which may be any.
+    """
+    spark = records.sparkSession
+    for cold in _cold_tables(spark, active):
+        if table_exists(spark, cold):
+            retired = catalog_scan(spark, cold)
+            if like is not None:
+                months = partition_values(like.select(month_start(parse_day_first("timedetails")).alias(MONTH)), MONTH)
+                retired = retired if None in months else retired.where(in_partitions(MONTH, months))
+            records = records.unionByName(project_columns(retired, records.columns))
+    return records
+
+
 def all_records(spark: SparkSession, active: str, cold: str) -> DataFrame:
     """Every active and every retired record exactly once, also after a move was stopped."""
     current, retired = read_settled(spark, active), catalog_scan(spark, cold)

@@ -5,6 +5,9 @@ staged in the shared folder. One change of the catalog then notes their path in
 its content. Last they are copied in and the note is cleared. Until then ``catalog_scan`` reads them where they lie, and
 whoever writes to the table next completes the copy first. A table that needs a new definition is dropped in favour of
 an empty successor with the note, which stands in for it until it has taken its name.
+
+An atomic append notes a prefix instead, with which the names of its files begin. While that note stands,
+``catalog_scan`` passes over those files, and whoever writes to the table next takes their rows out first.
 """
 
 import json
@@ -17,6 +20,7 @@ from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import asdict, dataclass, field
 from weakref import WeakKeyDictionary
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -26,6 +30,7 @@ from linepulse.scratch import staged_copy
 
 OWN_PROPERTIES = "linepulse."
 OPEN_REPLACEMENT = "linepulse.open_replacement"
+OPEN_LOAD = "linepulse.open_load"
 SUCCESSOR = "__successor"
 
 _SESSION_LOCKS = WeakKeyDictionary()
@@ -39,6 +44,12 @@ def quoted(table: str, suffix: str = "") -> str:
     return f"`{'`.`'.join(parts)}{suffix}`"
 
 
+def full_name(spark: SparkSession, table: str) -> str:
+    """An existing table's name with its database, by which a session with another current database finds it too."""
+    entry = spark.catalog.getTable(table)
+    return ".".join([*entry.namespace, entry.name])
+
+
 def _current_name(spark: SparkSession, table: str) -> str | None:
     return next(filter(spark.catalog.tableExists, (table, quoted(table, SUCCESSOR))), None)
 
@@ -82,9 +93,8 @@ class _Replacement:
     properties: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def noted_in(cls, spark: SparkSession, table: str) -> "_Replacement | None":
-        note = table_property(spark, table, OPEN_REPLACEMENT)
-        return cls(**json.loads(note)) if note else None
+    def of(cls, note: str) -> "_Replacement":
+        return cls(**json.loads(note))
 
     def note(self) -> str:
         return json.dumps(asdict(self))
@@ -110,35 +120,70 @@ class _Replacement:
         set_table_properties(spark, table, {**self.properties, OPEN_REPLACEMENT: ""})
 
 
+def _in_files(stored: DataFrame, prefix: str) -> Column:
+    """Whether a row's file has this prefix. Spark skips files by it, except in formats that only Hive can read."""
+    try:
+        name = stored.metadataColumn("_metadata")["file_name"]
+    except AnalysisException:
+        name = F.substring_index(F.input_file_name(), "/", -1)
+    return name.startswith(prefix)
+
+
+def _withdraw_load(spark: SparkSession, table: str, prefix: str) -> None:
+    """Take out the rows of a stopped atomic append, by rewriting the partitions in which it has published any."""
+    if partitions := partition_columns(spark, table):
+        spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
+    stored, cleared = spark.table(table), {OPEN_LOAD: ""}
+    strays, kept = stored.where(_in_files(stored, prefix)), stored.where(~_in_files(stored, prefix))
+    if strays.isEmpty():
+        set_table_properties(spark, table, cleared)
+        return
+    log.warning("Taking the rows of a stopped append out of %s", table)
+    if len(partitions) == 1 and None not in (touched := partition_values(strays, partitions[0])):
+        rewrite(kept.where(in_partitions(partitions[0], touched)), table, cleared, partitions[0], touched)
+    else:
+        rewrite(kept, table, cleared)
+
+
 def table_exists(spark: SparkSession, table: str) -> bool:
     """Whether a table exists, be it only as a successor that has yet to take its name."""
     return _current_name(spark, table) is not None
 
 
 def catalog_scan(spark: SparkSession, table: str) -> DataFrame:
-    """Every row and column of a table as it is now: never the files seen earlier, and never half a replacement."""
+    """Every row and column of a table as it is now: never the files seen earlier, and never half of a noted write."""
     name = _current_name(spark, table) or table
     spark.catalog.refreshTable(name)
-    replacement = _Replacement.noted_in(spark, name)
-    return replacement.applied_to(spark.table(name)) if replacement else spark.table(name)
+    rows, notes = spark.table(name), _properties(spark, name)
+    if prefix := notes.get(OPEN_LOAD):
+        rows = rows.where(~_in_files(rows, prefix))
+    if note := notes.get(OPEN_REPLACEMENT):
+        rows = _Replacement.of(note).applied_to(rows)
+    return rows
 
 
-def finish_replacement(spark: SparkSession, table: str) -> bool:
-    """Complete the replacement that is noted for a table, if there is one, and return whether the table exists."""
+def settle_table(spark: SparkSession, table: str) -> bool:
+    """Complete a noted replacement or withdraw a stopped atomic append, and return whether the table exists."""
     name = _current_name(spark, table)
-    if name not in (table, None):
+    if name is None:
+        return False
+    if name != table:
         _rename(spark, name, table)
-    if name and (replacement := _Replacement.noted_in(spark, table)):
+    notes = _properties(spark, table)
+    if note := notes.get(OPEN_REPLACEMENT):
         log.info("Copying the staged rows into %s", table)
-        replacement.copy_into(spark, table)
-    return name is not None
+        _Replacement.of(note).copy_into(spark, table)
+    elif prefix := notes.get(OPEN_LOAD):
+        _withdraw_load(spark, table, prefix)
+    return True
 
 
 def create_if_missing(
     spark: SparkSession, table: str, schema: StructType | str, partition_by: str | None = None
 ) -> None:
-    """Make a table ready for writing: create it as an empty Parquet table, or complete its stopped replacement."""
-    if not finish_replacement(spark, table):
+    """Make a table ready for writing: create it as an empty Parquet table, or settle what a stop has left."""
+    if not settle_table(spark, table):
         _create(spark, table, schema, [partition_by] if partition_by else [])
 
 
@@ -191,7 +236,7 @@ def table_overwrite(df: DataFrame, table: str, partition_by: str | None = None)
         else:
             _create(spark, quoted(table, SUCCESSOR), df.schema, partitions, note)
             _drop(spark, table)
-        finish_replacement(spark, table)
+        settle_table(spark, table)
 
 
 def rewrite(
@@ -227,7 +272,7 @@ def point_view(spark: SparkSession, view: str, table: str) -> None:
     An existing view is altered, because Spark would replace it by dropping it first.
     """
     query = f"SELECT * FROM {quoted(table)}"
-    if not finish_replacement(spark, view):
+    if not settle_table(spark, view):
         spark.sql(f"CREATE VIEW {quoted(view)} AS {query}")
     elif _kind(spark, view) == "VIEW":
         spark.sql(f"ALTER VIEW {quoted(view)} AS {query}")
@@ -235,7 +280,7 @@ def point_view(spark: SparkSession, view: str, table: str) -> None:
         _drop(spark, quoted(view, SUCCESSOR))
         spark.sql(f"CREATE VIEW {quoted(view, SUCCESSOR)} AS {query}")
         _rename(spark, view, quoted(view, f"_before_{secrets.token_hex(6)}"))
-        finish_replacement(spark, view)
+        settle_table(spark, view)
 
 
 def _overwrite_rows(df: DataFrame, table: str, partitions: Sequence[str]) -> None:
@@ -267,18 +312,34 @@ def _append(df: DataFrame, table: str) -> None:
 
 def table_insert_by_position(df: DataFrame, table: str) -> None:
     """Append to an existing table by column position. Names are ignored, so order the columns first."""
-    finish_replacement(df.sparkSession, table)
+    settle_table(df.sparkSession, table)
     _append(df, table)
 
 
-def table_append_by_name(df: DataFrame, table: str) -> None:
-    """Append to a table of any format by column name, creating it if it is missing. The columns must agree."""
+def _matched_by_name(df: DataFrame, table: str) -> DataFrame:
     spark = df.sparkSession
     create_if_missing(spark, table, df.schema)
     unknown = {name.lower() for name in df.columns} - {name.lower() for name in spark.table(table).columns}
     if unknown:
         raise ValueError(f"Table {table} has no column {', '.join(sorted(unknown))}.")
-    _append(in_table_order(df, table), table)
+    return in_table_order(df, table)
+
+
+def table_append_by_name(df: DataFrame, table: str) -> None:
+    """Append to a table of any format by column name, creating it if it is missing. The columns must agree."""
+    _append(_matched_by_name(df, table), table)
+
+
+def table_append_atomically(df: DataFrame, table: str) -> None:
+    """Like ``table_append_by_name``, but a failure or a stop at any point adds no row, so the rows need no key.
+
+    They are written once, and the table is not read. Only a stop while Spark publishes the files costs a rewrite.
+    """
+    spark, rows, prefix = df.sparkSession, _matched_by_name(df, table), f"part-{secrets.token_hex(8)}"
+    set_table_properties(spark, table, {OPEN_LOAD: prefix})
+    with _session_setting(spark, "mapreduce.output.basename", prefix):
+        _append(rows, table)
+    set_table_properties(spark, table, {OPEN_LOAD: ""})
 
 
 def in_table_order(df: DataFrame, table: str) -> DataFrame:

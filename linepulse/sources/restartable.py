@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from linepulse.operators.marks import current_mark, filter_above_mark
 from linepulse.sources.catalog import (
     catalog_scan,
-    finish_replacement,
     in_partitions,
     partition_columns,
     rewrite,
     set_table_properties,
+    settle_table,
     table_property,
 )
 
@@ -42,7 +42,7 @@ class Append:
 
 def read_after_stop(spark: SparkSession, table: str) -> DataFrame:
     """All that a stopped append has published, also in a new partition that it had yet to enter in the catalog."""
-    finish_replacement(spark, table)
+    settle_table(spark, table)
     if partition_columns(spark, table):
         spark.catalog.recoverPartitions(table)
     return catalog_scan(spark, table)
@@ -95,7 +95,7 @@ def guarded_insert(spark: SparkSession, table: str) -> Iterator[DataFrame]:
 
 def read_settled(spark: SparkSession, table: str) -> DataFrame:
     """The table's rows, after completing a replacement or a rewrite that was stopped."""
-    finish_replacement(spark, table)
+    settle_table(spark, table)
     return catalog_scan(spark, table)
 
 

@@ -14,10 +14,10 @@ from linepulse.functions.values import ColumnOrName
 from linepulse.operators.joins import anti_join_new_rows, narrow_to_batch
 from linepulse.scratch import checkpoint
 from linepulse.sources.catalog import (
-    finish_replacement,
     overwrite_partitions,
     partition_values,
     set_table_properties,
+    settle_table,
     table_append_by_name,
     table_property,
 )
@@ -104,7 +104,7 @@ class MicroBatch:
 
     def store(self, rows: DataFrame, table: str) -> None:
         """Add rows without a key, as a ``BATCH`` partition of their own that a second attempt replaces."""
-        finish_replacement(self.spark, table)
+        settle_table(self.spark, table)
         overwrite_partitions(rows.withColumn(BATCH, F.lit(f"{self.stream}-{self.number}")), table, BATCH)
 
     def update(self, table: str, periods: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:

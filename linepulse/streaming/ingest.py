@@ -14,6 +14,7 @@ from linepulse.ml.status import status_scores
 from linepulse.operators.joins import anti_join_new_rows, sift
 from linepulse.operators.marks import filter_key_range
 from linepulse.plans.curation import append_unknown_records
+from linepulse.plans.retention import with_retired
 from linepulse.schemas import CURATED_SCHEMA, FEED_SCHEMA, LANDED_SCHEMA, RECORD_COLUMNS, SOURCE_COLUMNS
 from linepulse.scratch import checkpoint
 from linepulse.sources import exports
@@ -103,7 +104,7 @@ def _file_new_records(spark: SparkSession, target: str, known: str, period: Colu
     covered = json.loads(table_property(spark, known, KNOWN_UP_TO) or "null")
     mark = finished_mark(spark, target, "record_id", covered)
     if mark is not None and mark != covered:
-        new = filter_key_range(catalog_scan(spark, target), "record_id", covered, mark)
+        new = filter_key_range(with_retired(catalog_scan(spark, target), target), "record_id", covered, mark)
         table_append_by_name(clustered_for(new.select(*RECORD_COLUMNS, period.alias(PERIOD)), [PERIOD]), known)
         set_table_properties(spark, known, {KNOWN_UP_TO: json.dumps(mark)})
     return mark

@@ -2,7 +2,9 @@ from datetime import date
 from itertools import count
 
 from linepulse.plans.curation import curate_records
-from linepulse.plans.retention import all_records, retire_old_records
+from linepulse.plans.retention import all_records, retire_old_records, with_retired
+from linepulse.streaming.batches import StreamSettings
+from linepulse.streaming.ingest import stream_curate_records
 from tests.support import GOOD, at, bag, column, curated, landed, landed_row, stopped_while_writing, stops_at
 
 
@@ -51,3 +53,33 @@ def test_the_ids_of_retired_records_are_not_used_again(spark, workspace):
     retire_old_records(spark, active, workspace.table("cold"), at("2025-01-01"), 2)
     curate_records(spark, arrivals, active, at("2024-05-01"))
     assert sorted(column(all_records(spark, active, workspace.table("cold")), "record_id")) == list(range(1, 24))
+
+
+def landed_again(spark, times):
+    return landed(spark, [landed_row(time, reason=None, delay=None) for time in times])
+
+
+def test_a_retired_record_that_lands_again_is_not_curated_twice(spark, workspace):
+    times = ["15/01/2024 10:00", "15/03/2024 10:00", "never", None, "15/06/2024 10:00"]
+    active, arrivals = workspace.store(history(spark, times), "active"), landed_again(spark, [*times, "soon"])
+    retire_old_records(spark, active, workspace.table("cold"), at("2024-02-01"), 1)
+    retire_old_records(spark, active, workspace.table("cool"), at("2024-04-01"), 2)
+    assert bag(curate_records(spark, arrivals, active).select("record_id", "timedetails")) == bag([(6, "soon")])
+    spark.sql(f"DROP TABLE {workspace.table('cold')}")
+    assert column(curate_records(spark, arrivals, active), "timedetails") == times[:1]
+
+
+def test_only_the_cold_months_of_the_landed_records_are_read(spark, workspace):
+    times = [f"15/{month:02}/2024 10:00" for month in range(1, 7)]
+    active = workspace.store(history(spark, times), "active")
+    retire_old_records(spark, active, workspace.table("cold"), at("2025-01-01"), 1)
+    assert column(with_retired(spark.table(active), active, landed_again(spark, times[2:3])), "record_id") == [3]
+
+
+def test_the_stream_knows_records_that_were_retired_before_it_saw_them(spark, workspace):
+    times, folder = ["15/01/2024 10:00", "16/01/2024 10:00"], workspace.path("landing")
+    active = workspace.store(history(spark, times[:1]), "active")
+    retire_old_records(spark, active, workspace.table("cold"), at("2025-01-01"), 1)
+    landed_again(spark, times).write.parquet(folder)
+    stream_curate_records(spark, folder, active, StreamSettings(workspace.path("progress"))).awaitTermination()
+    assert bag(spark.table(active).select("record_id", "timedetails")) == bag([(2, times[1])])
