@@ -7,7 +7,7 @@ from linepulse.functions.text import is_present, unquoted_value
 from linepulse.functions.times import HOUR, parse_day_first, to_seconds
 from linepulse.functions.values import bucket_of
 from linepulse.operators.columns import computed_once, labels_of
-from linepulse.operators.joins import lookup
+from linepulse.operators.joins import fits_broadcast, lookup
 from linepulse.scratch import checkpoint
 from linepulse.sources.catalog import catalog_scan, table_overwrite
 from linepulse.sources.inputs import Source, read_source
@@ -36,15 +36,28 @@ def _with_day_first_times(records: DataFrame) -> DataFrame:
 def fill_from_peers(records: DataFrame, column: str, peers: Column, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Fill a missing text with the value that ``min_percent`` of the rows with a value and the same ``peers`` hold.
 
-    Rows whose ``peers`` is null neither vote nor are filled. Votes are counted before they are shuffled.
+    Rows whose ``peers`` is null neither vote nor are filled. Votes are counted before they are shuffled, and a row that
+    has its value is never shuffled.
     """
     if not 50 < min_percent <= 100:
         raise ValueError("Only a majority can fill a value.")
-    votes = records.where(is_present(column)).groupBy(peers.alias("_peers"), column).count().dropna()
-    polls = votes.groupBy("_peers").agg(F.max(F.struct("count", column)).alias("top"), F.sum("count").alias("_voters"))
-    decided = polls.where(F.col("top.count") * 100 >= F.col("_voters") * min_percent)
-    winners = checkpoint(decided.select("_peers", "_voters", F.col("top")[column].alias("_winner")))
-    filled = lookup(records.withColumn("_peers", F.when(~is_present(column), peers)), winners, "_peers", "_voters")
+    present = is_present(column)
+    ballots = records.select(peers.alias("_peers"), F.when(present, F.col(column)).alias("_value"))
+    votes = ballots.groupBy("_peers", "_value").count().where(F.col("_peers").isNotNull())
+    voted = F.col("_value").isNotNull()
+    polls = votes.groupBy("_peers").agg(
+        F.max(F.when(voted, F.struct("count", "_value"))).alias("top"),
+        F.sum(F.when(voted, F.col("count"))).alias("_voters"),
+        F.sum(F.when(~voted, F.col("count"))).alias("_gaps"),
+    )
+    decided = polls.where((F.col("_gaps") > 0) & (F.col("top.count") * 100 >= F.col("_voters") * min_percent))
+    winners = checkpoint(decided.select("_peers", "_gaps", F.col("top._value").alias("_winner")))
+    asking = records.withColumn("_peers", F.when(~present, peers))
+    if fits_broadcast(winners):
+        filled = lookup(asking, winners, "_peers", "_gaps", small=True)
+    else:
+        gaps = lookup(asking.where(~present), winners, "_peers", "_gaps", small=False)
+        filled = records.where(present).unionByName(gaps, allowMissingColumns=True)
     return filled.withColumn(column, F.coalesce("_winner", column)).drop("_peers", "_winner")
 
 

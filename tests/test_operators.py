@@ -71,6 +71,15 @@ def test_lookup_is_a_left_join_that_spreads_hot_and_null_keys(spark, monkeypatch
     assert largest_task(found) < 400
 
 
+@pytest.mark.parametrize("key", ["hot", None])
+def test_lookup_deals_the_hot_or_keyless_rows_of_one_task_over_many(spark, fragmented, key):
+    keys = F.when(F.col("id") > 0, F.lit(key).cast("string")).otherwise("cold")
+    df = spark.range(1000, numPartitions=1).withColumns({"key": keys, "unhashable": F.create_map("id", "id")})
+    found = joins.lookup(df, frame(spark, "key string, value int, uses int", [("hot", 7, 999)]), "key", "uses", False)
+    assert bag(found.select("id", "value")) == bag((n, 7 if n and key else None) for n in range(1000))
+    assert largest_task(found) < 250
+
+
 @pytest.mark.parametrize("limit", [0, 10**6])
 def test_narrowing_never_drops_a_match(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)

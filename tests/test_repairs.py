@@ -1,6 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
-from linepulse.plans.repairs import repair_landed_records, repaired_records
+from linepulse.plans.repairs import fill_from_peers, repair_landed_records, repaired_records
 from linepulse.sources.inputs import read_dataset
 from tests.support import GOOD, MINOR, bag, landed, landed_row
 
@@ -33,3 +34,13 @@ def test_a_second_pass_repairs_nothing(spark, workspace, medium_data):
     repair_landed_records(spark, read_dataset(spark, medium_data, "status_records"), target, changes)
     assert spark.table(changes).count() > 100
     assert repair_landed_records(spark, target, target, changes).where("repaired IS NOT NULL").isEmpty()
+
+
+def test_rows_with_a_value_stay_in_their_tasks_however_many_values_are_filled(spark, fragmented, monkeypatch):
+    monkeypatch.setattr("linepulse.operators.joins.BROADCAST_BYTES", 0)
+    status = F.when(F.col("id") % 10 > 0, F.floor(F.col("id") / 10).cast("string"))
+    records = spark.range(2000, numPartitions=20).withColumn("status", status)
+    filled = fill_from_peers(records, "status", F.floor(F.col("id") / 10))
+    rows = filled.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in rows) == [(n, str(n // 10)) for n in range(2000)]
+    assert all(row.task == row.id // 100 for row in rows if row.id % 10)
