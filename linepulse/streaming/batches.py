@@ -18,6 +18,7 @@ from linepulse.sources.catalog import (
     partition_values,
     set_table_properties,
     settle_table,
+    table_append_atomically,
     table_append_by_name,
     table_property,
 )
@@ -102,6 +103,11 @@ class MicroBatch:
         table_append_by_name(rows, table)
         set_table_properties(self.spark, table, self._note("done"))
 
+    def append_all(self, rows: DataFrame, table: str) -> None:
+        """Append rows without a key, all of them or none, unless that has been done."""
+        if self._stage_in(table) != "done":
+            table_append_atomically(rows, table, self._note("done"))
+
     def store(self, rows: DataFrame, table: str) -> None:
         """Add rows without a key, as a ``BATCH`` partition of their own that a second attempt replaces."""
         settle_table(self.spark, table)

@@ -2,7 +2,7 @@
 
 import json
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,7 +38,6 @@ from linepulse.streaming.batches import (
     folder_reader,
     for_each_batch,
     read_stream,
-    stream_writer,
 )
 
 _LINE_KEY = ("file_name", "line_no")
@@ -136,9 +135,15 @@ def stream_score_records(
 ) -> StreamingQuery:
     """Append a saved model's scores for each landing record with a valid time and a route.
 
-    Scoring needs no state, so this uses Spark's file sink, which commits each micro-batch atomically.
+    A micro-batch is scored as a whole, so that its records with equal inputs share one walk through the forest, and is
+    appended atomically.
     """
-    landed = read_stream(spark, source, LANDED_SCHEMA, settings).where(F.col("route").isNotNull())
+    model = StatusModel.load(spark, model_path)
+    landed = read_stream(spark, source, LANDED_SCHEMA, settings).where(F.col("route").isNotNull()).drop("delay_time")
     timed = with_valid_time(landed, "observed_at", parse_day_first("timedetails"))
-    scores = status_scores(StatusModel.load(spark, model_path), timed).drop("delay_time", "observed_at", "confidence")
-    return stream_writer(scores, settings).format("parquet").toTable(target)
+
+    def scores_of(rows: DataFrame) -> DataFrame:
+        return status_scores(model, rows).drop("observed_at", "confidence")
+
+    create_if_missing(spark, target, scores_of(timed).schema)
+    return for_each_batch(timed, settings, [target], lambda batch: batch.append_all(scores_of(batch.rows), target))
