@@ -1,5 +1,7 @@
 """Identical rows as one row with a count, so that a huge group of copies never meets in one task."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,24 +17,41 @@ def count_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count("*").alias(COPIES))
 
 
-def missing_copies(batch: DataFrame, existing: DataFrame) -> DataFrame:
+def _alike_together(df: DataFrame, repetitive: Sequence[str]) -> DataFrame:
+    """Put each task's rows that agree in these columns next to each other, and those that agree in the first near them.
+
+    A shuffle is compressed in blocks of a few hundred rows, so a text is cheap only if it recurs within its block.
+    The order is that of a single number, which sorts far faster than the texts.
+    """
+    if not repetitive:
+        return df
+    likeness = F.shiftleft(F.hash(repetitive[0]).cast("bigint"), 32).bitwiseXOR(F.hash(*repetitive))
+    return df.withColumn("_likeness", likeness).sortWithinPartitions("_likeness").drop("_likeness")
+
+
+def missing_copies(batch: DataFrame, existing: DataFrame, repetitive: Sequence[str] = ()) -> DataFrame:
     """The distinct batch rows that ``existing`` lacks, with their ``copies``. Null equals null.
 
     This is an anti join on all columns, done as one aggregation: both sides shrink before their only shuffle.
+    Naming the ``repetitive`` columns, the longest first, makes that shuffle smaller and changes no result.
     """
     columns = batch.columns
-    both = batch.withColumn("_known", F.lit(False)).unionByName(
-        existing.select(*columns, F.lit(True).alias("_known"))
+    both = _alike_together(batch, repetitive).withColumn("_known", F.lit(False)).unionByName(
+        _alike_together(existing.select(*columns), repetitive).withColumn("_known", F.lit(True))
     )
-    tally = both.groupBy(*columns).agg(F.count("*").alias(COPIES), F.max("_known").alias("_known"))
-    return tally.where(~F.col("_known")).drop("_known")
+    # A task that runs out of memory sorts by the grouping columns, which then keeps the same rows together.
+    keys = dict.fromkeys([*repetitive, *columns])
+    tally = both.groupBy(*keys).agg(F.count("*").alias(COPIES), F.max("_known").alias("_known"))
+    return tally.where(~F.col("_known")).select(*columns, COPIES)
 
 
-def subtract_copies(counted: DataFrame, rows: DataFrame) -> DataFrame:
-    """Take one copy away from ``counted`` for each of ``rows``."""
+def subtract_copies(counted: DataFrame, rows: DataFrame, repetitive: Sequence[str] = ()) -> DataFrame:
+    """Take one copy away from ``counted`` for each of ``rows``. ``repetitive`` is as in ``missing_copies``."""
     columns = [name for name in counted.columns if name != COPIES]
-    both = counted.unionByName(rows.select(*columns, F.lit(-1).alias(COPIES)))
-    return both.groupBy(*columns).agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) > 0)
+    taken = rows.select(*columns, F.lit(-1).alias(COPIES))
+    both = _alike_together(counted, repetitive).unionByName(_alike_together(taken, repetitive))
+    left = both.groupBy(*dict.fromkeys([*repetitive, *columns])).agg(F.sum(COPIES).alias(COPIES))
+    return left.where(F.col(COPIES) > 0).select(*columns, COPIES)
 
 
 def expand_copies(counted: DataFrame) -> tuple[DataFrame, int]:

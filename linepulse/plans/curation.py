@@ -12,7 +12,7 @@ from linepulse.operators.joins import narrow_to_batch
 from linepulse.operators.marks import filter_above_mark, filter_up_to_mark
 from linepulse.operators.ordering import assign_record_ids, preview_rows, sort_newest_first, with_position
 from linepulse.plans.retention import with_retired
-from linepulse.schemas import CURATED_SCHEMA, RECORD_COLUMNS
+from linepulse.schemas import CURATED_SCHEMA, RECORD_COLUMNS, REPETITIVE_COLUMNS
 from linepulse.scratch import checkpoint
 from linepulse.sources.catalog import catalog_scan, create_if_missing, in_table_order, table_insert_by_position
 from linepulse.sources.csv_files import csv_export, read_csv_export
@@ -51,11 +51,11 @@ def append_unknown_records(
     with guarded_append(spark, target, "record_id", reached) as append:
         if known is None:
             known = with_retired(filter_up_to_mark(spark.table(target), "record_id", append.mark), target, records)
-        due = missing_copies(records, narrow_to_batch(known, records, "timedetails"))
+        due = missing_copies(records, narrow_to_batch(known, records, "timedetails"), REPETITIVE_COLUMNS)
         if not keep_repeats:
             due = due.withColumn(COPIES, F.lit(1).cast("bigint"))
         if append.leftovers is not None:
-            due = subtract_copies(due, append.leftovers)
+            due = subtract_copies(due, append.leftovers, REPETITIVE_COLUMNS)
         age = -F.coalesce(to_seconds(parse_day_first("timedetails")), F.lit(-1))
         unwritten, count = expand_copies(due.withColumn("_age", age))
         if count:

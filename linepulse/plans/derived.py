@@ -10,7 +10,7 @@ from linepulse.functions.text import delay_minutes, is_present, unquoted_value
 from linepulse.functions.times import date_of, month_start, parse_day_first, parse_year_first
 from linepulse.operators.columns import computed_once, labels_of, sentinel_to_null
 from linepulse.operators.copies import missing_copies
-from linepulse.schemas import DESCRIPTION_COLUMNS, RECORD_COLUMNS
+from linepulse.schemas import DESCRIPTION_COLUMNS, RECORD_COLUMNS, REPETITIVE_COLUMNS
 from linepulse.scratch import checkpoint
 from linepulse.sources.catalog import (
     catalog_scan,
@@ -43,7 +43,7 @@ def backfill_late_days(spark: SparkSession, source: Source, target: str) -> Data
     touched = in_partitions("day", partition_values(arrivals, "day"))
     with guarded_insert(spark, target) as stored:
         before = checkpoint(stored.groupBy("day").agg(F.count("*").alias("rows_before")))
-        lacking = in_table_order(missing_copies(arrivals, stored.where(touched)), target)
+        lacking = in_table_order(missing_copies(arrivals, stored.where(touched), REPETITIVE_COLUMNS), target)
         table_insert_by_position(clustered_for(lacking, ["day"]), target)
     after = catalog_scan(spark, target).groupBy("day").agg(F.count("*").alias("rows_after"))
     return after.join(before, "day", "left").select(

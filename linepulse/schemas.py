@@ -12,6 +12,8 @@ SERIOUS_STATUSES = (SEVERE_DELAYS, "Suspended")
 DESCRIPTION_COLUMNS = ("line", "status", "reason", "delay_time", "route")
 # The columns that sources wrap in stray quotes.
 QUOTED_COLUMNS = ("reason", "delay_time", "route")
+# The columns whose texts recur from record to record, the longest first.
+REPETITIVE_COLUMNS = ("route", "line", "status", "reason", "delay_time")
 # An observation in the source databases and their CSV exports.
 SOURCE_COLUMNS = ("timestamp", *DESCRIPTION_COLUMNS)
 # An observation in the landing table and the curated table. Rows equal in these are the same record.

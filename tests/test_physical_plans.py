@@ -9,7 +9,7 @@ from linepulse.plans import curation
 from linepulse.reports import delays, disruptions, feed
 from linepulse.sources.catalog import in_partitions, table_overwrite
 from linepulse.sources.inputs import dataset_path, read_dataset, read_key_range
-from tests.support import column
+from tests.support import column, settings
 
 ROWS = 4000
 
@@ -65,3 +65,31 @@ def test_copies_of_one_record_are_curated_in_many_tasks(spark, fragmented, works
     )
     assert sorted(column(appended, "record_id")) == list(range(1, ROWS + 1))
     assert max(column(appended.groupBy("_metadata.file_name").count(), "count")) < ROWS / 3
+
+
+def shuffled_bytes(plan):
+    written, children = plan.metrics().get("shuffleBytesWritten"), plan.children()
+    below = sum(shuffled_bytes(children.apply(number)) for number in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_curation_does_not_shuffle_a_recurring_text_with_every_record(spark, workspace, monkeypatch):
+    rows, expand, shuffled = 40_000, curation.expand_copies, []
+
+    def measured(due):
+        counted = expand(due)
+        shuffled.append(shuffled_bytes(due._jdf.queryExecution().executedPlan()))
+        return counted
+
+    def one_of(texts):
+        return F.md5(F.pmod(F.hash("id"), F.lit(texts)).cast("string"))
+
+    plain = (F.lit("N/A").alias(name) for name in ("status", "reason", "delay_time"))
+    records = spark.range(rows, numPartitions=2).select(
+        F.col("id").cast("string").alias("timedetails"), one_of(250).alias("line"), one_of(500).alias("route"), *plain
+    )
+    monkeypatch.setattr(curation, "expand_copies", measured)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        added = [curation.curate_records(spark, records, workspace.table("curated")).count() for _ in range(2)]
+    assert added == [rows, 0]
+    assert 0 < shuffled[0] < 40 * rows and 0 < shuffled[1] < 40 * 2 * rows
