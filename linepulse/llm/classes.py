@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from linepulse.llm.documents import KEY, NO_ID
 from linepulse.operators.components import connected_components
-from linepulse.operators.joins import lookup
-from linepulse.scratch import checkpoint
+from linepulse.operators.joins import stored_lookup
+from linepulse.scratch import packed_checkpoint
 
 
 def document_classes(holders: DataFrame, links: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def document_classes(holders: DataFrame, links: DataFrame) -> DataFrame:
     first, weight = F.min("first").alias("first"), F.sum("weight").alias("weight")
     each = holders.where(F.col("node").isNotNull()).withColumns({"first": F.struct(*KEY), "weight": F.lit(1)})
     nodes = each.groupBy("node").agg(first, weight).join(connected_components(links, "node", "root"), "node", "left")
-    nodes = checkpoint(nodes.withColumn("component", F.coalesce("component", "node")))
-    classes = checkpoint(nodes.groupBy("component").agg(first, weight).where(F.col("weight") > 1))
-    led = checkpoint(lookup(nodes.drop("first"), classes, "component", "weight").dropna().drop("component"))
+    nodes = packed_checkpoint(nodes.withColumn("component", F.coalesce("component", "node")))
+    classes = nodes.groupBy("component").agg(first, weight).where(F.col("weight") > 1)
+    led = stored_lookup(nodes.drop("first"), classes, "component", "weight").dropna().drop("component")
     leader = F.coalesce("first", F.struct(*KEY))
     added = {"component_id": F.nullif(leader["document"], F.lit(NO_ID)), "kept": leader == F.struct(*KEY)}
-    return lookup(holders, led, "node", "weight").withColumns(added).drop("node", "first")
+    return stored_lookup(holders, led, "node", "weight").withColumns(added).drop("node", "first")

@@ -12,8 +12,8 @@ from linepulse.llm.documents import KEY, NO_ID, attach, key_columns, text_or_emp
 from linepulse.llm.lcp_intervals import earlier_copies
 from linepulse.llm.suffixes import SEQUENCE, suffix_array
 from linepulse.operators.columns import computed_once
-from linepulse.operators.joins import lookup
-from linepulse.scratch import checkpoint
+from linepulse.operators.joins import stored_lookup
+from linepulse.scratch import checkpoint, packed_checkpoint
 
 CONTENT = r"[\p{L}\p{N}]"
 # Only a run without content needs this size: short ones, such as a blank line or a closing brace, are layout.
@@ -27,7 +27,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     hashed = checkpoint(docs.select(*key_columns(), digests.alias("digests")))
     lines = hashed.select(*KEY, F.posexplode("digests").alias("line", "digest"))
     ids = lines.groupBy("digest").count().where(F.col("count") > 1).withColumn("id", F.monotonically_increasing_id())
-    return lookup(lines, checkpoint(ids), "digest", "count").where(F.col("id").isNotNull())
+    return stored_lookup(lines, ids, "digest", "count").where(F.col("id").isNotNull())
 
 
 def _stretches(lines: DataFrame) -> DataFrame:
@@ -62,13 +62,13 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     # Of the repeats that end on the same line, the longest holds all the others.
     longest = F.min(F.struct(F.col("line").alias("start"), "source")).alias("run")
     runs = copies.groupBy(*KEY, (F.col("line") + F.col("length")).alias("end")).agg(longest)
-    runs = checkpoint(runs.select(*KEY, "run.start", "end", "run.source"))
+    runs = packed_checkpoint(runs.select(*KEY, "run.start", "end", "run.source"))
 
     # A merged stretch is one run. It stems from its first copy, unless that is a whole repeat itself.
     traced = sequences.withColumn("end", F.col("start") + F.size("ids")).join(runs, [*SEQUENCE, "end"], "left")
     origin = F.coalesce("source", "first").alias("source")
     origins = traced.where(F.col("copies") > 1).select("ids", "copies", "first", origin)
-    merged = lookup(stretches, checkpoint(origins), "ids", "copies").where(F.col("place") != F.col("first"))
+    merged = stored_lookup(stretches, origins, "ids", "copies").where(F.col("place") != F.col("first"))
     return runs.unionByName(merged.select(runs.columns))
 
 

@@ -19,7 +19,7 @@ from linepulse.llm.documents import KEY, attach, fetch_texts, key_columns, text_
 from linepulse.llm.minhash import Similarity, bayesian_test, exact_test, shingle_set, signature
 from linepulse.llm.prefixes import pivot_cells, prefix_index, visiting_cells
 from linepulse.operators.components import connected_components
-from linepulse.operators.joins import lookup, sift
+from linepulse.operators.joins import lookup, sift, stored_lookup
 from linepulse.scratch import checkpoint, packed_checkpoint
 
 # A fuller bucket joins a cluster untested, because there its members meet only their possible partners.
@@ -44,7 +44,7 @@ def _earlier_sketches(docs: DataFrame, earlier: DataFrame, similarity: Similarit
     now = docs.where(F.col("doc_id").isNotNull()).select(*key_columns(("document", "current")), lines.alias("left"))
     pairs = now.distinct().join(earlier.select(*key_columns(), lines.alias("lines")).distinct(), "document")
     shortened = (F.col("version") != F.col("current")) & (F.size(F.array_except("left", "lines")) == 0)
-    lineage = checkpoint(pairs.where(shortened).select(*KEY, "current"))
+    lineage = packed_checkpoint(pairs.where(shortened).select(*KEY, "current"))
     return _sketches(sift(earlier.select(*key_columns(), "text"), lineage, KEY), similarity).join(lineage, list(KEY))
 
 
@@ -60,7 +60,7 @@ def _mixed_groups(members: DataFrame, *measures: Column) -> DataFrame:
     """The members of each ``group`` that holds more than one document's versions, with the group's measures."""
     mixed = F.min("owner") < F.max("owner")
     groups = members.groupBy("group").agg(F.count("*").alias("size"), mixed.alias("mixed"), *measures)
-    return packed_checkpoint(lookup(members, packed_checkpoint(groups.where("mixed")), "group", "size").where("mixed"))
+    return packed_checkpoint(stored_lookup(members, groups.where("mixed"), "group", "size").where("mixed"))
 
 
 def _candidate_clusters(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -116,7 +116,8 @@ def _classes(docs: DataFrame, similarity: Similarity, earlier: DataFrame | None)
     holders = lookup(sketches.drop("signature"), nodes, "digest", "copies", small=False)
     own_size = F.max(F.when(F.col("version") == F.col("current"), F.col("n_shingles"))).alias("n_shingles")
     holders = holders.groupBy("document", "current").agg(own_size, F.collect_set("node").alias("nodes"))
-    holders = checkpoint(holders.withColumnRenamed("current", "version").withColumn("node", F.array_min("nodes")))
+    holders = holders.withColumnRenamed("current", "version").withColumn("node", F.array_min("nodes"))
+    holders = packed_checkpoint(holders)
     versions = holders.select("node", F.explode("nodes").alias("root"))
     return document_classes(holders.drop("nodes"), _verified_links(texts, sets, similarity).union(versions))
 

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from linepulse.llm import cells
 from linepulse.llm.cells import all_meet, blocks_needed, every_block, own_block
-from linepulse.operators.joins import lookup
+from linepulse.operators.joins import lookup, stored_lookup
 from linepulse.scratch import packed_checkpoint
 
 
 def _with_totals(rows: DataFrame, key: str, totals: DataFrame) -> DataFrame:
     """The rows whose key has ``totals`` with a ``count`` of its rows, and those totals. Hot keys are spread."""
-    found = lookup(rows, packed_checkpoint(totals.withColumn("_found", F.lit(True))), key, "count")
+    found = stored_lookup(rows, totals.withColumn("_found", F.lit(True)), key, "count")
     return found.where("_found").drop("_found")
 
 

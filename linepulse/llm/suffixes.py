@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linepulse.llm.documents import KEY
 from linepulse.operators import joins
 from linepulse.operators.sequences import BLOCK, BLOCK_BITS, with_previous
-from linepulse.scratch import checkpoint, partitions_for, staged_copy
+from linepulse.scratch import checkpoint, measured_checkpoint, partitions_for, staged_copy
 
 SEQUENCE = (*KEY, "start")
 PLACE = (*KEY, "line")
@@ -25,15 +25,17 @@ def _along_sequence() -> WindowSpec:
     return Window.partitionBy(*SEQUENCE).orderBy("line")
 
 
-def _paired(suffixes: DataFrame, span: int) -> DataFrame:
-    """Give each ``open`` suffix the ``pair`` of ranks of two spans, and mark its sequence as ``busy``."""
+def _paired(suffixes: DataFrame, span: int) -> tuple[DataFrame, int]:
+    """Give each ``open`` suffix the ``pair`` of ranks of two spans; mark its sequence ``busy`` and count such rows."""
     # The second half may have left long ago. Its list still places it among all others, as a last rank would not.
     pair = F.concat(F.slice("ranks", -1, 1), F.lead("ranks", span).over(_along_sequence()))
     busy = F.max("open").over(_along_sequence().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return checkpoint(suffixes.withColumns({"pair": F.when(F.col("open"), pair), "busy": busy}).drop("open"))
+    marked = suffixes.withColumns({"pair": F.when(F.col("open"), pair), "busy": busy}).drop("open")
+    paired, (_, busy_rows) = measured_checkpoint(marked, F.count_if("busy"))
+    return paired, busy_rows
 
 
-def _double(paired: DataFrame, rows: int, span: int) -> DataFrame:
+def _double(paired: DataFrame, rows: int, span: int) -> tuple[DataFrame, int]:
     """Of so many ``rows``, rank those with a ``pair`` by their first ``span`` lines, and pair those that stay open.
 
     Only distinct pairs are sorted, so a run of lines that fills a third of the corpus is sorted once.
@@ -64,9 +66,11 @@ def rank_suffixes(sequences: DataFrame) -> DataFrame:
         F.get("ids", F.col("offset") - 1).alias("before"),
         F.array("id").alias("ranks"),
     )
-    rounds = [_paired(suffixes.withColumn("open", F.col("length") > 1), 1)]
-    while rows := rounds[-1].where("busy").count():
-        rounds.append(_double(rounds[-1].where("busy"), rows, span=2 ** len(rounds)))
+    paired, rows = _paired(suffixes.withColumn("open", F.col("length") > 1), 1)
+    rounds = [paired]
+    while rows:
+        paired, rows = _double(paired.where("busy"), rows, span=2 ** len(rounds))
+        rounds.append(paired)
     return reduce(DataFrame.unionByName, rounds).where(~F.col("busy")).drop("pair", "busy")
 
 
